@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import AwkwardTables
 from wanderscore.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,7 +15,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -39,6 +38,17 @@ def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return AwkwardTables(seed=1).write(str(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture(params=["medium_data", "awkward_data"])
+def tables(request) -> str:
+    """The sample tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def source(tmp_path) -> str:
     """An empty folder for a test's own input tables."""

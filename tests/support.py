@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+import itertools
 import math
 from contextlib import contextmanager
 from pathlib import Path
@@ -10,10 +11,13 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wanderscore.sources.filesystem import FileSystem
+
 
 def arrow_table(schema: StructType, rows: list[dict]) -> pa.Table:
     """Rows given as dicts; a column that a row leaves out is null."""
@@ -48,7 +52,7 @@ def records(rows: DataFrame) -> list[dict]:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several."""
-    found = [tuple(row.values()) for row in records(rows.select(*columns))]
+    found = list(zip(*(column.to_pylist() for column in rows.select(*columns).toArrow().columns)))
     found.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in found] if len(columns) == 1 else found
 
@@ -111,6 +115,28 @@ def settings(spark, changes: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+class Stop(Exception):
+    """Stands in for whatever ends a job halfway."""
+
+
+@contextmanager
+def stop_before_commit(table: str, after: int = 0):
+    """Make a write to a folder table fail once its files are written, but before it counts.
+
+    The first ``after`` writes to the table succeed. The block is expected to fail.
+    """
+    publish, commits = FileSystem.publish_text, itertools.count()
+
+    def publish_or_stop(files: FileSystem, path: str, text: str) -> None:
+        if f"/{table}/" in path and next(commits) >= after:
+            raise Stop("stopped on purpose")
+        publish(files, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(FileSystem, "publish_text", publish_or_stop)
+        yield
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return the plan that adaptive execution settled on."""
     rows.collect()

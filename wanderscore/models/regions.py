@@ -99,7 +99,9 @@ class ClimateZones(Parameters):
         if not means:
             return cls(means, factors, centres=[])
         points = profiles.select(array_to_vector(standardised(means, factors)).alias("features"))
-        found = KMeans(k=n_zones, seed=seed, maxIter=100, tol=0.01).fit(points).clusterCenters()
+        # The block solver fails when there are fewer distinct points than zones.
+        k_means = KMeans(k=n_zones, seed=seed, maxIter=100, tol=0.01, solver="row")
+        found = k_means.fit(points).clusterCenters()
         centres = sorted((centre.tolist() for centre in found), key=lambda centre: sum(centre[:12]))
         return cls(means, factors, centres)
 

@@ -74,8 +74,14 @@ class DatabaseTable(Table):
         return not self._load(self._labels).toDF("label").where(F.col("label") == label).isEmpty()
 
     def read(self) -> DataFrame:
-        """The table's rows. Filters and column choices are carried out by the database."""
-        return self._load(self.name, self._ranges())
+        """The table's rows. The database applies filters on numbers and times.
+
+        Filters on text are kept from it by an expression around each text column, because its
+        collation may ignore case or trailing spaces, while codes have to compare exactly.
+        """
+        rows = self._load(self.name, self._ranges())
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        return rows.withColumns({name: F.concat(name, F.lit("")) for name in texts})
 
     def _write(self, rows: DataFrame, label: str | None, keep_stored: bool) -> int:
         if not self.exists():
