@@ -15,7 +15,7 @@ from wanderscore.models import fares, queries, rain, rates
 from wanderscore.models.linear import LinearModel
 from wanderscore.plans.exchange.daily import daily_rates
 from wanderscore.plans.exchange.sql import DAILY
-from wanderscore.plans.flights.quotes import read_quotes, usable_quotes
+from wanderscore.plans.flights.quotes import daily_prices, read_quotes, usable_quotes
 from wanderscore.plans.flights.sql import QUOTES
 from wanderscore.schemas import RAW_CLIMATE, RAW_EXCHANGE, RAW_FLIGHT_QUOTES
 from wanderscore.sources.locations import read_table
@@ -73,7 +73,7 @@ def test_falling_fares_are_told_apart_without_hindsight(spark, medium_data, targ
     assert (fell[:, None] > held).mean() > 0.7
     assert fares.area_under_curve(days) == pytest.approx((fell[:, None] > held).mean(), abs=0.01)
 
-    so_far = read_quotes(spark, medium_data).where("write_date < '2024-01-23'")
+    so_far = daily_prices(read_quotes(spark, medium_data).where("write_date < '2024-01-23'"))
     again = fares.FallModel.load(spark, f"{target}/fall_model").predict(so_far)
     assert_same_rows(
         again.where("write_day >= '2024-01-15'").drop("fell"),

@@ -14,7 +14,7 @@ from wanderscore.models.linear import Features, LinearModel, fit_least_squares,
 from wanderscore.operators.joins import attach_scalar, lookup
 from wanderscore.operators.rows import union_all
 from wanderscore.operators.statistics import exact_median
-from wanderscore.plans.flights.quotes import OFFER, ROUTE, daily_prices, usable_quotes
+from wanderscore.plans.flights.quotes import OFFER, ROUTE
 from wanderscore.sources.folders import FolderTable
 from wanderscore.sources.scratch import materialize
 
@@ -33,9 +33,8 @@ class FareModel:
     factor: LinearModel
 
     @classmethod
-    def fit(cls, quotes: DataFrame) -> FareModel:
-        """Learn from the usable quotes."""
-        usable = usable_quotes(quotes)
+    def fit(cls, usable: DataFrame) -> FareModel:
+        """Learn from offers with a ``write_day`` and a positive ``min_price``."""
         levels = (exact_median(usable, keys, "min_price") for keys in (ROUTE, ()))
         medians = materialize(union_all(levels).select(*ROUTE, "median"))
         log_ratio = F.log("min_price") - F.log("median")
@@ -102,15 +101,16 @@ class FallModel:
     odds: LinearModel
 
     @classmethod
-    def fit(cls, quotes: DataFrame) -> FallModel:
-        """Learn from the days in ``quotes`` whose next day is in ``quotes`` too."""
-        fares = FareModel.fit(quotes)
-        return cls(fares, fit_logistic(_offer_days(quotes, fares), _pressure(), F.col("fell")))
-
-    def predict(self, quotes: DataFrame) -> DataFrame:
-        """Each offer's days, with ``fall_probability`` and, in hindsight, whether it ``fell``."""
+    def fit(cls, daily: DataFrame) -> FallModel:
+        """Learn from those of the offers' daily prices whose next day is among them too."""
+        fares = FareModel.fit(daily.withColumnRenamed("price", "min_price"))
+        examples = materialize(_in_context(daily, fares).where(F.col("fell").isNotNull()))
+        return cls(fares, fit_logistic(examples, _pressure(), F.col("fell")))
+
+    def predict(self, daily: DataFrame) -> DataFrame:
+        """Each daily price with its ``fall_probability`` and, in hindsight, whether it ``fell``."""
         chance = self.odds.probability(_pressure()).alias("fall_probability")
-        return _offer_days(quotes, self.fares).select(*OFFER, "write_day", "price", "fell", chance)
+        return _in_context(daily, self.fares).select(*OFFER, "write_day", "price", "fell", chance)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model under ``path``."""
@@ -123,9 +123,10 @@ class FallModel:
         return cls(FareModel.load(spark, path), LinearModel.load(spark, f"{path}/odds"))
 
 
-def _offer_days(quotes: DataFrame, fares: FareModel) -> DataFrame:
+def _in_context(daily: DataFrame, fares: FareModel) -> DataFrame:
+    """Add the prices that a day's price is held against, and whether the next one ``fell``."""
     in_order = Window.partitionBy(*OFFER).orderBy("write_day")
-    days = daily_prices(quotes).withColumns(
+    days = daily.withColumns(
         {
             "fell": F.lead("price").over(in_order) < F.col("price"),
             "previous_price": F.lag("price").over(in_order),

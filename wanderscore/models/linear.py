@@ -7,24 +7,23 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderscore.functions.numbers import add_up
 from wanderscore.models.storage import Parameters
-from wanderscore.sources.scratch import materialize
 
 Features = Mapping[str, Column]
 
 
 @dataclass(frozen=True)
 class LinearModel(Parameters):
-    """An intercept and a weight per feature. With nothing to learn from, all of them are zero."""
+    """An intercept and a weight per feature; all zero if there was nothing to be ``trained`` on."""
 
     intercept: float
     weights: dict[str, float]
-    n_examples: int
+    trained: bool
 
     def predict(self, features: Features) -> Column:
         """The weighted sum of the features."""
@@ -40,7 +39,8 @@ def fit_least_squares(
     rows: DataFrame, features: Features, label: Column, ridge: float = 1e-4
 ) -> LinearModel:
     """Fit a number. The ridge keeps features that are constant or alike from failing the fit."""
-    return _fit(LinearRegression(solver="normal", regParam=ridge), rows, features, label, F.lit(1))
+    estimator = GeneralizedLinearRegression(family="gaussian", regParam=ridge)
+    return _fit(estimator, rows, features, label, F.lit(1))
 
 
 def fit_logistic(
@@ -56,22 +56,19 @@ def fit_logistic(
 
 
 def _fit(
-    estimator: LinearRegression | LogisticRegression,
+    estimator: GeneralizedLinearRegression | LogisticRegression,
     rows: DataFrame,
     features: Features,
     label: Column,
     weight: Column,
 ) -> LinearModel:
-    examples = materialize(
-        rows.where(label.isNotNull()).select(
-            array_to_vector(F.array(*features.values())).alias("features"),
-            label.cast("double").alias("label"),
-            weight.alias("weight"),
-        )
+    examples = rows.where(label.isNotNull()).select(
+        array_to_vector(F.array(*features.values())).alias("features"),
+        label.cast("double").alias("label"),
+        weight.alias("weight"),
     )
-    n_examples = examples.count()
-    if not n_examples:
-        return LinearModel(0.0, dict.fromkeys(features, 0.0), n_examples)
+    if examples.isEmpty():
+        return LinearModel(0.0, dict.fromkeys(features, 0.0), trained=False)
     fitted = estimator.setWeightCol("weight").fit(examples)
     weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
-    return LinearModel(fitted.intercept, weights, n_examples)
+    return LinearModel(fitted.intercept, weights, trained=True)

@@ -16,7 +16,7 @@ from wanderscore.functions.dates import timestamp
 from wanderscore.models import fares, rain, rates, regions
 from wanderscore.plans.climate.normals import REGION
 from wanderscore.plans.exchange.daily import daily_rates
-from wanderscore.plans.flights.quotes import read_quotes, usable_quotes
+from wanderscore.plans.flights.quotes import daily_prices, read_quotes, usable_quotes
 from wanderscore.schemas import RAW_CLIMATE, RAW_EXCHANGE
 from wanderscore.sources.folders import FolderTable
 from wanderscore.sources.locations import output_folder, read_table
@@ -39,12 +39,14 @@ def fare_price_model(
     since: datetime = datetime(2024, 1, 15),
 ) -> DataFrame:
     """Learn what a fare should cost from its route and dates, so that any flight can be priced."""
-    quotes, path = read_quotes(spark, source), f"{output_folder(spark, target)}/fare_model"
+    quotes = usable_quotes(read_quotes(spark, source))
+    path = f"{output_folder(spark, target)}/fare_model"
     is_later = F.col("write_date") >= timestamp(since)
     model = fares.FareModel.fit(quotes.where(~is_later))
     model.save(spark, path)
-    priced = model.predict(usable_quotes(quotes.where(is_later))).na.drop(subset=["baseline_price"])
-    priced = _store(priced.select("quote_id", "min_price", "baseline_price", "predicted_price"), path)
+    columns = ("quote_id", "min_price", "baseline_price", "predicted_price")
+    later = quotes.where(is_later & F.lit(model.factor.trained))
+    priced = _store(model.predict(later).select(*columns), path)
     logger.info("median logarithmic fare errors: %s", fares.price_errors(priced))
     return priced
 
@@ -57,10 +59,12 @@ def fare_buy_or_wait(
     since: datetime = datetime(2024, 1, 15),
 ) -> DataFrame:
     """Predict whether a fare will be lower when it is next seen, to advise buying or waiting."""
-    quotes, path = read_quotes(spark, source), f"{output_folder(spark, target)}/fall_model"
-    model = fares.FallModel.fit(quotes.where(F.col("write_date") < timestamp(since)))
+    daily = materialize(daily_prices(read_quotes(spark, source)))
+    path = f"{output_folder(spark, target)}/fall_model"
+    is_later = F.col("write_day") >= timestamp(since)
+    model = fares.FallModel.fit(daily.where(~is_later))
     model.save(spark, path)
-    days = _store(model.predict(quotes).where(F.col("write_day") >= timestamp(since)), path)
+    days = _store(model.predict(daily).where(is_later), path)
     logger.info("area under the curve for falling fares: %s", fares.area_under_curve(days))
     return days
 
@@ -91,12 +95,13 @@ def rain_days_model(
     since: datetime = datetime(2023, 1, 1),
 ) -> DataFrame:
     """Estimate rainy days from the amount of rain; the weather job shows 0 where they are missing."""
-    raw, path = read_table(spark, source, RAW_CLIMATE), f"{output_folder(spark, target)}/rain_model"
+    raw = read_table(spark, source, RAW_CLIMATE)
+    path = f"{output_folder(spark, target)}/rain_model"
     is_later = F.col("measure_date") >= timestamp(since)
     training = raw.where(~is_later)
     model = rain.fit(training)
     model.save(spark, f"{path}/days")
-    later = raw.where(is_later & F.lit(model.n_examples > 0))
+    later = raw.where(is_later & F.lit(model.trained))
     estimates = _store(rain.estimate(model, later), path)
     logger.info("mean errors in rainy days: %s", rain.errors(estimates, training))
     return estimates

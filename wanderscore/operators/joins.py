@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wanderscore.sources.scratch import materialize
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. Null keys match nothing.
 
-    Spark broadcasts the table if it measures it to be small, and otherwise splits the
-    partitions of hot keys. It declines to split them when an aggregate before or after the join
-    shares its partitioning; joining on the keys' hash as well gives the join a shuffle of its own.
+    Spark broadcasts the table if its size is within ``spark.sql.autoBroadcastJoinThreshold``;
+    ``materialize`` it first to have that size measured. Otherwise Spark splits the partitions of
+    hot keys. It declines to do so when an aggregate before or after the join shares its
+    partitioning, so the keys' hash is joined on as well, which gives the join a shuffle of its own.
     """
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn("_key_hash", key_hash).join(
@@ -64,4 +67,4 @@ def asof_lookup(
         .withColumn("_version", F.coalesce("_today", "_opening"))
         .select(*keys, at, "_version.*")
     )
-    return lookup(rows, answers, [*keys, at])
+    return lookup(rows, materialize(answers), [*keys, at])

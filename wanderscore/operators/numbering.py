@@ -35,6 +35,6 @@ def number_rows(
     if not within:
         return numbered
 
-    starts = numbered.groupBy(*within).agg(F.min(name).alias("_start"))
+    starts = materialize(numbered.groupBy(*within).agg(F.min(name).alias("_start")))
     in_group = F.col(name) - F.col("_start") + 1
     return lookup(numbered, starts, within).select(*rows.columns, in_group.alias(name))

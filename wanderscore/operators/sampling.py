@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wanderscore.operators.joins import lookup
 from wanderscore.operators.numbering import number_rows
+from wanderscore.sources.scratch import materialize
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -25,8 +26,9 @@ def sample_per_group(
     contents, so the sample does not depend on partitioning or on retried tasks. Only rows whose
     ticket can win are sorted (Meng, "Scalable Simple Random Sampling", ICML 2013).
     """
-    copies = rows.na.drop(subset=keys).groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    groups = copies.groupBy(*keys).agg(F.sum("_copies").alias("n_rows"))
+    rows = rows.na.drop(subset=keys)
+    groups = materialize(rows.groupBy(*keys).agg(F.count("*").alias("n_rows")))
+    copies = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
 
     n_rows = F.col("n_rows")
     share, slack = size(n_rows) / n_rows, _CONFIDENCE / n_rows

@@ -4,49 +4,69 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wanderscore.functions.numbers import clamp
 from wanderscore.operators.joins import attach_scalar, lookup
+from wanderscore.sources.scratch import materialize
 
-# The sketch misses a rank by at most 1 / accuracy; the margin allows five times that.
-_SKETCH_ACCURACY = 10_000
-_MARGIN = 5 / _SKETCH_ACCURACY
-
-
-def _attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lookup(rows, per_group, keys) if keys else attach_scalar(rows, per_group)
+# Each bin of the median's histogram spans about this share of its values' size.
+_BIN_WIDTH = 0.02
 
 
 def impute_mean(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
     """Fill a column's nulls with its mean over all rows, or over the row's group."""
     means = rows.groupBy(*within).agg(F.avg(column).alias("_mean"))
-    return _attach(rows, means, within).withColumn(column, F.coalesce(column, "_mean")).drop("_mean")
+    filled = _attach(rows, means, within).withColumn(column, F.coalesce(column, "_mean"))
+    return filled.drop("_mean")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's ``n_values``, ``lowest`` and exact ``median``, skipping null keys and values.
 
-    Spark's ``median`` holds all of a group's values in one task's memory. Here a sketch finds a
-    narrow range that must hold the middle. Moving all other values to its edges leaves the
-    median as it is, and leaves few distinct values to count and sort.
+    Spark's ``median`` holds all of a group's values in one task's memory. Here a histogram first
+    finds the narrow range that holds the middle. Moving all other values to the edges of that
+    range leaves the median as it is, and leaves only the distinct values within it to be sorted.
     """
     amount = F.col("_value")
     values = rows.select(*keys, F.col(value).cast("double").alias("_value")).na.drop()
-    middle = F.percentile_approx(amount, [0.5 - _MARGIN, 0.5 + _MARGIN], _SKETCH_ACCURACY)
-    ranges = values.groupBy(*keys).agg(
-        F.count("*").alias("n_values"),
-        F.min(amount).alias("lowest"),
-        middle[0].alias("_from"),
-        middle[1].alias("_to"),
+
+    bins = values.groupBy(*keys, F.floor(F.asinh(amount) / _BIN_WIDTH).alias("_bin"))
+    ranges = _middle(bins.agg(*_extent(amount)), keys)
+
+    narrowed = clamp(amount, F.col("_lower"), F.col("_upper"))
+    distinct = _attach(values, ranges, keys).groupBy(*keys, narrowed.alias("_bin"))
+    middle = _middle(distinct.agg(*_extent(narrowed)), keys)
+    median = (F.col("_lower") + F.col("_upper")) / 2
+    return middle.select(*keys, "n_values", "lowest", median.alias("median"))
+
+
+def _extent(amount: Column) -> list[Column]:
+    """Aggregates that describe a bin: its size, its range of ``amount`` and its lowest value."""
+    return [
+        F.count("*").alias("_size"),
+        F.min(amount).alias("_from"),
+        F.max(amount).alias("_to"),
+        F.min("_value").alias("lowest"),
+    ]
+
+
+def _middle(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The range, ``_lower`` to ``_upper``, of the bins that hold each group's two middle values."""
+    group = Window.partitionBy(*keys)
+    n_values, so_far = F.col("n_values"), F.col("_so_far")
+    return (
+        bins.withColumn("n_values", F.sum("_size").over(group))
+        .withColumn("_so_far", F.sum("_size").over(group.orderBy("_bin")))
+        .groupBy(*keys, n_values)
+        .agg(
+            F.min("lowest").alias("lowest"),
+            F.min(F.when(2 * so_far >= n_values, F.col("_from"))).alias("_lower"),
+            F.min(F.when(2 * so_far > n_values, F.col("_to"))).alias("_upper"),
+        )
     )
-    group = [*keys, "n_values", "lowest"]
-    narrowed = clamp(amount, F.col("_from"), F.col("_to")).alias("_value")
-    counts = _attach(values, ranges, keys).groupBy(*group, narrowed).count()
-
-    so_far = F.sum("count").over(Window.partitionBy(group).orderBy(amount))
-    counts = counts.withColumn("_beyond_half", 2 * so_far - F.col("n_values"))
-    lower = F.min(F.when(F.col("_beyond_half") >= 0, amount))
-    upper = F.min(F.when(F.col("_beyond_half") > 0, amount))
-    return counts.groupBy(group).agg(((lower + upper) / 2).alias("median"))
+
+
+def _attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup(rows, materialize(per_group), keys) if keys else attach_scalar(rows, per_group)

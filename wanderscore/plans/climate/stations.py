@@ -24,6 +24,7 @@ from wanderscore.plans.climate.normals import (
     with_calendar,
 )
 from wanderscore.schemas import MEASURES
+from wanderscore.sources.scratch import materialize
 
 STATION = (*REGION, "station_id")
 
@@ -115,7 +116,7 @@ def fill_gaps(raw: DataFrame) -> DataFrame:
 
     bases = ("observed", "station", "region")
     basis = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in bases), F.lit("none"))
-    return lookup(series, regions, REGION_MONTH).select(
+    return lookup(series, materialize(regions), REGION_MONTH).select(
         *STATION, "month_start", F.coalesce(*bases).alias("temperature"), basis.alias("basis")
     )
 

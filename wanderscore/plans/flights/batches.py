@@ -17,17 +17,20 @@ from wanderscore.sources.scratch import materialize
 BATCH_ORDER = ("last_write", "api_call_id")
 
 
-def latest_batch(quotes: DataFrame) -> DataFrame:
+def latest_batch(quotes: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """All quotes of the batch that wrote last, with the time of that write as ``last_write``.
 
-    The batch's id is fetched first, so that the scan can skip the other batches.
+    ``among`` narrows the choice to some batches, given with their ``last_write``. The chosen id is
+    fetched first, so that the scan can skip the other batches.
     """
-    dated = quotes.select("write_date", "api_call_id").where(F.col("write_date").isNotNull())
-    newest = latest_row(dated, ["write_date", "api_call_id"]).first()
+    if among is None:
+        among = quotes.withColumnRenamed("write_date", "last_write")
+    dated = among.select(*BATCH_ORDER).where(F.col("last_write").isNotNull())
+    newest = latest_row(dated, BATCH_ORDER).first()
     if newest is None:
         return quotes.limit(0).withColumn("last_write", F.col("write_date"))
     batch = quotes.where(F.col("api_call_id") == newest.api_call_id)
-    return batch.withColumn("last_write", timestamp(newest.write_date))
+    return batch.withColumn("last_write", timestamp(newest.last_write))
 
 
 def batch_totals(quotes: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from wanderscore.operators.statistics import exact_median
 from wanderscore.plans.exchange.summary import with_rate
 from wanderscore.plans.flights.quotes import OFFER, ROUTE, daily_prices, usable_quotes
 from wanderscore.rules import FLIGHT_RULES
+from wanderscore.sources.scratch import materialize
 
 HOME = FLIGHT_RULES.home_airport
 
@@ -57,14 +58,14 @@ def outliers(quotes: DataFrame, factor: float = 3, min_quotes: int = 10) -> Data
     price, median = F.col("min_price"), F.col("median")
     verdict = F.when(price > factor * median, "too_high").when(factor * price < median, "too_low")
     return (
-        lookup(usable, medians, ROUTE, "inner")
+        lookup(usable, materialize(medians), ROUTE, "inner")
         .withColumn("verdict", verdict)
         .where(F.col("verdict").isNotNull())
         .select("quote_id", *ROUTE, "min_price", median.alias("route_median"), "verdict")
     )
 
 
-def quantiles(quotes: DataFrame, accuracy: int = 1000) -> DataFrame:
+def quantiles(quotes: DataFrame, accuracy: int = 250) -> DataFrame:
     """Each route's extremes, and prices within ``1 / accuracy`` in rank of three quantiles."""
     levels = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     sketch = F.percentile_approx("min_price", list(levels.values()), accuracy)
@@ -92,7 +93,7 @@ def in_local_currency(
         .agg(F.max_by("won_per_unit", "raw_exchange_id").alias("won_per_unit"))
     )
     from_home = usable_quotes(quotes).where(F.col("origin") == home)
-    fares = lookup(from_home, _airport_currencies(places), ["destination"])
+    fares = lookup(from_home, materialize(_airport_currencies(places)), ["destination"])
     return asof_lookup(fares, rates, ["currency_unit"], at="write_date", since="rate_date").select(
         "quote_id",
         "currency_unit",

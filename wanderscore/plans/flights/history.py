@@ -6,7 +6,7 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wanderscore.functions.dates import month_start, timestamp
@@ -43,11 +43,11 @@ def compare_with_month_ago(history: DataFrame, days: int = 30) -> DataFrame:
         .select("airport_id", "day", F.last("closing").over(old_enough).alias("then"))
     )
 
-    def change(figure: str):
+    def change(figure: str) -> Column:
         difference = F.col(f"flight_today_{figure}") - F.col(f"then.flight_month_ago_{figure}")
         return difference.alias(f"{figure}_change")
 
-    return lookup(dated, month_ago, ["airport_id", "day"]).select(
+    return lookup(dated, materialize(month_ago), ["airport_id", "day"]).select(
         "flight_price_id", "airport_id", "then.*", change("minimum"), change("average")
     )
 
@@ -68,9 +68,11 @@ def score_against_past(history: DataFrame) -> DataFrame:
         F.col("flight_price_id") != F.col("current_id")
     )
     no_lower = F.count_if(minimum >= F.col("current_minimum"))
-    scores = earlier.groupBy("airport_id").agg(F.floor(100 * no_lower / F.count("*")).alias("score"))
+    percentage = F.floor(100 * no_lower / F.count("*"))
+    scores = earlier.groupBy("airport_id").agg(percentage.alias("score"))
+    medians = exact_median(earlier, ["airport_id"], "flight_today_minimum")
     return (
-        current.join(exact_median(earlier, ["airport_id"], "flight_today_minimum"), "airport_id", "left")
+        current.join(medians, "airport_id", "left")
         .join(scores, "airport_id", "left")
         .select(
             "airport_id",

@@ -98,7 +98,8 @@ def _fly_on(ways: DataFrame, legs: DataFrame, max_wait_days: int) -> DataFrame:
 
 def networks(quotes: DataFrame, home: str = HOME) -> DataFrame:
     """Each airport's network of linked airports, its size, and whether home is part of it."""
-    members = connected_components(usable_quotes(quotes), *ROUTE).toDF("airport_id", "network_id")
+    components = connected_components(usable_quotes(quotes), *ROUTE)
+    members = materialize(components.toDF("airport_id", "network_id"))
     summaries = members.groupBy("network_id").agg(
         F.count("*").alias("n_airports"),
         F.bool_or(F.col("airport_id") == home).alias("reaches_home"),

@@ -15,11 +15,13 @@ from wanderscore.functions.dates import day_floor, shift_days, timestamp
 from wanderscore.functions.numbers import truncate
 from wanderscore.functions.trips import fare_description
 from wanderscore.operators.joins import lookup
+from wanderscore.operators.latest import latest_per_key
 from wanderscore.operators.rows import drop_value, require_min_rows
 from wanderscore.plans.flights.batches import latest_batch
 from wanderscore.plans.snapshots import as_snapshot
 from wanderscore.rules import FLIGHT_RULES, FlightRules
 from wanderscore.schemas import FLIGHT_PRICE_HISTORY
+from wanderscore.sources.scratch import materialize
 
 _LEG = ["api_call_id", "destination", "departure"]
 
@@ -47,59 +49,80 @@ def departs_in_window(now: Column, rules: FlightRules = FLIGHT_RULES) -> Column:
     )
 
 
-def pair_round_trips(
-    batch: DataFrame, now: Column, rules: FlightRules = FLIGHT_RULES, extra_days: int = 0
+def outbound_quotes(batch: DataFrame, now: Column, rules: FlightRules = FLIGHT_RULES) -> DataFrame:
+    """The quotes with which a round trip may begin."""
+    is_wanted = written_on_last_day() & departs_in_window(now, rules)
+    return away_from_home(batch, rules).where(is_wanted)
+
+
+def first_returns(
+    batch: DataFrame, rules: FlightRules = FLIGHT_RULES, extra_days: int = 0
 ) -> DataFrame:
-    """Every outbound quote with its return, if it has one, and their ``round_trip_price``.
+    """The one return for each outbound destination and departure that has any.
 
-    The return is the first quote stored, not the cheapest, that leaves the destination exactly
+    It is the first quote stored, not the cheapest, that leaves the destination exactly
     ``stay_days`` later. With ``extra_days``, the shortest stay up to that much longer will do.
     """
-    outbound = away_from_home(batch, rules).where(
-        written_on_last_day() & departs_in_window(now, rules)
-    )
-    trips = lookup(outbound, _first_returns(batch, rules, extra_days), _LEG)
-    return trips.withColumn("round_trip_price", F.col("min_price") + F.col("return_price"))
-
-
-def _first_returns(batch: DataFrame, rules: FlightRules, extra_days: int) -> DataFrame:
-    """One return for each destination and outbound departure that has any."""
     stays = F.sequence(F.lit(rules.stay_days), F.lit(rules.stay_days + extra_days))
-    returns = (
+    first_per_stay = (
         batch.where(F.col("origin") != rules.home_airport)
-        .groupBy("api_call_id", F.col("origin").alias("destination"), "departure")
+        .groupBy("api_call_id", "origin", "departure")
         .agg(
             F.min("quote_id").alias("return_quote_id"),
             F.min_by("min_price", "quote_id").alias("return_price"),
         )
+        .withColumnsRenamed({"origin": "destination", "departure": "return_departure"})
         .withColumn("stay_days", F.explode(stays))
-        .withColumn("return_departure", F.col("departure"))
-        .withColumn("departure", shift_days(F.col("departure"), -F.col("stay_days")))
+        .withColumn("departure", shift_days(F.col("return_departure"), -F.col("stay_days")))
     )
     if not extra_days:
-        return returns
-    fields = [name for name in returns.columns if name not in _LEG]
-    return returns.groupBy(_LEG).agg(*(F.min_by(name, "stay_days").alias(name) for name in fields))
+        return first_per_stay
+    return latest_per_key(first_per_stay, _LEG, [-F.col("stay_days")])
+
+
+def pair_round_trips(
+    batch: DataFrame, now: Column, rules: FlightRules = FLIGHT_RULES, extra_days: int = 0
+) -> DataFrame:
+    """Every outbound quote with its return, if it has one, and their ``round_trip_price``."""
+    returns = materialize(first_returns(batch, rules, extra_days))
+    trips = lookup(outbound_quotes(batch, now, rules), returns, _LEG)
+    return trips.withColumn("round_trip_price", F.col("min_price") + F.col("return_price"))
 
 
-def priced_trips(trips: DataFrame) -> DataFrame:
-    """The trips that have a return and both prices."""
-    return trips.na.drop(subset=["min_price", "return_price"])
+def price_totals() -> list[Column]:
+    """Aggregates that keep all that ``fare_stats`` needs to know of some outbound quotes."""
+    return [
+        F.count("min_price").alias("n_priced"),
+        F.sum("min_price").alias("price_total"),
+        F.min("min_price").alias("lowest_price"),
+    ]
 
 
-def fare_stats(trips: DataFrame, *keys: Column | str) -> DataFrame:
-    """The number of priced trips to each airport, and their lowest and mean price in whole won."""
+def fare_stats(outbound_totals: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per batch and airport: the trips with both prices, and their lowest and mean in whole won."""
+    n_trips, return_price = F.col("n_priced"), F.col("return_price")
+    total = F.sum(F.col("price_total") + n_trips * return_price)
     return (
-        priced_trips(trips)
-        .groupBy(F.col("destination").alias("airport_id"), *keys)
+        outbound_totals.join(returns, _LEG)
+        .na.drop(subset=["price_total", "return_price"])
+        .groupBy(F.col("destination").alias("airport_id"), "api_call_id")
         .agg(
-            F.count("*").alias("n_trips"),
-            truncate(F.min("round_trip_price")).alias("flight_today_minimum"),
-            truncate(F.avg("round_trip_price")).alias("flight_today_average"),
+            F.sum(n_trips).alias("n_trips"),
+            truncate(F.min(F.col("lowest_price") + return_price)).alias("flight_today_minimum"),
+            truncate(total / F.sum(n_trips)).alias("flight_today_average"),
         )
     )
 
 
+def airport_fares(batch: DataFrame, now: Column, rules: FlightRules = FLIGHT_RULES) -> DataFrame:
+    """The ``fare_stats`` of a batch.
+
+    Quotes that share a return are added up first, so no single quote is ever shuffled.
+    """
+    totals = outbound_quotes(batch, now, rules).groupBy(_LEG).agg(*price_totals())
+    return fare_stats(totals, first_returns(batch, rules))
+
+
 def with_texts(fares: DataFrame, rules: FlightRules = FLIGHT_RULES) -> DataFrame:
     """Add the description, the empty title, and the score, which is the same for all airports."""
     minimum, average = F.col("flight_today_minimum"), F.col("flight_today_average")
@@ -116,18 +139,18 @@ def flight_snapshot(
     quotes: DataFrame, clock: datetime, rules: FlightRules = FLIGHT_RULES
 ) -> DataFrame:
     """The rows that a run at ``clock`` adds to the flight price history."""
-    trips = pair_round_trips(checked_batch(quotes, rules), timestamp(clock), rules)
-    described = with_texts(fare_stats(trips), rules)
-    return as_snapshot(described, FLIGHT_PRICE_HISTORY, ["airport_id"], clock)
+    fares = airport_fares(checked_batch(quotes, rules), timestamp(clock), rules)
+    return as_snapshot(with_texts(fares, rules), FLIGHT_PRICE_HISTORY, ["airport_id"], clock)
 
 
 def fares_by_batch(
     quotes: DataFrame, batches: DataFrame, rules: FlightRules = FLIGHT_RULES
 ) -> DataFrame:
     """The fares that each of ``batches`` gives when the clock stands at its ``last_write``."""
-    dated = lookup(quotes, batches.select("api_call_id", "last_write"), ["api_call_id"], "inner")
-    trips = pair_round_trips(dated, F.col("last_write"), rules)
-    return fare_stats(trips, "api_call_id", "last_write").select(
+    clocks = batches.select("api_call_id", "last_write")
+    dated = lookup(quotes, clocks, ["api_call_id"], "inner")
+    fares = airport_fares(dated, F.col("last_write"), rules)
+    return lookup(fares, clocks, ["api_call_id"]).select(
         "api_call_id",
         "airport_id",
         F.to_date("last_write").alias("batch_day"),

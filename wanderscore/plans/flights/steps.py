@@ -12,8 +12,6 @@ from wanderscore.plans.flights import batches, round_trips
 from wanderscore.plans.flights.quotes import read_quotes
 from wanderscore.rules import DEFAULT_CLOCK, FLIGHT_RULES
 
-_TRIP = ("quote_id", "destination", "min_price", "return_quote_id", "return_price", "round_trip_price")
-
 
 def latest_batch(spark: SparkSession, source: str) -> DataFrame:
     """Show the quotes of the batch that wrote last."""
@@ -47,17 +45,18 @@ def pair_round_trips(
 ) -> DataFrame:
     """Show each outbound quote's price beside that of its return."""
     trips = round_trips.pair_round_trips(latest_batch(spark, source), dates.timestamp(clock))
-    return trips.select(*_TRIP)
+    return trips.select("quote_id", "destination", "min_price", "return_quote_id", "return_price", "round_trip_price")
 
 
 def drop_incomplete(spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Show the round trips that count: those with a return and both prices."""
-    return round_trips.priced_trips(pair_round_trips(spark, source, clock=clock))
+    return pair_round_trips(spark, source, clock=clock).na.drop()
 
 
 def fare_stats(spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Show each airport's number of round trips, and their lowest and mean price."""
-    return round_trips.fare_stats(pair_round_trips(spark, source, clock=clock))
+    fares = round_trips.airport_fares(latest_batch(spark, source), dates.timestamp(clock))
+    return fares.drop("api_call_id")
 
 
 def fare_description(

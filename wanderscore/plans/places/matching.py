@@ -20,6 +20,7 @@ from wanderscore.plans.snapshots import recency
 from wanderscore.rules import NO_STATE
 from wanderscore.schemas import EXCHANGE_HISTORY, FLIGHT_PRICE_HISTORY, WEATHER_HISTORY
 from wanderscore.sources.locations import read_table
+from wanderscore.sources.scratch import materialize
 
 SOURCES = {"exchange": EXCHANGE_HISTORY, "flight": FLIGHT_PRICE_HISTORY, "weather": WEATHER_HISTORY}
 KEY = ("code", "state")
@@ -69,7 +70,7 @@ def with_card(
     id_column = SOURCES[source].id_column
     card = F.max_by(F.struct(id_column, *fields), F.struct(*recency(id_column)))
     cards = keyed_snapshots(history, source, month).groupBy(*KEY).agg(card.alias(f"{source}_card"))
-    return match(places, source, cards)
+    return match(places, source, materialize(cards))
 
 
 def score_log(histories: Histories, month: int | None, *columns: str) -> DataFrame:

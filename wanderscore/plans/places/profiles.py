@@ -53,7 +53,7 @@ def weather_calendars(
     scores = F.col("month_scores")
     best = F.array_max(scores)
     return (
-        match(places, "weather", calendars)
+        match(places, "weather", materialize(calendars))
         .withColumn("month_scores", F.array(*(F.col("by_month")[key] for key in range(1, 13))))
         .select(
             "place_id",

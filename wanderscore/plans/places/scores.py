@@ -16,6 +16,7 @@ from wanderscore.plans.snapshots import as_snapshot
 from wanderscore.rules import PLACE_RULES, PlaceRules, Weights
 from wanderscore.schemas import PLACE_SCORE_HISTORY, PLACE_STATIC
 from wanderscore.sources.locations import read_table
+from wanderscore.sources.scratch import materialize
 
 # The parts of a place's score, in the order in which they are weighted and added.
 PARTS = tuple(f"{source}_score" for source in Weights._fields)
@@ -62,7 +63,7 @@ def score_places(
 
 def read_scored_places(spark: SparkSession, location: str, clock: datetime) -> DataFrame:
     """The places at a location, scored from its histories for the month after the clock's."""
-    current = current_scores(read_histories(spark, location), next_month(clock))
+    current = materialize(current_scores(read_histories(spark, location), next_month(clock)))
     return score_places(read_table(spark, location, PLACE_STATIC), current)
 
 
@@ -70,5 +71,6 @@ def place_snapshot(
     places: DataFrame, histories: Histories, clock: datetime, rules: PlaceRules = PLACE_RULES
 ) -> DataFrame:
     """The rows that a run at ``clock`` adds to the place score history."""
-    scored = score_places(places, current_scores(histories, next_month(clock)), rules)
+    current = materialize(current_scores(histories, next_month(clock)))
+    scored = score_places(places, current, rules)
     return as_snapshot(scored, PLACE_SCORE_HISTORY, ["place_id"], clock)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import posixpath
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -142,11 +142,12 @@ class KeyedTable(FolderTable):
         manifest = self._require_manifest()
         rows = self._scan(manifest)
         if len(manifest.commits) > 1:
-            rows = rows.withColumn("_key", F.struct(*self.keys))
-            changes = rows.where(F.col(_COMMIT) > manifest.commits[0])
-            last_change = changes.groupBy("_key").agg(F.max(_COMMIT).alias("_last"))
+            # The first commit is the bulk of the table; only the later ones need a shuffle.
+            key = F.struct(*self.keys).alias("_key")
+            changes = self._scan(replace(manifest, commits=manifest.commits[1:]))
+            last_change = changes.groupBy(key).agg(F.max(_COMMIT).alias("_last"))
             is_current = F.col(_COMMIT) == F.coalesce("_last", _COMMIT)
-            rows = lookup(rows, last_change, ["_key"]).where(is_current)
+            rows = lookup(rows.select("*", key), last_change, ["_key"]).where(is_current)
         return rows.where(~F.col(_CLEARED)).drop(_COMMIT, _CLEARED, "_key", "_last")
 
     def upsert(

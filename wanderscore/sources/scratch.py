@@ -30,7 +30,21 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, and keep them where a lost executor cannot take them along."""
+    """Compute ``rows`` once, now, into a Parquet table that lasts until the application ends.
+
+    This cuts the lineage, and it tells Spark the rows' true size. A result that turns out small is
+    then broadcast from the start, which spares the other side of a join its shuffle.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, into files that Spark may expire as soon as they are unused.
+
+    Streams use this instead of ``materialize``, because their application does not end.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))

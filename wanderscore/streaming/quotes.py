@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wanderscore.plans.flights.quotes import OFFER, ROUTE, daily_prices, is_usable, usable_quotes
 from wanderscore.rules import FLIGHT_RULES
 from wanderscore.sources.folders import KeyedTable
-from wanderscore.sources.scratch import materialize
+from wanderscore.sources.scratch import checkpoint
 from wanderscore.sources.table import Table
 
 # Quotes that agree in all of these are copies, whatever their ids.
@@ -129,7 +129,7 @@ def update_alerts(
     arrived = daily_prices(quotes.where(F.col("origin") == home)).select(
         *HOME_OFFER, F.col("write_day").alias("alert_day"), "price"
     )
-    days = materialize(
+    days = checkpoint(
         lows.with_stored(arrived).groupBy(*HOME_OFFER, "alert_day").agg(F.min("price").alias("price"))
     )
     earlier_days = Window.partitionBy(*HOME_OFFER).orderBy("alert_day")

@@ -14,7 +14,7 @@ from wanderscore.plans.exchange.summary import (
 )
 from wanderscore.rules import RATE_MEAN_SIZES
 from wanderscore.sources.folders import KeyedTable
-from wanderscore.sources.scratch import materialize
+from wanderscore.sources.scratch import checkpoint
 
 
 def update_rates(table: KeyedTable, raw: DataFrame, label: str) -> int:
@@ -24,7 +24,7 @@ def update_rates(table: KeyedTable, raw: DataFrame, label: str) -> int:
     has dropped out of them can never matter again.
     """
     entry = F.struct(*RATE_ORDER, "rate")
-    arrived = materialize(
+    arrived = checkpoint(
         newest_rates(raw)
         .groupBy("currency_unit")
         .agg(F.collect_list(entry).alias("recent"))

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderscore.functions.dates import day_floor, timestamp
-from wanderscore.functions.numbers import truncate
-from wanderscore.operators.joins import attach_scalar
-from wanderscore.operators.latest import latest_row
-from wanderscore.plans.flights.batches import BATCH_ORDER, with_publishable
+from wanderscore.plans.flights.batches import latest_batch, with_publishable
 from wanderscore.plans.flights.quotes import OFFER
-from wanderscore.plans.flights.round_trips import pair_round_trips
+from wanderscore.plans.flights.round_trips import (
+    fare_stats,
+    first_returns,
+    outbound_quotes,
+    price_totals,
+)
 from wanderscore.rules import FLIGHT_RULES, FlightRules
 from wanderscore.sources.folders import FolderTable, KeyedTable
-from wanderscore.sources.scratch import materialize
+from wanderscore.sources.scratch import checkpoint
 
 
 class FareBoard:
@@ -33,7 +35,7 @@ class FareBoard:
 
     def update(self, quotes: DataFrame, label: str) -> None:
         """Take in new quotes and publish anew."""
-        bundles = materialize(_bundle(quotes))
+        bundles = checkpoint(_bundle(quotes))
         self._bundles.append(bundles, label)
         arrived = bundles.select("api_call_id", "n_quotes", F.col("write_date").alias("last_write"))
         totals = (
@@ -46,23 +48,9 @@ class FareBoard:
 
     def _fares(self) -> DataFrame:
         candidates = with_publishable(self._batches.read(), self._rules).where("publishable")
-        chosen = latest_row(candidates, BATCH_ORDER).select(
-            F.col("api_call_id").alias("chosen_id"), "last_write"
-        )
-        batch = attach_scalar(self._bundles.read(), chosen).where("api_call_id = chosen_id")
-
-        n_trips, return_price = F.col("n_priced"), F.col("return_price")
-        total = F.sum(F.col("price_total") + n_trips * return_price)
-        return (
-            pair_round_trips(batch, timestamp(self._clock), self._rules)
-            .where((n_trips > 0) & return_price.isNotNull())
-            .groupBy(F.col("destination").alias("airport_id"), "api_call_id")
-            .agg(
-                F.sum(n_trips).alias("n_trips"),
-                truncate(F.min(F.col("lowest_price") + return_price)).alias("flight_today_minimum"),
-                truncate(total / F.sum(n_trips)).alias("flight_today_average"),
-            )
-        )
+        batch = latest_batch(self._bundles.read(), among=candidates)
+        outbound = outbound_quotes(batch, timestamp(self._clock), self._rules)
+        return fare_stats(outbound, first_returns(batch, self._rules))
 
 
 def _bundle(quotes: DataFrame) -> DataFrame:
@@ -84,9 +72,7 @@ def _bundle(quotes: DataFrame) -> DataFrame:
             F.min("quote_id").alias("quote_id"),
             F.min_by("min_price", "quote_id").alias("min_price"),
             F.count("*").alias("n_quotes"),
-            F.count("min_price").alias("n_priced"),
-            F.sum("min_price").alias("price_total"),
-            F.min("min_price").alias("lowest_price"),
+            *price_totals(),
         )
         .drop("write_day", "after_midnight")
     )
