@@ -17,7 +17,8 @@ AIRPORTS = ["ICN", "ICN", "ICN", "NRT", "NRT", "BKK", "nrt", "NRT ", "KJFK", "",
 UNITS = ["USD", "USD", "USD", "USD", "JPY", "JPY(100)", "EUR", "usd", " EUR", "", "😀😀😀😀"]
 JUNK_NUMBERS = ["", "N/A", "NaN", "Infinity", "12d", "0x1p3", "1e999", "１２", "1.2.", "7\n", "\t7"]
 ODD_NUMBERS = ["0", "-3", "+1,200", " 1,163.5 ", "1.2e3", ".5", "900."]
-TEXTS = ["", " ", "날씨 ", 'say "hi", \\N', "two\nlines", "a\r\nb", "😀", "\u1112\u1161\u11ab", "가" * 5000]
+JAMO = "\u1112\u1161\u11ab"
+TEXTS = ["", " ", "날씨 ", 'say "hi", \\N', "two\nlines", "a\r\nb", "😀", JAMO, "가" * 5000]
 TIMES_OF_DAY = [timedelta(0), timedelta(hours=2, minutes=30), timedelta(hours=23, microseconds=7)]
 SKIPPED_HOUR = datetime(2023, 3, 12, 2, 30)
 MIDNIGHT = datetime(2024, 1, 31)

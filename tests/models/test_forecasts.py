@@ -6,7 +6,6 @@ from datetime import date, datetime
 from statistics import fmean, median
 
 import numpy as np
-import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 

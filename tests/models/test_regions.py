@@ -43,7 +43,8 @@ def test_six_zones_explain_most_of_the_variety(spark, medium_data, target):
     rows = values(assigned, "country", "state", "climate_zone")
     assert [row[:2] for row in rows] == sorted(profiles)
 
-    points, zones = np.array([profiles[row[:2]] for row in rows]), np.array([row[2] for row in rows])
+    points = np.array([profiles[row[:2]] for row in rows])
+    zones = np.array([row[2] for row in rows])
     assert set(zones) == set(range(6))
     centres = np.array([points[zones == zone].mean(axis=0) for zone in range(6)])
     assert ((points - centres[zones]) ** 2).sum() <= 0.4 * (points**2).sum()

@@ -35,7 +35,7 @@ def test_numbers_run_on_across_partitions(spark):
     rows = frame(spark, "item int", [(item,) for item in items])
     with settings(spark, MANY_PARTITIONS):
         numbered = number_rows(rows, [F.desc("item")], "number")
-        assert numbered.rdd.getNumPartitions() == 13
+        assert len(numbered.inputFiles()) == 13
         assert values(numbered, "number", "item") == list(enumerate(sorted(items)[::-1], 1))
 
 

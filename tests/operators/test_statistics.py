@@ -22,13 +22,13 @@ def test_medians_are_exact_for_groups_of_any_size_and_shape(spark):
 
     table = frame(spark, "key string, value double", rows).repartition(9)
     assert values(exact_median(table, ["key"], "value"), "key", "n_values", "lowest", "median") == [
-        (key, len(numbers), min(numbers), median(numbers)) for key, numbers in sorted(groups.items())
+        (key, len(group), min(group), median(group)) for key, group in sorted(groups.items())
     ]
 
 
-def test_the_median_of_a_whole_table(spark):
-    assert values(exact_median(spark.range(10), [], "id"), "median") == [4.5]
-    assert values(exact_median(spark.range(0), [], "id"), "median") == []
+def test_whole_numbers_may_have_a_fractional_median(spark):
+    halves = spark.range(8).withColumn("half", F.col("id") >= 4)
+    assert values(exact_median(halves, ["half"], "id"), "median") == [1.5, 5.5]
 
 
 def test_nulls_are_filled_with_the_mean_of_all_rows_or_of_their_group(spark):

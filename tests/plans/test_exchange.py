@@ -119,7 +119,8 @@ def test_the_feed_keeps_unusable_rows_as_they_came(spark, source, target):
 
 
 def test_the_feed_loads_each_file_once_despite_a_stop(spark, source, target):
-    write_feed(source, "a.json", [{"raw_exchange_id": "1", "basic_rate": "1"}, {"raw_exchange_id": "2"}])
+    good_and_bad = [{"raw_exchange_id": "1", "basic_rate": "1"}, {"raw_exchange_id": "2"}]
+    write_feed(source, "a.json", good_and_bad)
     with stop_before_commit("exchange_rates"):
         queries.load_rate_feed(spark, source, target=target)
     write_feed(source, "b.json", [{"raw_exchange_id": "3", "basic_rate": "1"}])

@@ -1,6 +1,7 @@
 """The place jobs, on a handful of places."""
 
 import json
+import unicodedata
 from datetime import datetime
 from pathlib import Path
 
@@ -70,7 +71,8 @@ def test_two_units_of_one_currency_do_not_double_a_place(spark, source):
         {"exchange_id": "e1", "currency_unit": "JPY", "score": 100},
         {"exchange_id": "e2", "currency_unit": "JPY(100)", "score": 50},
     ]
-    deliver_tables(source, [{"country_code": "A", "currency_unit": "JPY"}], [weather("A", 100)], rates)
+    place = {"country_code": "A", "currency_unit": "JPY"}
+    deliver_tables(source, [place], [weather("A", 100)], rates)
     assert scores(queries.place_scores(spark, source)) == [90]
 
 
@@ -79,6 +81,14 @@ def test_a_december_run_uses_january_s_weather(spark, source):
     assert scores(queries.place_scores(spark, source, clock=datetime(2023, 12, 1))) == [70]
 
 
+def test_a_place_entered_again_in_another_spelling_is_a_duplicate(spark, source):
+    first = {"country_code": "JA", "title_kor": "도쿄", "title_eng": "Tokyo"}
+    again = first | {"title_kor": unicodedata.normalize("NFD", "도쿄"), "title_eng": "TOKYO "}
+    deliver_tables(source, [first, again, first | {"country_code": "US"}, {}, {}])
+    found = queries.duplicate_places(spark, source)
+    assert values(found, "place_id", "original_id") == [("p1", "p0")]
+
+
 def test_ids_grow_beyond_four_digits(spark):
     rows = with_sequence_ids(spark.range(1, 12_346), PLACE_SCORE_HISTORY, ["id"], DEFAULT_CLOCK)
     assert values(rows.where(F.col("id").isin(7, 12_345)), "place_main_desc_id") == [
@@ -103,6 +113,7 @@ def test_a_new_export_replaces_the_last_one_whole(spark, small_data, source, tar
 def test_a_backfill_keeps_other_years_and_doubles_nothing(spark, source, target):
     deliver_tables(source, places_in("A"))
     for year in (2023, 2024, 2024):
-        stored = queries.place_score_backfill(spark, source, target=target, clock=datetime(year, 1, 1))
+        clock = datetime(year, 1, 1)
+        stored = queries.place_score_backfill(spark, source, target=target, clock=clock)
     days = values(stored, "score_day")
     assert len(days) == len(set(days)) == 24

@@ -1,5 +1,6 @@
 """What is particular to tables in a database; the tests use one inside their own process."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -28,7 +29,8 @@ def test_the_database_filters_numbers_and_spark_filters_text(spark, url):
     table = DatabaseTable(spark, url, "things")
     table.append(frame(spark, "id int, code string", [(1, "ICN"), (2, "ICN"), (2, "icn ")]))
     chosen = table.read().where("id = 2 AND code = 'ICN'")
-    assert "PushedFilters: [*IsNotNull(id), *EqualTo(id,2)]" in executed_plan(table.read().where("id = 2"))
+    (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", executed_plan(chosen))
+    assert "*EqualTo(id,2)" in pushed and "ICN" not in pushed
     assert values(chosen, "id", "code") == [(2, "ICN")]
 
 

@@ -33,12 +33,12 @@ def frame(spark, columns: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, records), schema)
 
 
-def deliver(folder: str, spec, rows: list[dict] | pa.Table) -> None:
+def deliver(folder: str, spec, rows: list[dict] | pa.Table) -> Path:
     """Add one Parquet file to a table in ``folder``."""
-    table_folder = Path(folder, f"{spec.name}.parquet")
-    table_folder.mkdir(parents=True, exist_ok=True)
-    table = rows if isinstance(rows, pa.Table) else arrow_table(spec.schema, rows)
-    pq.write_table(table, table_folder / f"{uuid4().hex}.parquet")
+    file = Path(folder, f"{spec.name}.parquet", f"{uuid4().hex}.parquet")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(spec.schema, rows), file)
+    return file
 
 
 def delivered(folder: str, spec) -> pa.Table:
@@ -139,6 +139,6 @@ def stop_before_commit(table: str, after: int = 0):
 
 def executed_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return the plan that adaptive execution settled on."""
-    rows.collect()
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        rows.collect()
         return rows._jdf.queryExecution().executedPlan().toString()

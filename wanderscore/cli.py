@@ -15,7 +15,7 @@ from wanderscore.session import build_session
 _OPTIONS = {
     "target": {"help": "where the job keeps its tables; without it they are discarded at the end"},
     "clock": {"type": datetime.fromisoformat, "help": "the run's local time (default: now)"},
-    "since": {"type": datetime.fromisoformat, "help": "where new rows begin (default: %(default)s)"},
+    "since": {"type": datetime.fromisoformat, "help": "when new rows begin (default: %(default)s)"},
     "every": {"help": "keep running and look for new files this often, such as '5 minutes'"},
     "seed": {"type": int, "help": "for the random choices (default: %(default)s)"},
 }

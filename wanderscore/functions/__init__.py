@@ -1,4 +1 @@
-"""Column expressions, all made of Spark's built-in functions.
-
-None of them depends on the session's time zone or ANSI mode.
-"""
+"""Column expressions. None of them depends on the session's time zone or ANSI mode."""

@@ -1,10 +1,11 @@
-"""Building sentences and comparing codes."""
+"""Building sentences, and comparing codes and titles."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +24,16 @@ def join_sentences(*sentences: Column) -> Column:
 def tidy_code(code: Column) -> Column:
     """A code without outer spaces and with a to z in capitals; other letters stay."""
     return F.translate(F.trim(code), ascii_lowercase, ascii_uppercase)
+
+
+def tidy_title(title: Column) -> Column:
+    """A title tidied like a code, with Hangul that was stored letter by letter put into syllables.
+
+    Spark has no Unicode normalisation, so this is the one expression here that calls Python.
+    """
+
+    @F.pandas_udf("string")
+    def compose(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC")
+
+    return tidy_code(compose(title))

@@ -6,19 +6,19 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wanderscore.functions.numbers import clamp
 from wanderscore.models.linear import Features, LinearModel, fit_least_squares, fit_logistic
 from wanderscore.operators.joins import attach_scalar, lookup
-from wanderscore.operators.rows import union_all
 from wanderscore.operators.statistics import exact_median
 from wanderscore.plans.flights.quotes import OFFER, ROUTE
 from wanderscore.sources.folders import FolderTable
 from wanderscore.sources.scratch import materialize
 
-# Price ratios are learnt as logarithms within this bound, so that a mistyped fare pulls little.
+# A fare is learnt and predicted as at most twice or half its route's median, so that a mistyped
+# fare pulls little and an unusual date cannot run away.
 _MAX_LOG_RATIO = math.log(2)
 
 
@@ -35,10 +35,11 @@ class FareModel:
     @classmethod
     def fit(cls, usable: DataFrame) -> FareModel:
         """Learn from offers with a ``write_day`` and a positive ``min_price``."""
-        levels = (exact_median(usable, keys, "min_price") for keys in (ROUTE, ()))
-        medians = materialize(union_all(levels).select(*ROUTE, "median"))
-        log_ratio = F.log("min_price") - F.log("median")
-        label = clamp(log_ratio, -_MAX_LOG_RATIO, _MAX_LOG_RATIO)
+        no_route = F.struct(*(F.lit(None).cast("string").alias(name) for name in ROUTE))
+        counted_twice = usable.withColumn("route", F.explode(F.array(F.struct(*ROUTE), no_route)))
+        medians = exact_median(counted_twice, ["route"], "min_price")
+        medians = materialize(medians.select("route.*", "median"))
+        label = _bounded(F.log("min_price") - F.log("median"))
         return cls(medians, fit_least_squares(lookup(usable, medians, ROUTE), _calendar(), label))
 
     def predict(self, offers: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ class FareModel:
         Both are null if there was nothing to learn from.
         """
         overall = self.medians.where(F.col("origin").isNull()).select(F.col("median").alias("any"))
-        factor = F.exp(self.factor.predict(_calendar()))
+        factor = F.exp(_bounded(self.factor.predict(_calendar())))
         return (
             attach_scalar(lookup(offers, self.medians, ROUTE), overall)
             .withColumn("baseline_price", F.coalesce("median", "any"))
@@ -67,6 +68,10 @@ class FareModel:
         return cls(medians, LinearModel.load(spark, f"{path}/factor"))
 
 
+def _bounded(log_ratio: Column) -> Column:
+    return clamp(log_ratio, -_MAX_LOG_RATIO, _MAX_LOG_RATIO)
+
+
 def _calendar() -> Features:
     """What an offer's dates say about its price. Every feature is bounded."""
     lead_days = F.greatest(F.datediff("departure", "write_day"), F.lit(0))
@@ -83,7 +88,7 @@ def _calendar() -> Features:
 def price_errors(priced: DataFrame) -> dict[str, float | None]:
     """The median absolute logarithmic error of the model and of the baseline, from a sketch."""
     errors = [
-        F.percentile_approx(F.abs(F.log(name) - F.log("min_price")), 0.5).alias(name)
+        F.percentile_approx(F.abs(F.log(name) - F.log("min_price")), 0.5, 1000).alias(name)
         for name in ("predicted_price", "baseline_price")
     ]
     return priced.agg(*errors).first().asDict()
@@ -146,6 +151,6 @@ def _pressure() -> Features:
 
 
 def area_under_curve(days: DataFrame) -> float:
-    """How often a day on which the price fell got a higher probability than one where it did not."""
+    """How often a price that then fell got a higher probability than one that did not."""
     known = days.where(F.col("fell").isNotNull()).withColumn("label", F.col("fell").cast("double"))
     return BinaryClassificationEvaluator(rawPredictionCol="fall_probability").evaluate(known)

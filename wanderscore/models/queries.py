@@ -94,7 +94,7 @@ def rain_days_model(
     target: str | None = None,
     since: datetime = datetime(2023, 1, 1),
 ) -> DataFrame:
-    """Estimate rainy days from the amount of rain; the weather job shows 0 where they are missing."""
+    """Estimate rainy days from the amount of rain; the weather job shows 0 if they are missing."""
     raw = read_table(spark, source, RAW_CLIMATE)
     path = f"{output_folder(spark, target)}/rain_model"
     is_later = F.col("measure_date") >= timestamp(since)

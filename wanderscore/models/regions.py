@@ -28,6 +28,9 @@ from wanderscore.plans.climate.normals import (
 from wanderscore.rules import WEATHER_RULES, WeatherRules
 from wanderscore.sources.scratch import materialize
 
+# The summer lists name few regions, so they are learnt from these figures and not from all 24.
+_SUMMARY_FIGURES = ("annual_temp", "coldest_month_temp", "annual_wetness")
+
 
 def region_profiles(raw: DataFrame) -> DataFrame:
     """Each region's ``profile``, and a few figures that sum it up. Computed once, now."""
@@ -112,10 +115,11 @@ class ClimateZones(Parameters):
             squares = F.zip_with("point", _vector(centre), lambda a, b: (a - b) * (a - b))
             return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
+        distances = F.array(*map(squared_distance, self.centres)).cast("array<double>")
         nearest = F.array_position("distances", F.array_min("distances")) - 1
         return (
             profiles.withColumn("point", standardised(self.means, self.factors))
-            .withColumn("distances", F.array(*map(squared_distance, self.centres)).cast("array<double>"))
+            .withColumn("distances", distances)
             .withColumn("climate_zone", nearest.cast("int"))
             .drop("point", "distances")
         )
@@ -134,7 +138,7 @@ def suggest_summer_regions(profiles: DataFrame, rules: WeatherRules = WEATHER_RU
     )
     share = labelled.agg(F.avg(listed.cast("double")).alias("listed_share"))
     own_share = F.when(listed, F.col("listed_share")).otherwise(1 - F.col("listed_share"))
-    figures = {name: F.col(name) for name in ("annual_temp", "coldest_month_temp", "annual_wetness")}
+    figures = {name: F.col(name) for name in _SUMMARY_FIGURES}
     model = fit_logistic(
         attach_scalar(labelled, share), figures, listed, ridge=0.01, weight=1 / own_share
     )

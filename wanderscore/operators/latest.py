@@ -13,7 +13,9 @@ def latest_row(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.orderBy(*map(F.desc, order)).limit(1)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """The whole row that is greatest by ``order`` for each key; null is a key like any other.
 
     This is an aggregate, so a hot key shrinks to one row per task before the shuffle, and it

@@ -35,7 +35,7 @@ def nearest_neighbours(
     tolerance: float = 1.0,
     block_rows: int = 2048,
 ) -> DataFrame:
-    """For each point, ``k`` rows: ``rank``, ``other`` (a struct of keys) and Euclidean ``distance``.
+    """For each point, ``k`` rows: ``rank``, the ``other`` point's keys, and Euclidean ``distance``.
 
     No distance exceeds ``tolerance`` times that of the true neighbour of the same rank; the
     default is exact, and more searches fewer cells. A task compares about ``block_rows`` points

@@ -23,11 +23,13 @@ def trailing_means(value: Column, rank: Column, sizes: Sequence[int]) -> list[Co
 
 
 def nth_latest(value: Column, rank: Column, n: int) -> Column:
-    """An aggregate for the value at rank ``n``, even null, or at the last rank if there are fewer."""
+    """An aggregate for the value, even null, at rank ``n`` or at the last rank before it."""
     return F.max_by(value, F.when(rank <= n, rank))
 
 
-def moving_means(rows: DataFrame, series: WindowSpec, value: str, sizes: Sequence[int]) -> DataFrame:
+def moving_means(
+    rows: DataFrame, series: WindowSpec, value: str, sizes: Sequence[int]
+) -> DataFrame:
     """Add to every row the means of the rows that end with it.
 
     Spark adds up a sliding frame anew for each row, and differences of a running total lose
@@ -72,10 +74,11 @@ def means_by_date(
     rows = rows.na.drop(subset=[key, date])
 
     reachable = F.least(F.col("count"), F.lit(reach))
+    date_by_date = Window.partitionBy(key).orderBy(date)
     date_ends = (
         rows.groupBy(key, date)
         .count()
-        .select(key, date, F.sum(reachable).over(Window.partitionBy(key).orderBy(date)).alias("_end"))
+        .select(key, date, F.sum(reachable).over(date_by_date).alias("_end"))
     )
     position = F.col("_position")
     placed = (

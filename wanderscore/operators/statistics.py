@@ -18,8 +18,8 @@ _BIN_WIDTH = 0.02
 def impute_mean(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
     """Fill a column's nulls with its mean over all rows, or over the row's group."""
     means = rows.groupBy(*within).agg(F.avg(column).alias("_mean"))
-    filled = _attach(rows, means, within).withColumn(column, F.coalesce(column, "_mean"))
-    return filled.drop("_mean")
+    rows = lookup(rows, materialize(means), within) if within else attach_scalar(rows, means)
+    return rows.withColumn(column, F.coalesce(column, "_mean")).drop("_mean")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -33,10 +33,10 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     values = rows.select(*keys, F.col(value).cast("double").alias("_value")).na.drop()
 
     bins = values.groupBy(*keys, F.floor(F.asinh(amount) / _BIN_WIDTH).alias("_bin"))
-    ranges = _middle(bins.agg(*_extent(amount)), keys)
+    ranges = materialize(_middle(bins.agg(*_extent(amount)), keys))
 
     narrowed = clamp(amount, F.col("_lower"), F.col("_upper"))
-    distinct = _attach(values, ranges, keys).groupBy(*keys, narrowed.alias("_bin"))
+    distinct = lookup(values, ranges, keys).groupBy(*keys, narrowed.alias("_bin"))
     middle = _middle(distinct.agg(*_extent(narrowed)), keys)
     median = (F.col("_lower") + F.col("_upper")) / 2
     return middle.select(*keys, "n_values", "lowest", median.alias("median"))
@@ -66,7 +66,3 @@ def _middle(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.min(F.when(2 * so_far > n_values, F.col("_to"))).alias("_upper"),
         )
     )
-
-
-def _attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lookup(rows, materialize(per_group), keys) if keys else attach_scalar(rows, per_group)

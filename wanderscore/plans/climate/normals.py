@@ -70,7 +70,9 @@ def monthly_scores(raw: DataFrame, rules: WeatherRules = WEATHER_RULES) -> DataF
     return with_scores(monthly_normals(observations(raw, rules)), rules)
 
 
-def sampled_temperatures(raw: DataFrame, seed: int, one_in: int = 10, at_least: int = 10) -> DataFrame:
+def sampled_temperatures(
+    raw: DataFrame, seed: int, one_in: int = 10, at_least: int = 10
+) -> DataFrame:
     """Each region's mean temperature per month, from a random sample of its records."""
 
     def sample_size(n_rows: Column) -> Column:

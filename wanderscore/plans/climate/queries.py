@@ -21,7 +21,7 @@ from wanderscore.sources.locations import output_folder, read_table
 def load_climate_archive(
     spark: SparkSession, source: str, *, target: str | None = None
 ) -> DataFrame:
-    """Load the new CSV files in ``source`` into a table laid out by month, and report its contents."""
+    """Load the new CSV files in ``source`` into a table laid out by month, and report on it."""
     archive = ClimateArchive(spark, output_folder(spark, target))
     archive.load(source)
     return archive.report()
@@ -70,14 +70,14 @@ def climate_corrections_upsert(
 
 
 def climate_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """Show how well each measure is reported; a missing one flatters a score, as it costs nothing."""
+    """Show how well each measure is reported; a missing one costs nothing and flatters a score."""
     return stations.measure_coverage(read_table(spark, source, RAW_CLIMATE))
 
 
 def climate_station_outages(
     spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
-    """List the stretches in which a station reported nothing, up to the month before the clock's."""
+    """List the stretches of months before the clock's in which a station reported nothing."""
     return stations.outages(read_table(spark, source, RAW_CLIMATE), clock.date())
 
 
@@ -96,6 +96,11 @@ def climate_anomalies(spark: SparkSession, source: str) -> DataFrame:
     return trends.anomalies(read_table(spark, source, RAW_CLIMATE))
 
 
+def climate_fahrenheit_suspects(spark: SparkSession, source: str) -> DataFrame:
+    """Find the records that seem to be in °F, which make their region look too hot."""
+    return trends.fahrenheit_suspects(read_table(spark, source, RAW_CLIMATE))
+
+
 def climate_warming_trend(spark: SparkSession, source: str) -> DataFrame:
     """Fit each region's warming per decade, to see where normals are going out of date."""
     return trends.warming(read_table(spark, source, RAW_CLIMATE))

@@ -151,6 +151,13 @@ SELECT country, state, month_start, count(*) AS n_rows, avg(average_monthly_temp
     mean_precipitation / nullif(max(normal_precipitation), 0) AS precipitation_ratio
 FROM compared GROUP BY country, state, month_start"""
 
+CLIMATE_FAHRENHEIT_SUSPECTS = f"""{OBSERVED}
+SELECT station_id, country, state, measure_date, average_monthly_temp,
+    (average_monthly_temp - 32) / 1.8 AS as_celsius,
+    median(average_monthly_temp) OVER (PARTITION BY country, state, month_of_year) AS usual_temp
+FROM observed
+QUALIFY abs(average_monthly_temp - usual_temp) > greatest(15, 2 * abs(as_celsius - usual_temp))"""
+
 CLIMATE_WARMING_TREND = """
 WITH centred AS (
     SELECT country, state, year(measure_date) AS year,

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wanderscore.functions.numbers import denoise
+from wanderscore.operators.joins import lookup
+from wanderscore.operators.statistics import exact_median
 from wanderscore.plans.climate.normals import (
     PRECIPITATION,
     REGION,
@@ -14,6 +16,7 @@ from wanderscore.plans.climate.normals import (
     observations,
     with_calendar,
 )
+from wanderscore.sources.scratch import materialize
 
 
 def anomalies(raw: DataFrame) -> DataFrame:
@@ -49,6 +52,30 @@ def anomalies(raw: DataFrame) -> DataFrame:
     )
 
 
+def fahrenheit_suspects(raw: DataFrame, min_gap: float = 15) -> DataFrame:
+    """The records far from their region's median for the month, but near it if read as °F.
+
+    A median is used because these very records pull the mean toward themselves.
+    """
+    stored, usual = F.col(TEMPERATURE), F.col("median")
+    converted = (stored - 32) / 1.8
+    gap = F.abs(stored - usual)
+    observed = observations(raw)
+    medians = materialize(exact_median(observed, REGION_MONTH, TEMPERATURE))
+    return (
+        lookup(observed, medians, REGION_MONTH, "inner")
+        .where((gap > min_gap) & (F.abs(converted - usual) < gap / 2))
+        .select(
+            "station_id",
+            *REGION,
+            "measure_date",
+            TEMPERATURE,
+            converted.alias("as_celsius"),
+            usual.alias("usual_temp"),
+        )
+    )
+
+
 def warming(raw: DataFrame) -> DataFrame:
     """Each region's least-squares temperature trend over all years, with a level per month.
 

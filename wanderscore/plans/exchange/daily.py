@@ -25,7 +25,7 @@ def day_by_day() -> WindowSpec:
 
 
 def daily_rates(raw: DataFrame, *columns: str) -> DataFrame:
-    """The last positive ``rate`` stored for each currency and ``rate_day``, with its ``columns``."""
+    """The last positive ``rate`` stored per currency and ``rate_day``, with its ``columns``."""
     usable = (
         with_rate(raw.na.drop(subset=["currency_unit", "rate_date"]))
         .where(F.col("rate") > 0)
@@ -113,7 +113,7 @@ def risk_figures(raw: DataFrame, min_shared_days: int = 20) -> DataFrame:
         "rate_day", F.col("move").alias("usd_move")
     )
     return (
-        moves.join(dollar, "rate_day", "left")
+        moves.join(materialize(dollar), "rate_day", "left")
         .groupBy("currency_unit")
         .agg(
             F.count("move").alias("n_moves"),

@@ -54,6 +54,7 @@ class RateFeed:
         rows.persist()
         try:
             self.quarantine.append(rows.where(~is_ok), label)
-            self.rates.append(with_numbers(rows.where(is_ok).drop("status", UNREADABLE_LINE)), label)
+            accepted = rows.where(is_ok).drop("status", UNREADABLE_LINE)
+            self.rates.append(with_numbers(accepted), label)
         finally:
             rows.unpersist()

@@ -67,7 +67,7 @@ def rate_signal_backtest(spark: SparkSession, source: str) -> DataFrame:
 def rate_calendar_fill(
     spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Give each currency a rate for every day up to the clock, and those of 7 and 30 days before."""
+    """Give each currency a rate for every day up to the clock, and for 7 and 30 days before."""
     return daily.fill_calendar(read_table(spark, source, RAW_EXCHANGE), clock.date())
 
 

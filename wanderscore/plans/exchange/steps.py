@@ -27,7 +27,8 @@ def _verdicts(spark: SparkSession, source: str, *columns: str) -> DataFrame:
 
 def parse_number(spark: SparkSession, source: str) -> DataFrame:
     """Show the number that is read from each row's basic rate."""
-    return summary.with_rate(scan_table(spark, source)).select("raw_exchange_id", "basic_rate", "rate")
+    parsed = summary.with_rate(scan_table(spark, source))
+    return parsed.select("raw_exchange_id", "basic_rate", "rate")
 
 
 def currency_code(spark: SparkSession, source: str) -> DataFrame:
@@ -81,6 +82,7 @@ def append_table(
     spark: SparkSession, source: str, *, target: str | None = None, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Append a new snapshot to a copy of the exchange history, and show the whole history."""
+    raw = scan_table(spark, source)
     table = open_table(spark, target, EXCHANGE_HISTORY, copy_of=source)
-    publish_snapshot(table, clock, lambda: summary.exchange_snapshot(scan_table(spark, source), clock))
+    publish_snapshot(table, clock, lambda: summary.exchange_snapshot(raw, clock))
     return table.read()

@@ -24,7 +24,7 @@ def daily_sketches(quotes: DataFrame) -> DataFrame:
 
 
 def offer_counts(sketches: DataFrame, days: int = 30) -> DataFrame:
-    """The distinct offers of each day, and of the ``days`` that end with it, from sketches alone."""
+    """The distinct offers of each day and of the ``days`` that end with it, from the sketches."""
     return (
         sketches.withColumn("offers_day", F.hll_sketch_estimate("sketch"))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

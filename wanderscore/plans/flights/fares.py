@@ -33,21 +33,26 @@ def price_periods(quotes: DataFrame) -> DataFrame:
 def booking_curve(quotes: DataFrame, home: str = HOME) -> DataFrame:
     """Fares from home by whole weeks booked ahead, also relative to the destination's median."""
     lead_days = F.datediff("departure", "write_day")
+    # Each quote counts in its own week, and in one that stands for all weeks.
+    all_weeks = -1
+    weeks = F.array(F.floor(lead_days / 7).cast("int"), F.lit(all_weeks))
     booked = (
         usable_quotes(quotes)
         .where((F.col("origin") == home) & (lead_days >= 0))
-        .withColumn("lead_weeks", F.floor(lead_days / 7).cast("int"))
+        .withColumn("lead_weeks", F.explode(weeks))
     )
-    weekly = exact_median(booked, ["destination", "lead_weeks"], "min_price")
-    overall = exact_median(booked, ["destination"], "min_price")
-    overall = overall.select("destination", F.col("median").alias("overall_median"))
-    return weekly.join(overall, "destination").select(
-        "destination",
-        "lead_weeks",
-        F.col("n_values").alias("n_quotes"),
-        F.col("lowest").alias("lowest_price"),
-        F.col("median").alias("median_price"),
-        (F.col("median") / F.col("overall_median")).alias("price_index"),
+    overall = F.first("median").over(Window.partitionBy("destination").orderBy("lead_weeks"))
+    return (
+        exact_median(booked, ["destination", "lead_weeks"], "min_price")
+        .select(
+            "destination",
+            "lead_weeks",
+            F.col("n_values").alias("n_quotes"),
+            F.col("lowest").alias("lowest_price"),
+            F.col("median").alias("median_price"),
+            (F.col("median") / overall).alias("price_index"),
+        )
+        .where(F.col("lead_weeks") != all_weeks)
     )
 
 

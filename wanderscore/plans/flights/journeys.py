@@ -26,7 +26,8 @@ def cheapest_by_stay(
         return (
             usable_quotes(batch)
             .where((F.col(home_end) == home) & (F.col(far_end) != home))
-            .groupBy(F.col(far_end).alias("airport_id"), F.to_date("departure").alias(f"{name}_day"))
+            .withColumn(f"{name}_day", F.to_date("departure"))
+            .groupBy(F.col(far_end).alias("airport_id"), f"{name}_day")
             .agg(F.min(F.struct("min_price", "quote_id")).alias(name))
         )
 

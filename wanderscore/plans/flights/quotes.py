@@ -41,7 +41,7 @@ def usable_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def daily_prices(quotes: DataFrame) -> DataFrame:
-    """Each offer's lowest ``price`` and ``n_quotes`` on every ``write_day`` on which it was seen."""
+    """Each offer's lowest ``price`` and its ``n_quotes`` on every ``write_day`` that has any."""
     return (
         usable_quotes(quotes)
         .groupBy(*OFFER, "write_day")

@@ -217,7 +217,9 @@ WHERE origin = 'ICN'"""
 _NEWEST_FIRST = "created DESC, right(flight_price_id, 14) DESC, flight_price_id DESC"
 
 FLIGHT_MONTH_AGO_COMPARISON = f"""
-WITH aged AS (SELECT *, row_number() OVER (ORDER BY {_NEWEST_FIRST}) AS age FROM flight_price_history)
+WITH aged AS (
+    SELECT *, row_number() OVER (ORDER BY {_NEWEST_FIRST}) AS age FROM flight_price_history
+)
 SELECT s.flight_price_id, s.airport_id, m.flight_price_id AS month_ago_id,
     m.flight_today_minimum AS flight_month_ago_minimum,
     m.flight_today_average AS flight_month_ago_average,

@@ -45,10 +45,13 @@ def pair_round_trips(
 ) -> DataFrame:
     """Show each outbound quote's price beside that of its return."""
     trips = round_trips.pair_round_trips(latest_batch(spark, source), dates.timestamp(clock))
-    return trips.select("quote_id", "destination", "min_price", "return_quote_id", "return_price", "round_trip_price")
+    outbound = ("quote_id", "destination", "min_price")
+    return trips.select(*outbound, "return_quote_id", "return_price", "round_trip_price")
 
 
-def drop_incomplete(spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def drop_incomplete(
+    spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """Show the round trips that count: those with a return and both prices."""
     return pair_round_trips(spark, source, clock=clock).na.drop()
 
@@ -67,7 +70,9 @@ def fare_description(
     return described.select("airport_id", "flight_price_description")
 
 
-def with_constants(spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def with_constants(
+    spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """Show the fields that are the same for every airport: the empty title and the score."""
     described = round_trips.with_texts(fare_stats(spark, source, clock=clock))
     return described.select("airport_id", "flight_price_title", "score")

@@ -38,7 +38,7 @@ def with_faults(raw: DataFrame) -> DataFrame:
 
 
 def separate_quotes(raw: DataFrame, clean: Table, quarantine: Table) -> dict[str, int]:
-    """Store each quote, unchanged, in one of the two tables. Returns how often each fault occurs."""
+    """Store each quote, unchanged, in one of the two tables. Returns each fault's count."""
     checked = with_faults(raw)
     is_clean = F.size("faults") == 0
     clean.replace(checked.where(is_clean).drop("faults"))

@@ -20,7 +20,7 @@ def rank_places(scored: DataFrame) -> DataFrame:
     overall = number_rows(rated, [F.desc("score"), "place_id"], "overall_position")
     ranks = overall.groupBy("score").agg(F.min("overall_position").alias("overall_rank"))
     placed = number_rows(overall, ["overall_position"], "country_position", within=["country_code"])
-    return lookup(placed, ranks, ["score"]).select(
+    return lookup(placed, materialize(ranks), ["score"]).select(
         *rated.columns, "overall_rank", "overall_position", "country_position"
     )
 
@@ -77,7 +77,7 @@ def frontier(places: DataFrame, histories: Histories, month: int) -> DataFrame:
     )
     same_deal = Window.partitionBy("weather_score", "fare")
     worldwide = F.bool_or(F.col("country_code").isNull()).over(same_deal)
-    unbeaten = unbeaten.withColumn("unbeaten_worldwide", worldwide)
+    unbeaten = materialize(unbeaten.withColumn("unbeaten_worldwide", worldwide))
     return lookup(offered, unbeaten, ["country_code", "weather_score", "fare"], "inner").select(
         *offered.columns, "unbeaten_worldwide"
     )

@@ -30,7 +30,9 @@ SOURCE_KEY = ("source", *KEY)
 Histories = Mapping[str, DataFrame]
 
 
-def read_histories(spark: SparkSession, location: str, sources: Sequence[str] = tuple(SOURCES)) -> Histories:
+def read_histories(
+    spark: SparkSession, location: str, sources: Sequence[str] = tuple(SOURCES)
+) -> Histories:
     """The histories of the given sources."""
     return {source: read_table(spark, location, SOURCES[source]) for source in sources}
 
@@ -58,7 +60,9 @@ def keyed_snapshots(history: DataFrame, source: str, month: int | None) -> DataF
     return history.withColumns(snapshot_key(source)).na.drop(subset=KEY)
 
 
-def match(places: DataFrame, source: str, per_key: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+def match(
+    places: DataFrame, source: str, per_key: DataFrame, also_on: Sequence[str] = ()
+) -> DataFrame:
     """Add to each place the columns that ``per_key`` has for its key; null where it has none."""
     return lookup(places.withColumns(place_key(source)), per_key, [*KEY, *also_on]).drop(*KEY)
 

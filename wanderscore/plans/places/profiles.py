@@ -6,20 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wanderscore.functions.numbers import truncate
-from wanderscore.functions.text import tidy_code
-from wanderscore.operators.joins import lookup
-from wanderscore.operators.rows import union_all
 from wanderscore.plans.climate.normals import monthly_scores
-from wanderscore.plans.places.matching import (
-    KEY,
-    SOURCE_KEY,
-    SOURCES,
-    Histories,
-    keyed_snapshots,
-    match,
-    place_key,
-    with_card,
-)
+from wanderscore.plans.places.matching import Histories, match, with_card
 from wanderscore.rules import WEATHER_RULES, WeatherRules
 from wanderscore.sources.scratch import materialize
 
@@ -63,32 +51,3 @@ def weather_calendars(
             F.size(F.filter(scores, lambda each: each >= rules.good_score)).alias("n_good_months"),
         )
     )
-
-
-def source_gaps(
-    places: DataFrame, raw_rates: DataFrame, quotes: DataFrame, raw_climate: DataFrame
-) -> DataFrame:
-    """The sources in whose raw data a place's code never occurs, each with the likely cause."""
-    raw = {
-        "exchange": raw_rates,
-        "flight": quotes.withColumnRenamed("destination", "airport_id"),
-        "weather": raw_climate,
-    }
-    known = materialize(
-        union_all(
-            keyed_snapshots(rows, source, None).select(F.lit(source).alias("source"), *KEY)
-            for source, rows in raw.items()
-        ).distinct()
-    )
-    keys = [
-        F.struct(F.lit(source).alias("source"), *(key.alias(name) for name, key in place_key(source).items()))
-        for source in SOURCES
-    ]
-    missing = lookup(places.select("place_id", F.inline(F.array(*keys))), known, SOURCE_KEY, "anti")
-
-    tidied = {name: tidy_code(F.col(name)) for name in KEY}
-    spellings = known.withColumns(tidied).distinct().withColumn("gap", F.lit("spelling"))
-    otherwise = F.when(F.col("code").isNull(), "no_code").otherwise("unknown")
-    return lookup(missing.withColumns(tidied), spellings, SOURCE_KEY).select(
-        "place_id", "source", F.coalesce("gap", otherwise).alias("gap")
-    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wanderscore.functions.dates import next_month, timestamp
 from wanderscore.functions.numbers import add_up
 from wanderscore.plans.flights.quotes import read_quotes
-from wanderscore.plans.places import comparison, history, profiles, scores
+from wanderscore.plans.places import comparison, history, profiles, quality, scores
 from wanderscore.plans.places.matching import SOURCE_KEY, SOURCES, read_histories, score_log
 from wanderscore.plans.snapshots import publish_snapshot, recency, snapshot_at
 from wanderscore.rules import DEFAULT_CLOCK
@@ -45,7 +45,9 @@ def place_score_breakdown(
     )
 
 
-def place_ranking(spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def place_ranking(
+    spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """Rank all destinations by their current score, overall and within their country."""
     return comparison.rank_places(scores.read_scored_places(spark, source, clock))
 
@@ -62,15 +64,17 @@ def destination_frontier(
 ) -> DataFrame:
     """Find the destinations that no other in their country beats on both fare and weather."""
     histories = read_histories(spark, source, ["flight", "weather"])
-    return comparison.frontier(read_table(spark, source, PLACE_STATIC), histories, next_month(clock))
+    places = read_table(spark, source, PLACE_STATIC)
+    return comparison.frontier(places, histories, next_month(clock))
 
 
 def place_cards_export(
     spark: SparkSession, source: str, *, target: str | None = None, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Export one JSON document per destination with its current texts, replacing the last export."""
+    """Export a JSON document with each destination's current texts, replacing the last export."""
     places, histories = read_table(spark, source, PLACE_STATIC), read_histories(spark, source)
-    export = FolderTable(spark, f"{output_folder(spark, target)}/place_cards", file_format=JSON_LINES)
+    path = f"{output_folder(spark, target)}/place_cards"
+    export = FolderTable(spark, path, file_format=JSON_LINES)
     export.replace(profiles.place_cards(places, histories, next_month(clock)))
     return export.read()
 
@@ -84,7 +88,7 @@ def place_best_months(spark: SparkSession, source: str) -> DataFrame:
 
 def place_source_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Find the airports, currencies and regions of destinations that no raw data mentions."""
-    return profiles.source_gaps(
+    return quality.source_gaps(
         read_table(spark, source, PLACE_STATIC),
         read_table(spark, source, RAW_EXCHANGE),
         read_quotes(spark, source),
@@ -92,6 +96,18 @@ def place_source_gaps(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def duplicate_places(spark: SparkSession, source: str) -> DataFrame:
+    """Find destinations that were entered again in another spelling, and so are ranked twice."""
+    return quality.duplicates(read_table(spark, source, PLACE_STATIC))
+
+
+def stale_place_scores(
+    spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Find the scores that rest on a snapshot over a week old; the place job takes any age."""
+    return quality.stale_parts(scores.read_scored_places(spark, source, clock), clock)
+
+
 def place_score_backfill(
     spark: SparkSession, source: str, *, target: str | None = None, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:

@@ -163,6 +163,26 @@ SELECT place_id, source,
          ELSE 'unknown' END AS gap
 FROM wanted w ANTI JOIN known USING (source, code, state)"""
 
+DUPLICATE_PLACES = f"""
+SELECT place_id, first(place_id) OVER (same ORDER BY created, place_id) AS original_id,
+    count(*) OVER same AS n_entries
+FROM place_static WHERE coalesce(title_kor, title_eng) IS NOT NULL
+WINDOW same AS (
+    PARTITION BY country_code, state_code,
+        {_tidy("nfc_normalize(title_kor)")}, {_tidy("nfc_normalize(title_eng)")}
+)
+QUALIFY place_id <> original_id"""
+
+STALE_PLACE_SCORES = f"""{PLACES}
+SELECT *,
+    DATE '2024-01-31' - try_strptime(right(snapshot_id, 14), '%Y%m%d%H%M%S')::DATE AS age_days
+FROM (
+    SELECT place_id, unnest(['exchange', 'flight', 'weather']) AS source,
+        unnest([exchange_snapshot, flight_snapshot, weather_snapshot]) AS snapshot_id
+    FROM scored
+)
+WHERE age_days > 7"""
+
 
 def _score_at_clock(history: str, id_column: str, matches: str) -> str:
     return f"""(

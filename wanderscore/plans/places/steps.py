@@ -18,12 +18,16 @@ def _scored(spark: SparkSession, source: str, clock: datetime, *columns: str) ->
     return scores.read_scored_places(spark, source, clock).select("place_id", *columns)
 
 
-def project_columns(spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def project_columns(
+    spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """Show the three histories cut down to the columns that scoring needs, under common names."""
     return matching.score_log(matching.read_histories(spark, source), next_month(clock))
 
 
-def latest_per_key(spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def latest_per_key(
+    spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """Show the current snapshot of every currency, airport and region."""
     return matching.current_scores(matching.read_histories(spark, source), next_month(clock))
 
@@ -50,7 +54,9 @@ def join_weather_score(
     return _scored(spark, source, clock, *region, "weather_snapshot", "weather_found")
 
 
-def fill_defaults(spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def fill_defaults(
+    spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """Show each place's exchange and flight score, with the default where none was found."""
     return _scored(spark, source, clock, "exchange_score", "flight_score")
 
@@ -60,7 +66,9 @@ def impute_mean(spark: SparkSession, source: str, *, clock: datetime = DEFAULT_C
     return _scored(spark, source, clock, "weather_found", "weather_score")
 
 
-def weighted_score(spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def weighted_score(
+    spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """Show each place's score beside its three parts."""
     return _scored(spark, source, clock, *scores.PARTS, "score")
 
@@ -71,6 +79,8 @@ def sequence_ids(spark: SparkSession, source: str, *, clock: datetime = DEFAULT_
     return with_sequence_ids(places, PLACE_SCORE_HISTORY, ["place_id"], clock)
 
 
-def audit_columns(spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def audit_columns(
+    spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """Show the two times with which a run stamps each place's score."""
     return with_audit_columns(read_table(spark, source, PLACE_STATIC).select("place_id"), clock)

@@ -75,4 +75,5 @@ def database_append_and_replace(
     table.append(history.where(is_new), label=f"since-{run_stamp(since)}")
     table.replace(table.read().na.fill({"rain_days": 0}))
     shown = ("country", "state", "score", "rain_days", "rain_penalty", "description", "created")
-    return table.read().where(F.col("target_month") == next_month(clock)).select("weather_id", *shown)
+    wanted = table.read().where(F.col("target_month") == next_month(clock))
+    return wanted.select("weather_id", *shown)

@@ -118,7 +118,9 @@ def attach_scalar(spark: SparkSession, source: str) -> DataFrame:
     return joins.attach_scalar(stored, newest)
 
 
-def compare_to_home(spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
+def compare_to_home(
+    spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
     """Show whether each region will be colder or warmer next month than Seoul is today."""
     described = _described(spark, source, clock)
     return described.select(*REGION, "place_average", "seoul_today", "compare_temp_seoul")

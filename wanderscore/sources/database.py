@@ -35,7 +35,7 @@ def embedded_database(spark: SparkSession) -> str:
     """The URL of a new, empty in-memory database, which only a local session can use."""
     master = spark.sparkContext.master
     if master.partition("[")[0] != "local":
-        raise ValueError(f"executors of {master} cannot share an embedded database; pass a JDBC URL")
+        raise ValueError(f"executors of {master} cannot share an embedded database; pass a URL")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     return f"jdbc:derby:memory:{uuid4().hex};create=true"

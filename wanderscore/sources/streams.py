@@ -17,6 +17,9 @@ from wanderscore.sources.locations import delivery_path
 BATCH_BYTES_SETTING = "spark.wanderscore.stream.maxBytesPerTrigger"
 _DEFAULT_BATCH_BYTES = 256 * 2**30
 
+# By default Spark skips a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 BatchHandler = Callable[[DataFrame, str], object]
 
 
@@ -30,12 +33,19 @@ def stream_files(
         path = posixpath.join(folder, f"{{{name}}}")
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
     reader = file_format.reader(spark.readStream, schema)
-    return reader.option("maxBytesPerTrigger", batch_bytes).load(path)
+    return reader.load(path, maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 
 def stream_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The Parquet files delivered for a table, as a stream."""
-    return stream_files(spark, delivery_path(folder, spec), spec.schema, PARQUET)
+    """The Parquet files delivered for a table, as a stream.
+
+    The files already there are checked first, since a missing column would be read as nulls.
+    """
+    path = delivery_path(folder, spec)
+    files = FileSystem(spark, path)
+    if files.is_file(path) or files.last_match(f"{path}/[^_.]*"):
+        spec.conform(spark.read.parquet(path))
+    return stream_files(spark, path, spec.schema, PARQUET)
 
 
 def run_stream(

@@ -130,7 +130,9 @@ def update_alerts(
         *HOME_OFFER, F.col("write_day").alias("alert_day"), "price"
     )
     days = checkpoint(
-        lows.with_stored(arrived).groupBy(*HOME_OFFER, "alert_day").agg(F.min("price").alias("price"))
+        lows.with_stored(arrived)
+        .groupBy(*HOME_OFFER, "alert_day")
+        .agg(F.min("price").alias("price"))
     )
     earlier_days = Window.partitionBy(*HOME_OFFER).orderBy("alert_day")
     earlier_days = earlier_days.rowsBetween(Window.unboundedPreceding, -1)
