@@ -1,27 +1,39 @@
 """Every query whose result SQL can state returns just what DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_rows, run_sql, sql_for
+from tests.support import assert_same_rows, records, run_sql, sql_for
 from wanderscore.catalog import QUERIES
 
-STATED = [name for name, query in QUERIES.items() if sql_for(query)]
-
-# Single stages share their code with the jobs, which the awkward tables put to the test.
-WHOLE_JOBS = [name for name in STATED if not QUERIES[name].__module__.endswith(".steps")]
+CASES = [
+    (name, data)
+    for name, query in QUERIES.items()
+    if sql_for(query)
+    for data in ("small_data", "awkward_data")
+]
 
 
-def compare(spark, name: str, folder: str) -> None:
-    expected = run_sql(folder, sql_for(QUERIES[name]))
-    assert expected
-    assert_same_rows(QUERIES[name](spark, folder), expected)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Start the selected cases a few at a time; a single small query leaves most cores idle."""
 
+    def run(name: str, folder: str) -> list[dict]:
+        return records(QUERIES[name](spark, folder))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, small_data, name):
-    compare(spark, name, small_data)
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = [(test.callspec.params["name"], test.callspec.params["data"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, data): pool.submit(run, name, request.getfixturevalue(data))
+        for name, data in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_awkward_tables(spark, awkward_data, name):
-    compare(spark, name, awkward_data)
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query_matches_its_sql(request, results, name, data):
+    expected = run_sql(request.getfixturevalue(data), sql_for(QUERIES[name]))
+    assert expected
+    assert_same_rows(results[name, data].result(), expected)
