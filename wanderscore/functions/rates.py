@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wanderscore import wording
 from wanderscore.functions.numbers import NOISE
-from wanderscore.functions.text import join_sentences, phrase
 
 
 def currency_code(unit: Column) -> Column:
@@ -43,8 +41,3 @@ def rate_trend(mv5: Column, mv10: Column, mv60: Column) -> Column:
         .when(lately <= -NOISE, F.when(longer <= -NOISE, "keeps_falling").otherwise("fell"))
         .otherwise("steady")
     )
-
-
-def rate_description(level: Column, trend: Column) -> Column:
-    """The two sentences that describe a rate's level and trend."""
-    return join_sentences(phrase(level, wording.RATE_LEVELS), phrase(trend, wording.RATE_TRENDS))

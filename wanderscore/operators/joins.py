@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wanderscore.functions.dates import day_floor
 from wanderscore.sources.scratch import materialize
 
 
@@ -36,35 +37,47 @@ def asof_lookup(
 ) -> DataFrame:
     """Attach the version of each row's key with the greatest ``since`` not after the row's ``at``.
 
-    ``versions`` has one row per key and ``since``. Only the distinct times asked for are sorted,
-    one key and day at a time; a pass over each key's days carries a version across midnight.
+    ``versions`` has one row per key and ``since``. All times of a day after its last change have
+    the same answer, so the rows ask few distinct questions. Those are answered apart and looked up.
     """
     fields = [name for name in versions.columns if name not in keys]
-    changes = versions.where(F.col(since).isNotNull()).select(
-        *keys, F.col(since).alias(at), F.struct(*fields).alias("_version")
+    changes = materialize(
+        versions.na.drop(subset=[*keys, since]).select(
+            *keys, F.col(since).alias("_time"), F.struct(*fields).alias("_version")
+        )
     )
-    timeline = (
-        rows.select(*keys, at)
-        .unionByName(changes, allowMissingColumns=True)
-        .na.drop(subset=[*keys, at])
-        .distinct()
-        .withColumn("_day", F.to_date(at))
+    last_changes = changes.groupBy(*keys, F.to_date("_time").alias("_day")).agg(
+        F.max("_time").alias("_settled")
     )
+    asked = F.least(at, F.coalesce("_settled", day_floor(F.col(at))))
+    asking = lookup(rows.withColumn("_day", F.to_date(at)), last_changes, [*keys, "_day"])
+    asking = asking.withColumn("_time", asked)
+
+    questions = materialize(asking.select(*keys, "_time").na.drop().distinct())
+    answers = materialize(_versions_at(questions, changes, keys))
+    return lookup(asking, answers, [*keys, "_time"]).select(*rows.columns, "_version.*")
+
+
+def _versions_at(questions: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last change at or before each question's time.
+
+    Times are sorted for one key and day at a time, and a pass over each key's days carries a
+    version across midnight.
+    """
+    timeline = questions.unionByName(changes, allowMissingColumns=True)
+    timeline = timeline.withColumn("_day", F.to_date("_time"))
     is_change = F.col("_version").isNotNull()
 
     earlier_days = Window.partitionBy(*keys).orderBy("_day")
     earlier_days = earlier_days.rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         timeline.groupBy(*keys, "_day")
-        .agg(F.max_by("_version", F.when(is_change, F.col(at))).alias("_closing"))
+        .agg(F.max_by("_version", F.when(is_change, F.col("_time"))).alias("_closing"))
         .select(*keys, "_day", F.last("_closing", True).over(earlier_days).alias("_opening"))
     )
 
-    so_far_today = Window.partitionBy(*keys, "_day").orderBy(at)
-    answers = timeline.withColumn("_today", F.last("_version", True).over(so_far_today))
-    answers = (
-        lookup(answers.where(~is_change), openings, [*keys, "_day"])
-        .withColumn("_version", F.coalesce("_today", "_opening"))
-        .select(*keys, at, "_version.*")
+    so_far_today = Window.partitionBy(*keys, "_day").orderBy("_time")
+    today = timeline.withColumn("_today", F.last("_version", True).over(so_far_today))
+    return lookup(today.where(~is_change), openings, [*keys, "_day"]).select(
+        *keys, "_time", F.coalesce("_today", "_opening").alias("_version")
     )
-    return lookup(rows, materialize(answers), [*keys, at])

@@ -32,27 +32,32 @@ STATION = (*REGION, "station_id")
 def measure_coverage(raw: DataFrame) -> DataFrame:
     """Per country, year and measure: how many records and stations report it, and its extremes."""
     year = ["country", "measure_year"]
-    # All measures are summarised side by side, and only the summaries are turned into rows.
-    summaries = [
+    by_station = [
+        F.expr(f"{function}({name}) AS {function}_{name}")
+        for name in MEASURES
+        for function in ("count", "min", "max")
+    ]
+    by_country = [
         F.expr(
-            f"named_struct('measure_name', '{name}', 'n_values', count({name}),"
-            f" 'lowest', min({name}), 'highest', max({name}))"
+            f"""struct(
+                '{name}' AS measure_name,
+                sum(count_{name}) AS n_values,
+                count_if(count_{name} > 0 AND station_id IS NOT NULL) AS n_stations,
+                min(min_{name}) AS lowest,
+                max(max_{name}) AS highest
+            )"""
         )
         for name in MEASURES
     ]
+    # The measures are summarised side by side, and only the final summaries become rows.
     return (
         with_calendar(raw.na.drop(subset=["country", "measure_date"]))
         .groupBy(*year, "station_id")
-        .agg(F.count("*").alias("n_rows"), F.array(*summaries).alias("summaries"))
-        .select(*year, "station_id", "n_rows", F.inline("summaries"))
-        .groupBy(*year, "measure_name")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_values").alias("n_values"),
-            F.count(F.when(F.col("n_values") > 0, F.col("station_id"))).alias("n_stations"),
-            F.min("lowest").alias("lowest"),
-            F.max("highest").alias("highest"),
-        )
+        .agg(F.count("*").alias("n_rows"), *by_station)
+        .groupBy(year)
+        .agg(F.sum("n_rows").alias("n_rows"), F.array(*by_country).alias("measures"))
+        .select(*year, "n_rows", F.inline("measures"))
+        .select(*year, "measure_name", "n_rows", "n_values", "n_stations", "lowest", "highest")
     )
 
 

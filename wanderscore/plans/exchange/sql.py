@@ -50,12 +50,17 @@ figures AS (
 ),
 verdicts AS (
     SELECT *, {_VERDICTS},
-        '환율이 ' || CASE rate_level
-            WHEN 'low' THEN '낮은 편이에요.' WHEN 'high' THEN '높은 편이에요.' ELSE '적절해요.' END
-        || ' 환율이 ' || CASE trend
-            WHEN 'keeps_rising' THEN '계속 오르고 있어요.' WHEN 'rose' THEN '최근 올랐어요.'
-            WHEN 'keeps_falling' THEN '계속 내리고 있어요.' WHEN 'fell' THEN '최근 내렸어요.'
-            ELSE '큰 변화가 없어요.' END AS rate_description
+        CASE rate_level
+            WHEN 'low' THEN '환율이 낮은 편이에요.'
+            WHEN 'high' THEN '환율이 높은 편이에요.'
+            ELSE '환율이 적절해요.' END AS level_text,
+        CASE trend
+            WHEN 'keeps_rising' THEN '환율이 계속 오르고 있어요.'
+            WHEN 'rose' THEN '환율이 최근 올랐어요.'
+            WHEN 'keeps_falling' THEN '환율이 계속 내리고 있어요.'
+            WHEN 'fell' THEN '환율이 최근 내렸어요.'
+            ELSE '환율이 큰 변화가 없어요.' END AS trend_text,
+        level_text || ' ' || trend_text AS rate_description
     FROM figures
 )"""
 
@@ -70,10 +75,11 @@ NTH_LATEST = f"""{CURRENT}
 SELECT currency_unit, today_rate, week_ago_rate, month_ago_rate FROM figures"""
 LOOKUP_NAME = f"{CURRENT} SELECT currency_unit, currency_name FROM figures"
 RATE_SCORE = f"{CURRENT} SELECT currency_unit, mv5, mv500, score FROM verdicts"
-RATE_LEVEL = f"{CURRENT} SELECT currency_unit, today_rate, mv500, rate_level FROM verdicts"
-RATE_TREND = f"{CURRENT} SELECT currency_unit, mv5, mv10, mv60, trend FROM verdicts"
+RATE_LEVEL = f"""{CURRENT}
+SELECT currency_unit, today_rate, mv500, rate_level, level_text FROM verdicts"""
+RATE_TREND = f"{CURRENT} SELECT currency_unit, mv5, mv10, mv60, trend, trend_text FROM verdicts"
 JOIN_SENTENCES = f"""{CURRENT}
-SELECT currency_unit, rate_level, trend, rate_description FROM verdicts"""
+SELECT currency_unit, level_text, trend_text, rate_description FROM verdicts"""
 
 EXCHANGE_SUMMARY = f"""{CURRENT}
 SELECT

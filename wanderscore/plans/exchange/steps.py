@@ -65,17 +65,17 @@ def rate_score(spark: SparkSession, source: str) -> DataFrame:
 
 def rate_level(spark: SparkSession, source: str) -> DataFrame:
     """Show whether each currency's rate is low, fair or high against its long-run mean."""
-    return _verdicts(spark, source, "today_rate", "mv500", "rate_level")
+    return _verdicts(spark, source, "today_rate", "mv500", "rate_level", "level_text")
 
 
 def rate_trend(spark: SparkSession, source: str) -> DataFrame:
     """Show each currency's trend beside the three means that it compares."""
-    return _verdicts(spark, source, "mv5", "mv10", "mv60", "trend")
+    return _verdicts(spark, source, "mv5", "mv10", "mv60", "trend", "trend_text")
 
 
 def join_sentences(spark: SparkSession, source: str) -> DataFrame:
     """Show the description that each currency's level and trend add up to."""
-    return _verdicts(spark, source, "rate_level", "trend", "rate_description")
+    return _verdicts(spark, source, "level_text", "trend_text", "rate_description")
 
 
 def append_table(

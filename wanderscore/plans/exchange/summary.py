@@ -1,7 +1,7 @@
 """The exchange job: each currency's current rates, score and description.
 
-History is counted in rows. A day that was fetched twice takes two ranks, and so does an
-unreadable rate, although it is not averaged.
+History is counted in rows. A day that was fetched twice takes two ranks. An unreadable rate takes
+a rank too, although it is not averaged.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderscore.functions.numbers import denoise, parse_number
-from wanderscore.functions.rates import rate_description, rate_level, rate_score, rate_trend
+from wanderscore.functions.rates import rate_level, rate_score, rate_trend
+from wanderscore.functions.text import join_sentences, phrase
 from wanderscore.operators.latest import top_n_per_key
 from wanderscore.operators.series import nth_latest, trailing_means
 from wanderscore.plans.snapshots import as_snapshot
 from wanderscore.rules import RATE_MEAN_SIZES, RATE_RANKS
 from wanderscore.schemas import EXCHANGE_HISTORY
+from wanderscore.wording import RATE_LEVELS, RATE_TRENDS
 
 RATE_ORDER = ("rate_date", "raw_exchange_id")
 
@@ -65,12 +67,12 @@ def with_verdicts(figures: DataFrame) -> DataFrame:
 
 
 def with_texts(verdicts: DataFrame) -> DataFrame:
-    """Add the description, and the title, which the service leaves empty."""
-    return verdicts.withColumns(
-        {
-            "rate_title": F.lit(None).cast("string"),
-            "rate_description": rate_description(F.col("rate_level"), F.col("trend")),
-        }
+    """Add the description, made of a sentence each on level and trend, and the empty title."""
+    return (
+        verdicts.withColumn("level_text", phrase(F.col("rate_level"), RATE_LEVELS))
+        .withColumn("trend_text", phrase(F.col("trend"), RATE_TRENDS))
+        .withColumn("rate_description", join_sentences(F.col("level_text"), F.col("trend_text")))
+        .withColumn("rate_title", F.lit(None).cast("string"))
     )
 
 

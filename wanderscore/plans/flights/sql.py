@@ -73,8 +73,8 @@ SELECT
     printf('flightPrice_%04d_20240131093000', row_number() OVER (ORDER BY airport_id))
         AS flight_price_id,
     airport_id, flight_today_minimum, flight_today_average, NULL::VARCHAR AS flight_price_title,
-    '지금의 최저가는 ' || flight_today_minimum || '원, 평균 가격은 '
-        || flight_today_average || '원이에요' AS flight_price_description,
+    printf('지금의 최저가는 %d원, 평균 가격은 %d원이에요', flight_today_minimum, flight_today_average)
+        AS flight_price_description,
     100::BIGINT AS score,
     TIMESTAMP '2024-01-31 09:30:00' AS created, TIMESTAMP '2024-01-31' AS date_to_show
 FROM fares"""

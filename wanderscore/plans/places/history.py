@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wanderscore.functions.dates import next_month, run_stamp, timestamp
+from wanderscore.functions.numbers import add_up
 from wanderscore.operators.joins import lookup
 from wanderscore.operators.latest import latest_per_key
 from wanderscore.operators.numbering import number_rows
@@ -47,26 +48,20 @@ def scores_at(
     Refreshes overwrite ``created``, so a snapshot's age is told by the stamp in its id.
     """
     moments = F.array(*map(_moment, clocks))
-    newest = [stamp_of("snapshot_id"), "snapshot_id"]
-    monthless = {"target_month": F.lit(None).cast("int")}
-    log = score_log(
-        {
-            source: history if source == "weather" else history.withColumns(monthless)
-            for source, history in histories.items()
-        },
-        None,
-        "target_month",
-    )
+    newest = ["built", "snapshot_id"]
+    log = score_log(histories, month=None).withColumn("built", stamp_of("snapshot_id"))
 
     # Of the snapshots built between two clocks only the newest counts, so only it is copied to
     # the clocks that follow.
-    following = F.filter(moments, lambda moment: moment["stamp"] >= stamp_of("snapshot_id"))
-    log = log.withColumn("n_following", F.size(following))
+    period = add_up((F.col("built") > run_stamp(clock)).cast("int") for clock in clocks)
+    closing = latest_per_key(
+        log.withColumn("period", period), [*SOURCE_KEY, "target_month", "period"], newest
+    )
     visible = (
-        latest_per_key(log, [*SOURCE_KEY, "target_month", "n_following"], newest)
-        .select("*", F.inline(following))
+        closing.select("*", F.inline(moments))
+        .where(F.col("built") <= F.col("stamp"))
         .where((F.col("source") != "weather") | (F.col("target_month") == F.col("month")))
-        .select(*SOURCE_KEY, "clock", "snapshot_id", "score")
+        .select(*SOURCE_KEY, "clock", *newest, "score")
     )
     current = materialize(latest_per_key(visible, [*SOURCE_KEY, "clock"], newest))
 

@@ -77,19 +77,24 @@ def with_card(
     return match(places, source, materialize(cards))
 
 
-def score_log(histories: Histories, month: int | None, *columns: str) -> DataFrame:
-    """All sources' snapshots as one table: key, ``snapshot_id``, ``score`` and ``created``."""
-    return union_all(
-        keyed_snapshots(history, source, month).select(
+def score_log(histories: Histories, month: int | None) -> DataFrame:
+    """All sources' snapshots as one table: key, ``snapshot_id``, ``score`` and ``created``.
+
+    Without a ``month`` to choose, all weather snapshots are kept, with their ``target_month``.
+    """
+
+    def entries(source: str) -> DataFrame:
+        months = ["target_month"] if source == "weather" and month is None else []
+        return keyed_snapshots(histories[source], source, month).select(
             F.lit(source).alias("source"),
             *KEY,
             F.col(SOURCES[source].id_column).alias("snapshot_id"),
             F.col("score").cast("double"),
             "created",
-            *columns,
+            *months,
         )
-        for source, history in histories.items()
-    )
+
+    return union_all(map(entries, histories))
 
 
 def current_scores(histories: Histories, month: int) -> DataFrame:

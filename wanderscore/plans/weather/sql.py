@@ -49,9 +49,10 @@ SELECT weather_id, country, state, target_month, score, reason_bad,
         WHEN score < 80 AND reason_bad = 'justNotGood' THEN '여행하기 조금 불편한 날씨에요.'
         WHEN score >= 80 AND score < 90 THEN '여행하기 적당한 시기에요.'
         ELSE '가장 즐기기 좋은 시기에요.' END
-    || ' 지금의 한국 ' || CASE comparison
-        WHEN 'lowerHere' THEN '기온보다는 낮아요.' WHEN 'higherHere' THEN '기온보다는 높아요.'
-        ELSE '기온과 비슷해요' END AS description,
+    || ' ' || CASE comparison
+        WHEN 'lowerHere' THEN '지금의 한국 기온보다는 낮아요.'
+        WHEN 'higherHere' THEN '지금의 한국 기온보다는 높아요.'
+        ELSE '지금의 한국 기온과 비슷해요' END AS description,
     TIMESTAMP '2024-01-31 09:30:00' AS created, TIMESTAMP '2024-01-31' AS date_to_show
 FROM (
     SELECT *, CASE WHEN seoul_now - place_average > 3 THEN 'lowerHere'

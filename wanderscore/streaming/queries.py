@@ -2,6 +2,7 @@
 
 Each one handles the files that have arrived for its input tables and returns the table it keeps.
 Run it again with the same ``target`` to handle only newer files, or pass ``every`` to keep it up.
+A stream keeps the ``clock`` that it was started with, so those that take one are restarted daily.
 """
 
 from __future__ import annotations
