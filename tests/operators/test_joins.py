@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan, frame, settings, values
@@ -23,6 +24,11 @@ def test_null_keys_match_nothing(spark):
     assert values(lookup(rows, table, ["key"]), "id", "found") == [(1, 10), (2, None), (3, None)]
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError):
+        lookup(spark.range(1), frame(spark, "id int", [(0,)]), ["id"])
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500)
     rows = spark.range(30_000, numPartitions=4).withColumn("key", key)

@@ -14,6 +14,7 @@ from wanderscore.operators.statistics import exact_median, impute_mean
 def test_medians_are_exact_for_groups_of_any_size_and_shape(spark):
     rng = random.Random(13)
     groups = {f"n{n}": [rng.uniform(-5, 5) for _ in range(n)] for n in (1, 2, 3, 4, 2001, 120_000)}
+    groups["crowded"] = [1 + rng.random() * 1e-12 for _ in range(999)] + [0.999, 1.001]
     groups["halves"] = [1.0, 9.0] * 15_000
     groups["mostly_one"] = [7.0] * 9000 + [rng.lognormvariate(0, 9) for _ in range(3000)]
     rows = [(key, value) for key, numbers in groups.items() for value in numbers]

@@ -19,6 +19,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     hot keys. It declines to do so when an aggregate before or after the join shares its
     partitioning, so the keys' hash is joined on as well, which gives the join a shuffle of its own.
     """
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if any(row_types[key] != table_types[key] for key in keys):
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn("_key_hash", key_hash).join(
         table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how

@@ -24,7 +24,7 @@ from wanderscore.operators.numbering import number_rows
 from wanderscore.sources.scratch import materialize
 
 # Pivots are sent to every task, so their number is bounded. More points mean larger cells.
-_MAX_PIVOTS = 4096
+_MAX_PIVOTS = 1024
 
 
 def nearest_neighbours(

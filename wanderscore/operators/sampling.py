@@ -49,5 +49,5 @@ def _one_row_per_copy(copies: DataFrame) -> DataFrame:
     chunk_starts = F.sequence(F.lit(1), F.col("_copies"), F.lit(_COPIES_PER_CHUNK))
     chunk = F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, F.col("_copies")))
     chunks = copies.withColumn("_first", F.explode(chunk_starts))
-    tasks = int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = copies.sparkSession.sparkContext.defaultParallelism
     return chunks.repartition(tasks, *chunks.columns).withColumn("_copy", F.explode(chunk))

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wanderscore.functions.numbers import clamp
 from wanderscore.operators.joins import attach_scalar, lookup
+from wanderscore.operators.rows import union_all
 from wanderscore.sources.scratch import materialize
 
-# Each bin of the median's histogram spans about this share of its values' size.
-_BIN_WIDTH = 0.02
+# The median's first histogram has bins about 2% wide; later ones split one bin into equal parts.
+_FIRST_BIN_WIDTH = 0.02
+_PARTS = 2**16
 
 
 def impute_mean(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
@@ -25,44 +26,43 @@ def impute_mean(rows: DataFrame, column: str, within: Sequence[str] = ()) -> Dat
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's ``n_values``, ``lowest`` and exact ``median``, skipping null keys and values.
 
-    Spark's ``median`` holds all of a group's values in one task's memory. Here a histogram first
-    finds the narrow range that holds the middle. Moving all other values to the edges of that
-    range leaves the median as it is, and leaves only the distinct values within it to be sorted.
+    Spark's ``median`` holds all of a group's values in one task's memory. Here a histogram finds
+    the bin that holds the middle, and that bin is split further until its values are all the same.
+    A task never sees more of a group than its bins. Amounts in whole won take two passes.
     """
-    amount = F.col("_value")
+    amount, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     values = rows.select(*keys, F.col(value).cast("double").alias("_value")).na.drop()
+    part = (
+        F.when(amount < low, -1)
+        .when(amount > high, _PARTS + 1)
+        .otherwise(F.floor((amount - low) / (high - low) * _PARTS))
+    )
 
-    bins = values.groupBy(*keys, F.floor(F.asinh(amount) / _BIN_WIDTH).alias("_bin"))
-    ranges = materialize(_middle(bins.agg(*_extent(amount)), keys))
-
-    narrowed = clamp(amount, F.col("_lower"), F.col("_upper"))
-    distinct = lookup(values, ranges, keys).groupBy(*keys, narrowed.alias("_bin"))
-    middle = _middle(distinct.agg(*_extent(narrowed)), keys)
-    median = (F.col("_lower") + F.col("_upper")) / 2
-    return middle.select(*keys, "n_values", "lowest", median.alias("median"))
-
-
-def _extent(amount: Column) -> list[Column]:
-    """Aggregates that describe a bin: its size, its range of ``amount`` and its lowest value."""
-    return [
-        F.count("*").alias("_size"),
-        F.min(amount).alias("_from"),
-        F.max(amount).alias("_to"),
-        F.min("_value").alias("lowest"),
-    ]
+    passes = []
+    binned = values.withColumn("_bin", F.floor(F.asinh(amount) / _FIRST_BIN_WIDTH))
+    while True:
+        passes.append(materialize(_find_middle(binned, keys)))
+        unsettled = passes[-1].where(F.col("median").isNull()).select(*keys, low, high)
+        if unsettled.isEmpty():
+            return union_all(passes).where(F.col("median").isNotNull()).drop(low, high)
+        binned = lookup(values, unsettled, keys, "inner").withColumn("_bin", part)
 
 
-def _middle(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The range, ``_lower`` to ``_upper``, of the bins that hold each group's two middle values."""
+def _find_middle(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's ``median`` if its bins settle it, or else the range of the bin that holds it."""
     group = Window.partitionBy(*keys)
-    n_values, so_far = F.col("n_values"), F.col("_so_far")
+    size, so_far, half = F.col("_size"), F.col("_so_far"), F.col("n_values") / 2
+    low, high = F.col("_low"), F.col("_high")
+    bins = binned.groupBy(*keys, "_bin").agg(
+        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+    )
+    # The middle lies within one bin or between two. For two, the greater low and the lesser high
+    # are the values on either side of it.
     return (
-        bins.withColumn("n_values", F.sum("_size").over(group))
-        .withColumn("_so_far", F.sum("_size").over(group.orderBy("_bin")))
-        .groupBy(*keys, n_values)
-        .agg(
-            F.min("lowest").alias("lowest"),
-            F.min(F.when(2 * so_far >= n_values, F.col("_from"))).alias("_lower"),
-            F.min(F.when(2 * so_far > n_values, F.col("_to"))).alias("_upper"),
-        )
+        bins.withColumns({"n_values": F.sum(size).over(group), "lowest": F.min(low).over(group)})
+        .withColumn("_so_far", F.sum(size).over(group.orderBy("_bin")))
+        .where(half.between(so_far - size, so_far))
+        .groupBy(*keys, "n_values", "lowest")
+        .agg(F.max(low).alias("_low"), F.min(high).alias("_high"))
+        .withColumn("median", F.when(low >= high, (low + high) / 2))
     )
