@@ -103,7 +103,7 @@ def test_the_rate_forecast_beats_no_change_without_hindsight(spark, medium_data,
 
     day = F.col("rate_day") == "2024-01-10"
     daily = daily_rates(read_table(spark, medium_data, RAW_EXCHANGE))
-    model = LinearModel.load(spark, f"{target}/rate_model/moves")
+    model = LinearModel.load(spark, f"{target}/rate_model")
     again = rates.forecast(model, daily.where("rate_day <= '2024-01-10'"))
     assert_same_rows(again.where(day).drop("next_rate"), forecasts.where(day).drop("next_rate"))
 
@@ -128,7 +128,7 @@ def test_rainy_days_are_estimated_well_without_any_count_of_days(spark, medium_d
 
     counts = [name for name in raw.columns if name.startswith("days_precipitation")]
     blind = raw.withColumns(dict.fromkeys(counts, F.lit(0.0))).where("measure_date >= '2023-01-01'")
-    again = rain.estimate(LinearModel.load(spark, f"{target}/rain_model/days"), blind)
+    again = rain.estimate(LinearModel.load(spark, f"{target}/rain_model"), blind)
     assert_same_rows(again.drop("observed_days"), estimates.drop("observed_days"))
 
 
@@ -143,6 +143,22 @@ def test_every_later_record_with_rain_gets_a_possible_number_of_days(spark, awkw
     assert all(0 <= row["predicted_days"] <= 31 for row in rows)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.fare_price_model,
+        queries.fare_buy_or_wait,
+        queries.rate_forecast,
+        queries.rain_days_model,
+    ],
+)
+def test_a_later_run_predicts_without_any_rows_to_learn_from(spark, small_data, target, job):
+    first = job(spark, small_data, target=target)
+    for_all_rows = job(spark, small_data, target=target, since=datetime(1900, 1, 1), reuse=True)
+    assert not first.isEmpty()
+    assert first.exceptAll(for_all_rows).isEmpty()
+
+
 def test_with_nothing_to_learn_from_a_model_claims_nothing(spark, small_data):
     long_ago = {"since": datetime(1900, 1, 1)}
     assert queries.fare_price_model(spark, small_data, **long_ago).isEmpty()

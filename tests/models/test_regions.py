@@ -1,6 +1,7 @@
 """The models of climate regions, against profiles worked out in numpy."""
 
 from collections import defaultdict
+from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from tests.support import deliver, records, run_sql, values
 from wanderscore.models import queries, regions
 from wanderscore.plans.climate.sql import CLIMATE_NORMALS
+from wanderscore.rules import WEATHER_RULES
 from wanderscore.schemas import RAW_CLIMATE
 from wanderscore.sources.locations import read_table
 
@@ -89,6 +91,14 @@ def test_unlisted_tropical_regions_are_suggested_and_no_others(spark, source):
     assert rated == dict.fromkeys(tropical, True) | dict.fromkeys(temperate, False)
 
 
+def test_listed_countries_that_are_held_out_are_found_again(spark, medium_data):
+    profiles = regions.region_profiles(read_table(spark, medium_data, RAW_CLIMATE))
+    held_out, kept = WEATHER_RULES.summer_countries[:2], WEATHER_RULES.summer_countries[2:]
+    rated = regions.suggest_summer_regions(profiles, replace(WEATHER_RULES, summer_countries=kept))
+    assert set(values(rated.where(rated.country.isin(*held_out)), "suggested")) == {True}
+    assert set(values(rated.where("coldest_month_temp < 10"), "suggested")) == {False}
+
+
 def test_without_listed_regions_none_is_suggested(spark, source):
     deliver_climates(source, {"A": (27, 1, 190), "B": (5, 9, 50)})
     assert values(queries.summer_profile_suggestions(spark, source), "suggested") == [False, False]

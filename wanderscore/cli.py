@@ -17,6 +17,7 @@ _OPTIONS = {
     "clock": {"type": datetime.fromisoformat, "help": "the run's local time (default: now)"},
     "since": {"type": datetime.fromisoformat, "help": "when new rows begin (default: %(default)s)"},
     "every": {"help": "keep running and look for new files this often, such as '5 minutes'"},
+    "reuse": {"action": "store_true", "help": "predict with the model saved in the target"},
     "seed": {"type": int, "help": "for the random choices (default: %(default)s)"},
 }
 

@@ -1,7 +1,8 @@
 """Jobs that train a model.
 
-Those with a ``since`` learn only from what came before it, save the model under ``target``,
-predict for what came after, and log how well they did.
+Those with a ``since`` learn only from what came before it, predict for what came after, and log
+how well they did. Models are saved under ``target``; with ``reuse``, a job predicts with the model
+that it saved there earlier instead of training a new one.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wanderscore.functions.dates import timestamp
 from wanderscore.models import fares, rain, rates, regions
+from wanderscore.models.linear import LinearModel
 from wanderscore.plans.climate.normals import REGION
 from wanderscore.plans.exchange.daily import daily_rates
 from wanderscore.plans.flights.quotes import daily_prices, read_quotes, usable_quotes
@@ -26,7 +28,7 @@ logger = logging.getLogger(__name__)
 
 
 def _store(predictions: DataFrame, model_path: str) -> DataFrame:
-    table = FolderTable(predictions.sparkSession, f"{model_path}/predictions")
+    table = FolderTable(predictions.sparkSession, f"{model_path}_predictions")
     table.replace(predictions)
     return table.read()
 
@@ -37,15 +39,18 @@ def fare_price_model(
     *,
     target: str | None = None,
     since: datetime = datetime(2024, 1, 15),
+    reuse: bool = False,
 ) -> DataFrame:
     """Learn what a fare should cost from its route and dates, so that any flight can be priced."""
     quotes = usable_quotes(read_quotes(spark, source))
     path = f"{output_folder(spark, target)}/fare_model"
     is_later = F.col("write_date") >= timestamp(since)
-    model = fares.FareModel.fit(quotes.where(~is_later))
-    model.save(spark, path)
-    columns = ("quote_id", "min_price", "baseline_price", "predicted_price")
+    if not reuse:
+        fares.FareModel.fit(quotes.where(~is_later)).save(spark, path)
+    model = fares.FareModel.load(spark, path)
+
     later = quotes.where(is_later & F.lit(model.factor.trained))
+    columns = ("quote_id", "min_price", "baseline_price", "predicted_price")
     priced = _store(model.predict(later).select(*columns), path)
     logger.info("median logarithmic fare errors: %s", fares.price_errors(priced))
     return priced
@@ -57,13 +62,16 @@ def fare_buy_or_wait(
     *,
     target: str | None = None,
     since: datetime = datetime(2024, 1, 15),
+    reuse: bool = False,
 ) -> DataFrame:
     """Predict whether a fare will be lower when it is next seen, to advise buying or waiting."""
     daily = materialize(daily_prices(read_quotes(spark, source)))
     path = f"{output_folder(spark, target)}/fall_model"
     is_later = F.col("write_day") >= timestamp(since)
-    model = fares.FallModel.fit(daily.where(~is_later))
-    model.save(spark, path)
+    if not reuse:
+        fares.FallModel.fit(daily.where(~is_later)).save(spark, path)
+    model = fares.FallModel.load(spark, path)
+
     days = _store(model.predict(daily).where(is_later), path)
     logger.info("area under the curve for falling fares: %s", fares.area_under_curve(days))
     return days
@@ -75,13 +83,16 @@ def rate_forecast(
     *,
     target: str | None = None,
     since: datetime = datetime(2024, 1, 1),
+    reuse: bool = False,
 ) -> DataFrame:
     """Forecast each currency's next daily rate from its latest moves."""
     daily = materialize(daily_rates(read_table(spark, source, RAW_EXCHANGE)))
     path = f"{output_folder(spark, target)}/rate_model"
     is_later = F.col("rate_day") >= timestamp(since)
-    model = rates.fit(daily.where(~is_later))
-    model.save(spark, f"{path}/moves")
+    if not reuse:
+        rates.fit(daily.where(~is_later)).save(spark, path)
+    model = LinearModel.load(spark, path)
+
     forecasts = _store(rates.forecast(model, daily).where(is_later), path)
     logger.info("mean relative rate errors: %s", rates.errors(forecasts))
     return forecasts
@@ -93,27 +104,35 @@ def rain_days_model(
     *,
     target: str | None = None,
     since: datetime = datetime(2023, 1, 1),
+    reuse: bool = False,
 ) -> DataFrame:
     """Estimate rainy days from the amount of rain; the weather job shows 0 if they are missing."""
     raw = read_table(spark, source, RAW_CLIMATE)
     path = f"{output_folder(spark, target)}/rain_model"
     is_later = F.col("measure_date") >= timestamp(since)
-    training = raw.where(~is_later)
-    model = rain.fit(training)
-    model.save(spark, f"{path}/days")
-    later = raw.where(is_later & F.lit(model.trained))
-    estimates = _store(rain.estimate(model, later), path)
-    logger.info("mean errors in rainy days: %s", rain.errors(estimates, training))
+    if not reuse:
+        rain.fit(raw.where(~is_later)).save(spark, path)
+    model = LinearModel.load(spark, path)
+
+    estimates = _store(rain.estimate(model, raw.where(is_later & F.lit(model.trained))), path)
+    logger.info("mean errors in rainy days: %s", rain.errors(estimates, raw.where(~is_later)))
     return estimates
 
 
 def climate_zones(
-    spark: SparkSession, source: str, *, target: str | None = None, seed: int = 0
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    seed: int = 0,
+    reuse: bool = False,
 ) -> DataFrame:
-    """Cluster regions into six climate zones, and save the zones so that new regions can join."""
+    """Cluster regions into six climate zones, a finer split than that into summer and normal."""
     profiles = regions.region_profiles(read_table(spark, source, RAW_CLIMATE))
-    zones = regions.ClimateZones.fit(profiles, seed=seed)
-    zones.save(spark, f"{output_folder(spark, target)}/climate_zones")
+    path = f"{output_folder(spark, target)}/climate_zones"
+    if not reuse:
+        regions.ClimateZones.fit(profiles, seed=seed).save(spark, path)
+    zones = regions.ClimateZones.load(spark, path)
     return zones.assign(profiles).select(*REGION, "annual_temp", "climate_zone")
 
 

@@ -128,28 +128,31 @@ class ClimateZones(Parameters):
 def suggest_summer_regions(profiles: DataFrame, rules: WeatherRules = WEATHER_RULES) -> DataFrame:
     """Rate each region that is not on the summer lists by its ``likeness`` to those that are.
 
-    The unlisted regions are not counter-examples: some are tropical but were never listed. So
-    both groups get the same total weight in a logistic regression, and a region is ``suggested``
-    if its climate is at least twice as typical of the listed regions as of the others.
+    A region is ``suggested`` if its climate is at least twice as typical of the listed regions as
+    of the others. The lists also catch a few cold regions, whose state merely shares its code with
+    a tropical one. A first model points those out, and the second does not learn from them.
     """
-    listed = F.col("listed")
-    labelled = profiles.withColumn(
-        "listed", climate_profile(F.col("country"), F.col("state"), rules) == "summer"
+    listed = climate_profile(F.col("country"), F.col("state"), rules) == "summer"
+    typical = listed & (_likeness(profiles, listed) >= 0.5)
+    likeness = _likeness(profiles, typical)
+    return profiles.where(~listed).select(
+        *REGION,
+        "annual_temp",
+        "coldest_month_temp",
+        likeness.alias("likeness"),
+        (likeness >= 2 / 3).alias("suggested"),
     )
-    share = labelled.agg(F.avg(listed.cast("double")).alias("listed_share"))
-    own_share = F.when(listed, F.col("listed_share")).otherwise(1 - F.col("listed_share"))
+
+
+def _likeness(profiles: DataFrame, is_example: Column) -> Column:
+    """Learn how much a region resembles the examples rather than the rest, from 0 to 1.
+
+    The rest are no counter-examples, as some are tropical but were never listed. So the few
+    examples get the same total weight as all of them.
+    """
+    share = profiles.agg(F.avg(is_example.cast("double")).alias("share"))
+    weight = 1 / F.when(is_example, F.col("share")).otherwise(1 - F.col("share"))
     figures = {name: F.col(name) for name in _SUMMARY_FIGURES}
-    model = fit_logistic(
-        attach_scalar(labelled, share), figures, listed, ridge=0.01, weight=1 / own_share
-    )
-    return (
-        labelled.where(~listed)
-        .withColumn("likeness", model.probability(figures))
-        .select(
-            *REGION,
-            "annual_temp",
-            "coldest_month_temp",
-            "likeness",
-            (F.col("likeness") >= 2 / 3).alias("suggested"),
-        )
-    )
+    weighted = attach_scalar(profiles, share)
+    model = fit_logistic(weighted, figures, is_example, ridge=0.01, weight=weight)
+    return model.probability(figures)

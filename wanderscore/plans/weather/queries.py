@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderscore.functions.dates import next_month, run_stamp, timestamp
+from wanderscore.plans.climate.archive import read_climate_month
 from wanderscore.plans.snapshots import publish_snapshot, snapshot_at
 from wanderscore.plans.weather import seoul, summary
 from wanderscore.rules import DEFAULT_CLOCK
-from wanderscore.schemas import RAW_CLIMATE, RAW_SEOUL_WEATHER, WEATHER_HISTORY
+from wanderscore.schemas import RAW_SEOUL_WEATHER, WEATHER_HISTORY
 from wanderscore.sources.database import DatabaseTable, embedded_database
 from wanderscore.sources.locations import open_table, read_table
 
@@ -23,7 +24,7 @@ def weather_summary(
 
     Fails without writing if Seoul has no valid reading.
     """
-    raw = read_table(spark, source, RAW_CLIMATE)
+    raw = read_climate_month(spark, source, next_month(clock))
     readings = read_table(spark, source, RAW_SEOUL_WEATHER)
     table = open_table(spark, target, WEATHER_HISTORY)
     publish_snapshot(table, clock, lambda: summary.weather_snapshot(raw, readings, clock))
