@@ -1,5 +1,7 @@
 """What is particular to tables in folders."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import frame, stop_before_commit, values
@@ -77,6 +79,15 @@ def test_many_upserts_are_folded_together(spark, target):
     assert contents(table) == [("a", 2), ("b", 3)]
 
 
+def test_a_merge_reads_only_the_partitions_that_it_touches(spark, target):
+    table = KeyedTable(spark, target, ["key"], partition_by=["key"])
+    table.upsert(rows(spark, ("a", 1), ("b", 2)))
+    # Ruined on purpose: any attempt to read this partition fails.
+    for file in Path(target).glob("*/key=b/*.parquet"):
+        file.write_text("ruined")
+    assert values(table.with_stored(rows(spark, ("a", 3))), "value") == [1, 3]
+
+
 def test_merging_never_lets_an_older_row_replace_a_newer_one(spark, target):
     table = KeyedTable(spark, target, ["key"])
     table.merge_latest(rows(spark, ("a", 5), ("b", 1), ("b", 2)), ["value"])

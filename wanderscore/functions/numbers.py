@@ -51,6 +51,7 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
-def mean_of_two(first: Column, second: Column) -> Column:
-    """The mean of those values that are not null."""
-    return F.coalesce((first + second) / 2, first, second)
+def row_mean(*values: Column) -> Column:
+    """The mean of those values that are not null; null if all are."""
+    n_values = add_up(value.isNotNull().cast("int") for value in values)
+    return F.try_divide(add_up(map(F.zeroifnull, values)), n_values)

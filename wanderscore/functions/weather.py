@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wanderscore import wording
-from wanderscore.functions.numbers import add_up, excess, mean_of_two
+from wanderscore.functions.numbers import add_up, excess, row_mean
 from wanderscore.functions.text import join_sentences, phrase
 from wanderscore.rules import REASONS, WEATHER_RULES, Limit, WeatherRules
 
@@ -57,7 +57,7 @@ def weather_reason(score: Column, rules: WeatherRules = WEATHER_RULES) -> Column
 
 def midrange() -> Column:
     """The middle between a region's mean maximum and minimum, or the one of them that it has."""
-    return mean_of_two(F.col("average_max_temp"), F.col("average_min_temp"))
+    return row_mean(F.col("average_max_temp"), F.col("average_min_temp"))
 
 
 def place_temperature() -> Column:
@@ -65,7 +65,7 @@ def place_temperature() -> Column:
 
     The monthly mean weighs as much as the mean maximum and minimum together.
     """
-    return mean_of_two(midrange(), F.col("average_monthly_temp"))
+    return row_mean(midrange(), F.col("average_monthly_temp"))
 
 
 def compare_to_home(home: Column, place: Column, rules: WeatherRules = WEATHER_RULES) -> Column:

@@ -44,8 +44,8 @@ def compare_with_month_ago(history: DataFrame, days: int = 30) -> DataFrame:
     )
 
     def change(figure: str) -> Column:
-        difference = F.col(f"flight_today_{figure}") - F.col(f"then.flight_month_ago_{figure}")
-        return difference.alias(f"{figure}_change")
+        now, then = f"flight_today_{figure}", f"then.flight_month_ago_{figure}"
+        return F.try_subtract(now, then).alias(f"{figure}_change")
 
     return lookup(dated, materialize(month_ago), ["airport_id", "day"]).select(
         "flight_price_id", "airport_id", "then.*", change("minimum"), change("average")

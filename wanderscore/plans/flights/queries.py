@@ -91,9 +91,8 @@ def quote_validation(spark: SparkSession, source: str, *, target: str | None = N
     clean = FolderTable(spark, f"{folder}/clean_quotes")
     quarantine = FolderTable(spark, f"{folder}/faulty_quotes")
     validation.separate_quotes(read_table(spark, source, RAW_FLIGHT_QUOTES), clean, quarantine)
-    return quarantine.read().select(
-        "quote_id", F.array_join("faults", ",").alias("faults"), F.size("faults").alias("n_faults")
-    )
+    n_faults = F.size(F.split("faults", ",")).alias("n_faults")
+    return quarantine.read().select("quote_id", "faults", n_faults)
 
 
 def quote_batch_gate(spark: SparkSession, source: str) -> DataFrame:

@@ -32,19 +32,20 @@ def fault_checks() -> dict[str, Column]:
 
 
 def with_faults(raw: DataFrame) -> DataFrame:
-    """Add ``faults``, the list of all that is wrong with a quote."""
+    """Add ``faults``: all that is wrong with a quote, joined by commas; empty if nothing is."""
     found = [F.when(check, name) for name, check in fault_checks().items()]
-    return raw.withColumn("faults", F.array_compact(F.array(*found)))
+    return raw.withColumn("faults", F.concat_ws(",", *found))
 
 
 def separate_quotes(raw: DataFrame, clean: Table, quarantine: Table) -> dict[str, int]:
     """Store each quote, unchanged, in one of the two tables. Returns each fault's count."""
     checked = with_faults(raw)
-    is_clean = F.size("faults") == 0
+    is_clean = F.col("faults") == ""
     clean.replace(checked.where(is_clean).drop("faults"))
 
     tally = Observation()
-    counts = [F.count_if(F.array_contains("faults", name)).alias(name) for name in fault_checks()]
+    faults = F.split("faults", ",")
+    counts = [F.count_if(F.array_contains(faults, name)).alias(name) for name in fault_checks()]
     quarantine.replace(checked.where(~is_clean).observe(tally, *counts))
     logger.info("faults found: %s", tally.get)
     return tally.get

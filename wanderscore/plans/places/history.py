@@ -118,9 +118,13 @@ def run_log(histories: Histories) -> DataFrame:
 
 def _run_entries(source: str, history: DataFrame) -> DataFrame:
     """One row per run and key of a history; all incomplete keys become one null key."""
-    parts = F.array(*_RUN_KEYS[source])
-    return history.groupBy(
+    parts = _RUN_KEYS[source]
+    n_missing = add_up(F.col(part).isNull().cast("int") for part in parts)
+    entries = history.groupBy(
         F.lit(source).alias("source"),
         stamp_of(SOURCES[source].id_column).alias("run_stamp"),
-        F.when(F.forall(parts, F.isnotnull), parts).alias("key"),
-    ).agg(F.count("*").alias("n_rows"), F.count_if(F.col("score").isNull()).alias("n_null_scores"))
+        F.when(n_missing == 0, F.array(*parts)).alias("key"),
+    )
+    return entries.agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("score").isNull()).alias("n_null_scores")
+    )

@@ -65,6 +65,14 @@ class FolderTable(Table):
     def read(self) -> DataFrame:
         return self._scan(self._require_manifest()).drop(_COMMIT)
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into; the others are not read."""
+        stored = self.read()
+        for name in self._partition_by:
+            (touched,) = rows.agg(F.collect_set(name)).first()
+            stored = stored.where(F.col(name).isin(touched) | F.col(name).isNull())
+        return stored
+
     def live_folders(self) -> list[str]:
         """The subfolders that hold the current rows, oldest first."""
         return [self._folder(commit) for commit in self._require_manifest().commits]
@@ -130,11 +138,19 @@ class KeyedTable(FolderTable):
     """A folder table in which a write supersedes the earlier rows of the keys that it covers.
 
     A key may have one row or many. An upsert writes only what changed; the table is rewritten
-    once ``max_commits`` writes have piled up.
+    once ``max_commits`` writes have piled up. If it is partitioned, by some of its keys, a merge
+    also reads only the partitions that it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_commits: int = 16):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        max_commits: int = 16,
+    ):
+        super().__init__(spark, path, partition_by)
         self.keys = list(keys)
         self._max_commits = max_commits
 
@@ -164,10 +180,11 @@ class KeyedTable(FolderTable):
         return written
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the stored rows of their keys, in the columns of ``rows``."""
+        """``rows`` together with the stored rows of their keys, which may not be null."""
         if not self.exists():
             return rows
-        stored = self.read().join(rows.select(self.keys).distinct(), self.keys, "left_semi")
+        touched = rows.select(self.keys).distinct()
+        stored = self.read_partitions_of(rows).join(touched, self.keys, "left_semi")
         return stored.select(rows.columns).unionByName(rows)
 
     def merge_latest(self, rows: DataFrame, order: Sequence[Column | str]) -> int:

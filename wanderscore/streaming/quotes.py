@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wanderscore.plans.flights.quotes import OFFER, ROUTE, daily_prices, is_usable, usable_quotes
 from wanderscore.rules import FLIGHT_RULES
-from wanderscore.sources.folders import KeyedTable
+from wanderscore.sources.folders import FolderTable, KeyedTable
 from wanderscore.sources.scratch import checkpoint
 from wanderscore.sources.table import Table
 
@@ -19,7 +19,7 @@ QUOTE_CONTENT = ("api_call_id", "write_date", *OFFER, "min_price")
 HOME_OFFER = ("destination", "departure")
 
 
-def land_quotes(landed: Table, quarantine: Table, quotes: DataFrame, label: str) -> None:
+def land_quotes(landed: FolderTable, quarantine: Table, quotes: DataFrame, label: str) -> None:
     """Append the usable quotes that have not been landed yet, and set the unusable ones aside.
 
     The landed table is its own memory. Copies share their ``write_day``, so only the days that
@@ -28,9 +28,7 @@ def land_quotes(landed: Table, quarantine: Table, quotes: DataFrame, label: str)
     quarantine.append(quotes.where(~is_usable()), label)
     fresh = usable_quotes(quotes).select(*QUOTE_CONTENT, "write_day").distinct()
     if landed.exists():
-        days = fresh.agg(F.collect_set("write_day")).first()[0]
-        known = landed.read().where(F.col("write_day").isin(days))
-        fresh = fresh.subtract(known)
+        fresh = fresh.subtract(landed.read_partitions_of(fresh))
     landed.append(fresh, label)
 
 
