@@ -47,13 +47,13 @@ class FareModel:
 
         Both are null if there was nothing to learn from.
         """
-        overall = self.medians.where(F.col("origin").isNull()).select(F.col("median").alias("any"))
+        overall = self.medians.where("origin IS NULL").select(F.col("median").alias("overall"))
         factor = F.exp(_bounded(self.factor.predict(_calendar())))
         return (
             attach_scalar(lookup(offers, self.medians, ROUTE), overall)
-            .withColumn("baseline_price", F.coalesce("median", "any"))
+            .withColumn("baseline_price", F.coalesce("median", "overall"))
             .withColumn("predicted_price", F.col("baseline_price") * factor)
-            .drop("median", "any")
+            .drop("median", "overall")
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -88,7 +88,7 @@ def _calendar() -> Features:
 def price_errors(priced: DataFrame) -> dict[str, float | None]:
     """The median absolute logarithmic error of the model and of the baseline, from a sketch."""
     errors = [
-        F.percentile_approx(F.abs(F.log(name) - F.log("min_price")), 0.5, 1000).alias(name)
+        F.percentile_approx(F.abs(F.log(name) - F.log("min_price")), 0.5, accuracy=1000).alias(name)
         for name in ("predicted_price", "baseline_price")
     ]
     return priced.agg(*errors).first().asDict()

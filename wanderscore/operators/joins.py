@@ -76,11 +76,11 @@ def _versions_at(questions: DataFrame, changes: DataFrame, keys: Sequence[str])
     openings = (
         timeline.groupBy(*keys, "_day")
         .agg(F.max_by("_version", F.when(is_change, F.col("_time"))).alias("_closing"))
-        .select(*keys, "_day", F.last("_closing", True).over(earlier_days).alias("_opening"))
+        .withColumn("_opening", F.last("_closing", ignorenulls=True).over(earlier_days))
     )
 
     so_far_today = Window.partitionBy(*keys, "_day").orderBy("_time")
-    today = timeline.withColumn("_today", F.last("_version", True).over(so_far_today))
+    today = timeline.withColumn("_today", F.last("_version", ignorenulls=True).over(so_far_today))
     return lookup(today.where(~is_change), openings, [*keys, "_day"]).select(
         *keys, "_time", F.coalesce("_today", "_opening").alias("_version")
     )

@@ -82,17 +82,15 @@ def cheapest_journeys(batch: DataFrame, home: str = HOME, max_wait_days: int = 1
 
 
 def _fly_on(ways: DataFrame, legs: DataFrame, max_wait_days: int) -> DataFrame:
-    """The ways that take one more leg after the best of ``ways`` to be at its origin in time."""
-    ready = (
-        ways.withColumn("wait", F.explode(F.sequence(F.lit(0), F.lit(max_wait_days))))
-        .groupBy(F.col("airport_id").alias("origin"), F.date_add("day", "wait").alias("day"))
-        .agg(F.min("way").alias("way"))
+    """Each of ``ways`` continued by every leg that leaves its airport in time."""
+    ready = ways.withColumn("wait", F.explode(F.sequence(F.lit(0), F.lit(max_wait_days)))).select(
+        F.col("airport_id").alias("origin"), F.date_add("day", "wait").alias("day"), "way"
     )
     # A fare too large for a whole number is dropped; wrapped around, it would look like a bargain.
     total = F.try_add("way.total_fare", "fare")
     longer_way = F.struct(total.alias("total_fare"), (F.col("way.n_legs") + 1).alias("n_legs"))
     return (
-        lookup(legs, ready, ["origin", "day"], "inner")
+        legs.join(ready, ["origin", "day"])
         .where(total.isNotNull())
         .select(F.col("destination").alias("airport_id"), "day", longer_way.alias("way"))
     )

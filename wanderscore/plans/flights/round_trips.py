@@ -43,10 +43,9 @@ def written_on_last_day() -> Column:
 
 def departs_in_window(now: Column, rules: FlightRules = FLIGHT_RULES) -> Column:
     """Whether a quote departs about six months after the day of ``now``."""
-    today, departure = day_floor(now), F.col("departure")
-    return (departure > shift_days(today, rules.departs_after_days)) & (
-        departure < shift_days(today, rules.departs_before_days)
-    )
+    after = shift_days(day_floor(now), rules.departs_after_days)
+    before = shift_days(day_floor(now), rules.departs_before_days)
+    return (F.col("departure") > after) & (F.col("departure") < before)
 
 
 def outbound_quotes(batch: DataFrame, now: Column, rules: FlightRules = FLIGHT_RULES) -> DataFrame:
@@ -101,15 +100,17 @@ def price_totals() -> list[Column]:
 def fare_stats(outbound_totals: DataFrame, returns: DataFrame) -> DataFrame:
     """Per batch and airport: the trips with both prices, and their lowest and mean in whole won."""
     n_trips, return_price = F.col("n_priced"), F.col("return_price")
-    total = F.sum(F.col("price_total") + n_trips * return_price)
+    lowest = F.min(F.col("lowest_price") + return_price)
+    # Equal trips with fractional prices could otherwise average a rounding error below themselves.
+    mean = F.greatest(F.sum(F.col("price_total") + n_trips * return_price) / F.sum(n_trips), lowest)
     return (
         outbound_totals.join(returns, _LEG)
         .na.drop(subset=["price_total", "return_price"])
         .groupBy(F.col("destination").alias("airport_id"), "api_call_id")
         .agg(
             F.sum(n_trips).alias("n_trips"),
-            truncate(F.min(F.col("lowest_price") + return_price)).alias("flight_today_minimum"),
-            truncate(total / F.sum(n_trips)).alias("flight_today_average"),
+            truncate(lowest).alias("flight_today_minimum"),
+            truncate(mean).alias("flight_today_average"),
         )
     )
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wanderscore.operators.joins import lookup
-from wanderscore.operators.latest import latest_per_key
+from wanderscore.operators.latest import top_n_per_key
 from wanderscore.sources.filesystem import FileSystem
 from wanderscore.sources.formats import PARQUET, FileFormat
 from wanderscore.sources.table import Table
@@ -192,7 +192,8 @@ class KeyedTable(FolderTable):
 
         Merges can be repeated, or run in any order, with the same outcome.
         """
-        return self.upsert(latest_per_key(self.with_stored(rows), self.keys, order))
+        winners = top_n_per_key(self.with_stored(rows), self.keys, order, 1)
+        return self.upsert(winners.drop("rank"))
 
     def _write(self, rows: DataFrame, label: str | None, keep_stored: bool) -> int:
         if _CLEARED not in rows.columns:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from wanderscore.schemas import TableSpec
 from wanderscore.sources.filesystem import FileSystem
+from wanderscore.sources.folders import FolderTable
 from wanderscore.sources.formats import PARQUET, FileFormat
 from wanderscore.sources.locations import delivery_path
 
@@ -69,3 +70,8 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+
+    # If no file has arrived yet, an empty batch creates the tables, so that they can be read.
+    spark = rows.sparkSession
+    if not FolderTable(spark, table_path).exists():
+        handle(spark.createDataFrame([], rows.schema), "no-files-yet")

@@ -21,7 +21,7 @@ def newest_so_far(readings: DataFrame) -> DataFrame:
 
 def refresh_for_reading(history: Table, newest: DataFrame, clock: datetime) -> int:
     """Refresh the history for the newest reading, unless that has been done."""
-    (reading,) = newest.collect()[0]
+    reading = next((row.reading for row in newest.collect()), None)
     if reading is None:
         return 0
     label = f"reading-{hashlib.sha256(reading.raw_weather_seoul_id.encode()).hexdigest()}"
