@@ -241,7 +241,8 @@ WEATHER_HISTORY = HistorySpec(
         created=TIME,
         date_to_show=TIME,
     ),
-    split_by="target_month",
+    # A refresh gives all rows one ``created``, and readers mostly ask for a single month.
+    split_by="place_average",
     id_prefix="weather",
 )
 

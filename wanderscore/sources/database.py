@@ -9,7 +9,8 @@ Pass them in, or set them in the session under ``spark.wanderscore.jdbc.``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 from uuid import uuid4
 
@@ -89,33 +90,37 @@ class DatabaseTable(Table):
         if label and not self._table_exists(self._labels):
             self._execute(f"CREATE TABLE {self._labels} (write_label VARCHAR(100) PRIMARY KEY)")
 
+        # A task whose executor is lost just after it committed runs again and doubles its rows,
+        # so the staged copy is counted and, if need be, made anew.
         rows = materialize(rows)
         n_rows = rows.count()
-        staging = self._stage(rows, n_rows)
-        columns = ", ".join(map(self._dialect.quoteIdentifier, rows.columns))
-        statements = [] if keep_stored else [f"DELETE FROM {self.name}"]
-        statements.append(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
-        if label:
-            statements.append(f"INSERT INTO {self._labels} VALUES ('{label}')")
+        for _ in range(_STAGING_ATTEMPTS):
+            with self._staged(rows) as staging:
+                if self._select(f"COUNT(*) AS n_rows FROM {staging}")[0] == n_rows:
+                    self._move_in(staging, rows.columns, label, keep_stored)
+                    return n_rows
+        raise RuntimeError(f"could not stage exactly {n_rows} rows for {self.name}")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """The name of a new table that holds ``rows`` for the length of the block."""
+        staging = f"{self.name}_{uuid4().hex[:12]}"
         try:
-            self._execute(*statements)
+            self._save(rows, staging)
+            yield staging
         finally:
-            self._execute(f"DROP TABLE {staging}")
-        return n_rows
-
-    def _stage(self, rows: DataFrame, n_rows: int) -> str:
-        """Copy rows to a new table, and return its name.
+            if self._table_exists(staging):
+                self._execute(f"DROP TABLE {staging}")
 
-        A task whose executor is lost just after it committed runs again and doubles its rows,
-        so the copy is counted and, if need be, made anew.
-        """
-        for _ in range(_STAGING_ATTEMPTS):
-            staging = f"{self.name}_{uuid4().hex[:12]}"
-            self._save(rows, staging)
-            if self._select(f"COUNT(*) AS n_rows FROM {staging}")[0] == n_rows:
-                return staging
-            self._execute(f"DROP TABLE {staging}")
-        raise RuntimeError(f"could not stage exactly {n_rows} rows for {self.name}")
+    def _move_in(
+        self, staging: str, columns: list[str], label: str | None, keep_stored: bool
+    ) -> None:
+        names = ", ".join(map(self._dialect.quoteIdentifier, columns))
+        statements = [] if keep_stored else [f"DELETE FROM {self.name}"]
+        statements.append(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}")
+        if label:
+            statements.append(f"INSERT INTO {self._labels} VALUES ('{label}')")
+        self._execute(*statements)
 
     def _ranges(self) -> list[str] | None:
         """Conditions that every row, even one with a null or a new value, meets exactly one of."""
