@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wanderscore.operators.joins import lookup
-from wanderscore.sources.scratch import materialize
+from wanderscore.sources.scratch import Workspace, materialize
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -15,14 +15,18 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     Links are re-aimed at ever smaller nodes until each component is a star (Kiveris et al.,
     "Connected Components in MapReduce and Beyond", 2014). The number of passes grows with the
     logarithm of a chain's length, the number of links never grows, and a hub's neighbours are
-    never gathered in one place.
+    never gathered in one place. Each pass is one write, which frees the pass before it.
     """
     ends = [F.greatest(left, right).alias("high"), F.least(left, right).alias("low")]
     distinct_links = materialize(links.na.drop(subset=[left, right]).select(ends).distinct())
 
     stars = distinct_links.where(F.col("high") != F.col("low"))
-    while not _are_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+    passes, settled = Workspace(), False
+    while not settled:
+        seen = Observation()
+        aimed = _small_star(_large_star(stars)).observe(seen, F.count_if("moved").alias("moves"))
+        stars = passes.supersede(aimed.drop("moved"))
+        settled = not seen.get["moves"]
 
     nodes = distinct_links.select(F.explode(F.array("high", "low")).alias("node")).distinct()
     return nodes.join(stars.withColumnRenamed("high", "node"), "node", "left").select(
@@ -33,30 +37,21 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
     least = links.groupBy(F.col("high").alias("_node")).agg(F.min("low").alias("_least"))
-    return (
-        lookup(links.withColumnRenamed("low", "_node"), least, ["_node"])
-        .select("high", F.coalesce("_least", "_node").alias("low"))
-        .distinct()
+    return lookup(links.withColumnRenamed("low", "_node"), least, ["_node"]).select(
+        "high",
+        F.coalesce("_least", "_node").alias("low"),
+        F.col("_least").isNotNull().alias("moved"),
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all of its lesser neighbours, to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("_least"))
-    follower = F.when(F.col("low") == F.col("_least"), F.col("high")).otherwise(F.col("low"))
+    stays = F.col("low") == F.col("_least")
+    follower = F.when(stays, F.col("high")).otherwise(F.col("low"))
     return (
         lookup(links, least, ["high"])
-        .select(follower.alias("high"), F.col("_least").alias("low"))
-        .distinct()
-    )
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that is linked to a lesser one has no other link."""
-    return (
-        links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-        .groupBy("node")
-        .agg(F.count("*").alias("n_links"), F.max("is_high").alias("is_high"))
-        .where((F.col("is_high") == 1) & (F.col("n_links") > 1))
-        .isEmpty()
+        .withColumn("moved", F.col("moved") | ~stays)
+        .groupBy(follower.alias("high"), F.col("_least").alias("low"))
+        .agg(F.bool_or("moved").alias("moved"))
     )

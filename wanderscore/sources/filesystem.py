@@ -15,6 +15,10 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """The one full spelling of a path: ``/d``, ``/d/`` and ``file:///d`` give the same."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
@@ -44,9 +48,17 @@ class FileSystem:
         if not self._files.rename(draft, self._path(path)):
             raise OSError(f"could not publish {path}")
 
-    def make_temporary_folder(self, parent: str) -> str:
-        """Make a new folder of a random name, which is removed when the application ends."""
-        folder = self._path(parent, f"wanderscore-{uuid4().hex}")
-        self._files.mkdirs(folder)
-        self._files.deleteOnExit(folder)
-        return folder.toString()
+
+class TemporaryFolder(FileSystem):
+    """A new folder of a random name in ``parent``. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self._folder = self._path(parent, f"wanderscore-{uuid4().hex}")
+        self._files.mkdirs(self._folder)
+        self._files.deleteOnExit(self._folder)
+        self.path = self._folder.toString()
+
+    def remove(self) -> None:
+        self._files.delete(self._folder, True)
+        self._files.cancelDeleteOnExit(self._folder)

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wanderscore.sources.filesystem import FileSystem
+from wanderscore.sources.filesystem import TemporaryFolder
 
 SETTING = "spark.checkpoint.dir"
 
@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wanderscore-"))
     return context.getCheckpointDir()
@@ -25,8 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts until the application ends."""
-    parent = shared_folder(spark)
-    return FileSystem(spark, parent).make_temporary_folder(parent)
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,9 +34,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it tells Spark the rows' true size. A result that turns out small is
     then broadcast from the start, which spares the other side of a join its shuffle.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Workspace().materialize(rows)
+
+
+class Workspace:
+    """Intermediate tables that are freed early, at the end of a ``with`` block or of a pass."""
+
+    def __init__(self) -> None:
+        self._folders: list[TemporaryFolder] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._free(keep=0)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, now, into a Parquet table of this workspace."""
+        spark = rows.sparkSession
+        self._folders.append(folder := TemporaryFolder(spark, shared_folder(spark)))
+        rows.write.parquet(f"{folder.path}/rows")
+        return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+    def supersede(self, rows: DataFrame) -> DataFrame:
+        """Materialize one pass of a loop, then free all earlier tables of this workspace."""
+        stored = self.materialize(rows)
+        self._free(keep=1)
+        return stored
+
+    def _free(self, keep: int) -> None:
+        while len(self._folders) > keep:
+            self._folders.pop(0).remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
