@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import frame, values
-from wanderscore.operators.neighbours import nearest_neighbours
+from wanderscore.operators.neighbours import nearest_neighbours, split_cells
 
 
 def lumpy_points() -> np.ndarray:
@@ -34,8 +34,16 @@ def test_the_search_is_exact_however_cells_are_split(spark, block_rows):
     assert found == pytest.approx(nearest)
 
 
+def test_crowded_cells_are_split_until_all_are_small(spark):
+    rows = [(n, position, 0) for n, position in enumerate(lumpy_points().tolist())]
+    points = frame(spark, "point long, vector array<double>, cell long", rows)
+    homes, levels = split_cells(points, max_rows=24)
+    assert len(levels) > 1 and homes.count() == len(rows)
+    assert max(values(homes.drop("point").distinct().groupBy("cell").count(), "count")) <= 24
+
+
 def test_a_tolerance_bounds_every_distance(spark):
-    found, nearest = search(spark, lumpy_points(), 5, tolerance=3)
+    found, nearest = search(spark, lumpy_points(), 5, tolerance=3, block_rows=128)
     assert (found <= 3 * nearest + 1e-9).all()
 
 

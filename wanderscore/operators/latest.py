@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def latest_row(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The one row that is greatest by ``order``; each task passes on only its own best."""
@@ -31,8 +33,10 @@ def top_n_per_key(
 ) -> DataFrame:
     """The ``n`` greatest rows of each key, with their ``rank`` from 1.
 
-    Spark cuts each key to ``n`` rows in every task before the shuffle, as long as ``n`` is within
-    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default).
+    Spark cuts each key to ``n`` rows in every task before the shuffle, but only up to a limit of
+    1000 by default. A greater ``n`` is refused, since a hot key would go whole to one task.
     """
+    if n > int(rows.sparkSession.conf.get(_GROUP_LIMIT)):
+        raise ValueError(f"raise {_GROUP_LIMIT} to take {n} rows per key")
     greatest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     return rows.withColumn("rank", F.row_number().over(greatest_first)).where(F.col("rank") <= n)

@@ -1,9 +1,9 @@
 """The nearest neighbours of every point, without comparing all pairs.
 
-Space is split into cells around randomly chosen pivot points. A point first searches its own
-cell, which tells how far away its neighbours can lie at most, and then only those cells whose
-border is nearer than that (Lu et al., "Efficient Processing of k Nearest Neighbor Joins using
-MapReduce", 2012).
+Space is split into cells around randomly chosen pivot points, and crowded cells are split again
+around pivots of their own. A point first searches its own cell, which tells how far away its
+neighbours can lie at most, and then only those cells whose border is nearer than that (Lu et al.,
+"Efficient Processing of k Nearest Neighbor Joins using MapReduce", 2012).
 
 The numpy routines are nested functions so that Spark ships them to the executors by value.
 """
@@ -11,11 +11,11 @@ The numpy routines are nested functions so that Spark ships them to the executor
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wanderscore.operators.joins import lookup
@@ -23,8 +23,10 @@ from wanderscore.operators.latest import top_n_per_key
 from wanderscore.operators.numbering import number_rows
 from wanderscore.sources.scratch import materialize
 
-# Pivots are sent to every task, so their number is bounded. More points mean larger cells.
-_MAX_PIVOTS = 1024
+_MAX_PIVOTS = 256
+
+# Only points too close to tell apart can keep a cell crowded this deep; it is searched in blocks.
+_MAX_LEVELS = 8
 
 
 def nearest_neighbours(
@@ -38,94 +40,81 @@ def nearest_neighbours(
     """For each point, ``k`` rows: ``rank``, the ``other`` point's keys, and Euclidean ``distance``.
 
     No distance exceeds ``tolerance`` times that of the true neighbour of the same rank; the
-    default is exact, and more searches fewer cells. A task compares about ``block_rows`` points
-    with as many others, however large a cell is.
+    default is exact, and more searches fewer cells. Cells are split until they hold at most
+    ``block_rows`` different points, and a task compares them with about as many others.
     """
     numbered = number_rows(points.select(*keys, F.col(vector).alias("vector")), keys, "point")
-    pivots = _choose_pivots(numbered)
-    homes = materialize(numbered.select("point", "vector", _own_cell(pivots).alias("cell")))
+    everyone = numbered.select("point", "vector", F.lit(0).cast("long").alias("cell"))
+    homes, levels = split_cells(everyone, block_rows)
     # Of many identical points, k + 1 are enough to serve as anybody's neighbours.
     residents = materialize(top_n_per_key(homes, ["vector"], [-F.col("point")], k + 1).drop("rank"))
 
-    at_home = materialize(_nearest(_search(homes, residents, k, block_rows), k))
-    reach = at_home.where(F.col("rank") == k).select("point", F.col("distance").alias("reach"))
-    other_cells = F.explode(_cells_in_reach(pivots, k, tolerance)).alias("cell")
-    visits = materialize(homes.join(reach, "point", "left").select("point", "vector", other_cells))
-    found = _nearest(at_home.drop("rank").unionByName(_search(visits, residents, k, block_rows)), k)
+    found = _nearest(_search(homes, residents, k, block_rows), k)
+    if levels:
+        at_home = materialize(found)
+        farthest = at_home.where(F.col("rank") == k).select("point", "distance")
+        reach = F.coalesce(F.col("distance") / tolerance, F.lit(math.inf)).alias("reach")
+        visits = everyone.join(farthest, "point", "left").select(*everyone.columns, reach)
+        for pivots in levels:
+            visits = materialize(_descend(visits, pivots, block_rows))
+        away = visits.join(homes, ["point", "cell"], "left_anti")
+        elsewhere = _search(away, residents, k, block_rows)
+        found = _nearest(at_home.drop("rank").unionByName(elsewhere), k)
 
     others = numbered.select(F.col("point").alias("neighbour"), F.struct(*keys).alias("other"))
     named = lookup(found.join(numbered.drop("vector"), "point"), others, ["neighbour"])
     return named.select(*keys, "rank", "other", "distance")
 
 
-def _choose_pivots(points: DataFrame) -> np.ndarray:
-    wanted = min(math.isqrt(points.count()), _MAX_PIVOTS)
-    chosen = points.select("vector").distinct().orderBy(F.xxhash64("vector")).take(wanted)
-    return np.array([row.vector for row in chosen])
-
-
-def _own_cell(pivots: np.ndarray) -> Column:
-    """The index of the pivot nearest to ``vector``."""
-
-    @F.pandas_udf("int")
-    def own_cell(vectors: pd.Series) -> pd.Series:
-        closeness = 2 * np.stack(vectors) @ pivots.T - (pivots**2).sum(axis=1)
-        return pd.Series(closeness.argmax(axis=1))
-
-    return own_cell("vector")
-
-
-def _cells_in_reach(pivots: np.ndarray, k: int, tolerance: float) -> Column:
-    """The other cells that may hold a point nearer than ``reach``, which is null if unknown."""
-
-    @F.pandas_udf("array<int>")
-    def cells_in_reach(vectors: pd.Series, cells: pd.Series, reaches: pd.Series) -> pd.Series:
-        points, own = np.stack(vectors), cells.to_numpy()
-        each = np.arange(len(points))
-        norms = (pivots**2).sum(axis=1)
-
-        def squared_distances(origins: np.ndarray) -> np.ndarray:
-            return ((origins**2).sum(axis=1)[:, None] + norms - 2 * origins @ pivots.T).clip(min=0)
-
-        to_pivots = squared_distances(points)
-        limit = reaches.fillna(np.inf).to_numpy() / tolerance
-        if len(pivots) > k:
-            # Pivots are points too, so the neighbours lie within the k + 1 nearest of them.
-            limit = np.minimum(limit, np.sqrt(np.partition(to_pivots, k, axis=1)[:, k]))
+def split_cells(points: DataFrame, max_rows: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Move each ``point`` to a ``cell`` with at most ``max_rows`` different values of ``vector``.
 
-        # The border between two cells is the plane halfway between their pivots.
-        spacing = np.sqrt(squared_distances(pivots[own])) + 1e-6
-        to_border = (to_pivots - to_pivots[each, own][:, None]) / (2 * spacing)
-        within = to_border <= limit[:, None]
-        within[each, own] = False
-        return pd.Series([np.flatnonzero(row).astype("int32") for row in within])
-
-    return cells_in_reach("vector", "cell", "reach")
+    Also returns the pivots by which the cells of each level were split.
+    """
+    homes, levels = points.withColumn("reach", F.lit(-1.0)), []
+    for level in range(_MAX_LEVELS):
+        places = homes.groupBy("cell", "vector").agg(F.min("point").alias("point"))
+        crowded = materialize(places.groupBy("cell").count().where(F.col("count") > max_rows))
+        if crowded.isEmpty():
+            break
+        at_random = [F.xxhash64("vector", F.lit(level)), "point"]
+        candidates = lookup(places, crowded, ["cell"], "inner")
+        drawn = top_n_per_key(candidates, ["cell"], at_random, _MAX_PIVOTS)
+        pivots = drawn.where(F.col("rank") <= F.sqrt("count") + 1).select(points.columns)
+        levels.append(materialize(pivots))
+        homes = materialize(_descend(homes, levels[-1], max_rows))
+    return homes.drop("reach"), levels
+
+
+def _descend(visitors: DataFrame, pivots: DataFrame, block_rows: int) -> DataFrame:
+    """Hand each visitor of a split cell to its nearest part, and to those within its ``reach``."""
+
+    def choose_parts(asking: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+        origin = centres["vector"].iloc[0]
+        here, there = np.stack(asking["vector"]) - origin, np.stack(centres["vector"]) - origin
+        norms = (there**2).sum(axis=1)
+        remoteness = norms - 2 * here @ there.T
+        each, own = np.arange(len(here)), remoteness.argmin(axis=1)
+
+        # The border between two parts is the plane halfway between their pivots.
+        spacing = np.sqrt((norms[:, None] + norms - 2 * there @ there.T).clip(min=0)) + 1e-6
+        to_border = (remoteness - remoteness[each, own][:, None]) / (2 * spacing[own])
+        within = to_border <= asking["reach"].to_numpy()[:, None]
+        within[each, own] = True
+        visitor, part = np.nonzero(within)
+        return asking.iloc[visitor][columns].assign(pivot=centres["point"].to_numpy()[part])
+
+    columns = ["point", "vector", "cell", "reach"]
+    schema = "point long, vector array<double>, cell long, reach double, pivot long"
+    moved = _in_tiles(visitors, pivots, block_rows, _MAX_PIVOTS, choose_parts, schema)
+    staying = lookup(visitors, pivots.select("cell").distinct(), ["cell"], "left_anti")
+    return moved.withColumn("cell", F.xxhash64("cell", "pivot")).drop("pivot").unionByName(staying)
 
 
 def _search(visitors: DataFrame, residents: DataFrame, k: int, block_rows: int) -> DataFrame:
     """Each visitor's ``k`` nearest residents in every block of the cell that it visits."""
 
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
-
-    grid = blocks(visitors, "visitor_block").join(blocks(residents, "resident_block"), "cell")
-    tile = grid.columns
-
-    def tiles(rows: DataFrame, split: str, copied: str) -> GroupedData:
-        return (
-            lookup(rows, grid, ["cell"], "inner")
-            .withColumn(split, F.pmod(F.xxhash64("point"), F.col(split)))
-            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
-            .select(*tile, "point", "vector")
-            # Renaming lets Spark tell the columns of the two sides apart.
-            .toDF(*tile, "point", "vector")
-            .groupBy(*tile)
-        )
-
     def compare(asking: pd.DataFrame, living: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or living.empty:
-            return pd.DataFrame()
         here, there = np.stack(asking["vector"]), np.stack(living["vector"])
         # One more than k, since a visitor may find itself among the residents.
         wanted = min(k + 1, len(there))
@@ -139,11 +128,46 @@ def _search(visitors: DataFrame, residents: DataFrame, k: int, block_rows: int)
             }
         )
 
+    schema = "point long, neighbour long, distance double"
+    pairs = _in_tiles(visitors, residents, block_rows, block_rows, compare, schema)
+    return pairs.where(F.col("point") != F.col("neighbour"))
+
+
+def _in_tiles(
+    visitors: DataFrame,
+    residents: DataFrame,
+    visitor_rows: int,
+    resident_rows: int,
+    meet: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Let every block of a cell's visitors ``meet`` every block of its residents."""
+
+    def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
+
+    grid = blocks(visitors, visitor_rows, "visitor_block").join(
+        blocks(residents, resident_rows, "resident_block"), "cell"
+    )
+
+    def tiles(rows: DataFrame, split: str, copied: str) -> GroupedData:
+        dealt = (
+            lookup(rows, grid, ["cell"], "inner")
+            .withColumn(split, F.pmod(F.xxhash64("point"), F.col(split)))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
+        )
+        # Renaming lets Spark tell the columns of the two sides apart.
+        return dealt.toDF(*dealt.columns).groupBy(*grid.columns)
+
+    def meet_if_both(asking: pd.DataFrame, living: pd.DataFrame) -> pd.DataFrame:
+        if asking.empty or living.empty:
+            return pd.DataFrame()
+        return meet(asking, living.sort_values("point", ignore_index=True))
+
     return (
         tiles(visitors, split="visitor_block", copied="resident_block")
         .cogroup(tiles(residents, split="resident_block", copied="visitor_block"))
-        .applyInPandas(compare, "point long, neighbour long, distance double")
-        .where(F.col("point") != F.col("neighbour"))
+        .applyInPandas(meet_if_both, schema)
     )
 
 
