@@ -151,12 +151,22 @@ SELECT country, state, month_start, count(*) AS n_rows, avg(average_monthly_temp
     mean_precipitation / nullif(max(normal_precipitation), 0) AS precipitation_ratio
 FROM compared GROUP BY country, state, month_start"""
 
-CLIMATE_FAHRENHEIT_SUSPECTS = f"""{OBSERVED}
-SELECT station_id, country, state, measure_date, average_monthly_temp,
-    (average_monthly_temp - 32) / 1.8 AS as_celsius,
-    median(average_monthly_temp) OVER (PARTITION BY country, state, month_of_year) AS usual_temp
-FROM observed
-QUALIFY abs(average_monthly_temp - usual_temp) > greatest(15, 2 * abs(as_celsius - usual_temp))"""
+CLIMATE_FAHRENHEIT_SUSPECTS = """
+WITH readings AS (
+    SELECT station_id, country, state, measure_date,
+        unnest(['average_monthly_temp', 'average_max_temp', 'average_min_temp']) AS measure,
+        unnest([average_monthly_temp, average_max_temp, average_min_temp]) AS stored_temp,
+        unnest([NULL, average_monthly_temp, coalesce(average_monthly_temp, average_max_temp)])
+            AS preferred_temp
+    FROM raw_climate
+    WHERE country IS NOT NULL AND state IS NOT NULL AND measure_date IS NOT NULL
+)
+SELECT * EXCLUDE (preferred_temp), (stored_temp - 32) / 1.8 AS as_celsius,
+    median(stored_temp) OVER (PARTITION BY country, state, month(measure_date), measure)
+        AS usual_temp
+FROM readings
+QUALIFY preferred_temp IS NULL
+    AND abs(stored_temp - usual_temp) > greatest(15, 2 * abs(as_celsius - usual_temp))"""
 
 CLIMATE_WARMING_TREND = """
 WITH centred AS (

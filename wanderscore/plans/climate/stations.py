@@ -172,15 +172,19 @@ def _solve(months: Column) -> Column:
     """The twelve monthly values that satisfy a region's equations; zero for absent months."""
 
     @F.pandas_udf("array<double>")
-    def solve(regions: pd.Series) -> pd.Series:
-        matrices = np.tile(np.eye(12), (len(regions), 1, 1))
-        constants = np.zeros((len(regions), 12, 1))
-        for region, equations in enumerate(regions):
-            for equation in equations:
-                row = equation["month_of_year"] - 1
-                matrices[region, row, row] = equation["n_rows"]
-                matrices[region, row] -= equation["overlaps"]
-                constants[region, row] = equation["constant"]
-        return pd.Series(list(np.linalg.solve(matrices, constants)[:, :, 0]))
-
-    return solve(months)
+    def solve(
+        numbers: pd.Series, sizes: pd.Series, overlaps: pd.Series, constants: pd.Series
+    ) -> pd.Series:
+        def flat(lists: pd.Series) -> np.ndarray:
+            return np.concatenate(lists.to_numpy())
+
+        region, row = np.repeat(np.arange(len(numbers)), numbers.str.len()), flat(numbers) - 1
+        matrices = np.tile(np.eye(12), (len(numbers), 1, 1))
+        matrices[region, row, row] = flat(sizes)
+        matrices[region, row] -= flat(overlaps).reshape(-1, 12)
+        right_sides = np.zeros((len(numbers), 12, 1))
+        right_sides[region, row, 0] = flat(constants)
+        return pd.Series(list(np.linalg.solve(matrices, right_sides)[:, :, 0]))
+
+    overlaps = F.flatten(months["overlaps"])
+    return solve(months["month_of_year"], months["n_rows"], overlaps, months["constant"])

@@ -55,21 +55,31 @@ def anomalies(raw: DataFrame) -> DataFrame:
 def fahrenheit_suspects(raw: DataFrame, min_gap: float = 15) -> DataFrame:
     """The records far from their region's median for the month, but near it if read as °F.
 
-    A median is used because these very records pull the mean toward themselves.
+    All years are checked. A record is judged by its mean temperature, or failing that by its mean
+    maximum or minimum. A median is used because these very records pull the mean toward themselves.
     """
-    stored, usual = F.col(TEMPERATURE), F.col("median")
+    by_preference = [
+        F.struct(F.lit(name).alias("measure"), F.col(name).alias("stored_temp"))
+        for name in (TEMPERATURE, "average_max_temp", "average_min_temp")
+    ]
+    readings = F.filter(F.array(*by_preference), lambda own: own["stored_temp"].isNotNull())
+    records = with_calendar(raw.na.drop(subset=[*REGION, "measure_date"]))
+    keys = [*REGION_MONTH, "measure"]
+    medians = exact_median(records.select(*REGION_MONTH, F.inline(readings)), keys, "stored_temp")
+
+    stored, usual = F.col("stored_temp"), F.col("median")
     converted = (stored - 32) / 1.8
     gap = F.abs(stored - usual)
-    observed = observations(raw)
-    medians = materialize(exact_median(observed, REGION_MONTH, TEMPERATURE))
+    judged = records.select("*", F.inline(F.slice(readings, 1, 1)))
     return (
-        lookup(observed, medians, REGION_MONTH, "inner")
+        lookup(judged, materialize(medians), keys, "inner")
         .where((gap > min_gap) & (F.abs(converted - usual) < gap / 2))
         .select(
             "station_id",
             *REGION,
             "measure_date",
-            TEMPERATURE,
+            "measure",
+            "stored_temp",
             converted.alias("as_celsius"),
             usual.alias("usual_temp"),
         )
