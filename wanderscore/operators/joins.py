@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wanderscore.functions.dates import day_floor
 from wanderscore.sources.scratch import materialize
 
 
@@ -40,47 +39,37 @@ def asof_lookup(
 ) -> DataFrame:
     """Attach the version of each row's key with the greatest ``since`` not after the row's ``at``.
 
-    ``versions`` has one row per key and ``since``. All times of a day after its last change have
-    the same answer, so the rows ask few distinct questions. Those are answered apart and looked up.
+    ``versions`` has one row per key and ``since``, and few for any one day. They are laid out as a
+    calendar of what was in force on each day, so ``rows`` is read once and joined on equality.
     """
     fields = [name for name in versions.columns if name not in keys]
-    changes = materialize(
-        versions.na.drop(subset=[*keys, since]).select(
-            *keys, F.col(since).alias("_time"), F.struct(*fields).alias("_version")
-        )
+    calendar = materialize(_calendar(versions.na.drop(subset=[*keys, since]), keys, since, fields))
+    ends = materialize(calendar.groupBy(*keys).agg(F.max("_day").alias("_end")))
+
+    dated = lookup(rows, ends, keys).withColumn("_day", F.least(F.to_date(at), "_end"))
+    begun = F.filter("_in_force", lambda change: change["since"] <= F.col(at))
+    return (
+        lookup(dated, calendar, [*keys, "_day"])
+        .withColumn("_version", F.try_element_at(begun, F.lit(-1))["version"])
+        .select(*rows.columns, "_version.*")
     )
-    last_changes = changes.groupBy(*keys, F.to_date("_time").alias("_day")).agg(
-        F.max("_time").alias("_settled")
-    )
-    asked = F.least(at, F.coalesce("_settled", day_floor(F.col(at))))
-    asking = lookup(rows.withColumn("_day", F.to_date(at)), last_changes, [*keys, "_day"])
-    asking = asking.withColumn("_time", asked)
-
-    questions = materialize(asking.select(*keys, "_time").na.drop().distinct())
-    answers = materialize(_versions_at(questions, changes, keys))
-    return lookup(asking, answers, [*keys, "_time"]).select(*rows.columns, "_version.*")
 
 
-def _versions_at(questions: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The last change at or before each question's time.
-
-    Times are sorted for one key and day at a time, and a pass over each key's days carries a
-    version across midnight.
-    """
-    timeline = questions.unionByName(changes, allowMissingColumns=True)
-    timeline = timeline.withColumn("_day", F.to_date("_time"))
-    is_change = F.col("_version").isNotNull()
-
-    earlier_days = Window.partitionBy(*keys).orderBy("_day")
-    earlier_days = earlier_days.rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        timeline.groupBy(*keys, "_day")
-        .agg(F.max_by("_version", F.when(is_change, F.col("_time"))).alias("_closing"))
-        .withColumn("_opening", F.last("_closing", ignorenulls=True).over(earlier_days))
+def _calendar(
+    versions: DataFrame, keys: Sequence[str], since: str, fields: Sequence[str]
+) -> DataFrame:
+    """Per key, each day up to the one after its last change, with the versions then in force."""
+    change = F.struct(F.col(since).alias("since"), F.struct(*fields).alias("version"))
+    days = versions.groupBy(*keys, F.to_date(since).alias("_changed")).agg(
+        F.sort_array(F.collect_list(change)).alias("_changes")
     )
-
-    so_far_today = Window.partitionBy(*keys, "_day").orderBy("_time")
-    today = timeline.withColumn("_today", F.last("_version", ignorenulls=True).over(so_far_today))
-    return lookup(today.where(~is_change), openings, [*keys, "_day"]).select(
-        *keys, "_time", F.coalesce("_today", "_opening").alias("_version")
+    in_order = Window.partitionBy(*keys).orderBy("_changed")
+    closing = F.slice("_changes", -1, 1)
+    until = F.coalesce(F.lead("_changed").over(in_order) - 1, F.col("_changed") + 1)
+    with_opening = F.coalesce(F.concat(F.lag(closing).over(in_order), "_changes"), "_changes")
+    in_force = F.when(F.col("_day") == F.col("_changed"), F.col("_changes")).otherwise(closing)
+    return (
+        days.withColumns({"_until": until, "_changes": with_opening})
+        .withColumn("_day", F.explode(F.sequence("_changed", "_until")))
+        .select(*keys, "_day", in_force.alias("_in_force"))
     )
