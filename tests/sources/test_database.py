@@ -4,9 +4,18 @@ import re
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import executed_plan, frame, settings, values
-from wanderscore.sources.database import SETTINGS_PREFIX, DatabaseTable, embedded_database
+from tests.support import assert_same_rows, executed_plan, frame, settings, values
+from wanderscore.plans.flights.steps import latest_batch
+from wanderscore.schemas import RAW_FLIGHT_QUOTES
+from wanderscore.sources.database import (
+    NAMES_PREFIX,
+    SETTINGS_PREFIX,
+    DatabaseTable,
+    embedded_database,
+)
+from wanderscore.sources.locations import open_table
 
 
 @pytest.fixture
@@ -34,6 +43,35 @@ def test_the_database_filters_numbers_and_spark_filters_text(spark, url):
     assert values(chosen, "id", "code") == [(2, "ICN")]
 
 
+def test_ranges_hold_about_equally_many_rows_of_a_skewed_column(spark, url):
+    table = DatabaseTable(spark, url, "things", "id")
+    table.append(spark.range(400).select(F.expr("IF(id = 0, 10000, id)").alias("id")))
+    sizes = values(table.read().groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == 4 and sum(sizes) == 400 and max(sizes) <= 120
+
+
+def test_the_database_sends_only_the_newest_batch(spark, url, small_data):
+    open_table(spark, url, RAW_FLIGHT_QUOTES, copy_of=small_data)
+    batch = latest_batch(spark, url)
+    assert "*StringStartsWith(api_call_id," in executed_plan(batch)
+    assert_same_rows(batch, latest_batch(spark, small_data))
+
+
+def test_what_the_database_matches_loosely_is_checked_again(spark, url):
+    table = DatabaseTable(spark, url, "things")
+    table.append(frame(spark, "code string", [("a_%",), ("a_% ",), ("A_%",), ("a_%2",), ("abc",)]))
+    assert values(table.read_matching("code", "a_%"), "code") == ["a_%"]
+
+
+def test_a_database_may_have_its_own_names(spark, url):
+    names = {f"{NAMES_PREFIX}things": "RawThings", f"{NAMES_PREFIX}things.thing_id": "thingId"}
+    with settings(spark, names):
+        table = DatabaseTable(spark, url, "things", "thing_id")
+    table.append(frame(spark, "thing_id int, size int", [(1, 10), (9, 90)]))
+    assert values(table.read(), "thing_id", "size") == [(1, 10), (9, 90)]
+    assert DatabaseTable(spark, url, "RawThings").read().columns == ["thingId", "size"]
+
+
 def test_rows_that_a_retried_task_wrote_twice_do_not_reach_the_table(spark, url, monkeypatch):
     table = DatabaseTable(spark, url, "things")
     table.append(spark.range(1))

@@ -1,11 +1,11 @@
 """What is particular to tables in folders."""
 
-from pathlib import Path
-
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import frame, stop_before_commit, values
-from wanderscore.sources.folders import FolderTable, KeyedTable
+from tests.support import executed_plan, frame, ruin, settings, stop_before_commit, values
+from wanderscore.sources.folders import FolderTable
+from wanderscore.sources.keyed import KeyedTable
 
 
 def rows(spark, *pairs):
@@ -80,12 +80,34 @@ def test_many_upserts_are_folded_together(spark, target):
 
 
 def test_a_merge_reads_only_the_partitions_that_it_touches(spark, target):
-    table = KeyedTable(spark, target, ["key"], partition_by=["key"])
+    table = KeyedTable(spark, target, ["key"], F.col("key"))
     table.upsert(rows(spark, ("a", 1), ("b", 2)))
-    # Ruined on purpose: any attempt to read this partition fails.
-    for file in Path(target).glob("*/key=b/*.parquet"):
-        file.write_text("ruined")
+    ruin(target, "*/part=b/*.parquet")
     assert values(table.with_stored(rows(spark, ("a", 3))), "value") == [1, 3]
+    assert table.merge_latest(rows(spark, ("a", 3)), ["value"]) == 1
+
+
+def test_a_read_after_a_merge_is_a_plain_scan(spark, target):
+    table = KeyedTable(spark, target, ["key"], F.col("key"))
+    odd_keys = [("a/b=c%20 한", 1), ("", 1), (None, 1)]
+    table.merge_latest(rows(spark, ("b", 1), *odd_keys), ["value"])
+    table.merge_latest(rows(spark, *((key, 2) for key, _ in odd_keys)), ["value"])
+    assert contents(table) == [(None, 2), ("", 2), ("a/b=c%20 한", 2), ("b", 1)]
+    assert "Exchange" not in executed_plan(table.read())
+
+
+def test_untouched_partitions_are_neither_shuffled_nor_compacted(spark, target):
+    table = KeyedTable(spark, target, ["key"], F.col("key"), max_commits=2)
+    table.upsert(rows(spark, ("a", 1), ("b", 2)))
+    _, untouched = table.live_folders()
+    table.upsert(rows(spark, ("a", 3)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plain, _, joined = executed_plan(table.read()).partition("Initial")[0].partition("Join")
+    assert "part=b" in plain and "Exchange" not in plain and "part=b" not in joined
+
+    table.upsert(rows(spark, ("a", 4)))
+    assert table.live_folders()[:-1] == [untouched]
+    assert contents(table) == [("a", 4), ("b", 2)]
 
 
 def test_merging_never_lets_an_older_row_replace_a_newer_one(spark, target):

@@ -43,6 +43,29 @@ def test_a_working_copy_is_made_once(spark, source, target):
     assert values(table.read(), "exchange_id") == ["old"]
 
 
+def test_a_later_delivery_is_read_exactly_once(spark, source):
+    def stored() -> list[str]:
+        return values(read_table(spark, source, EXCHANGE_HISTORY), "exchange_id")
+
+    deliver(source, EXCHANGE_HISTORY, [{"exchange_id": "a"}])
+    table = open_table(spark, source, EXCHANGE_HISTORY)
+    rewritten = table.read().replace("a", "b")
+    deliver(source, EXCHANGE_HISTORY, [{"exchange_id": "during"}])
+    table.replace(rewritten)
+    deliver(source, EXCHANGE_HISTORY, [{"exchange_id": "later"}])
+    assert stored() == ["b", "during", "later"]
+    table.replace(table.read())
+    assert stored() == ["b", "during", "later"]
+
+
+def test_a_table_is_not_copied_into_itself_under_another_name(spark, source, tmp_path):
+    deliver(source, EXCHANGE_HISTORY, [{"exchange_id": "old"}])
+    (tmp_path / "link").symlink_to(source)
+    for alias in (f"{source}/", f"file:{source}", str(tmp_path / "link")):
+        table = open_table(spark, alias, EXCHANGE_HISTORY, copy_of=source)
+        assert values(table.read(), "exchange_id") == ["old"]
+
+
 def test_a_job_that_writes_files_refuses_a_database(spark):
     with pytest.raises(ValueError, match="must be a folder"):
         output_folder(spark, "jdbc:derby:memory:unused")

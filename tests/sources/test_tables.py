@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import SKIPPED_HOUR, TEXTS
 from tests.support import assert_same_rows, frame, values
+from wanderscore.errors import ConcurrentWriteError
 from wanderscore.sources.database import DatabaseTable, embedded_database
 from wanderscore.sources.folders import FolderTable
 from wanderscore.sources.formats import CSV, JSON_LINES, PARQUET
@@ -59,6 +60,16 @@ def test_a_table_can_be_replaced_by_rows_read_from_itself(spark, table):
     assert values(table.read(), "id") == [10, 20, 30]
 
 
+def test_a_replacement_from_a_stale_read_fails_and_can_be_retried(spark, table):
+    table.append(numbers(spark, 1))
+    stale = table.read()
+    table.append(numbers(spark, 2))
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(stale, "refresh")
+    assert table.replace(table.read(), "refresh") == 2
+    assert values(table.read(), "id") == [1, 2]
+
+
 def test_a_write_that_fails_halfway_changes_nothing(spark, table):
     table.append(numbers(spark, 1))
     failing = F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("lost").cast("long"))

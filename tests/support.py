@@ -137,6 +137,14 @@ def stop_before_commit(table: str, after: int = 0):
         yield
 
 
+def ruin(folder: str | Path, pattern: str) -> None:
+    """Corrupt files on purpose, so that any attempt to read them fails."""
+    files = list(Path(folder).glob(pattern))
+    assert files
+    for file in files:
+        file.write_text("ruined")
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return the plan that adaptive execution settled on."""
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):

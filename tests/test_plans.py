@@ -6,9 +6,11 @@ import pytest
 
 from tests.support import executed_plan, settings
 from wanderscore.functions.dates import timestamp
+from wanderscore.operators.sampling import place_in_file
 from wanderscore.plans.exchange.summary import rate_figures
 from wanderscore.plans.flights import fares
 from wanderscore.plans.flights.batches import latest_batch
+from wanderscore.plans.flights.queries import fares_in_local_currency
 from wanderscore.plans.flights.quotes import read_quotes
 from wanderscore.plans.flights.round_trips import airport_fares
 from wanderscore.plans.places.matching import read_histories
@@ -69,6 +71,18 @@ def test_quotes_are_not_shuffled_to_meet_their_route_s_median(spark, medium_data
     assert n_shuffles(final_plan(fares.outliers(read_quotes(spark, medium_data)))) == 0
 
 
+def test_quotes_are_read_once_to_convert_their_fares(spark, medium_data):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = final_plan(fares_in_local_currency(spark, medium_data))
+    assert plan.count("raw_flight_quotes") == 1 and n_shuffles(plan) == 0
+
+
+def test_scanned_rows_can_be_sampled_without_counting_their_copies(spark, medium_data):
+    raw = read_table(spark, medium_data, RAW_CLIMATE)
+    assert raw.select(place_in_file(raw)).distinct().count() == raw.count()
+    assert place_in_file(spark.range(3)) is None
+
+
 def test_ids_are_not_numbered_in_a_single_task(spark, medium_data):
     places = read_table(spark, medium_data, PLACE_STATIC)
     plan = final_plan(place_snapshot(places, read_histories(spark, medium_data), DEFAULT_CLOCK))

@@ -15,7 +15,10 @@ from wanderscore.session import build_session
 _OPTIONS = {
     "target": {"help": "where the job keeps its tables; without it they are discarded at the end"},
     "clock": {"type": datetime.fromisoformat, "help": "the run's local time (default: now)"},
-    "since": {"type": datetime.fromisoformat, "help": "when new rows begin (default: %(default)s)"},
+    "since": {"type": datetime.fromisoformat, "required": True, "help": "when the new rows begin"},
+    "archive": {"help": "read the climate archive in this folder, not the source's records"},
+    "normals": {"help": "read the normals stored in this folder, not the source's records"},
+    "current": {"help": "read the current scores kept in this folder, not the source's histories"},
     "every": {"help": "keep running and look for new files this often, such as '5 minutes'"},
     "reuse": {"action": "store_true", "help": "predict with the model saved in the target"},
     "seed": {"type": int, "help": "for the random choices (default: %(default)s)"},

@@ -9,6 +9,13 @@ class NotEnoughDataError(ValueError):
     """An input holds too little to publish a result from."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """A write was refused because it would have undone another; run the job again."""
+
+    def __init__(self, table: str):
+        super().__init__(f"{table} was changed by another writer after it was read")
+
+
 class JobsFailedError(RuntimeError):
     """Some jobs of a run failed, and the jobs that need their output were not started."""
 

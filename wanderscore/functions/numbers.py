@@ -22,8 +22,12 @@ def parse_number(text: Column) -> Column:
     A cast alone would also accept ``12d``, ``0x1p3`` and ``NaN``.
     """
     digits = F.replace(text, F.lit(","))
-    number = digits.try_cast("double")
-    return F.when(digits.rlike(_DECIMAL_NUMBER) & (F.abs(number) < math.inf), number)
+    return F.when(digits.rlike(_DECIMAL_NUMBER), finite(digits.try_cast("double")))
+
+
+def finite(number: Column) -> Column:
+    """The number, or null if it is NaN or infinite."""
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def truncate(value: Column) -> Column:

@@ -16,9 +16,14 @@ def drop_value(rows: DataFrame, column: str, value: object) -> DataFrame:
     return rows.where(~F.col(column).eqNullSafe(value))
 
 
-def require_min_rows(rows: DataFrame, minimum: int, message: str) -> DataFrame:
-    """Pass rows on, or fail if there are too few. Reading stops as soon as there are enough."""
-    if len(rows.select().take(minimum)) < minimum:
+def require_min_rows(
+    rows: DataFrame, minimum: int, message: str, weight: str | None = None
+) -> DataFrame:
+    """Pass rows on, or fail if there are too few. Reading stops as soon as there are enough.
+
+    ``weight`` names a column that says for how many rows, one at least, each row stands.
+    """
+    if sum(count for (count,) in rows.select(weight or F.lit(1)).take(minimum)) < minimum:
         raise NotEnoughDataError(message)
     return rows
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,25 +18,42 @@ _COPIES_PER_CHUNK = 10_000
 _CONFIDENCE = 50.0
 
 
+def place_in_file(rows: DataFrame) -> Column | None:
+    """A hash of each row's file name and place there; None unless the rows are a scan of files."""
+    try:
+        origin = rows.metadataColumn("_metadata")
+        place = F.xxhash64(origin["file_name"], origin["row_index"])
+        rows.select(place)
+    except AnalysisException:
+        return None
+    return place
+
+
 def sample_per_group(
-    rows: DataFrame, keys: Sequence[str], size: Callable[[Column], Column], seed: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    size: Callable[[Column], Column],
+    seed: int,
+    distinct: bool = False,
 ) -> DataFrame:
     """Draw ``size(n_rows)`` rows from each group without replacement, and add its ``n_rows``.
 
     Every row gets a random ticket and the lowest tickets win. Tickets are hashed from the rows'
     contents, so the sample does not depend on partitioning or on retried tasks. Only rows whose
     ticket can win are sorted (Meng, "Scalable Simple Random Sampling", ICML 2013).
+
+    If the rows are ``distinct``, as ``place_in_file`` makes them, the others are dropped as they
+    are read. Otherwise equal rows must be counted first, to give each a ticket of its own.
     """
     rows = rows.na.drop(subset=keys)
     groups = materialize(rows.groupBy(*keys).agg(F.count("*").alias("n_rows")))
-    copies = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    entrants = rows if distinct else _one_row_per_copy(rows)
 
     n_rows = F.col("n_rows")
     share, slack = size(n_rows) / n_rows, _CONFIDENCE / n_rows
-    ticket = F.xxhash64(F.lit(seed), *rows.columns, "_copy") / 2.0**64 + 0.5
+    ticket = F.xxhash64(F.lit(seed), *entrants.columns) / 2.0**64 + 0.5
     shortlist = (
-        _one_row_per_copy(lookup(copies, groups, keys))
-        .withColumn("_ticket", ticket)
+        lookup(entrants.withColumn("_ticket", ticket), groups, keys)
         .where(F.col("_ticket") <= share + slack + F.sqrt(slack * (slack + 2 * share)))
         .select(*rows.columns, "n_rows", "_ticket")
     )
@@ -43,11 +61,13 @@ def sample_per_group(
     return drawn.where(F.col("_draw") <= size(n_rows)).drop("_ticket", "_draw")
 
 
-def _one_row_per_copy(copies: DataFrame) -> DataFrame:
+def _one_row_per_copy(rows: DataFrame) -> DataFrame:
     """Tell identical rows apart by a ``_copy`` number; many copies are spread over tasks."""
     first = F.col("_first")
     chunk_starts = F.sequence(F.lit(1), F.col("_copies"), F.lit(_COPIES_PER_CHUNK))
     chunk = F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, F.col("_copies")))
+    copies = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
     chunks = copies.withColumn("_first", F.explode(chunk_starts))
-    tasks = copies.sparkSession.sparkContext.defaultParallelism
-    return chunks.repartition(tasks, *chunks.columns).withColumn("_copy", F.explode(chunk))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(tasks, *chunks.columns)
+    return spread.select(*rows.columns, F.explode(chunk).alias("_copy"))

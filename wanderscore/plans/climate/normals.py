@@ -5,14 +5,15 @@ A *region* is a country and a state. Every row weighs the same, even one that is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderscore.functions.dates import month_start, timestamp
 from wanderscore.functions.weather import climate_profile, penalties, weather_reason, weather_score
-from wanderscore.operators.sampling import sample_per_group
+from wanderscore.operators.sampling import place_in_file, sample_per_group
 from wanderscore.rules import WEATHER_RULES, WeatherRules
 from wanderscore.schemas import MEASURES
+from wanderscore.sources.folders import FolderTable
 
 REGION = ("country", "state")
 REGION_MONTH = (*REGION, "month_of_year")
@@ -55,6 +56,11 @@ def monthly_normals(observed: DataFrame) -> DataFrame:
     return normals.where(has_any_measure())
 
 
+def normals_table(spark: SparkSession, folder: str) -> FolderTable:
+    """Where a folder keeps its stored normals."""
+    return FolderTable(spark, f"{folder}/climate_normals")
+
+
 def with_scores(normals: DataFrame, rules: WeatherRules = WEATHER_RULES) -> DataFrame:
     """Add the region's ``profile``, its penalties, its unrounded ``score`` and ``reason_bad``."""
     return (
@@ -78,9 +84,11 @@ def sampled_temperatures(
     def sample_size(n_rows: Column) -> Column:
         return F.greatest(F.ceil(n_rows / one_in), F.lit(at_least))
 
-    measured = observations(raw).select(*REGION_MONTH, TEMPERATURE).na.drop()
+    place = place_in_file(raw)
+    measured = observations(raw.withColumn("place", F.lit(0) if place is None else place))
+    measured = measured.select(*REGION_MONTH, TEMPERATURE, "place").na.drop()
     return (
-        sample_per_group(measured, REGION_MONTH, sample_size, seed)
+        sample_per_group(measured, REGION_MONTH, sample_size, seed, distinct=place is not None)
         .groupBy(*REGION_MONTH, "n_rows")
         .agg(F.count("*").alias("n_sampled"), F.avg(TEMPERATURE).alias("sample_mean"))
     )

@@ -14,8 +14,7 @@ from wanderscore.plans.climate.archive import ClimateArchive, StationMonths
 from wanderscore.plans.climate.normals import PRECIPITATION, REGION, REGION_MONTH, TEMPERATURE
 from wanderscore.rules import DEFAULT_CLOCK, PENALTIES
 from wanderscore.schemas import RAW_CLIMATE
-from wanderscore.sources.folders import FolderTable
-from wanderscore.sources.locations import output_folder, read_table
+from wanderscore.sources.locations import output_folder, read_table, read_unseen
 
 
 def load_climate_archive(
@@ -30,7 +29,7 @@ def load_climate_archive(
 def climate_normals(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Store every region's mean measures per month, so that later runs need not rescan records."""
     means = normals.monthly_normals(normals.observations(read_table(spark, source, RAW_CLIMATE)))
-    table = FolderTable(spark, f"{output_folder(spark, target)}/climate_normals")
+    table = normals.normals_table(spark, output_folder(spark, target))
     table.replace(means.withColumn("place_average", place_temperature()))
     return table.read()
 
@@ -54,16 +53,18 @@ def climate_corrections_upsert(
     target: str | None = None,
     since: datetime = datetime(2023, 1, 1),
 ) -> DataFrame:
-    """Merge the records stored ``since`` into a table of one record per station and month.
+    """Merge new files of records into a table of one record per station and month.
 
-    A table that does not exist yet is first filled from the earlier records.
+    Every file is merged once, however old its records are. ``since`` only splits the first load:
+    the table is created from the records stored before it.
     """
-    raw = read_table(spark, source, RAW_CLIMATE)
     months = StationMonths(spark, output_folder(spark, target))
-    is_new = F.col("write_date") >= timestamp(since)
+    raw, files = read_unseen(spark, source, RAW_CLIMATE, months.table.taken())
     if not months.table.exists():
+        is_new = F.col("write_date") >= timestamp(since)
         months.merge(raw.where(F.col("write_date").isNull() | ~is_new))
-    months.merge(raw.where(is_new))
+        raw = raw.where(is_new)
+    months.merge(raw, taking=files)
     return months.table.read().select(
         "station_id", "month_start", *REGION, TEMPERATURE, PRECIPITATION, "write_date"
     )

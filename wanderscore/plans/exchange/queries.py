@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wanderscore.plans.exchange import daily, history, summary
 from wanderscore.plans.exchange.feed import RateFeed
 from wanderscore.plans.snapshots import publish_snapshot, snapshot_at
 from wanderscore.rules import DEFAULT_CLOCK
 from wanderscore.schemas import EXCHANGE_HISTORY, RAW_EXCHANGE
-from wanderscore.sources.folders import KeyedTable
+from wanderscore.sources.keyed import KeyedTable
 from wanderscore.sources.locations import open_table, output_folder, read_table
 
 
@@ -49,7 +50,8 @@ def exchange_summary_backfill(
 
     A rerun replaces the dates that its input covers and leaves the others.
     """
-    table = KeyedTable(spark, f"{output_folder(spark, target)}/exchange_by_date", ["rate_date"])
+    path = f"{output_folder(spark, target)}/exchange_by_date"
+    table = KeyedTable(spark, path, ["rate_date"], F.year("rate_date"))
     table.upsert(history.verdicts_by_date(read_table(spark, source, RAW_EXCHANGE)))
     return table.read()
 

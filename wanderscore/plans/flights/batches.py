@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderscore.functions.dates import day_floor, timestamp
 from wanderscore.operators.joins import attach_scalar, lookup
 from wanderscore.operators.latest import latest_row
 from wanderscore.operators.numbering import number_rows
-from wanderscore.plans.flights.quotes import OFFER, ROUTE, usable_quotes
+from wanderscore.plans.flights.quotes import OFFER, ROUTE, SHORT_NAMES, usable_quotes
 from wanderscore.rules import FLIGHT_RULES, FlightRules
+from wanderscore.schemas import RAW_FLIGHT_QUOTES
+from wanderscore.sources.locations import read_for_greatest, read_matching
 from wanderscore.sources.scratch import materialize
 
 # A batch's id says nothing about time, so it only breaks ties.
@@ -25,12 +29,26 @@ def latest_batch(quotes: DataFrame, among: DataFrame | None = None) -> DataFrame
     """
     if among is None:
         among = quotes.withColumnRenamed("write_date", "last_write")
-    dated = among.select(*BATCH_ORDER).where(F.col("last_write").isNotNull())
+    return _newest_of(among, lambda batch: quotes.where(F.col("api_call_id") == batch))
+
+
+def read_latest_batch(spark: SparkSession, source: str) -> DataFrame:
+    """The ``latest_batch`` of a source. A database chooses it itself, and sends no other."""
+
+    def read_batch(batch: str) -> DataFrame:
+        quotes = read_matching(spark, source, RAW_FLIGHT_QUOTES, "api_call_id", batch)
+        return quotes.withColumnsRenamed(SHORT_NAMES)
+
+    last_writes = read_for_greatest(spark, source, RAW_FLIGHT_QUOTES, "write_date")
+    return _newest_of(last_writes.withColumnRenamed("write_date", "last_write"), read_batch)
+
+
+def _newest_of(batches: DataFrame, quotes_of: Callable[[str], DataFrame]) -> DataFrame:
+    dated = batches.select(*BATCH_ORDER).where(F.col("last_write").isNotNull())
     newest = latest_row(dated, BATCH_ORDER).first()
-    if newest is None:
-        return quotes.limit(0).withColumn("last_write", F.col("write_date"))
-    batch = quotes.where(F.col("api_call_id") == newest.api_call_id)
-    return batch.withColumn("last_write", timestamp(newest.last_write))
+    if newest is None or newest.api_call_id is None:
+        return quotes_of("").limit(0).withColumn("last_write", F.col("write_date"))
+    return quotes_of(newest.api_call_id).withColumn("last_write", timestamp(newest.last_write))
 
 
 def batch_totals(quotes: DataFrame) -> DataFrame:

@@ -18,12 +18,19 @@ from wanderscore.plans.flights import (
     round_trips,
     validation,
 )
-from wanderscore.plans.flights.quotes import read_quotes
+from wanderscore.plans.flights.quotes import SHORT_NAMES, read_quotes
 from wanderscore.plans.snapshots import publish_snapshot, snapshot_at
 from wanderscore.rules import DEFAULT_CLOCK
 from wanderscore.schemas import FLIGHT_PRICE_HISTORY, PLACE_STATIC, RAW_EXCHANGE, RAW_FLIGHT_QUOTES
-from wanderscore.sources.folders import FolderTable, KeyedTable
-from wanderscore.sources.locations import open_table, output_folder, read_table
+from wanderscore.sources.folders import FolderTable
+from wanderscore.sources.keyed import KeyedTable, by_date, by_hash
+from wanderscore.sources.locations import (
+    is_database,
+    open_table,
+    output_folder,
+    read_table,
+    read_unseen,
+)
 from wanderscore.sources.scratch import materialize
 
 
@@ -34,9 +41,9 @@ def flight_summary(
 
     Fails without writing if the newest batch is too small.
     """
-    quotes = read_quotes(spark, source)
+    batch = batches.read_latest_batch(spark, source)
     table = open_table(spark, target, FLIGHT_PRICE_HISTORY)
-    publish_snapshot(table, clock, lambda: round_trips.flight_snapshot(quotes, clock))
+    publish_snapshot(table, clock, lambda: round_trips.batch_snapshot(batch, clock))
     return snapshot_at(table, FLIGHT_PRICE_HISTORY, clock)
 
 
@@ -44,7 +51,7 @@ def round_trip_pairs(
     spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Show the return chosen for each outbound quote, also where the flight job drops the trip."""
-    batch = batches.latest_batch(read_quotes(spark, source))
+    batch = batches.read_latest_batch(spark, source)
     return round_trips.pair_round_trips(batch, timestamp(clock)).select(
         "quote_id",
         F.col("destination").alias("target_airport"),
@@ -58,7 +65,7 @@ def round_trips_flexible_return(
     spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Pair outbound quotes with a return after a week or, failing that, up to three days later."""
-    batch = batches.latest_batch(read_quotes(spark, source))
+    batch = batches.read_latest_batch(spark, source)
     trips = round_trips.pair_round_trips(batch, timestamp(clock), extra_days=3)
     return trips.where(F.col("return_quote_id").isNotNull()).select(
         "quote_id",
@@ -78,7 +85,8 @@ def flight_summary_backfill(
     """
     quotes, folder = read_quotes(spark, source), output_folder(spark, target)
     totals = materialize(batches.with_publishable(batches.batch_totals(quotes)))
-    table = KeyedTable(spark, f"{folder}/fares_by_batch", ["api_call_id"])
+    partition = by_hash("api_call_id", 256)
+    table = KeyedTable(spark, f"{folder}/fares_by_batch", ["api_call_id"], partition)
     table.upsert(round_trips.fares_by_batch(quotes, totals.where("publishable")), covering=totals)
     skipped = totals.where("NOT publishable").drop("publishable")
     FolderTable(spark, f"{folder}/skipped_batches").replace(skipped)
@@ -107,12 +115,12 @@ def quote_batch_changes(spark: SparkSession, source: str) -> DataFrame:
 
 def cheapest_trip_by_stay(spark: SparkSession, source: str) -> DataFrame:
     """Find the newest batch's cheapest round trip to each airport for stays of 3 to 14 days."""
-    return journeys.cheapest_by_stay(batches.latest_batch(read_quotes(spark, source)))
+    return journeys.cheapest_by_stay(batches.read_latest_batch(spark, source))
 
 
 def cheapest_connections(spark: SparkSession, source: str) -> DataFrame:
     """Find the newest batch's cheapest chain of one-way flights from home to each airport."""
-    return journeys.cheapest_journeys(batches.latest_batch(read_quotes(spark, source)))
+    return journeys.cheapest_journeys(batches.read_latest_batch(spark, source))
 
 
 def airport_networks(spark: SparkSession, source: str) -> DataFrame:
@@ -152,9 +160,18 @@ def fares_in_local_currency(spark: SparkSession, source: str) -> DataFrame:
 def approx_distinct_offers(
     spark: SparkSession, source: str, *, target: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each day's offers, and estimate the offers per day and per thirty days."""
-    sketches = KeyedTable(spark, f"{output_folder(spark, target)}/offer_sketches", ["write_day"])
-    sketches.upsert(coverage.daily_sketches(read_quotes(spark, source)))
+    """Store a sketch of each day's offers, and estimate the offers per day and per thirty days.
+
+    A rerun merges in the files that have arrived since. A database is sketched anew in full.
+    """
+    path = f"{output_folder(spark, target)}/offer_sketches"
+    sketches = KeyedTable(spark, path, ["write_day"], by_date("write_day", "month"))
+    raw, files = read_unseen(spark, source, RAW_FLIGHT_QUOTES, sketches.taken())
+    arrived = coverage.daily_sketches(raw.withColumnsRenamed(SHORT_NAMES))
+    if is_database(source):
+        sketches.upsert(arrived)
+    else:
+        sketches.accumulate(arrived, {"n_quotes": F.sum, "sketch": F.hll_union_agg}, taking=files)
     return coverage.offer_counts(sketches.read())
 
 

@@ -18,6 +18,7 @@ from wanderscore.operators.joins import lookup
 from wanderscore.operators.latest import latest_per_key
 from wanderscore.operators.rows import drop_value, require_min_rows
 from wanderscore.plans.flights.batches import latest_batch
+from wanderscore.plans.flights.quotes import OFFER
 from wanderscore.plans.snapshots import as_snapshot
 from wanderscore.rules import FLIGHT_RULES, FlightRules
 from wanderscore.schemas import FLIGHT_PRICE_HISTORY
@@ -26,9 +27,10 @@ from wanderscore.sources.scratch import materialize
 _LEG = ["api_call_id", "destination", "departure"]
 
 
-def checked_batch(quotes: DataFrame, rules: FlightRules = FLIGHT_RULES) -> DataFrame:
-    """The newest batch. Fails if the collector stored too few quotes to trust it."""
-    return require_min_rows(latest_batch(quotes), rules.min_batch_size, "Not Enough API Call Data")
+def checked_batch(batch: DataFrame, rules: FlightRules = FLIGHT_RULES) -> DataFrame:
+    """Pass a batch or its bundles on. Fails if the collector stored too few quotes to trust it."""
+    weight = "n_quotes" if "n_quotes" in batch.columns else None
+    return require_min_rows(batch, rules.min_batch_size, "Not Enough API Call Data", weight)
 
 
 def away_from_home(batch: DataFrame, rules: FlightRules = FLIGHT_RULES) -> DataFrame:
@@ -124,6 +126,37 @@ def airport_fares(batch: DataFrame, now: Column, rules: FlightRules = FLIGHT_RUL
     return fare_stats(totals, first_returns(batch, rules))
 
 
+def bundle(quotes: DataFrame, *carried: str) -> DataFrame:
+    """Fold quotes that the pairing treats alike into one row that still looks like a quote.
+
+    As a return, a bundle is its first quote. As an outbound leg, it carries all of their prices.
+    """
+    written = F.col("write_date")
+    return (
+        quotes.where(F.col("api_call_id").isNotNull())
+        .groupBy(
+            "api_call_id",
+            *OFFER,
+            *carried,
+            F.to_date(written).alias("write_day"),
+            (written > day_floor(written)).alias("after_midnight"),
+        )
+        .agg(
+            F.max(written).alias("write_date"),
+            F.min("quote_id").alias("quote_id"),
+            F.min_by("min_price", "quote_id").alias("min_price"),
+            F.count("*").alias("n_quotes"),
+            *price_totals(),
+        )
+        .drop("write_day", "after_midnight")
+    )
+
+
+def bundled_fares(bundles: DataFrame, now: Column, rules: FlightRules = FLIGHT_RULES) -> DataFrame:
+    """The ``fare_stats`` of a batch's bundles."""
+    return fare_stats(outbound_quotes(bundles, now, rules), first_returns(bundles, rules))
+
+
 def with_texts(fares: DataFrame, rules: FlightRules = FLIGHT_RULES) -> DataFrame:
     """Add the description, the empty title, and the score, which is the same for all airports."""
     minimum, average = F.col("flight_today_minimum"), F.col("flight_today_average")
@@ -139,8 +172,16 @@ def with_texts(fares: DataFrame, rules: FlightRules = FLIGHT_RULES) -> DataFrame
 def flight_snapshot(
     quotes: DataFrame, clock: datetime, rules: FlightRules = FLIGHT_RULES
 ) -> DataFrame:
-    """The rows that a run at ``clock`` adds to the flight price history."""
-    fares = airport_fares(checked_batch(quotes, rules), timestamp(clock), rules)
+    """The rows that a run at ``clock`` adds to the flight price history, from all quotes."""
+    return batch_snapshot(latest_batch(quotes), clock, rules)
+
+
+def batch_snapshot(
+    batch: DataFrame, clock: datetime, rules: FlightRules = FLIGHT_RULES
+) -> DataFrame:
+    """The snapshot of one batch. It is read once; its size and both legs come from its bundles."""
+    bundles = checked_batch(materialize(bundle(batch, "last_write")), rules)
+    fares = bundled_fares(bundles, timestamp(clock), rules)
     return as_snapshot(with_texts(fares, rules), FLIGHT_PRICE_HISTORY, ["airport_id"], clock)
 
 

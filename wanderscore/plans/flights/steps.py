@@ -15,12 +15,12 @@ from wanderscore.rules import DEFAULT_CLOCK, FLIGHT_RULES
 
 def latest_batch(spark: SparkSession, source: str) -> DataFrame:
     """Show the quotes of the batch that wrote last."""
-    return batches.latest_batch(read_quotes(spark, source))
+    return batches.read_latest_batch(spark, source)
 
 
 def require_min_rows(spark: SparkSession, source: str) -> DataFrame:
     """Show the newest batch, or fail as the flight job would if it is too small."""
-    return round_trips.checked_batch(read_quotes(spark, source))
+    return round_trips.checked_batch(latest_batch(spark, source))
 
 
 def outbound_legs(spark: SparkSession, source: str) -> DataFrame:

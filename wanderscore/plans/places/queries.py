@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,38 @@ from wanderscore.plans.places.matching import SOURCE_KEY, SOURCES, read_historie
 from wanderscore.plans.snapshots import publish_snapshot, recency, snapshot_at
 from wanderscore.rules import DEFAULT_CLOCK
 from wanderscore.schemas import PLACE_SCORE_HISTORY, PLACE_STATIC, RAW_CLIMATE, RAW_EXCHANGE
-from wanderscore.sources.folders import FolderTable, KeyedTable
+from wanderscore.sources.folders import FolderTable
 from wanderscore.sources.formats import JSON_LINES
-from wanderscore.sources.locations import open_table, output_folder, read_table
+from wanderscore.sources.keyed import KeyedTable
+from wanderscore.sources.locations import open_table, output_folder, read_table, read_unseen
+
+
+def _current_scores_table(spark: SparkSession, folder: str, clock: datetime) -> KeyedTable:
+    path = f"{folder}/current_scores_{next_month(clock):02d}"
+    return KeyedTable(spark, path, SOURCE_KEY, F.col("source"))
 
 
 def place_scores(
-    spark: SparkSession, source: str, *, target: str | None = None, clock: datetime = DEFAULT_CLOCK
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    clock: datetime = DEFAULT_CLOCK,
+    current: str | None = None,
 ) -> DataFrame:
-    """Score every destination from its newest snapshots, and append to the place score history."""
-    places, histories = read_table(spark, source, PLACE_STATIC), read_histories(spark, source)
+    """Score every destination from its newest snapshots, and append to the place score history.
+
+    In place of the source's three histories, it can read the ``current`` scores that
+    ``current_scores_upsert`` keeps in a folder.
+    """
+    places = read_table(spark, source, PLACE_STATIC)
+    if current is None:
+        build = partial(scores.place_snapshot, places, read_histories(spark, source), clock)
+    else:
+        stored = _current_scores_table(spark, current, clock).read()
+        build = partial(scores.snapshot_from_current, places, stored, clock)
     table = open_table(spark, target, PLACE_SCORE_HISTORY)
-    publish_snapshot(table, clock, lambda: scores.place_snapshot(places, histories, clock))
+    publish_snapshot(table, clock, build)
     return snapshot_at(table, PLACE_SCORE_HISTORY, clock)
 
 
@@ -117,7 +138,8 @@ def place_score_backfill(
     """
     places, histories = read_table(spark, source, PLACE_STATIC), read_histories(spark, source)
     past = history.scores_at(places, histories, history.month_ends(clock.year - 1))
-    table = KeyedTable(spark, f"{output_folder(spark, target)}/place_scores_by_day", ["score_day"])
+    path = f"{output_folder(spark, target)}/place_scores_by_day"
+    table = KeyedTable(spark, path, ["score_day"], F.col("score_day"), max_commits=1)
     table.upsert(past.select(F.to_date("clock").alias("score_day"), "place_id", "score"))
     return table.read()
 
@@ -130,19 +152,22 @@ def current_scores_upsert(
     since: datetime = datetime(2024, 1, 28),
     clock: datetime = DEFAULT_CLOCK,
 ) -> DataFrame:
-    """Merge the snapshots created ``since`` into a table of the current score of every key.
+    """Merge new files of snapshots into a table of the current score of every key.
 
-    There is one such table for each month that weather is scored for. A table that does not
-    exist yet is first filled from the earlier snapshots.
+    There is one such table for each month that weather is scored for. Every file is merged once,
+    however old its snapshots are. ``since`` only splits the first load: the table is created from
+    the snapshots created before it.
     """
-    month = next_month(clock)
-    log = score_log(read_histories(spark, source), month)
-    path = f"{output_folder(spark, target)}/current_scores_{month:02d}"
-    table = KeyedTable(spark, path, SOURCE_KEY)
-    is_new = F.col("created") >= timestamp(since)
+    table = _current_scores_table(spark, output_folder(spark, target), clock)
+    taken = table.taken()
+    unseen = {name: read_unseen(spark, source, spec, taken) for name, spec in SOURCES.items()}
+    log = score_log({name: rows for name, (rows, _) in unseen.items()}, next_month(clock))
     if not table.exists():
-        table.merge_latest(log.where(~is_new), recency("snapshot_id"))
-    table.merge_latest(log.where(is_new), recency("snapshot_id"))
+        is_new = F.col("created") >= timestamp(since)
+        table.merge_latest(log.where(F.col("created").isNull() | ~is_new), recency("snapshot_id"))
+        log = log.where(is_new)
+    files = [mark for _, marks in unseen.values() for mark in marks]
+    table.merge_latest(log, recency("snapshot_id"), taking=files)
     return table.read()
 
 

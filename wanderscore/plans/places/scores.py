@@ -72,5 +72,12 @@ def place_snapshot(
 ) -> DataFrame:
     """The rows that a run at ``clock`` adds to the place score history."""
     current = materialize(current_scores(histories, next_month(clock)))
+    return snapshot_from_current(places, current, clock, rules)
+
+
+def snapshot_from_current(
+    places: DataFrame, current: DataFrame, clock: datetime, rules: PlaceRules = PLACE_RULES
+) -> DataFrame:
+    """The ``place_snapshot`` from the current score of every key."""
     scored = score_places(places, current, rules)
     return as_snapshot(scored, PLACE_SCORE_HISTORY, ["place_id"], clock)

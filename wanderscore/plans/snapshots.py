@@ -58,9 +58,5 @@ def publish_snapshot(history: Table, clock: datetime, build: Callable[[], DataFr
 
 
 def snapshot_at(history: Table, spec: HistorySpec, clock: datetime) -> DataFrame:
-    """The stored rows that were built at this clock.
-
-    A refresh only moves ``created`` forward, so the scan can skip all that was created earlier.
-    """
-    recent = history.read().where(F.col("created") >= timestamp(clock.replace(microsecond=0)))
-    return recent.where(stamp_of(spec.id_column) == run_stamp(clock))
+    """The stored rows that were built at this clock, whenever they were last refreshed."""
+    return history.read().where(F.col(spec.id_column).endswith(run_stamp(clock)))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderscore.functions.dates import next_month, run_stamp, timestamp
-from wanderscore.plans.climate.archive import read_climate_month
 from wanderscore.plans.snapshots import publish_snapshot, snapshot_at
 from wanderscore.plans.weather import seoul, summary
 from wanderscore.rules import DEFAULT_CLOCK
@@ -18,16 +17,24 @@ from wanderscore.sources.locations import open_table, read_table
 
 
 def weather_summary(
-    spark: SparkSession, source: str, *, target: str | None = None, clock: datetime = DEFAULT_CLOCK
+    spark: SparkSession,
+    source: str,
+    *,
+    target: str | None = None,
+    clock: datetime = DEFAULT_CLOCK,
+    archive: str | None = None,
+    normals: str | None = None,
 ) -> DataFrame:
     """Score and describe next month's climate, and append the snapshot to the weather history.
 
-    Fails without writing if Seoul has no valid reading.
+    In place of the source's climate records, it can read one month of the ``archive`` that
+    ``load_climate_archive`` keeps in a folder, or the ``normals`` that ``climate_normals`` stored
+    in one. Fails without writing if Seoul has no valid reading.
     """
-    raw = read_climate_month(spark, source, next_month(clock))
+    regions = summary.read_outlook(spark, source, clock, archive, normals)
     readings = read_table(spark, source, RAW_SEOUL_WEATHER)
     table = open_table(spark, target, WEATHER_HISTORY)
-    publish_snapshot(table, clock, lambda: summary.weather_snapshot(raw, readings, clock))
+    publish_snapshot(table, clock, lambda: summary.weather_snapshot(regions, readings, clock))
     return snapshot_at(table, WEATHER_HISTORY, clock)
 
 

@@ -15,6 +15,7 @@ from wanderscore.plans.weather import seoul, summary
 from wanderscore.rules import DEFAULT_CLOCK, PENALTIES
 from wanderscore.schemas import RAW_CLIMATE, RAW_SEOUL_WEATHER, WEATHER_HISTORY
 from wanderscore.sources.locations import open_table, read_table
+from wanderscore.sources.scratch import materialize
 
 _PENALTIES = tuple(penalty.name for penalty in PENALTIES)
 
@@ -77,7 +78,9 @@ def normal_penalties(spark: SparkSession, source: str) -> DataFrame:
 
 def union_all(spark: SparkSession, source: str) -> DataFrame:
     """Show the penalties of the normal and of the summer regions as one table."""
-    return rows.union_all([normal_penalties(spark, source), summer_penalties(spark, source)])
+    scored = materialize(_scores(spark, source).select(*REGION_MONTH, *_PENALTIES, "profile"))
+    profiles = (scored.where(scored.profile == profile) for profile in ("normal", "summer"))
+    return rows.union_all(profiles).drop("profile")
 
 
 def weather_score(spark: SparkSession, source: str) -> DataFrame:

@@ -4,24 +4,31 @@ Executors write in parallel to a staging table, and one transaction then moves t
 place. Readers never see half a write, and a table can be replaced by rows computed from itself.
 
 Connection settings are Spark's JDBC options (``user``, ``password``, ``numPartitions``, ...).
-Pass them in, or set them in the session under ``spark.wanderscore.jdbc.``.
+Pass them in, or set them in the session under ``spark.wanderscore.jdbc.``. If the database has
+other names, give them as ``spark.wanderscore.names.<table>`` and
+``spark.wanderscore.names.<table>.<column>``.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
 from itertools import pairwise
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wanderscore.sources.scratch import materialize
+from wanderscore.errors import ConcurrentWriteError
+from wanderscore.sources.scratch import Workspace
 from wanderscore.sources.table import Table
 
 SETTINGS_PREFIX = "spark.wanderscore.jdbc."
+NAMES_PREFIX = "spark.wanderscore.names."
 
 _DEFAULT_OPTIONS = {
     "numPartitions": "4",
@@ -31,6 +38,12 @@ _DEFAULT_OPTIONS = {
 }
 _STAGING_ATTEMPTS = 3
 
+# Each pass of the search for even ranges cuts the stretches that are still too full into so many.
+_SEARCH_PASSES = 3
+_SEARCH_STEPS = 16
+
+Bound = int | float | datetime
+
 
 def embedded_database(spark: SparkSession) -> str:
     """The URL of a new, empty in-memory database, which only a local session can use."""
@@ -42,6 +55,16 @@ def embedded_database(spark: SparkSession) -> str:
     return f"jdbc:derby:memory:{uuid4().hex};create=true"
 
 
+def _settings(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings that begin with ``prefix``, without it."""
+    found = spark.conf.getAll.items()
+    return {key.removeprefix(prefix): value for key, value in found if key.startswith(prefix)}
+
+
+def _literal(bound: Bound) -> str:
+    return f"'{bound}'" if isinstance(bound, datetime) else str(bound)
+
+
 class DatabaseTable(Table):
     """A table reached over JDBC, read in parallel by ranges of a numeric or time column."""
 
@@ -53,17 +76,15 @@ class DatabaseTable(Table):
         split_by: str | None = None,
         options: Mapping[str, str] | None = None,
     ):
-        from_session = {
-            key.removeprefix(SETTINGS_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTINGS_PREFIX)
-        }
-        self.name = name
-        self._labels = f"{name}_labels"
+        names = _settings(spark, NAMES_PREFIX)
+        self.name = names.get(name, name)
+        self._stored_names = _settings(spark, f"{NAMES_PREFIX}{name}.")
+        self._labels = f"{self.name}_labels"
         self._spark = spark
         self._url = url
         self._split_by = split_by
-        self._options = {**_DEFAULT_OPTIONS, **from_session, **(options or {})}
+        self._rows_at_read: int | None = None
+        self._options = {**_DEFAULT_OPTIONS, **_settings(spark, SETTINGS_PREFIX), **(options or {})}
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
 
     def exists(self) -> bool:
@@ -80,11 +101,33 @@ class DatabaseTable(Table):
         Filters on text are kept from it by an expression around each text column, because its
         collation may ignore case or trailing spaces, while codes have to compare exactly.
         """
-        rows = self._load(self.name, self._ranges())
+        return self._exact(self._load(self.name, self._ranges()))
+
+    def read_matching(self, column: str, text: str) -> DataFrame:
+        """The rows with exactly this text in a column.
+
+        The database sends those that start with it, which holds under any collation and for any
+        kind of text column, and Spark compares them exactly.
+        """
+        near = F.col(self._stored_names.get(column, column)).startswith(text)
+        return self._exact(self._load(self.name, self._ranges()).where(near)).where(
+            F.col(column) == text
+        )
+
+    def read_greatest(self, column: str) -> DataFrame:
+        """The rows with a column's greatest value, as the database finds them."""
+        quoted = self._quoted(column)
+        is_greatest = f"{quoted} = (SELECT MAX({quoted}) FROM {self.name})"
+        return self._exact(self._load(self.name, [is_greatest]))
+
+    def _exact(self, stored: DataFrame) -> DataFrame:
+        """Stored rows under the jobs' names, with later filters on text left to Spark."""
+        rows = stored.withColumnsRenamed({own: name for name, own in self._stored_names.items()})
         texts = [name for name, kind in rows.dtypes if kind == "string"]
         return rows.withColumns({name: F.concat(name, F.lit("")) for name in texts})
 
     def _write(self, rows: DataFrame, label: str | None, keep_stored: bool) -> int:
+        rows = rows.withColumnsRenamed(self._stored_names)
         if not self.exists():
             self._save(rows.limit(0), self.name)
         if label and not self._table_exists(self._labels):
@@ -92,13 +135,14 @@ class DatabaseTable(Table):
 
         # A task whose executor is lost just after it committed runs again and doubles its rows,
         # so the staged copy is counted and, if need be, made anew.
-        rows = materialize(rows)
-        n_rows = rows.count()
-        for _ in range(_STAGING_ATTEMPTS):
-            with self._staged(rows) as staging:
-                if self._select(f"COUNT(*) AS n_rows FROM {staging}")[0] == n_rows:
-                    self._move_in(staging, rows.columns, label, keep_stored)
-                    return n_rows
+        with Workspace() as space:
+            rows = space.materialize(rows)
+            n_rows = rows.count()
+            for _ in range(_STAGING_ATTEMPTS):
+                with self._staged(rows) as staging:
+                    if self._select(f"COUNT(*) AS n_rows FROM {staging}")[0] == n_rows:
+                        self._move_in(staging, rows.columns, label, keep_stored)
+                        return n_rows
         raise RuntimeError(f"could not stage exactly {n_rows} rows for {self.name}")
 
     @contextmanager
@@ -116,29 +160,62 @@ class DatabaseTable(Table):
         self, staging: str, columns: list[str], label: str | None, keep_stored: bool
     ) -> None:
         names = ", ".join(map(self._dialect.quoteIdentifier, columns))
-        statements = [] if keep_stored else [f"DELETE FROM {self.name}"]
-        statements.append(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}")
-        if label:
-            statements.append(f"INSERT INTO {self._labels} VALUES ('{label}')")
-        self._execute(*statements)
+        with self._transaction() as statement:
+            if not keep_stored:
+                n_deleted = statement.executeLargeUpdate(f"DELETE FROM {self.name}")
+                if self._rows_at_read not in (None, n_deleted):
+                    raise ConcurrentWriteError(self.name)
+            statement.execute(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}")
+            if label:
+                statement.execute(f"INSERT INTO {self._labels} VALUES ('{label}')")
+        if not keep_stored:
+            self._rows_at_read = None
 
     def _ranges(self) -> list[str] | None:
         """Conditions that every row, even one with a null or a new value, meets exactly one of."""
+        (self._rows_at_read,) = self._select(f"COUNT(*) AS n_rows FROM {self.name}")
         if self._split_by is None:
             return None
-        column = self._dialect.quoteIdentifier(self._split_by)
-        low, high = self._select(f"MIN({column}) AS low, MAX({column}) AS high FROM {self.name}")
-        parts = int(self._options["numPartitions"])
-        if low == high or parts < 2:
+        column = self._quoted(self._split_by)
+        bounds = list(map(_literal, self._even_cuts(column, self._rows_at_read)))
+        if not bounds:
             return None
-        cuts = sorted({low + (high - low) * step // parts for step in range(1, parts)})
-        bounds = [str(cut) if isinstance(cut, int | float) else f"'{cut}'" for cut in cuts]
         return [
             f"{column} < {bounds[0]} OR {column} IS NULL",
             *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(bounds)),
             f"{column} >= {bounds[-1]}",
         ]
 
+    def _even_cuts(self, column: str, n_rows: int) -> list[Bound]:
+        """Values that part the rows evenly among the connections, from counts by the database."""
+        low, high = self._select(f"MIN({column}) AS low, MAX({column}) AS high FROM {self.name}")
+        parts = int(self._options["numPartitions"])
+        if low == high:
+            return []
+        wanted = [n_rows * part / parts for part in range(1, parts)]
+        rows_below = {low: 0, high: n_rows}
+        for _ in range(_SEARCH_PASSES):
+            cuts, counts = zip(*sorted(rows_below.items()))
+            stretches = {bisect(counts, count) for count in wanted}
+            probes = [
+                cuts[end - 1] + (cuts[end] - cuts[end - 1]) * step // _SEARCH_STEPS
+                for end in stretches
+                if counts[end] - counts[end - 1] > n_rows / parts / 3
+                for step in range(1, _SEARCH_STEPS)
+            ]
+            if not (probes := sorted(set(probes) - rows_below.keys())):
+                break
+            tallies = ", ".join(
+                f"COUNT(CASE WHEN {column} >= {_literal(probe)} THEN 1 END) AS from_{number}"
+                for number, probe in enumerate(probes)
+            )
+            from_each = self._select(f"{tallies} FROM {self.name}")
+            rows_below |= {probe: n_rows - count for probe, count in zip(probes, from_each)}
+        return sorted({min(rows_below, key=lambda cut: abs(rows_below[cut] - n)) for n in wanted})
+
+    def _quoted(self, column: str) -> str:
+        return self._dialect.quoteIdentifier(self._stored_names.get(column, column))
+
     def _table_exists(self, table: str) -> bool:
         try:
             self._execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
@@ -157,17 +234,20 @@ class DatabaseTable(Table):
     def _select(self, one_row: str) -> tuple:
         return self._load(f"(SELECT {one_row}) answer").first()
 
-    def _execute(self, *statements: str) -> None:
-        """Run statements as one transaction."""
+    def _execute(self, sql: str) -> None:
+        with self._transaction() as statement:
+            statement.execute(sql)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A JDBC statement whose work is committed if the block succeeds."""
         java = self._spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self._options)
         connection = java.sql.DriverManager.getConnection(self._url, properties)
         try:
             connection.setAutoCommit(False)
-            statement = connection.createStatement()
-            for sql in statements:
-                statement.execute(sql)
+            yield connection.createStatement()
             connection.commit()
         finally:
             connection.rollback()

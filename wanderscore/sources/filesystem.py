@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """A file of a table. Its ``mark`` comes from its name and size, and survives a copy."""
+
+    path: str
+    mark: str
+    modified: int
+
+
 class FileSystem:
     """The Hadoop file system that holds ``root``, as the session is configured to reach it."""
 
@@ -25,6 +35,27 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, in order."""
+        return [found.getPath().toString() for found in self._files.globStatus(self._path(pattern))]
+
+    def data_files(self, path: str) -> list[DataFile]:
+        """The files that Spark reads at ``path``; none if there is no such path."""
+        files, pending = [], [("", self._path(path))] if self.exists(path) else []
+        while pending:
+            parent, folder = pending.pop()
+            for status in self._files.listStatus(folder):
+                found = status.getPath().toString()
+                name = posixpath.basename(found)
+                if name.startswith(("_", ".")) or name.endswith("._COPYING_"):
+                    continue
+                if status.isDirectory():
+                    pending.append((f"{parent}{name}/", status.getPath()))
+                else:
+                    mark = hashlib.sha256(f"{parent}{name}:{status.getLen()}".encode()).hexdigest()
+                    files.append(DataFile(found, mark[:20], status.getModificationTime()))
+        return files
+
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob pattern."""
         matches = self._files.globStatus(self._path(pattern))

@@ -4,8 +4,8 @@ Spark's ``overwrite`` deletes a folder before it writes, which destroys a table
 from itself, and ``append`` doubles rows when a job is restarted. So every write here goes to a
 new subfolder, and counts once a small manifest lists it::
 
-    weather_history/commit=0000000002-9f1c03aa/part-*.parquet
-    weather_history/_manifests/0000000002.run-20240131093000.json
+    landed_quotes/commit=0000000002-9f1c03aa/write_day=2024-01-31/part-*.parquet
+    landed_quotes/_manifests/0000000002.batch-1.json
 
 Nothing is ever deleted. Subfolders that ``live_folders`` does not list may be expired at leisure.
 """
@@ -14,33 +14,59 @@ from __future__ import annotations
 
 import json
 import posixpath
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wanderscore.operators.joins import lookup
-from wanderscore.operators.latest import top_n_per_key
+from wanderscore.errors import ConcurrentWriteError
 from wanderscore.sources.filesystem import FileSystem
 from wanderscore.sources.formats import PARQUET, FileFormat
 from wanderscore.sources.table import Table
 
-_COMMIT = "commit"
-_CLEARED = "_cleared"
+COMMIT = "commit"
+
+# Spark's name for the partition of nulls and empty texts.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class _Manifest:
-    version: int
-    commits: list[str]
-    schema: dict
+class Manifest:
+    """A table's state after one write.
+
+    ``folders`` hold its rows, and ``taken`` marks the input files that have gone into them. For
+    streams that follow the table, ``added`` has the folders of an append or, if ``replaced``, of a
+    replacement.
+    """
+
+    version: int = 0
+    folders: Sequence[str] = ()
+    schema: dict | None = None
+    taken: Sequence[str] = ()
+    added: Sequence[str] = ()
+    replaced: bool = False
+
+    def by_partition(self) -> dict[str, list[str]]:
+        """The folders of each partition, oldest first."""
+        partitions = defaultdict(list)
+        for folder in self.folders:
+            partitions[unquote(folder.partition("/")[2])].append(folder)
+        return partitions
+
+    def without(self, folders: Iterable[str]) -> Manifest:
+        return replace(self, folders=sorted(set(self.folders).difference(folders)))
 
 
 class FolderTable(Table):
-    """A table in a folder. ``partition_by`` lets readers skip all but the values they ask for."""
+    """A table in a folder. ``partition_by`` lets readers skip all but the values they ask for.
+
+    A partition is compacted once more than ``max_commits`` writes have piled up in it.
+    """
 
     def __init__(
         self,
@@ -48,58 +74,105 @@ class FolderTable(Table):
         path: str,
         partition_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
+        max_commits: int | None = None,
     ):
         self.path = path.rstrip("/")
         self.name = posixpath.basename(self.path)
         self._spark = spark
         self._partition_by = list(partition_by)
         self._format = file_format
+        self._max_commits = max_commits
         self._files = FileSystem(spark, path)
+        self._last_read: Manifest | None = None
 
     def exists(self) -> bool:
         return self.has("*")
 
     def has(self, label: str) -> bool:
-        return self._files.last_match(self._manifest_path("*", label)) is not None
+        return self._files.last_match(self.manifest_path("*", label)) is not None
 
     def read(self) -> DataFrame:
-        return self._scan(self._require_manifest()).drop(_COMMIT)
+        self._last_read = manifest = self._manifest()
+        if not manifest.version:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return self._rows(manifest, manifest.folders)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into; the others are not read."""
-        stored = self.read()
-        for name in self._partition_by:
-            (touched,) = rows.agg(F.collect_set(name)).first()
-            stored = stored.where(F.col(name).isin(touched) | F.col(name).isNull())
-        return stored
+        """The stored rows of the partitions that ``rows`` fall into; the others are not listed."""
+        manifest = self._manifest()
+        return self._rows(manifest, self._folders_of(rows, manifest))
 
     def live_folders(self) -> list[str]:
         """The subfolders that hold the current rows, oldest first."""
-        return [self._folder(commit) for commit in self._require_manifest().commits]
+        return [f"{self.path}/{folder}" for folder in self._manifest().folders]
 
-    def compact(self) -> int:
-        """Rewrite the rows of many small writes as one."""
-        return self.replace(self.read())
+    def taken(self) -> set[str]:
+        """The marks of the input files that the table's writes said they had taken in."""
+        return set(self._manifest().taken)
+
+    def compact(self, max_commits: int = 1) -> int:
+        """Rewrite the partitions that hold more than ``max_commits`` writes, and no others."""
+        manifest = self._manifest()
+        piles = (own for own in manifest.by_partition().values() if len(own) > max_commits)
+        crowded = [folder for pile in piles for folder in pile]
+        if not crowded:
+            return 0
+        return self._commit(self._rows(manifest, crowded), manifest.without(crowded))
+
+    def manifest_path(self, version: str = "*", label: str = "*") -> str:
+        """The path of one manifest, or a pattern for several."""
+        return f"{self.path}/_manifests/{version}.{label}.json"
 
     def _write(self, rows: DataFrame, label: str | None, keep_stored: bool) -> int:
-        previous = self._manifest() or _Manifest(version=0, commits=[], schema={})
-        kept = previous.commits if keep_stored else []
-        if kept:
-            rows = self._fit(rows, StructType.fromJson(previous.schema))
-        version = f"{previous.version + 1:010d}"
-        commit = f"{version}-{uuid4().hex[:8]}"
+        if not keep_stored:
+            seen = self._last_read or self._manifest()
+            written = self._commit(rows, Manifest(seen.version, taken=seen.taken), label, True)
+            self._last_read = None
+            return written
+        written = self._commit(rows, self._manifest(), label, replaced=False)
+        if self._max_commits:
+            self.compact(self._max_commits)
+        return written
 
-        written = Observation()
-        counted = rows.observe(written, self._row_count().alias("rows"))
-        self._format.write(counted, self._folder(commit), self._partition_by)
+    def _commit(
+        self,
+        rows: DataFrame,
+        base: Manifest,
+        label: str | None = None,
+        replaced: bool | None = None,
+    ) -> int:
+        """Publish ``base`` plus ``rows``. They are news to streams unless ``replaced`` is None."""
+        rows = self._to_stored(rows)
+        if base.schema:
+            rows = self._fit(rows, StructType.fromJson(base.schema))
+        version = f"{base.version + 1:010d}"
+        commit = f"{COMMIT}={version}-{uuid4().hex[:8]}"
 
-        if self._files.last_match(self._manifest_path(version, "*")):
-            raise RuntimeError(f"{self.name} was changed by another writer")
-        manifest = _Manifest(int(version), [*kept, commit], rows.schema.jsonValue())
-        path = self._manifest_path(version, label or "")
+        written = Observation()
+        spread = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+        counted = spread.observe(written, self._row_count().alias("rows"))
+        self._format.write(counted, f"{self.path}/{commit}", self._partition_by)
+
+        leaves = "".join(f"/{name}=*" for name in self._partition_by)
+        found = self._files.matches(f"{self.path}/{commit}{leaves}")
+        new = [commit + path.partition(commit)[2] for path in found]
+        manifest = Manifest(
+            version=base.version + 1,
+            folders=[*base.folders, *new],
+            schema=rows.schema.jsonValue(),
+            taken=sorted(base.taken),
+            added=[] if replaced is None else new,
+            replaced=bool(replaced),
+        )
+        if self._files.last_match(self.manifest_path(version)):
+            raise ConcurrentWriteError(self.name)
+        path = self.manifest_path(version, label or "")
         self._files.publish_text(path, json.dumps(asdict(manifest)))
         return written.get["rows"]
 
+    def _to_stored(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _row_count(self) -> Column:
         return F.count("*")
 
@@ -110,95 +183,30 @@ class FolderTable(Table):
             raise ValueError(f"{self.name} has the columns {expected}, not {dict(rows.dtypes)}")
         return rows if rows.columns == stored.names else rows.select(stored.names)
 
-    def _scan(self, manifest: _Manifest) -> DataFrame:
-        """The listed rows, each with the commit that wrote it."""
-        schema = StructType.fromJson(manifest.schema).add(_COMMIT, "string")
+    def _folders_of(self, rows: DataFrame, manifest: Manifest) -> Sequence[str]:
+        """The folders of the partitions that ``rows`` fall into."""
+        if not self._partition_by or not manifest.folders:
+            return manifest.folders
+        names = self._partition_by
+        touched = self._to_stored(rows).select([F.col(name).cast("string") for name in names])
+        partitions = {
+            "/".join(f"{name}={value or _NO_VALUE}" for name, value in zip(names, row))
+            for row in touched.distinct().collect()
+        }
+        stored = manifest.by_partition()
+        return sorted(folder for partition in partitions for folder in stored[partition])
+
+    def _rows(self, manifest: Manifest, folders: Collection[str]) -> DataFrame:
+        """The current rows of whole partitions."""
+        return self._scan(manifest, folders).drop(COMMIT)
+
+    def _scan(self, manifest: Manifest, folders: Collection[str]) -> DataFrame:
+        """All that the folders store, each row with the commit that wrote it."""
+        schema = StructType.fromJson(manifest.schema).add(COMMIT, "string")
         reader = self._format.reader(self._spark.read, schema).option("basePath", self.path)
-        rows = reader.load([self._folder(commit) for commit in manifest.commits])
+        rows = reader.load([f"{self.path}/{folder}" for folder in folders])
         return rows.select(schema.names) if rows.columns != schema.names else rows
 
-    def _manifest(self) -> _Manifest | None:
-        path = self._files.last_match(self._manifest_path("*", "*"))
-        return _Manifest(**json.loads(self._files.read_text(path))) if path else None
-
-    def _require_manifest(self) -> _Manifest:
-        manifest = self._manifest()
-        if manifest is None:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        return manifest
-
-    def _manifest_path(self, version: str, label: str) -> str:
-        return f"{self.path}/_manifests/{version}.{label}.json"
-
-    def _folder(self, commit: str) -> str:
-        return f"{self.path}/{_COMMIT}={commit}"
-
-
-class KeyedTable(FolderTable):
-    """A folder table in which a write supersedes the earlier rows of the keys that it covers.
-
-    A key may have one row or many. An upsert writes only what changed; the table is rewritten
-    once ``max_commits`` writes have piled up. If it is partitioned, by some of its keys, a merge
-    also reads only the partitions that it touches.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        partition_by: Sequence[str] = (),
-        max_commits: int = 16,
-    ):
-        super().__init__(spark, path, partition_by)
-        self.keys = list(keys)
-        self._max_commits = max_commits
-
-    def read(self) -> DataFrame:
-        manifest = self._require_manifest()
-        rows = self._scan(manifest)
-        if len(manifest.commits) > 1:
-            # The first commit is the bulk of the table; only the later ones need a shuffle.
-            key = F.struct(*self.keys).alias("_key")
-            changes = self._scan(replace(manifest, commits=manifest.commits[1:]))
-            last_change = changes.groupBy(key).agg(F.max(_COMMIT).alias("_last"))
-            is_current = F.col(_COMMIT) == F.coalesce("_last", _COMMIT)
-            rows = lookup(rows.select("*", key), last_change, ["_key"]).where(is_current)
-        return rows.where(~F.col(_CLEARED)).drop(_COMMIT, _CLEARED, "_key", "_last")
-
-    def upsert(
-        self, rows: DataFrame, label: str | None = None, covering: DataFrame | None = None
-    ) -> int:
-        """Make ``rows`` the only rows of their keys, and of any further keys in ``covering``."""
-        rows = rows.withColumn(_CLEARED, F.lit(False))
-        if covering is not None:
-            cleared = covering.select(self.keys).distinct().withColumn(_CLEARED, F.lit(True))
-            rows = rows.unionByName(cleared, allowMissingColumns=True)
-        written = self.append(rows, label)
-        if len(self.live_folders()) > self._max_commits:
-            self.compact()
-        return written
-
-    def with_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows`` together with the stored rows of their keys, which may not be null."""
-        if not self.exists():
-            return rows
-        touched = rows.select(self.keys).distinct()
-        stored = self.read_partitions_of(rows).join(touched, self.keys, "left_semi")
-        return stored.select(rows.columns).unionByName(rows)
-
-    def merge_latest(self, rows: DataFrame, order: Sequence[Column | str]) -> int:
-        """Keep, for each key, the one row that is greatest by ``order``, stored or new.
-
-        Merges can be repeated, or run in any order, with the same outcome.
-        """
-        winners = top_n_per_key(self.with_stored(rows), self.keys, order, 1)
-        return self.upsert(winners.drop("rank"))
-
-    def _write(self, rows: DataFrame, label: str | None, keep_stored: bool) -> int:
-        if _CLEARED not in rows.columns:
-            rows = rows.withColumn(_CLEARED, F.lit(False))
-        return super()._write(rows, label, keep_stored)
-
-    def _row_count(self) -> Column:
-        return F.count_if(~F.col(_CLEARED))
+    def _manifest(self) -> Manifest:
+        path = self._files.last_match(self.manifest_path())
+        return Manifest(**json.loads(self._files.read_text(path))) if path else Manifest()

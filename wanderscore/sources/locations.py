@@ -1,31 +1,31 @@
 """Finding tables by name.
 
-A *location* is a JDBC URL or a folder. In a folder, a table is delivered as plain Parquet under
-``<name>.parquet``. Once a job has written to it, the folder table ``<name>/`` takes its place.
+A *location* is a JDBC URL or a folder. In a folder, a table consists of the plain Parquet that is
+delivered under ``<name>.parquet`` and of what jobs have written to ``<name>/``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wanderscore.schemas import TableSpec
 from wanderscore.sources.database import DatabaseTable
+from wanderscore.sources.delivered import DeliveredTable
 from wanderscore.sources.filesystem import FileSystem
-from wanderscore.sources.folders import FolderTable
 from wanderscore.sources.scratch import scratch_folder
 from wanderscore.sources.table import Table
 
+_FIRST_COPY = "first-copy"
+
 
 def is_database(location: str) -> bool:
     """Whether a location is a JDBC URL."""
     return str(location).startswith("jdbc:")
 
 
-def delivery_path(folder: str, spec: TableSpec) -> str:
-    """Where a table's plain Parquet file, or folder of files, lies."""
-    return f"{folder}/{spec.name}.parquet"
-
-
 def output_folder(spark: SparkSession, target: str | None) -> str:
     """The folder ``target``, or without one a new folder that lasts as long as the application."""
     if target is None:
@@ -37,18 +37,45 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
 
 def has_table(spark: SparkSession, location: str, spec: TableSpec) -> bool:
     """Whether a location holds the table."""
-    return _table(spark, location, spec).exists() or (
-        not is_database(location)
-        and FileSystem(spark, str(location)).exists(delivery_path(location, spec))
-    )
+    return _table(spark, location, spec).exists()
 
 
 def read_table(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
     """A table's rows in its declared columns and types. Fails if a column is missing."""
     table = _table(spark, location, spec)
-    if is_database(location) or table.exists():
+    if is_database(location) or table.has_commits():
         return spec.conform(table.read())
-    return spec.conform(spark.read.parquet(delivery_path(location, spec)))
+    return spec.conform(spark.read.parquet(table.delivery_path))
+
+
+def read_matching(
+    spark: SparkSession, location: str, spec: TableSpec, column: str, text: str
+) -> DataFrame:
+    """The rows that have exactly this text in a column. The source itself skips the others."""
+    if is_database(location):
+        return spec.conform(_table(spark, location, spec).read_matching(column, text))
+    return read_table(spark, location, spec).where(F.col(column) == text)
+
+
+def read_for_greatest(
+    spark: SparkSession, location: str, spec: TableSpec, column: str
+) -> DataFrame:
+    """Rows that include all with a column's greatest value. A database sends no others."""
+    if is_database(location):
+        return spec.conform(_table(spark, location, spec).read_greatest(column))
+    return read_table(spark, location, spec)
+
+
+def read_unseen(
+    spark: SparkSession, location: str, spec: TableSpec, seen: Collection[str]
+) -> tuple[DataFrame, list[str]]:
+    """The rows of the files whose marks are not in ``seen``, and the marks of those files.
+
+    A database does not tell what is new, so all its rows come back, without marks.
+    """
+    if is_database(location):
+        return read_table(spark, location, spec), []
+    return _table(spark, location, spec).read_except(seen)
 
 
 def open_table(
@@ -56,20 +83,27 @@ def open_table(
 ) -> Table:
     """The table at ``target`` for a job to write to; without a target, a temporary one.
 
-    A new table starts with the rows that the location ``copy_of`` holds, by default those that
-    were delivered to the target itself. That location is left as it is.
+    The first time, it is given those rows of the location ``copy_of`` that it lacks. So a table is
+    never doubled, even if it is reached by two names. That location is left as it is.
     """
     location = target or scratch_folder(spark)
     table = _table(spark, location, spec)
-    origin = copy_of or target
-    if origin is None or (origin == location and table.exists()):
+    if copy_of is None or _spelling(spark, copy_of) == _spelling(spark, location):
         return table
-    if has_table(spark, origin, spec):
-        table.append(read_table(spark, origin, spec), label="first-copy")
+    if not table.has(_FIRST_COPY) and has_table(spark, copy_of, spec):
+        rows = read_table(spark, copy_of, spec)
+        if table.exists():
+            rows = rows.exceptAll(read_table(spark, location, spec))
+        table.append(rows, _FIRST_COPY)
     return table
 
 
-def _table(spark: SparkSession, location: str, spec: TableSpec) -> Table:
+def _spelling(spark: SparkSession, location: str) -> str:
+    location = str(location)
+    return location if is_database(location) else FileSystem(spark, location).uri(location)
+
+
+def _table(spark: SparkSession, location: str, spec: TableSpec) -> DatabaseTable | DeliveredTable:
     if is_database(location):
         return DatabaseTable(spark, location, spec.name, spec.split_by)
-    return FolderTable(spark, f"{location}/{spec.name}")
+    return DeliveredTable(spark, str(location).rstrip("/"), spec)

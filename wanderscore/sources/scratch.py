@@ -65,14 +65,3 @@ class Workspace:
     def _free(self, keep: int) -> None:
         while len(self._folders) > keep:
             self._folders.pop(0).remove()
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, into files that Spark may expire as soon as they are unused.
-
-    Streams use this instead of ``materialize``, because their application does not end.
-    """
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()

@@ -1,18 +1,20 @@
-"""Reading arriving files as a stream, and applying each batch to tables exactly once."""
+"""Reading what arrives for tables as a stream, and applying each batch exactly once."""
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wanderscore.operators.rows import union_all
 from wanderscore.schemas import TableSpec
+from wanderscore.sources.delivered import DeliveredTable
 from wanderscore.sources.filesystem import FileSystem
 from wanderscore.sources.folders import FolderTable
-from wanderscore.sources.formats import PARQUET, FileFormat
-from wanderscore.sources.locations import delivery_path
+from wanderscore.sources.formats import JSON_LINES, PARQUET, FileFormat
 
 # How much of a backlog one batch takes, and so how much work a stop can undo.
 BATCH_BYTES_SETTING = "spark.wanderscore.stream.maxBytesPerTrigger"
@@ -21,7 +23,7 @@ _DEFAULT_BATCH_BYTES = 256 * 2**30
 # By default Spark skips a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
-BatchHandler = Callable[[DataFrame, str], object]
+_COMMIT_FIELDS = "version long, added array<string>, replaced boolean"
 
 
 def stream_files(
@@ -29,30 +31,52 @@ def stream_files(
 ) -> DataFrame:
     """The files at ``path``, present and future, as a stream with a declared schema."""
     if FileSystem(spark, path).is_file(path):
-        # The file source refuses a single file, but takes a pattern that matches only it.
-        folder, name = posixpath.split(path)
-        path = posixpath.join(folder, f"{{{name}}}")
+        path = _as_pattern(path)
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
     reader = file_format.reader(spark.readStream, schema)
     return reader.load(path, maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
 
 
-def stream_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The Parquet files delivered for a table, as a stream.
+def follow_tables(
+    spark: SparkSession,
+    folder: str,
+    specs: Sequence[TableSpec],
+    handle: Callable[..., object],
+    table_path: str,
+    every: str | None = None,
+    with_replacements: bool = False,
+) -> None:
+    """Like ``run_stream``, but ``handle`` gets the new rows of each table and then the label.
 
-    The files already there are checked first, since a missing column would be read as nulls.
+    New rows are those of delivered files and of jobs' appends. A handler that can take a row again
+    may ask for the rows of replacements as well.
     """
-    path = delivery_path(folder, spec)
-    files = FileSystem(spark, path)
-    if files.is_file(path) or files.last_match(f"{path}/[^_.]*"):
-        spec.conform(spark.read.parquet(path))
-    return stream_files(spark, path, spec.schema, PARQUET)
+    tables = [DeliveredTable(spark, folder, spec) for spec in specs]
+
+    def resolve(batch: DataFrame, label: str) -> None:
+        commits = []
+        if any(table.has_commits() for table in tables):
+            commits = batch.where("commit IS NOT NULL").select("commit.*").collect()
+
+        def arrivals(table: DeliveredTable) -> DataFrame:
+            rows = batch.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
+            own = [commit for commit in commits if commit.table == table.name]
+            folders = _new_folders(own, with_replacements)
+            return rows.unionByName(table.read_commits(folders)) if folders else rows
+
+        handle(*map(arrivals, tables), label)
+
+    streams = (stream(spark, table) for table in tables for stream in (_deliveries, _commits))
+    run_stream(union_all(streams), resolve, table_path, every)
 
 
 def run_stream(
-    rows: DataFrame, handle: BatchHandler, table_path: str, every: str | None = None
+    rows: DataFrame,
+    handle: Callable[[DataFrame, str], object],
+    table_path: str,
+    every: str | None = None,
 ) -> None:
-    """Pass each batch of new or changed rows to ``handle``, together with a label.
+    """Pass each batch of new rows to ``handle``, together with a label.
 
     A batch that is replayed after a stop has the same label, so writing under that label applies
     it once. Progress is kept inside the folder of the table that the stream feeds. This returns
@@ -60,8 +84,7 @@ def run_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+        rows.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
         .option("checkpointLocation", f"{table_path}/_stream")
         .trigger(**trigger)
         .start()
@@ -74,4 +97,43 @@ def run_stream(
     # If no file has arrived yet, an empty batch creates the tables, so that they can be read.
     spark = rows.sparkSession
     if not FolderTable(spark, table_path).exists():
-        handle(spark.createDataFrame([], rows.schema), "no-files-yet")
+        handle(spark.read.schema(rows.schema).parquet(), "no-files-yet")
+
+
+def _deliveries(spark: SparkSession, table: DeliveredTable) -> DataFrame:
+    """Delivered rows, each as a struct that is named after the table.
+
+    The files already there are checked first, since a missing column would be read as nulls.
+    """
+    path = table.delivery_path
+    files = FileSystem(spark, path)
+    if files.is_file(path) or files.last_match(f"{path}/[^_.]*"):
+        table.spec.conform(spark.read.parquet(path))
+    elif table.has_commits():
+        path = _as_pattern(path)
+    rows = stream_files(spark, path, table.spec.schema, PARQUET)
+    return rows.select(F.struct(*table.spec.schema.names).alias(table.name))
+
+
+def _commits(spark: SparkSession, table: DeliveredTable) -> DataFrame:
+    """One row for each write of a job, as soon as its manifest is published."""
+    fields = StructType.fromDDL(_COMMIT_FIELDS)
+    manifests = stream_files(spark, table.manifest_path(), fields, JSON_LINES)
+    return manifests.select(F.struct(F.lit(table.name).alias("table"), "*").alias("commit"))
+
+
+def _new_folders(commits: list[Row], with_replacements: bool) -> list[str]:
+    """The folders that commits added. A replacement stands for all that came before it."""
+    folders = []
+    for commit in sorted(commits, key=lambda commit: commit.version):
+        if not commit.replaced:
+            folders += commit.added
+        elif with_replacements:
+            folders = list(commit.added)
+    return folders
+
+
+def _as_pattern(path: str) -> str:
+    """The file source refuses a single file or a missing folder, but takes a pattern for it."""
+    folder, name = posixpath.split(path)
+    return posixpath.join(folder, f"{{{name}}}")

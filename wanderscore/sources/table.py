@@ -39,19 +39,28 @@ class Table(ABC):
         return self._write_once(rows, label, keep_stored=True)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
-        """Swap all rows for ``rows``, which may be computed from this very table."""
+        """Swap all rows for ``rows``, which may be computed from this very table.
+
+        Fails if the table has been written to since the last ``read``, as those rows would be lost.
+        """
         return self._write_once(rows, label, keep_stored=False)
 
     def _write_once(self, rows: DataFrame, label: str | None, keep_stored: bool) -> int:
-        if label is not None and not _LABEL.fullmatch(label):
-            raise ValueError(f"a label must match {_LABEL.pattern}: {label!r}")
-        if label is not None and self.has(label):
-            logger.info("%s: %s was already written", self.name, label)
+        if self._is_written(label):
             return 0
         written = self._write(rows, label, keep_stored)
         logger.info("%s: wrote %d rows", self.name, written)
         return written
 
+    def _is_written(self, label: str | None) -> bool:
+        if label is None:
+            return False
+        if not _LABEL.fullmatch(label):
+            raise ValueError(f"a label must match {_LABEL.pattern}: {label!r}")
+        if written := self.has(label):
+            logger.info("%s: %s was already written", self.name, label)
+        return written
+
     @abstractmethod
     def _write(self, rows: DataFrame, label: str | None, keep_stored: bool) -> int:
         """Store the rows together with their label, and count them."""

@@ -4,6 +4,6 @@ No row is ever too late, so there are no watermarks: each batch is reduced to so
 merges with what is known, in any order. That reduction happens before the shuffle, so a hot key
 never passes through one task. All streams resume from their table's folder after a stop.
 
-A stream that aggregates in Spark's state store writes without a label. Spark needs every such
-batch to be read through, and writing the same totals again changes nothing.
+What is known lies in partitioned tables, not in the executors' memory, and a batch reads only the
+partitions that its rows fall into.
 """

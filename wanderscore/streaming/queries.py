@@ -7,6 +7,7 @@ A stream keeps the ``clock`` that it was started with, so those that take one ar
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -14,38 +15,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderscore.functions.dates import next_month
-from wanderscore.plans.climate.normals import (
-    PRECIPITATION,
-    REGION_MONTH,
-    TEMPERATURE,
-    monthly_scores,
-)
+from wanderscore.plans.climate.normals import PRECIPITATION, REGION_MONTH, TEMPERATURE
 from wanderscore.plans.flights.quotes import OFFER, ROUTE, SHORT_NAMES
-from wanderscore.plans.places.matching import SOURCE_KEY, SOURCES, current_scores
-from wanderscore.plans.places.scores import score_places
+from wanderscore.plans.places.matching import SOURCES
 from wanderscore.rules import DEFAULT_CLOCK, RATE_RANKS
 from wanderscore.schemas import (
-    PLACE_STATIC,
     RAW_CLIMATE,
     RAW_EXCHANGE,
     RAW_FLIGHT_QUOTES,
     RAW_SEOUL_WEATHER,
     WEATHER_HISTORY,
 )
-from wanderscore.sources.folders import FolderTable, KeyedTable
-from wanderscore.sources.locations import open_table, output_folder, read_table
-from wanderscore.sources.streams import run_stream, stream_table
+from wanderscore.sources.folders import FolderTable
+from wanderscore.sources.keyed import KeyedTable, by_date, by_hash
+from wanderscore.sources.locations import open_table, output_folder
+from wanderscore.sources.streams import follow_tables
 from wanderscore.streaming import quotes, rates, weather
+from wanderscore.streaming.places import ScoreBoard
 from wanderscore.streaming.round_trips import FareBoard
 
 
-def _quote_stream(spark: SparkSession, source: str) -> DataFrame:
-    return stream_table(spark, source, RAW_FLIGHT_QUOTES).withColumnsRenamed(SHORT_NAMES)
+def _follow_quotes(
+    spark: SparkSession,
+    source: str,
+    handle: Callable[[DataFrame, str], object],
+    table: FolderTable,
+    every: str | None,
+) -> DataFrame:
+    """Pass arriving quotes to ``handle``, and return the table that it keeps."""
 
+    def renamed(raw: DataFrame, label: str) -> None:
+        handle(raw.withColumnsRenamed(SHORT_NAMES), label)
 
-def _mirror(totals: DataFrame, table: KeyedTable, every: str | None) -> DataFrame:
-    """Keep a table equal to a streaming aggregate by writing the rows that each batch changes."""
-    run_stream(totals, lambda changed, _: table.upsert(changed), table.path, every)
+    follow_tables(spark, source, [RAW_FLIGHT_QUOTES], renamed, table.path, every)
     return table.read()
 
 
@@ -54,8 +56,8 @@ def stream_exchange_summary(
 ) -> DataFrame:
     """Keep each currency's rates and score current as rates arrive."""
     table = KeyedTable(spark, f"{output_folder(spark, target)}/current_rates", ["currency_unit"])
-    raw = stream_table(spark, source, RAW_EXCHANGE)
-    run_stream(raw, partial(rates.update_rates, table), table.path, every)
+    update = partial(rates.update_rates, table)
+    follow_tables(spark, source, [RAW_EXCHANGE], update, table.path, every)
     return table.read().select("currency_unit", "n_rows", *RATE_RANKS, "mv5", "mv500", "score")
 
 
@@ -69,15 +71,18 @@ def stream_flight_summary(
 ) -> DataFrame:
     """Publish round-trip fares as quotes arrive, moving on to a batch once it is large enough."""
     board = FareBoard(spark, output_folder(spark, target), clock)
-    run_stream(_quote_stream(spark, source), board.update, board.published.path, every)
-    return board.published.read()
+    return _follow_quotes(spark, source, board.update, board.published, every)
 
 
 def stream_climate_scores(
     spark: SparkSession, source: str, *, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each region's monthly weather scores current, without rereading older records."""
-    scores = monthly_scores(stream_table(spark, source, RAW_CLIMATE)).select(
+    path = f"{output_folder(spark, target)}/climate_scores"
+    table = KeyedTable(spark, path, REGION_MONTH, F.col("month_of_year"))
+    update = partial(weather.update_climate_totals, table)
+    follow_tables(spark, source, [RAW_CLIMATE], update, path, every)
+    return weather.climate_scores(table.read()).select(
         *REGION_MONTH,
         "n_rows",
         F.col(TEMPERATURE).alias("mean_temp"),
@@ -85,8 +90,6 @@ def stream_climate_scores(
         "score",
         "reason_bad",
     )
-    table = KeyedTable(spark, f"{output_folder(spark, target)}/climate_scores", REGION_MONTH)
-    return _mirror(scores, table, every)
 
 
 def stream_weather_refresh(
@@ -100,12 +103,9 @@ def stream_weather_refresh(
     """Refresh the weather history whenever a newer valid reading arrives from Seoul."""
     folder = output_folder(spark, target)
     history = open_table(spark, folder, WEATHER_HISTORY, copy_of=source)
-    run_stream(
-        weather.newest_so_far(stream_table(spark, source, RAW_SEOUL_WEATHER)),
-        lambda newest, _: weather.refresh_for_reading(history, newest, clock),
-        f"{folder}/{history.name}",
-        every,
-    )
+    newest = FolderTable(spark, f"{folder}/newest_seoul_reading")
+    refresh = partial(weather.refresh_for_readings, history, newest, clock)
+    follow_tables(spark, source, [RAW_SEOUL_WEATHER], refresh, f"{folder}/{history.name}", every)
     return history.read().select("weather_id", "seoul_today", "compare_temp_seoul", "description")
 
 
@@ -119,22 +119,12 @@ def stream_place_scores(
 ) -> DataFrame:
     """Keep all destination scores for the month after the clock's current as snapshots arrive.
 
-    Every place is scored anew each time, because any weather score moves the mean that stands in
-    for the missing ones.
+    Snapshots may be delivered as files or published into the source by the summary jobs.
     """
-    folder, month = output_folder(spark, target), next_month(clock)
-    current = KeyedTable(spark, f"{folder}/live_snapshots_{month:02d}", SOURCE_KEY)
-    published = FolderTable(spark, f"{folder}/live_place_scores_{month:02d}")
-
-    def rescore(changed: DataFrame, label: str) -> None:
-        current.upsert(changed)
-        scored = score_places(read_table(spark, source, PLACE_STATIC), current.read())
-        parts = (f"{name}_score" for name in SOURCES)
-        published.replace(scored.select("place_id", *parts, "score"), label)
-
-    histories = {name: stream_table(spark, source, spec) for name, spec in SOURCES.items()}
-    run_stream(current_scores(histories, month), rescore, published.path, every)
-    return published.read()
+    board = ScoreBoard(spark, source, output_folder(spark, target), next_month(clock))
+    histories, path = list(SOURCES.values()), board.published.path
+    follow_tables(spark, source, histories, board.update, path, every, with_replacements=True)
+    return board.catch_up()
 
 
 def stream_quote_intake(
@@ -142,19 +132,23 @@ def stream_quote_intake(
 ) -> DataFrame:
     """Land each usable quote exactly once in a table laid out by day, and quarantine the rest."""
     folder = output_folder(spark, target)
-    landed = FolderTable(spark, f"{folder}/landed_quotes", partition_by=["write_day"])
+    landed = FolderTable(spark, f"{folder}/landed_quotes", ["write_day"], max_commits=16)
     quarantine = FolderTable(spark, f"{folder}/unusable_quotes")
     land = partial(quotes.land_quotes, landed, quarantine)
-    run_stream(_quote_stream(spark, source), land, landed.path, every)
-    return landed.read().select(*quotes.QUOTE_CONTENT)
+    return _follow_quotes(spark, source, land, landed, every).select(*quotes.QUOTE_CONTENT)
 
 
 def stream_latest_fares(
     spark: SparkSession, source: str, *, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a table of the last seen and the lowest fare of every route and departure."""
-    table = KeyedTable(spark, f"{output_folder(spark, target)}/latest_fares", OFFER)
-    return _mirror(quotes.latest_fares(_quote_stream(spark, source)), table, every)
+    path = f"{output_folder(spark, target)}/latest_fares"
+    table = KeyedTable(spark, path, OFFER, by_date("departure", "month"))
+    update = partial(quotes.update_latest_fares, table)
+    newest = ("newest.quote_id", "newest.write_date", "newest.min_price")
+    return _follow_quotes(spark, source, update, table, every).select(
+        *OFFER, *newest, "n_quotes", "lowest_price"
+    )
 
 
 def stream_fare_windows(
@@ -162,27 +156,29 @@ def stream_fare_windows(
 ) -> DataFrame:
     """Track each route's lowest and mean fare over sliding seven-day windows."""
     path = f"{output_folder(spark, target)}/fare_windows"
-    table = KeyedTable(spark, path, ["window_start", *ROUTE])
-    return _mirror(quotes.fare_windows(_quote_stream(spark, source)), table, every)
+    keys = ["window_start", *ROUTE, "window_end"]
+    table = KeyedTable(spark, path, keys, by_date("window_start", "week"))
+    update = partial(quotes.update_fare_windows, table)
+    mean_price = (F.col("price_total") / F.col("n_quotes")).alias("mean_price")
+    return _follow_quotes(spark, source, update, table, every).select(
+        *keys, "n_quotes", "lowest_price", mean_price
+    )
 
 
 def stream_collector_sessions(
     spark: SparkSession, source: str, *, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Track the collector's bursts of activity; a batch with more than one has stalled."""
-    table = KeyedTable(spark, f"{output_folder(spark, target)}/collector_sessions", ["api_call_id"])
-    update = partial(quotes.update_sessions, table)
-    run_stream(_quote_stream(spark, source), update, table.path, every)
-    return table.read()
+    path = f"{output_folder(spark, target)}/collector_sessions"
+    table = KeyedTable(spark, path, ["api_call_id"], by_hash("api_call_id", 16))
+    return _follow_quotes(spark, source, partial(quotes.update_sessions, table), table, every)
 
 
 def stream_fare_drop_alerts(
     spark: SparkSession, source: str, *, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a table of the days on which a fare from home fell a fifth below its earlier low."""
-    folder = output_folder(spark, target)
-    lows = KeyedTable(spark, f"{folder}/daily_fare_lows", quotes.HOME_OFFER)
-    alerts = KeyedTable(spark, f"{folder}/fare_alerts", quotes.HOME_OFFER)
-    update = partial(quotes.update_alerts, lows, alerts)
-    run_stream(_quote_stream(spark, source), update, alerts.path, every)
-    return alerts.read()
+    folder, month = output_folder(spark, target), by_date("departure", "month")
+    lows = KeyedTable(spark, f"{folder}/daily_fare_lows", quotes.HOME_OFFER, month)
+    alerts = KeyedTable(spark, f"{folder}/fare_alerts", quotes.HOME_OFFER, month)
+    return _follow_quotes(spark, source, partial(quotes.update_alerts, lows, alerts), alerts, every)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wanderscore.plans.flights.quotes import OFFER, ROUTE, daily_prices, is_usable, usable_quotes
 from wanderscore.rules import FLIGHT_RULES
-from wanderscore.sources.folders import FolderTable, KeyedTable
-from wanderscore.sources.scratch import checkpoint
+from wanderscore.sources.folders import FolderTable
+from wanderscore.sources.keyed import KeyedTable
+from wanderscore.sources.scratch import Workspace
 from wanderscore.sources.table import Table
 
 # Quotes that agree in all of these are copies, whatever their ids.
@@ -25,16 +26,19 @@ def land_quotes(landed: FolderTable, quarantine: Table, quotes: DataFrame, label
     The landed table is its own memory. Copies share their ``write_day``, so only the days that
     occur in the batch are read.
     """
-    quarantine.append(quotes.where(~is_usable()), label)
-    fresh = usable_quotes(quotes).select(*QUOTE_CONTENT, "write_day").distinct()
-    if landed.exists():
-        fresh = fresh.subtract(landed.read_partitions_of(fresh))
-    landed.append(fresh, label)
-
-
-def latest_fares(quotes: DataFrame) -> DataFrame:
-    """Each offer's newest quote, with the number of its quotes and its lowest price."""
-    return (
+    quotes.persist()
+    try:
+        quarantine.append(quotes.where(~is_usable()), label)
+        usable = usable_quotes(quotes).select(*QUOTE_CONTENT, "write_day")
+        known = landed.read_partitions_of(usable) if landed.exists() else usable.limit(0)
+        landed.append(usable.distinct().subtract(known), label)
+    finally:
+        quotes.unpersist()
+
+
+def update_latest_fares(table: KeyedTable, quotes: DataFrame, label: str) -> int:
+    """Keep each offer's ``newest`` quote, with the number of its quotes and its lowest price."""
+    totals = (
         usable_quotes(quotes)
         .groupBy(*OFFER)
         .agg(
@@ -42,36 +46,26 @@ def latest_fares(quotes: DataFrame) -> DataFrame:
             F.count("*").alias("n_quotes"),
             F.min("min_price").alias("lowest_price"),
         )
-        .select(
-            *OFFER,
-            "newest.quote_id",
-            "newest.write_date",
-            "newest.min_price",
-            "n_quotes",
-            "lowest_price",
-        )
     )
+    merges = {"newest": F.max, "n_quotes": F.sum, "lowest_price": F.min}
+    return table.accumulate(totals, merges, label)
 
 
-def fare_windows(quotes: DataFrame, days: int = 7) -> DataFrame:
-    """Each route's fares in the windows of ``days`` that start at every midnight."""
-    return (
+def update_fare_windows(table: KeyedTable, quotes: DataFrame, label: str, days: int = 7) -> int:
+    """Add up each route's fares in the windows of ``days`` that start at every midnight."""
+    totals = (
         usable_quotes(quotes)
         .groupBy(F.window("write_date", f"{days} days", "1 day"), *ROUTE)
         .agg(
             F.count("*").alias("n_quotes"),
             F.min("min_price").alias("lowest_price"),
-            F.avg("min_price").alias("mean_price"),
-        )
-        .select(
-            F.col("window.start").alias("window_start"),
-            *ROUTE,
-            F.col("window.end").alias("window_end"),
-            "n_quotes",
-            "lowest_price",
-            "mean_price",
+            F.sum("min_price").alias("price_total"),
         )
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .drop("window")
     )
+    merges = {"n_quotes": F.sum, "lowest_price": F.min, "price_total": F.sum}
+    return table.accumulate(totals, merges, label)
 
 
 def update_sessions(
@@ -127,15 +121,16 @@ def update_alerts(
     arrived = daily_prices(quotes.where(F.col("origin") == home)).select(
         *HOME_OFFER, F.col("write_day").alias("alert_day"), "price"
     )
-    days = checkpoint(
-        lows.with_stored(arrived)
-        .groupBy(*HOME_OFFER, "alert_day")
-        .agg(F.min("price").alias("price"))
-    )
     earlier_days = Window.partitionBy(*HOME_OFFER).orderBy("alert_day")
     earlier_days = earlier_days.rowsBetween(Window.unboundedPreceding, -1)
-    drops = days.withColumn("previous_low", F.min("price").over(earlier_days)).where(
-        5 * F.col("price") <= 4 * F.col("previous_low")
-    )
-    lows.upsert(days, label)
-    alerts.upsert(drops, label, covering=days)
+    with Workspace() as space:
+        days = space.materialize(
+            lows.with_stored(arrived)
+            .groupBy(*HOME_OFFER, "alert_day")
+            .agg(F.min("price").alias("price"))
+        )
+        drops = days.withColumn("previous_low", F.min("price").over(earlier_days)).where(
+            5 * F.col("price") <= 4 * F.col("previous_low")
+        )
+        lows.upsert(days, label)
+        alerts.upsert(drops, label, covering=days)

@@ -13,8 +13,8 @@ from wanderscore.plans.exchange.summary import (
     rows_per_currency,
 )
 from wanderscore.rules import RATE_MEAN_SIZES
-from wanderscore.sources.folders import KeyedTable
-from wanderscore.sources.scratch import checkpoint
+from wanderscore.sources.keyed import KeyedTable
+from wanderscore.sources.scratch import Workspace
 
 
 def update_rates(table: KeyedTable, raw: DataFrame, label: str) -> int:
@@ -23,17 +23,22 @@ def update_rates(table: KeyedTable, raw: DataFrame, label: str) -> int:
     A currency's row keeps its ``recent`` rates, as many as the longest mean needs. A rate that
     has dropped out of them can never matter again.
     """
-    entry = F.struct(*RATE_ORDER, "rate")
-    arrived = checkpoint(
+    arrived = (
         newest_rates(raw)
         .groupBy("currency_unit")
-        .agg(F.collect_list(entry).alias("recent"))
+        .agg(F.collect_list(F.struct(*RATE_ORDER, "rate")).alias("recent"))
         .join(rows_per_currency(raw), "currency_unit")
     )
+    with Workspace() as space:
+        return table.upsert(_combine(table.with_stored(space.materialize(arrived))), label)
+
+
+def _combine(parts: DataFrame) -> DataFrame:
+    """One row per currency, with its figures, from several lists of its ``recent`` rates."""
+    entry = F.struct(*RATE_ORDER, "rate")
     newest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
-    updated = (
-        table.with_stored(arrived)
-        .groupBy("currency_unit")
+    return (
+        parts.groupBy("currency_unit")
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.slice(newest_first, 1, max(RATE_MEAN_SIZES)).alias("recent"),
@@ -44,4 +49,3 @@ def update_rates(table: KeyedTable, raw: DataFrame, label: str) -> int:
         .agg(F.collect_list(entry).alias("recent"), *rate_aggregates())
         .withColumn("score", rate_score(F.col("mv5"), F.col("mv500")))
     )
-    return table.upsert(updated, label)

@@ -7,18 +7,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wanderscore.functions.dates import day_floor, timestamp
-from wanderscore.plans.flights.batches import latest_batch, with_publishable
-from wanderscore.plans.flights.quotes import OFFER
-from wanderscore.plans.flights.round_trips import (
-    fare_stats,
-    first_returns,
-    outbound_quotes,
-    price_totals,
-)
+from wanderscore.functions.dates import timestamp
+from wanderscore.operators.latest import latest_row
+from wanderscore.plans.flights.batches import BATCH_ORDER, latest_batch, with_publishable
+from wanderscore.plans.flights.round_trips import bundle, bundled_fares
 from wanderscore.rules import FLIGHT_RULES, FlightRules
-from wanderscore.sources.folders import FolderTable, KeyedTable
-from wanderscore.sources.scratch import checkpoint
+from wanderscore.sources.folders import FolderTable
+from wanderscore.sources.keyed import KeyedTable, by_hash
+from wanderscore.sources.scratch import Workspace
+
+# Enough for nearly every batch to have a partition to itself.
+_SHELVES = 4096
 
 
 class FareBoard:
@@ -29,50 +28,25 @@ class FareBoard:
     ):
         self._clock = clock
         self._rules = rules
-        self._bundles = FolderTable(spark, f"{folder}/fare_board_quotes")
+        self._bundles = FolderTable(spark, f"{folder}/fare_board_quotes", ["shelf"], max_commits=16)
         self._batches = KeyedTable(spark, f"{folder}/fare_board_batches", ["api_call_id"])
         self.published = FolderTable(spark, f"{folder}/fare_board")
 
     def update(self, quotes: DataFrame, label: str) -> None:
-        """Take in new quotes and publish anew."""
-        bundles = checkpoint(_bundle(quotes))
-        self._bundles.append(bundles, label)
-        arrived = bundles.select("api_call_id", "n_quotes", F.col("write_date").alias("last_write"))
-        totals = (
-            self._batches.with_stored(arrived)
-            .groupBy("api_call_id")
-            .agg(F.sum("n_quotes").alias("n_quotes"), F.max("last_write").alias("last_write"))
-        )
-        self._batches.upsert(totals, label)
-        self.published.replace(self._fares(), label)
+        """Take in new quotes and publish anew, reading the bundles of that one batch alone."""
+        with Workspace() as space:
+            bundles = space.materialize(bundle(quotes))
+            self._bundles.append(_with_shelf(bundles), label)
+            totals = bundles.groupBy("api_call_id").agg(
+                F.sum("n_quotes").alias("n_quotes"), F.max("write_date").alias("last_write")
+            )
+            self._batches.accumulate(totals, {"n_quotes": F.sum, "last_write": F.max}, label)
 
-    def _fares(self) -> DataFrame:
         candidates = with_publishable(self._batches.read(), self._rules).where("publishable")
-        batch = latest_batch(self._bundles.read(), among=candidates)
-        outbound = outbound_quotes(batch, timestamp(self._clock), self._rules)
-        return fare_stats(outbound, first_returns(batch, self._rules))
-
+        newest = latest_row(candidates, BATCH_ORDER)
+        batch = latest_batch(self._bundles.read_partitions_of(_with_shelf(newest)), among=newest)
+        self.published.replace(bundled_fares(batch, timestamp(self._clock), self._rules), label)
 
-def _bundle(quotes: DataFrame) -> DataFrame:
-    """Fold quotes that the pairing treats alike into one row that still looks like a quote.
 
-    As a return, a bundle is its first quote. As an outbound leg, it carries all of their prices.
-    """
-    written = F.col("write_date")
-    return (
-        quotes.where(F.col("api_call_id").isNotNull())
-        .groupBy(
-            "api_call_id",
-            *OFFER,
-            F.to_date(written).alias("write_day"),
-            (written > day_floor(written)).alias("after_midnight"),
-        )
-        .agg(
-            F.max(written).alias("write_date"),
-            F.min("quote_id").alias("quote_id"),
-            F.min_by("min_price", "quote_id").alias("min_price"),
-            F.count("*").alias("n_quotes"),
-            *price_totals(),
-        )
-        .drop("write_day", "after_midnight")
-    )
+def _with_shelf(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("shelf", by_hash("api_call_id", _SHELVES))

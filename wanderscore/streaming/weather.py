@@ -1,4 +1,4 @@
-"""Refreshing the weather snapshots as readings from the home city arrive."""
+"""Keeping weather scores and snapshots current as records and readings arrive."""
 
 from __future__ import annotations
 
@@ -8,21 +8,47 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wanderscore.operators.latest import latest_row
+from wanderscore.plans.climate.normals import (
+    REGION_MONTH,
+    has_any_measure,
+    observations,
+    with_scores,
+)
 from wanderscore.plans.weather.seoul import READING_ORDER, is_valid
 from wanderscore.plans.weather.summary import refresh_history
+from wanderscore.schemas import MEASURES
+from wanderscore.sources.keyed import KeyedTable
 from wanderscore.sources.table import Table
 
 
-def newest_so_far(readings: DataFrame) -> DataFrame:
-    """One row with the newest valid ``reading``, which is null until there is one."""
-    newest = F.max(F.struct(*READING_ORDER, "temperature"))
-    return readings.where(is_valid()).agg(newest.alias("reading"))
+def update_climate_totals(table: KeyedTable, raw: DataFrame, label: str) -> int:
+    """Add new records to each region's and month's sum and count of every measure."""
+    parts = {"n_rows": F.count("*")}
+    for measure in MEASURES:
+        parts |= {f"{measure}_sum": F.sum(measure), f"{measure}_count": F.count(measure)}
+    totals = observations(raw).groupBy(*REGION_MONTH)
+    totals = totals.agg(*(total.alias(name) for name, total in parts.items()))
+    return table.accumulate(totals, dict.fromkeys(parts, F.sum), label)
 
 
-def refresh_for_reading(history: Table, newest: DataFrame, clock: datetime) -> int:
-    """Refresh the history for the newest reading, unless that has been done."""
-    reading = next((row.reading for row in newest.collect()), None)
+def climate_scores(totals: DataFrame) -> DataFrame:
+    """The scored normals that stored totals stand for."""
+    means = (F.try_divide(f"{name}_sum", f"{name}_count").alias(name) for name in MEASURES)
+    return with_scores(totals.select(*REGION_MONTH, "n_rows", *means).where(has_any_measure()))
+
+
+def refresh_for_readings(
+    history: Table, newest: Table, clock: datetime, readings: DataFrame, label: str
+) -> int:
+    """Keep the ``newest`` valid reading, and refresh the history for it if that is still to do."""
+    candidates = readings.where(is_valid()).select(*READING_ORDER, "temperature")
+    if newest.exists():
+        candidates = candidates.unionByName(newest.read())
+    newest.replace(latest_row(candidates, READING_ORDER), label)
+
+    reading = newest.read().first()
     if reading is None:
         return 0
-    label = f"reading-{hashlib.sha256(reading.raw_weather_seoul_id.encode()).hexdigest()}"
-    return refresh_history(history, reading.temperature, clock, label=label)
+    refresh = f"reading-{hashlib.sha256(reading.raw_weather_seoul_id.encode()).hexdigest()}"
+    return refresh_history(history, reading.temperature, clock, label=refresh)
