@@ -86,7 +86,7 @@ def test_odd_pages(spark):
         ("<header>h</header><nav><li>m<li>n</nav>a<aside>s</aside><form>f</form>", ["a"]),
         ("<div class='x cookie-bar'>c</div><p class=ad>b<p class=shadow>a<p role=banner>", ["a"]),
         ("<div id=comments><article>c</article></div><div class=has-sidebar>a</div>", ["a"]),
-        ("o<article><header><h1 id=on-ads>t</h1></header>a<footer>f</footer></article>", ["t", "a"]),
+        ("o<article><header><h1 id=on-ads>t</h1></header>a<footer>f</article>", ["t", "a"]),
         ("<form><main>a <span class=ad>b</span> c</main>d</form>", ["a c"]),
         ("</div></p>a<![odd[ x ]]> < b" + "<i>" * 50_000, ["a < b"]),
     ],

@@ -60,7 +60,7 @@ def test_odd_rows_and_the_boundaries_of_the_base_rules(spark):
         (row[0], *base_counts(row[1])) for row in rows
     )
     assert [base_counts(text)[-1] for _, text in rows[:4]] == [True, False, False, True]
-    assert all(row["kept"] == (not row["base_failed"] and not row["failed_fences"]) for row in found)
+    assert all(row["kept"] != any([row["base_failed"], row["failed_fences"]]) for row in found)
 
 
 def test_each_group_is_held_to_its_own_habits_or_else_to_its_language_s(spark):

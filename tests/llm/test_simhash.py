@@ -66,7 +66,7 @@ def test_the_sample_documents_are_grouped_as_by_all_pairs(spark, medium_data):
 
 
 def test_odd_rows_each_get_their_fingerprint_and_group(spark):
-    rows = [*odd_rows(), (1, "One"), (2, "oNE"), (3, "two words"), (4, "a b c d"), (5, "É"), (6, "é")]
+    rows = [*odd_rows(), *enumerate(["One", "oNE", "two words", "a b c d", "É", "é"])]
     found = group_near_duplicates(documents(spark, rows))
     expected = Counter((n, signed(bits), least) for n, bits, least in expected_rows(rows))
     assert Counter(values(found, "doc_id", "fingerprint", "component_id")) == expected
