@@ -6,9 +6,9 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import documents, odd_rows, prose, sample, words_of
+from tests.llm.corpus import assert_columns_survive, documents, odd_rows, prose, sample, words_of
 from tests.support import frame, records, values
-from wanderscore.llm.quality_rules import judge_documents
+from wanderscore.llm.quality_rules import drop_failing, judge_documents
 from wanderscore.llm.quantile_sketch import RELATIVE_ERROR, merge, quantiles, sketch
 from wanderscore.llm.queries import quality_rule_verdicts
 
@@ -55,13 +55,18 @@ def test_odd_rows_and_the_boundaries_of_the_base_rules(spark):
         (5, "a\n \n \na\na\r\n\na a a a"),
         *odd_rows(),
     ]
-    found = records(judge_documents(documents(spark, rows)))
+    docs = documents(spark, rows)
+    found = records(judge_documents(docs))
     assert Counter((row["doc_id"], *(row[name] for name in BASE)) for row in found) == Counter(
         (row[0], *base_counts(row[1])) for row in rows
     )
     assert [base_counts(text)[-1] for _, text in rows[:4]] == [True, False, False, True]
     assert all(row["kept"] != any([row["base_failed"], row["failed_fences"]]) for row in found)
 
+    kept = drop_failing(docs)
+    assert Counter(values(kept, "doc_id")) == Counter(row["doc_id"] for row in found if row["kept"])
+    assert_columns_survive(kept, docs)
+
 
 def test_each_group_is_held_to_its_own_habits_or_else_to_its_language_s(spark):
     def long_words(seed: int) -> str:
@@ -75,6 +80,7 @@ def test_each_group_is_held_to_its_own_habits_or_else_to_its_language_s(spark):
         (1002, long_words(1002), "de", "tiny"),
         (1003, long_words(1003), None, "tiny"),
         (1004, prose(1004, 80).replace("e", "#"), "en", "web"),
+        (1005, f"read on\n{' '.join(words_of(prose(1005, 80)))}\nread on", "en", "web"),
     ]
     failed = judge_documents(documents(spark, rows)).where("NOT kept")
     assert values(failed, "doc_id", "failed_fences") == [

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wanderscore.llm.documents import wrap_rows
 from wanderscore.llm.quantile_sketch import merge, quantiles, sketch
 from wanderscore.llm.text_statistics import ratio, text_counts
 from wanderscore.operators.joins import lookup
@@ -60,12 +61,23 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QUALITY_RULES) -> Dat
     language or source is a group like any other. Repeated rows count, and are judged, each time.
     A value that lies exactly on a fence passes.
     """
+    counted = materialize(docs.select("doc_id", *_measures(rules)))
+    judged = _with_verdicts(counted, rules)
+    return judged.select("doc_id", "counts.*", "base_failed", "failed_fences", "kept")
+
+
+def drop_failing(docs: DataFrame, rules: QualityRules = QUALITY_RULES) -> DataFrame:
+    """The rows that ``judge_documents`` keeps."""
+    return _with_verdicts(wrap_rows(docs, *_measures(rules)), rules).where("kept").select("row.*")
+
+
+def _measures(rules: QualityRules) -> list[Column]:
     group = F.array(*(F.col(name).cast("string") for name in rules.groups))
-    counted = materialize(
-        docs.select("doc_id", group.alias("group"), text_counts().alias("counts"))
-    )
-    limits = materialize(thresholds(materialize(ratio_sketches(counted, rules)), rules))
+    return [group.alias("group"), text_counts().alias("counts")]
 
+
+def _with_verdicts(counted: DataFrame, rules: QualityRules) -> DataFrame:
+    limits = materialize(thresholds(materialize(ratio_sketches(counted, rules)), rules))
     counts = F.col("counts")
     base_failed = (counts["n_words"] < rules.min_words) | (
         100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]
@@ -76,12 +88,9 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QUALITY_RULES) -> Dat
         return F.when(~within, name)
 
     failed = F.array_compact(F.array(*(name_if_failed(fence.ratio) for fence in rules.fences)))
-    return lookup(counted, limits, ["group"]).select(
-        "doc_id",
-        "counts.*",
-        base_failed.alias("base_failed"),
-        failed.alias("failed_fences"),
-        (~base_failed & (F.size(failed) == 0)).alias("kept"),
+    kept = F.when(base_failed, False).otherwise(F.size(failed) == 0)
+    return lookup(counted, limits, ["group"]).withColumns(
+        {"base_failed": base_failed, "failed_fences": failed, "kept": kept}
     )
 
 

@@ -18,6 +18,7 @@ COUNTS = (
     "n_dup_lines",
     "n_repeat_words",
     "n_lines",
+    "n_dup_line_words",
     "n_distinct_words",
     "n_top_word",
     "n_capitals",
@@ -29,7 +30,7 @@ COUNTS = (
 RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "symbols_per_word": ("n_symbols", "n_words"),
-    "dup_line_share": ("n_dup_lines", "n_lines"),
+    "dup_line_share": ("n_dup_line_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
     "distinct_word_share": ("n_distinct_words", "n_words"),
@@ -68,12 +69,13 @@ def ratio(name: str, counts: Column) -> Column:
 def _count(text: bytes) -> dict[str, int]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
-    per_word = Counter(words)
+    distinct_lines, per_word = set(lines), Counter(words)
     per_byte = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     return {
         "n_words": len(words),
         "word_chars": len(b"".join(words).decode(errors="replace")),
-        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_dup_lines": len(lines) - len(distinct_lines),
+        "n_dup_line_words": len(words) - sum(len(line.split()) for line in distinct_lines),
         "n_repeat_words": _count_repeat_words(words),
         "n_lines": len(lines),
         "n_distinct_words": len(per_word),
