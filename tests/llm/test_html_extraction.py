@@ -89,7 +89,10 @@ def test_odd_pages(spark):
         ("o<article><header><h1 id=on-ads>t</h1></header>a<footer>f</article>", ["t", "a"]),
         ("<form><main>a <span class=ad>b</span> c</main>d</form>", ["a c"]),
         ("</div></p>a<![odd[ x ]]> < b" + "<i>" * 50_000, ["a < b"]),
+        ("a &amp b<div cla" + "<a " * 50_000, ["a & b"]),
+        ("&#" + "9" * 5000 + "; R&D", ["\ufffd R&D"]),
     ],
+    ids=lambda value: str(value)[:20],
 )
 def test_markup_becomes_lines(page, lines):
     assert [line.text for line in html_lines(page)] == lines

@@ -27,6 +27,9 @@ _FURNITURE_NAME = re.compile(
     re.VERBOSE | re.IGNORECASE,
 )
 
+# The standard parser fails on unknown marked sections and on references of thousands of digits.
+_UNREADABLE = re.compile(r"(<!)\[|&#[0-9]{100,};?")
+
 # Where in a page an element lies.
 _PAGE, _ARTICLE, _AROUND, _HIDDEN = range(4)
 
@@ -46,13 +49,17 @@ def html_lines(html: str) -> list[Line]:
     Character references are decoded and white space is collapsed. Unclosed tags do no harm.
     """
     reader = _Reader()
-    # The standard parser rejects unknown marked sections, which browsers read as comments.
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
+    # The parser is not closed, so a tag or comment that never ends is dropped, as in a browser.
+    reader.feed(_UNREADABLE.sub(_readable, html) + " ")
     reader.end_line()
     return reader.lines[_ARTICLE] or reader.lines[_PAGE]
 
 
+def _readable(found: re.Match) -> str:
+    """What a browser reads instead: the start of a comment, or the replacement character."""
+    return "<! [" if found[1] else "\N{REPLACEMENT CHARACTER}"
+
+
 class _Element(NamedTuple):
     tag: str
     block: str
