@@ -9,7 +9,7 @@ from wanderscore.operators.graphs import connected_components
 from wanderscore.operators.joins import lookup
 from wanderscore.plans.flights.quotes import ROUTE, usable_quotes
 from wanderscore.rules import FLIGHT_RULES
-from wanderscore.sources.scratch import materialize
+from wanderscore.sources.scratch import Workspace, materialize
 
 HOME = FLIGHT_RULES.home_airport
 
@@ -65,10 +65,10 @@ def cheapest_journeys(batch: DataFrame, home: str = HOME, max_wait_days: int = 1
     ways = direct.select("airport_id", "day", first_way.alias("way"))
 
     # A way found in pass n has n legs, which is how the next pass recognises it.
-    n_legs = 1
+    n_legs, passes = 1, Workspace()
     while not (improved := ways.where(F.col("way.n_legs") == n_legs)).isEmpty():
         onward = _fly_on(improved, legs, max_wait_days)
-        ways = materialize(
+        ways = passes.supersede(
             ways.union(onward).groupBy("airport_id", "day").agg(F.min("way").alias("way"))
         )
         n_legs += 1
