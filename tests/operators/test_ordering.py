@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, settings, values
@@ -30,6 +31,11 @@ def test_top_rows_are_ranked_from_the_greatest(spark):
     assert values(top, "key", "rank", "id") == [(None, 1, 3), ("a", 1, 2), ("a", 2, 1)]
 
 
+def test_more_top_rows_than_spark_cuts_early_are_refused(spark):
+    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
+        top_n_per_key(timed_rows(spark), ["key"], ["time"], 1001)
+
+
 def test_numbers_run_on_across_partitions(spark):
     items = random.Random(5).sample(range(100_000), 3000)
     rows = frame(spark, "item int", [(item,) for item in items])

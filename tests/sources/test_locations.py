@@ -1,5 +1,6 @@
 """Finding tables, checking their columns, and working space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -78,6 +79,18 @@ def test_working_space_lies_in_the_folder_that_the_session_names(spark, target):
     assert first.startswith(f"{target}/") and first != second
 
 
+def test_a_workspace_frees_its_own_tables_and_no_others(spark):
+    def is_stored(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    lasting = scratch.materialize(spark.range(1))
+    with scratch.Workspace() as space:
+        first = space.materialize(lasting)
+        second = space.supersede(first)
+        assert list(map(is_stored, (lasting, first, second))) == [True, False, True]
+    assert list(map(is_stored, (lasting, second))) == [True, False]
+
+
 def test_a_cluster_gets_no_local_working_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=scratch.SETTING):
