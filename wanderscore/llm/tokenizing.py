@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import batched, pairwise
+import re
+from array import array
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,15 @@ from tokenizers import Tokenizer, pre_tokenizers
 # About 100 MB of remembered words in each Python worker.
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
-_WORDS_PER_CALL = 1024
+
+# Latin letters, perhaps after a space: a byte-level tokenizer never cuts these any further.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+
+# A byte-level vocabulary spells each byte that is not printable in Latin-1 from U+0100 upward.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 # Every white-space character beyond ASCII begins with one of these bytes in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -37,11 +47,7 @@ class Encoder:
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Each text's ids. Bytes that are not UTF-8 count as the replacement character."""
         if not self._by_word or not any(texts):
-            encodings = (
-                self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-                for text in texts
-            )
-            return [np.array(encoding.ids, self.id_type) for encoding in encodings]
+            return [np.array(self._ids(text), self.id_type) for text in texts]
 
         joined = b"".join(texts)
         text_bounds = np.cumsum([0, *map(len, texts)])
@@ -51,38 +57,34 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
-        encoded = self._encode_words(words.dictionary.to_pylist(), np.bincount(words.indices))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        counts = np.bincount(words.indices).tolist()
+        encoded = self._encode_words(distinct, counts)
         in_order = pa.array(encoded, pa.large_binary()).take(words.indices)
         ends = np.cumsum(pc.binary_length(in_order).to_numpy()) // self.id_type.itemsize
         ids = np.frombuffer(in_order.buffers()[2], self.id_type, ends[-1])
         bounds = np.append(0, ends)[np.searchsorted(cuts, text_bounds)]
         return [ids[start:end] for start, end in pairwise(bounds)]
 
-    def _encode_words(self, words: list[bytes], counts: np.ndarray) -> list[bytes]:
+    def _encode_words(self, words: list[bytes], counts: list[int]) -> list[bytes]:
         """The packed ids of distinct words. The last room goes to words that have come twice."""
-        encoded = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for places in batched(unknown, _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(
-                [words[place].decode(errors="replace") for place in places],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            packed = np.array(encoding.ids, self.id_type).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(places) + 1))
-            bounds = (bounds * self.id_type.itemsize).tolist()
-            for place, (start, end) in zip(places, pairwise(bounds)):
-                encoded[place] = packed[start:end]
-
-            if len(self._known) < _REMEMBERED_WORDS:
-                least_count = 1 if len(self._known) < _REMEMBERED_WORDS // 2 else 2
-                self._known.update(
-                    (words[place], encoded[place])
-                    for place in places
-                    if counts[place] >= least_count and len(words[place]) <= _LONGEST_REMEMBERED
-                )
+        known, merge, code = self._known, self._tokenizer.model.tokenize, self.id_type.char
+        encoded = list(map(known.get, words))
+        for place in [place for place, ids in enumerate(encoded) if ids is None]:
+            word = words[place]
+            if _PLAIN_WORD.fullmatch(word):
+                ids = [token.id for token in merge(word.decode("latin-1").translate(_BYTE_SYMBOLS))]
+            else:
+                ids = self._ids(word)
+            encoded[place] = array(code, ids).tobytes()
+            room = _REMEMBERED_WORDS if counts[place] > 1 else _REMEMBERED_WORDS // 2
+            if len(known) < room and len(word) <= _LONGEST_REMEMBERED:
+                known[word] = encoded[place]
         return encoded
 
+    def _ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
 
 def _word_ends(text: bytes) -> np.ndarray:
     """For each place up to the text's end, whether a word certainly ends before it.
@@ -109,7 +111,10 @@ def _respects_word_ends(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(
-            token.rstrip or token.single_word or _word_ends(token.content.encode()).any()
+            token.rstrip
+            or token.single_word
+            or _PLAIN_WORD.fullmatch(token.content.encode() + b"a")
+            or _word_ends(b"a" + token.content.encode()).any()
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
