@@ -22,8 +22,8 @@ from wanderscore.operators.joins import lookup
 from wanderscore.operators.numbering import number_rows
 from wanderscore.sources.scratch import Workspace, materialize
 
-# The documents of one source and length are ranked in this many slices, never in one task.
-_SLICES = 4096
+# More documents of one source and length than this are ranked in as many slices as each holds.
+_CROWDED = 256
 
 
 @dataclass(frozen=True)
@@ -57,14 +57,16 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = MIX) -> DataFrame:
     separate documents.
     """
     sized = materialize(docs.select("doc_id", *_measures(mix)))
-    return _with_copies(sized, weights, mix).select(
+    return _with_copies(sized, sized, weights, mix).select(
         "doc_id", "group.source", "size", "source_size", "target", "copies"
     )
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = MIX) -> DataFrame:
     """The rows of ``docs``, each as many times as ``plan_mix`` takes it."""
-    planned = _with_copies(wrap_rows(docs, *_measures(mix)), weights, mix)
+    with Workspace() as space:
+        measured = space.materialize(docs.select(_measures(mix)))
+        planned = _with_copies(wrap_rows(docs, *_measures(mix)), measured, weights, mix)
     return planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
@@ -77,14 +79,19 @@ def _measures(mix: Mix) -> list[Column]:
     ]
 
 
-def _with_copies(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+def _with_copies(rows: DataFrame, measured: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+    """Plan the mix from the stored measures of all rows, and add its outcome to ``rows``."""
     cell = ["group", "size", "slice"]
-    sliced = sized.withColumn("slice", F.pmod("ticket", _SLICES))
+
+    def sliced(sized: DataFrame) -> DataFrame:
+        n_slices = F.coalesce(F.ceil(F.sqrt("count")), F.lit(1))
+        counted = lookup(sized, crowded, ["group", "size"])
+        return counted.withColumn("slice", F.pmod("ticket", n_slices)).drop("count")
+
     with Workspace() as space:
-        cells = space.materialize(sliced.groupBy(cell).count())
-        lengths = space.materialize(
-            cells.groupBy("group", "size").agg(F.sum("count").alias("count"))
-        )
+        lengths = space.materialize(measured.groupBy("group", "size").count())
+        crowded = materialize(lengths.where(F.col("count") > _CROWDED))
+        cells = sliced(measured).groupBy(cell).count()
         extras = _extra_documents(lengths, _targets(lengths, weights, mix, space), mix)
 
         so_far = F.sum("count").over(Window.partitionBy("group", "size").orderBy("slice"))
@@ -96,9 +103,8 @@ def _with_copies(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
 
     rank = F.row_number().over(Window.partitionBy(cell).orderBy("ticket"))
     copies = F.col("epochs") + (rank <= F.col("quota")).cast("int")
-    return sliced.join(quotas, cell, "left").withColumn(
-        "copies", F.when(F.col("size") > 0, copies).otherwise(0)
-    )
+    planned = sliced(rows).join(quotas, cell, "left")
+    return planned.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
 
 
 def _targets(lengths: DataFrame, weights: DataFrame, mix: Mix, space: Workspace) -> DataFrame:
