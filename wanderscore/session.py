@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A class loader for each session slows the compiling of every plan; one session needs none.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The jobs share many small plans, whose compiled code would otherwise push each other out.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
