@@ -17,6 +17,7 @@ from wanderscore.plans.flights import queries as flight_queries
 from wanderscore.plans.flights import steps as flight_steps
 from wanderscore.plans.places import queries as place_queries
 from wanderscore.plans.places import steps as place_steps
+from wanderscore.plans.service import service_run
 from wanderscore.plans.weather import queries as weather_queries
 from wanderscore.plans.weather import steps as weather_steps
 from wanderscore.streaming import queries as stream_queries
@@ -36,7 +37,7 @@ def _defined_in(module: ModuleType) -> list[Query]:
 
 
 SECTIONS: dict[str, list[Query]] = {
-    "Everything": [daily_run],
+    "Everything": [daily_run, service_run],
     "Exchange rates": _defined_in(exchange_queries),
     "Flights": _defined_in(flight_queries),
     "Climate": _defined_in(climate_queries),

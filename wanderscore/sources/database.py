@@ -3,10 +3,8 @@
 Executors write in parallel to a staging table, and one transaction then moves the rows into
 place. Readers never see half a write, and a table can be replaced by rows computed from itself.
 
-Connection settings are Spark's JDBC options (``user``, ``password``, ``numPartitions``, ...).
-Pass them in, or set them in the session under ``spark.wanderscore.jdbc.``. If the database has
-other names, give them as ``spark.wanderscore.names.<table>`` and
-``spark.wanderscore.names.<table>.<column>``.
+Connection settings and the database's own names are passed in a ``Database``, or set in the session
+under ``spark.wanderscore.jdbc.`` and ``spark.wanderscore.names.``.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
 from uuid import uuid4
@@ -45,6 +44,22 @@ _SEARCH_STEPS = 16
 Bound = int | float | datetime
 
 
+@dataclass(frozen=True)
+class Database:
+    """A JDBC URL with settings that go before the session's.
+
+    ``options`` are Spark's JDBC options (``user``, ``password``, ``numPartitions``, ...). ``names``
+    gives the database's own name for a ``<table>`` or a ``<table>.<column>``.
+    """
+
+    url: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    names: Mapping[str, str] = field(default_factory=dict)
+
+    def __str__(self) -> str:
+        return self.url
+
+
 def embedded_database(spark: SparkSession) -> str:
     """The URL of a new, empty in-memory database, which only a local session can use."""
     master = spark.sparkContext.master
@@ -55,9 +70,9 @@ def embedded_database(spark: SparkSession) -> str:
     return f"jdbc:derby:memory:{uuid4().hex};create=true"
 
 
-def _settings(spark: SparkSession, prefix: str) -> dict[str, str]:
-    """The session's settings that begin with ``prefix``, without it."""
-    found = spark.conf.getAll.items()
+def _under(prefix: str, settings: Mapping[str, str]) -> dict[str, str]:
+    """The settings that begin with ``prefix``, without it."""
+    found = settings.items()
     return {key.removeprefix(prefix): value for key, value in found if key.startswith(prefix)}
 
 
@@ -69,23 +84,21 @@ class DatabaseTable(Table):
     """A table reached over JDBC, read in parallel by ranges of a numeric or time column."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        name: str,
-        split_by: str | None = None,
-        options: Mapping[str, str] | None = None,
+        self, spark: SparkSession, database: Database | str, name: str, split_by: str | None = None
     ):
-        names = _settings(spark, NAMES_PREFIX)
+        if isinstance(database, str):
+            database = Database(database)
+        session = spark.conf.getAll
+        names = {**_under(NAMES_PREFIX, session), **database.names}
         self.name = names.get(name, name)
-        self._stored_names = _settings(spark, f"{NAMES_PREFIX}{name}.")
+        self._stored_names = _under(f"{name}.", names)
         self._labels = f"{self.name}_labels"
         self._spark = spark
-        self._url = url
+        self._url = database.url
         self._split_by = split_by
         self._rows_at_read: int | None = None
-        self._options = {**_DEFAULT_OPTIONS, **_settings(spark, SETTINGS_PREFIX), **(options or {})}
-        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        self._options = {**_DEFAULT_OPTIONS, **_under(SETTINGS_PREFIX, session), **database.options}
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
 
     def exists(self) -> bool:
         return self._table_exists(self.name)
@@ -106,10 +119,11 @@ class DatabaseTable(Table):
     def read_matching(self, column: str, text: str) -> DataFrame:
         """The rows with exactly this text in a column.
 
-        The database sends those that start with it, which holds under any collation and for any
-        kind of text column, and Spark compares them exactly.
+        The database sends those that start and end with it, which holds under any collation and for
+        any kind of text column, and Spark compares them exactly.
         """
-        near = F.col(self._stored_names.get(column, column)).startswith(text)
+        stored = F.col(self._stored_names.get(column, column))
+        near = stored.startswith(text) & stored.endswith(text)
         return self._exact(self._load(self.name, self._ranges()).where(near)).where(
             F.col(column) == text
         )

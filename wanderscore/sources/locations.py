@@ -1,7 +1,7 @@
 """Finding tables by name.
 
-A *location* is a JDBC URL or a folder. In a folder, a table consists of the plain Parquet that is
-delivered under ``<name>.parquet`` and of what jobs have written to ``<name>/``.
+A *location* is a folder, a JDBC URL or a ``Database``. In a folder, a table consists of the plain
+Parquet that is delivered under ``<name>.parquet`` and of what jobs have written to ``<name>/``.
 """
 
 from __future__ import annotations
@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderscore.schemas import TableSpec
-from wanderscore.sources.database import DatabaseTable
+from wanderscore.sources.database import Database, DatabaseTable
 from wanderscore.sources.delivered import DeliveredTable
 from wanderscore.sources.filesystem import FileSystem
 from wanderscore.sources.scratch import scratch_folder
 from wanderscore.sources.table import Table
 
+Location = str | Database
+
 _FIRST_COPY = "first-copy"
 
 
-def is_database(location: str) -> bool:
-    """Whether a location is a JDBC URL."""
+def is_database(location: Location) -> bool:
+    """Whether a location is reached over JDBC."""
     return str(location).startswith("jdbc:")
 
 
@@ -35,12 +37,12 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
     return str(target)
 
 
-def has_table(spark: SparkSession, location: str, spec: TableSpec) -> bool:
+def has_table(spark: SparkSession, location: Location, spec: TableSpec) -> bool:
     """Whether a location holds the table."""
     return _table(spark, location, spec).exists()
 
 
-def read_table(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
+def read_table(spark: SparkSession, location: Location, spec: TableSpec) -> DataFrame:
     """A table's rows in its declared columns and types. Fails if a column is missing."""
     table = _table(spark, location, spec)
     if is_database(location) or table.has_commits():
@@ -49,7 +51,7 @@ def read_table(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame
 
 
 def read_matching(
-    spark: SparkSession, location: str, spec: TableSpec, column: str, text: str
+    spark: SparkSession, location: Location, spec: TableSpec, column: str, text: str
 ) -> DataFrame:
     """The rows that have exactly this text in a column. The source itself skips the others."""
     if is_database(location):
@@ -58,7 +60,7 @@ def read_matching(
 
 
 def read_for_greatest(
-    spark: SparkSession, location: str, spec: TableSpec, column: str
+    spark: SparkSession, location: Location, spec: TableSpec, column: str
 ) -> DataFrame:
     """Rows that include all with a column's greatest value. A database sends no others."""
     if is_database(location):
@@ -67,7 +69,7 @@ def read_for_greatest(
 
 
 def read_unseen(
-    spark: SparkSession, location: str, spec: TableSpec, seen: Collection[str]
+    spark: SparkSession, location: Location, spec: TableSpec, seen: Collection[str]
 ) -> tuple[DataFrame, list[str]]:
     """The rows of the files whose marks are not in ``seen``, and the marks of those files.
 
@@ -79,7 +81,7 @@ def read_unseen(
 
 
 def open_table(
-    spark: SparkSession, target: str | None, spec: TableSpec, copy_of: str | None = None
+    spark: SparkSession, target: Location | None, spec: TableSpec, copy_of: Location | None = None
 ) -> Table:
     """The table at ``target`` for a job to write to; without a target, a temporary one.
 
@@ -98,12 +100,19 @@ def open_table(
     return table
 
 
-def _spelling(spark: SparkSession, location: str) -> str:
+def cleaned_table(spark: SparkSession, folder: str, spec: TableSpec) -> Table:
+    """The cleaned copy of an input table. ``<folder>/cleaned`` can be another job's source."""
+    return open_table(spark, f"{folder}/cleaned", spec)
+
+
+def _spelling(spark: SparkSession, location: Location) -> str:
     location = str(location)
     return location if is_database(location) else FileSystem(spark, location).uri(location)
 
 
-def _table(spark: SparkSession, location: str, spec: TableSpec) -> DatabaseTable | DeliveredTable:
+def _table(
+    spark: SparkSession, location: Location, spec: TableSpec
+) -> DatabaseTable | DeliveredTable:
     if is_database(location):
         return DatabaseTable(spark, location, spec.name, spec.split_by)
     return DeliveredTable(spark, str(location).rstrip("/"), spec)
