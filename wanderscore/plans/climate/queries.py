@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wanderscore.functions.dates import timestamp
 from wanderscore.functions.weather import place_temperature
-from wanderscore.plans.climate import normals, stations, trends
+from wanderscore.plans.climate import cleaning, normals, stations, trends
 from wanderscore.plans.climate.archive import ClimateArchive, StationMonths
 from wanderscore.plans.climate.normals import PRECIPITATION, REGION, REGION_MONTH, TEMPERATURE
 from wanderscore.rules import DEFAULT_CLOCK, PENALTIES
@@ -26,6 +26,17 @@ def load_climate_archive(
     return archive.report()
 
 
+def clean_climate_records(
+    spark: SparkSession, source: str, *, target: str | None = None
+) -> DataFrame:
+    """Store the records without NaN, superseded rows and °F, and show how the scores change.
+
+    The table is replaced in ``<target>/cleaned``, which the other climate jobs take as a source.
+    """
+    raw = read_table(spark, source, RAW_CLIMATE)
+    return cleaning.clean_records(raw, output_folder(spark, target)).score_changes
+
+
 def climate_normals(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Store every region's mean measures per month, so that later runs need not rescan records."""
     means = normals.monthly_normals(normals.observations(read_table(spark, source, RAW_CLIMATE)))

@@ -74,6 +74,14 @@ scored AS (
     FROM penalised
 )"""
 
+
+def scores_of(records: str, *apart_by: str) -> str:
+    """The scored normals of other records, apart for each value of some further columns."""
+    keys = "".join(f"{name}, " for name in apart_by)
+    scored = SCORED.replace("FROM raw_climate", f"FROM {records}")
+    return f"({scored.replace('count(*) AS n_rows', f'{keys}count(*) AS n_rows')} FROM scored)"
+
+
 CLIMATE_NORMALS = f"{SCORED} SELECT * FROM normals"
 
 CLIMATE_PENALTIES = f"""{SCORED}
@@ -81,7 +89,7 @@ SELECT country, state, month_of_year, profile, high_temp_penalty, low_temp_penal
     snow_penalty, score, reason_bad
 FROM scored"""
 
-_GREATEST_FIRST = ", ".join(
+GREATEST_FIRST = ", ".join(
     f"{name} DESC NULLS LAST"
     for name in ("write_date", "country", "state", "measure_date", *MEASURES)
 )
@@ -90,7 +98,7 @@ CLIMATE_CORRECTIONS_UPSERT = f"""
 SELECT station_id, date_trunc('month', measure_date)::DATE AS month_start, country, state,
     average_monthly_temp, total_monthly_precipitation, write_date
 FROM raw_climate WHERE station_id IS NOT NULL AND measure_date IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY station_id, month_start ORDER BY {_GREATEST_FIRST}) = 1"""
+QUALIFY row_number() OVER (PARTITION BY station_id, month_start ORDER BY {GREATEST_FIRST}) = 1"""
 
 CLIMATE_COVERAGE = f"""
 SELECT country, year(measure_date) AS measure_year, measure_name, count(*) AS n_rows,

@@ -53,36 +53,36 @@ def anomalies(raw: DataFrame) -> DataFrame:
 
 
 def fahrenheit_suspects(raw: DataFrame, min_gap: float = 15) -> DataFrame:
-    """The records far from their region's median for the month, but near it if read as °F.
+    """The records of all years that ``with_fahrenheit_check`` finds suspect."""
+    checked = with_fahrenheit_check(raw.na.drop(subset=[*REGION, "measure_date"]), min_gap)
+    return checked.where("is_suspect").select(
+        "station_id", *REGION, "measure_date", "measure", "stored_temp", "as_celsius", "usual_temp"
+    )
+
+
+def with_fahrenheit_check(raw: DataFrame, min_gap: float = 15) -> DataFrame:
+    """Add ``is_suspect``: far from the region's median for the month, but near it if read as °F.
 
-    All years are checked. A record is judged by its mean temperature, or failing that by its mean
-    maximum or minimum. A median is used because these very records pull the mean toward themselves.
+    A record is judged by its mean temperature, or failing that by its mean maximum or minimum. A
+    median is used because these very records pull the mean toward themselves.
     """
     by_preference = [
         F.struct(F.lit(name).alias("measure"), F.col(name).alias("stored_temp"))
         for name in (TEMPERATURE, "average_max_temp", "average_min_temp")
     ]
     readings = F.filter(F.array(*by_preference), lambda own: own["stored_temp"].isNotNull())
-    records = with_calendar(raw.na.drop(subset=[*REGION, "measure_date"]))
+    records = with_calendar(raw)
     keys = [*REGION_MONTH, "measure"]
     medians = exact_median(records.select(*REGION_MONTH, F.inline(readings)), keys, "stored_temp")
 
-    stored, usual = F.col("stored_temp"), F.col("median")
+    stored, usual = F.col("stored_temp"), F.col("usual_temp")
     converted = (stored - 32) / 1.8
     gap = F.abs(stored - usual)
-    judged = records.select("*", F.inline(F.slice(readings, 1, 1)))
-    return (
-        lookup(judged, materialize(medians), keys, "inner")
-        .where((gap > min_gap) & (F.abs(converted - usual) < gap / 2))
-        .select(
-            "station_id",
-            *REGION,
-            "measure_date",
-            "measure",
-            "stored_temp",
-            converted.alias("as_celsius"),
-            usual.alias("usual_temp"),
-        )
+    is_suspect = (gap > min_gap) & (F.abs(converted - usual) < gap / 2)
+    judged = records.select("*", F.inline_outer(F.slice(readings, 1, 1)))
+    usual_temps = materialize(medians.select(*keys, F.col("median").alias("usual_temp")))
+    return lookup(judged, usual_temps, keys).withColumns(
+        {"as_celsius": converted, "is_suspect": F.coalesce(is_suspect, F.lit(False))}
     )
 
 

@@ -11,15 +11,28 @@ from pyspark.sql import functions as F
 from wanderscore.functions.dates import next_month, timestamp
 from wanderscore.functions.numbers import add_up
 from wanderscore.plans.flights.quotes import read_quotes
-from wanderscore.plans.places import comparison, history, profiles, quality, scores
-from wanderscore.plans.places.matching import SOURCE_KEY, SOURCES, read_histories, score_log
+from wanderscore.plans.places import cleaning, comparison, history, profiles, quality, scores
+from wanderscore.plans.places.matching import (
+    SOURCE_KEY,
+    SOURCES,
+    current_scores,
+    read_histories,
+    score_log,
+)
 from wanderscore.plans.snapshots import publish_snapshot, recency, snapshot_at
 from wanderscore.rules import DEFAULT_CLOCK
 from wanderscore.schemas import PLACE_SCORE_HISTORY, PLACE_STATIC, RAW_CLIMATE, RAW_EXCHANGE
 from wanderscore.sources.folders import FolderTable
 from wanderscore.sources.formats import JSON_LINES
 from wanderscore.sources.keyed import KeyedTable
-from wanderscore.sources.locations import open_table, output_folder, read_table, read_unseen
+from wanderscore.sources.locations import (
+    cleaned_table,
+    open_table,
+    output_folder,
+    read_table,
+    read_unseen,
+)
+from wanderscore.sources.scratch import materialize
 
 
 def _current_scores_table(spark: SparkSession, folder: str, clock: datetime) -> KeyedTable:
@@ -122,6 +135,23 @@ def duplicate_places(spark: SparkSession, source: str) -> DataFrame:
     return quality.duplicates(read_table(spark, source, PLACE_STATIC))
 
 
+def place_catalog_cleaning(
+    spark: SparkSession, source: str, *, target: str | None = None, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Store the destinations with repeats merged and codes mended, and show how scores change.
+
+    The places are replaced in ``<target>/cleaned``, and ``<target>/merged_places`` leads from each
+    dropped id to its original.
+    """
+    places, folder = read_table(spark, source, PLACE_STATIC), output_folder(spark, target)
+    current = materialize(current_scores(read_histories(spark, source), next_month(clock)))
+    merged = FolderTable(spark, f"{folder}/merged_places")
+    merged.replace(quality.duplicates(places).select("place_id", "original_id"))
+    cleaned = cleaned_table(spark, folder, PLACE_STATIC)
+    cleaned.replace(cleaning.clean_places(places, merged.read()))
+    return cleaning.score_changes(places, cleaned.read(), merged.read(), current)
+
+
 def stale_place_scores(
     spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:

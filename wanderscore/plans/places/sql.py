@@ -7,6 +7,7 @@ def scored_places(
     exchange: str = "exchange_history",
     flight: str = "flight_price_history",
     weather: str = "weather_history",
+    places: str = "place_static",
 ) -> str:
     """The tables ``log``, ``newest`` and ``scored``, made from three histories."""
     return f"""
@@ -33,7 +34,7 @@ parts AS (
         coalesce(e.score, 100) AS exchange_score,
         coalesce(w.score, avg(w.score) OVER ()) AS weather_score,
         coalesce(f.score, 100) AS flight_score
-    FROM place_static p
+    FROM {places} p
     LEFT JOIN newest e ON e.source = 'exchange' AND e.code = p.currency_unit
     LEFT JOIN newest f ON f.source = 'flight' AND f.code = p.airport1
     LEFT JOIN newest w ON w.source = 'weather' AND w.code = p.country_code
@@ -173,6 +174,34 @@ WINDOW same AS (
 )
 QUALIFY place_id <> original_id"""
 
+PLACE_CATALOG_CLEANING = f"""
+WITH merged AS ({DUPLICATE_PLACES}),
+respelled AS (
+    SELECT place_id, nullif({_tidy("p.country_code")}, '') AS country_code,
+        nullif(nullif({_tidy("p.state_code")}, ''), 'NO_STATE') AS state_code,
+        nullif({_tidy("p.airport1")}, '') AS airport1,
+        nullif({_tidy("p.currency_unit")}, '') AS currency_unit
+    FROM place_static p ANTI JOIN merged USING (place_id)
+),
+cleaned AS (
+    SELECT place_id, country_code, state_code,
+        coalesce(p.airport1, (
+            SELECT v.airport1 FROM respelled v
+            WHERE v.country_code = p.country_code AND v.state_code IS NOT DISTINCT FROM p.state_code
+            GROUP BY v.airport1 ORDER BY count(v.airport1) DESC, v.airport1 LIMIT 1
+        )) AS airport1,
+        coalesce(p.currency_unit, (
+            SELECT v.currency_unit FROM respelled v WHERE v.country_code = p.country_code
+            GROUP BY v.currency_unit ORDER BY count(v.currency_unit) DESC, v.currency_unit LIMIT 1
+        )) AS currency_unit
+    FROM respelled p
+)
+SELECT c.*, (SELECT count(*) FROM merged WHERE original_id = c.place_id) AS n_merged,
+    old.score AS score_before, new.score AS score_after
+FROM cleaned c
+JOIN ({PLACES} FROM scored) old USING (place_id)
+JOIN ({scored_places(places="cleaned")} FROM scored) new USING (place_id)"""
+
 STALE_PLACE_SCORES = f"""{PLACES}
 SELECT *,
     DATE '2024-01-31' - try_strptime(right(snapshot_id, 14), '%Y%m%d%H%M%S')::DATE AS age_days

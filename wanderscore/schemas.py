@@ -63,12 +63,15 @@ def _columns(**types: DataType) -> StructType:
 
 
 # What a station reports each month: temperatures in °C, day counts, rain and snow in mm, m/s.
-MEASURES = (
+TEMPERATURES = (
     "average_max_temp",
     "average_min_temp",
     "average_monthly_temp",
     "max_temp_month",
     "min_temp_month",
+)
+MEASURES = (
+    *TEMPERATURES,
     "cooling_degree_days",
     "heating_degree_days",
     "days_max_temp_over21",
