@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from wanderscore.functions.dates import next_month, run_stamp, timestamp
 from wanderscore.plans.snapshots import publish_snapshot, snapshot_at
 from wanderscore.plans.weather import seoul, summary
+from wanderscore.plans.weather.history import score_days, scores_by_month_end
 from wanderscore.rules import DEFAULT_CLOCK
-from wanderscore.schemas import RAW_SEOUL_WEATHER, WEATHER_HISTORY
+from wanderscore.schemas import RAW_CLIMATE, RAW_SEOUL_WEATHER, WEATHER_HISTORY
 from wanderscore.sources.database import DatabaseTable, embedded_database
-from wanderscore.sources.locations import open_table, read_table
+from wanderscore.sources.keyed import KeyedTable
+from wanderscore.sources.locations import open_table, output_folder, read_table
 
 
 def weather_summary(
@@ -51,6 +53,20 @@ def weather_refresh(
     return table.read()
 
 
+def weather_summary_backfill(
+    spark: SparkSession, source: str, *, target: str | None = None, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Store each region's score as of every past month end, beside what the next month earned.
+
+    A rerun replaces the month ends before its clock's month and leaves later ones.
+    """
+    past = scores_by_month_end(read_table(spark, source, RAW_CLIMATE), clock)
+    path = f"{output_folder(spark, target)}/weather_by_month_end"
+    table = KeyedTable(spark, path, ["score_day"], F.year("score_day"), max_commits=1)
+    table.upsert(past, covering=score_days(spark, clock))
+    return table.read()
+
+
 def seoul_daily_temperature(spark: SparkSession, source: str) -> DataFrame:
     """Show the home temperature that each day's last run would use, and the newest real one."""
     return seoul.daily_picks(read_table(spark, source, RAW_SEOUL_WEATHER))

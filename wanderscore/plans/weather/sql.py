@@ -1,6 +1,6 @@
 """The weather results at the default clock, stated in DuckDB's SQL for the tests to compare."""
 
-from wanderscore.plans.climate.sql import SCORED
+from wanderscore.plans.climate.sql import SCORED, scores_of
 
 SCAN_SINCE = "SELECT * FROM raw_climate WHERE measure_date > '2016-12-30'"
 DATE_PARTS = """
@@ -111,3 +111,18 @@ SELECT lead_hours, count(*) AS n_readings, avg(abs(drift)) AS mean_abs_drift,
     sqrt(avg(drift * drift)) AS root_mean_square_drift,
     if(abs(avg(drift)) < 1e-9, 0, avg(drift)) AS mean_drift
 FROM drifts GROUP BY ALL"""
+
+WEATHER_SUMMARY_BACKFILL = f"""
+WITH days AS (
+    SELECT (unnest(generate_series(DATE '2016-01-01', DATE '2024-01-01', INTERVAL 1 MONTH))
+        - INTERVAL 1 DAY)::DATE AS score_day
+),
+known AS (
+    FROM days JOIN raw_climate ON month(measure_date) = month(score_day + 1)
+    WHERE measure_date::DATE <= score_day AND coalesce(write_date::DATE <= score_day, true)
+),
+next_month AS (FROM days JOIN raw_climate ON date_trunc('month', measure_date) = score_day + 1)
+SELECT score_day, country, state, k.month_of_year AS target_month, k.n_rows, k.score, k.reason_bad,
+    n.score AS observed_score
+FROM {scores_of("known", "score_day")} k
+LEFT JOIN {scores_of("next_month", "score_day")} n USING (score_day, country, state)"""
