@@ -52,6 +52,18 @@ def test_differencing_removes_templates_that_the_markup_does_not_tell(spark):
     assert extract(spark, pages) == sorted((n, "\n\n".join(article(n))) for n, _, _ in pages)
 
 
+def test_differencing_removes_unmarked_menus_whose_entries_rotate(spark):
+    def page(n: int) -> str:
+        menu = "".join(f"<li><a href=/><b>story {n}-{entry}</b></a> " for entry in range(40))
+        title, linked, last = article(n)
+        body = f"<h1><a>{title}</a></h1><div><a>See</a> {linked}</div><a name=end><div>{last}</div>"
+        return f"<ul>{menu}</ul>{body}"
+
+    pages = [(n, f"http://a.test/{n}", page(n)) for n in range(4)]
+    expected = [(n, "{}\n\nSee {}\n\n{}".format(*article(n))) for n in range(4)]
+    assert extract(spark, pages) == expected
+
+
 def test_marked_prose_stays_while_widgets_within_an_article_go(spark):
     page = "<p>Outside</p><article><p>Quoted by all</p><div>Share this</div><p>{}</p></article>"
     pages = [(n, f"http://a.test/{n}", page.format(prose(n, 9))) for n in range(3)]

@@ -1,9 +1,10 @@
 """Extracting a page's main text by comparing it with the nearest pages of its site.
 
 Pages that are neighbours in the order of their paths mostly come from one template. Their lines
-are aligned by longest common subsequence, and what they share is the template. That cannot reveal
-menus and adverts whose words change from page to page, so ``html_lines`` also leaves out what the
-markup declares as such.
+are aligned by longest common subsequence, and what they share is the template. Lines of nothing but
+links align by their place in the markup, so menus go even if their entries rotate. Differencing
+cannot reveal adverts and footers whose words change from page to page, so ``html_lines`` also
+leaves out what the markup declares as such.
 
 Pages are paired and aligned on hashes of their lines. Paths are numbered in range partitions and
 joined to the numbers beside them, so a host with a third of all pages spans many tasks.
@@ -85,9 +86,11 @@ def _template_lines(outlines: DataFrame) -> DataFrame:
 
 def _outline(html: bytes) -> dict[str, list]:
     lines = html_lines(html.decode(errors="replace"))
+    keys = (line.slot or line.text for line in lines)
+    # Slots align whatever their words, so they say nothing about whether a page is a copy.
     return {
-        "lines": [xxhash.xxh3_64_intdigest(line.text.encode()) - 2**63 for line in lines],
-        "sizes": [len(line.text) for line in lines],
+        "lines": [xxhash.xxh3_64_intdigest(key.encode()) - 2**63 for key in keys],
+        "sizes": [0 if line.slot else len(line.text) for line in lines],
         "is_marked_prose": [line.is_marked_prose for line in lines],
     }
 

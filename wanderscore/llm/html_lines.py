@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
+from zlib import crc32
 
 _PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 _BLOCKS = _PROSE | set(
@@ -35,10 +36,15 @@ _PAGE, _ARTICLE, _AROUND, _HIDDEN = range(4)
 
 
 class Line(NamedTuple):
-    """A block's text, and whether the page marks it as a paragraph or heading of its article."""
+    """A block's text, and whether the page marks it as a paragraph or heading of its article.
+
+    A line outside the article that is nothing but links also has a ``slot``: a name for its place
+    in the markup, which stays the same when a site rotates the entries of its menus.
+    """
 
     text: str
     is_marked_prose: bool
+    slot: str | None
 
 
 def html_lines(html: str) -> list[Line]:
@@ -64,16 +70,19 @@ class _Element(NamedTuple):
     tag: str
     block: str
     zone: int
+    path_hash: int
+    is_link: bool
 
 
 class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.lines: dict[int, list[Line]] = {_PAGE: [], _ARTICLE: []}
-        self._open = [_Element("", "", _PAGE)]
+        self._open = [_Element("", "", _PAGE, 0, False)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._holder = self._open[0]
+        self._has_plain_text = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -86,7 +95,11 @@ class _Reader(HTMLParser):
         if tag not in _VOID:
             parent = self._open[-1]
             block = tag if tag in _BLOCKS else parent.block
-            self._open.append(_Element(tag, block, _zone(tag, dict(attrs), parent.zone)))
+            zone = _zone(tag, dict(attrs), parent.zone)
+            path_hash = crc32(tag.encode(), parent.path_hash)
+            # A link that was never closed does not turn the blocks after it into links.
+            is_link = tag == "a" or (parent.is_link and tag not in _BLOCKS)
+            self._open.append(_Element(tag, block, zone, path_hash, is_link))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -100,12 +113,17 @@ class _Reader(HTMLParser):
         if self._open[-1].zone in self.lines:
             self._pieces.append(data)
             self._holder = self._open[-1]
+            if data.strip() and not self._holder.is_link:
+                self._has_plain_text = True
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            _, block, zone = self._holder
-            self.lines[zone].append(Line(text, zone == _ARTICLE and block in _PROSE))
+            _, block, zone, path_hash, _ = self._holder
+            is_menu_entry = zone == _PAGE and block not in _PROSE and not self._has_plain_text
+            slot = f"\nlinks at {path_hash}" if is_menu_entry else None
+            self.lines[zone].append(Line(text, zone == _ARTICLE and block in _PROSE, slot))
         self._pieces.clear()
+        self._has_plain_text = False
 
 
 def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
