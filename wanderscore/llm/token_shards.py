@@ -69,9 +69,11 @@ def write_token_shards(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _write_partition(encoded(batches), shard_folder, shard_ids)
 
+    # Repeated rows give the same ids in any order, so their partition may spread them over ranges.
     ordered = (
         docs.select(F.col("doc_id").cast("long"), *document_key(), utf8().alias("text"))
-        .orderBy(F.asc_nulls_last("doc_id"), "tie")
+        .withColumn("part", F.spark_partition_id())
+        .orderBy(F.asc_nulls_last("doc_id"), "tie", "part")
         .select("doc_id", "text")
     )
     with Workspace() as space:
