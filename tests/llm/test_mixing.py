@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import assert_columns_survive, documents, odd_rows, prose, sample, words_of
-from tests.support import frame, records, values
+from tests.support import executed_plan, frame, records, values
 from wanderscore.llm.knapsack import fit_counts
 from wanderscore.llm.mixing import Mix, cycling_weights, mix_sources, plan_mix
 from wanderscore.llm.queries import source_mix
@@ -100,3 +100,16 @@ def test_the_seed_alone_decides_among_equally_long_documents(spark):
     first = taken(rows, seed=1)
     assert len(first) == 2000 and max(first) < 6000
     assert first == taken(rows[::-1], seed=1) != taken(rows, seed=2)
+
+
+def test_a_cut_runs_through_rows_that_are_all_the_same(spark):
+    docs = documents(spark, [(None, prose(0, 5))] * 3000 + [(n, prose(n, 5)) for n in range(100)])
+    weights, mix = cycling_weights(docs, [1]), Mix(budget_share=1.5)
+    assert Counter(values(plan_mix(docs, weights, mix), "copies")) == {1: 1550, 2: 1550}
+    assert mix_sources(docs, weights, mix).count() == 4650
+
+
+def test_texts_are_mixed_without_a_shuffle(spark, small_data):
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    plan = executed_plan(mix_sources(docs, cycling_weights(docs, [5, 2, 1])))
+    assert "BroadcastHashJoin" in plan and "partitioning(" not in plan

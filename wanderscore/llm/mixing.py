@@ -3,7 +3,8 @@
 A source is taken in full as often as its target allows. For the words that remain, its documents
 are counted by exact length, a knapsack (``knapsack``) decides how many of each length to take once
 more, and a seeded order within each length decides which. Only those counts meet in one task, and
-a source of ``n`` words has fewer than ``sqrt(2 n)`` different lengths.
+a source of ``n`` words has fewer than ``sqrt(2 n)`` different lengths. The plan is one cut in that
+order for each source and length, so texts are looked up in it and never sorted.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from wanderscore.operators.joins import lookup
 from wanderscore.operators.numbering import number_rows
 from wanderscore.sources.scratch import Workspace, materialize
 
-# More documents of one source and length than this are ranked in as many slices as each holds.
+_LENGTH = ["group", "size"]
+
+# More documents of one source and length than this are searched in as many slices as each holds.
 _CROWDED = 256
 
 
@@ -57,7 +60,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = MIX) -> DataFrame:
     separate documents.
     """
     sized = materialize(docs.select("doc_id", *_measures(mix)))
-    return _with_copies(sized, sized, weights, mix).select(
+    return _with_copies(sized, _cuts(sized, weights, mix)).select(
         "doc_id", "group.source", "size", "source_size", "target", "copies"
     )
 
@@ -65,8 +68,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = MIX) -> DataFrame:
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = MIX) -> DataFrame:
     """The rows of ``docs``, each as many times as ``plan_mix`` takes it."""
     with Workspace() as space:
-        measured = space.materialize(docs.select(_measures(mix)))
-        planned = _with_copies(wrap_rows(docs, *_measures(mix)), measured, weights, mix)
+        cuts = _cuts(space.materialize(docs.select(_measures(mix))), weights, mix)
+    planned = _with_copies(wrap_rows(docs, *_measures(mix)), cuts)
     return planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
@@ -79,32 +82,59 @@ def _measures(mix: Mix) -> list[Column]:
     ]
 
 
-def _with_copies(rows: DataFrame, measured: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    """Plan the mix from the stored measures of all rows, and add its outcome to ``rows``."""
-    cell = ["group", "size", "slice"]
+def _with_copies(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add ``copies``: the whole epochs, and one more for the rows up to their length's cut.
+
+    Repeated rows share a ticket. Those that a cut runs through are numbered in range partitions,
+    so that even a third of all rows spans as many tasks as it came from.
+    """
+    located = lookup(rows, cuts, _LENGTH)
+    ranked = located.withColumn("rank", F.lit(1))
+    is_split = F.col("n_taken") < F.col("n_tied")
+    if not cuts.where(is_split).isEmpty():
+        is_tied = is_split & F.col("ticket").eqNullSafe(F.col("last_ticket"))
+        tied = located.where(is_tied).withColumn("part", F.spark_partition_id())
+        numbered = number_rows(tied, ["part"], "rank", within=_LENGTH).drop("part")
+        ranked = ranked.where(~is_tied).unionByName(numbered)
+
+    is_extra = (F.col("ticket") <= F.col("last_ticket")) & (F.col("rank") <= F.col("n_taken"))
+    copies = F.col("epochs") + F.when(is_extra, 1).otherwise(0)
+    return ranked.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
+
 
-    def sliced(sized: DataFrame) -> DataFrame:
-        n_slices = F.coalesce(F.ceil(F.sqrt("count")), F.lit(1))
-        counted = lookup(sized, crowded, ["group", "size"])
-        return counted.withColumn("slice", F.pmod("ticket", n_slices)).drop("count")
+def _cuts(measured: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+    """Per source and length, its ``epochs`` and the ``last_ticket`` that is taken once more.
 
+    Of the ``n_tied`` rows with that ticket, ``n_taken`` are. Counts per slice of the tickets' range
+    tell which slice holds it, and only that slice's tickets are put in order.
+    """
+    n_slices = F.when(F.col("count") > _CROWDED, F.ceil(F.sqrt("count"))).otherwise(0)
+    own_slice = F.floor(F.col("ticket") / 2.0**64 * n_slices)
     with Workspace() as space:
-        lengths = space.materialize(measured.groupBy("group", "size").count())
-        crowded = materialize(lengths.where(F.col("count") > _CROWDED))
-        cells = sliced(measured).groupBy(cell).count()
-        extras = _extra_documents(lengths, _targets(lengths, weights, mix, space), mix)
-
-        so_far = F.sum("count").over(Window.partitionBy("group", "size").orderBy("slice"))
-        quotas = materialize(
-            lookup(cells.withColumn("earlier", so_far - F.col("count")), extras, ["group", "size"])
-            .withColumn("quota", F.col("extra") - F.col("earlier"))
-            .select(*cell, "source_size", "target", "epochs", "quota")
+        lengths = space.materialize(measured.groupBy(_LENGTH).count())
+        targets = _targets(lengths, weights, mix, space)
+        extras = space.materialize(_extra_documents(lengths, targets, mix))
+        sliced = lookup(measured, extras, _LENGTH).withColumn("slice", own_slice)
+        slices = space.materialize(_where_quota_ends(sliced, "slice"))
+        near = lookup(sliced.drop("extra", "count"), slices, [*_LENGTH, "slice"], "inner")
+        ends = _where_quota_ends(near, "ticket").withColumnsRenamed(
+            {"ticket": "last_ticket", "count": "n_tied", "extra": "n_taken"}
         )
+        return materialize(extras.drop("extra", "count").join(ends, _LENGTH, "left"))
+
+
+def _where_quota_ends(rows: DataFrame, order: str) -> DataFrame:
+    """Per length, the value of ``order`` at which its rows add up to ``extra``.
 
-    rank = F.row_number().over(Window.partitionBy(cell).orderBy("ticket"))
-    copies = F.col("epochs") + (rank <= F.col("quota")).cast("int")
-    planned = sliced(rows).join(quotas, cell, "left")
-    return planned.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
+    It comes with its ``count`` of rows, and with what the smaller values have left of ``extra``.
+    """
+    earlier = F.sum("count").over(Window.partitionBy(_LENGTH).orderBy(order)) - F.col("count")
+    return (
+        rows.groupBy(*_LENGTH, "extra", order)
+        .count()
+        .withColumn("extra", F.col("extra") - earlier)
+        .where(F.col("extra").between(1, F.col("count")))
+    )
 
 
 def _targets(lengths: DataFrame, weights: DataFrame, mix: Mix, space: Workspace) -> DataFrame:
@@ -130,7 +160,7 @@ def _targets(lengths: DataFrame, weights: DataFrame, mix: Mix, space: Workspace)
 
 
 def _extra_documents(lengths: DataFrame, targets: DataFrame, mix: Mix) -> DataFrame:
-    """Per source and size, the whole ``epochs`` and the number of ``extra`` documents."""
+    """Per source and size, the whole ``epochs``, and how many of its ``count`` are ``extra``."""
     histograms = lengths.groupBy("group").agg(
         F.sort_array(F.collect_list(F.struct("size", "count"))).alias("histogram")
     )
@@ -141,10 +171,11 @@ def _extra_documents(lengths: DataFrame, targets: DataFrame, mix: Mix) -> DataFr
         {
             "epochs": ((words - remaining) / source_size).cast("int"),
             "size": F.col("histogram.size"),
+            "count": F.col("histogram.count"),
             "extra": fit("histogram.size", "histogram.count", remaining, F.xxhash64("group")),
         }
     )
-    by_size = F.inline(F.arrays_zip("size", "extra"))
+    by_size = F.inline(F.arrays_zip("size", "count", "extra"))
     return fitted.select("group", "source_size", "target", "epochs", by_size)
 
 
