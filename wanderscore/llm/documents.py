@@ -50,11 +50,21 @@ def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
 
     def apply(*columns: pa.Array) -> pa.Array:
         results = [function(*(value.as_py() for value in row)) for row in zip(*columns)]
+        release_memory()
         return pa.array(results, arrow_type)
 
     return F.arrow_udf(apply, result_type)
 
 
+def release_memory() -> None:
+    """Hand freed pages back to the system.
+
+    Spark reuses Python workers, whose allocators would otherwise keep the most that any job needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def in_loads(
     batches: Iterable[pa.RecordBatch], column: str, load_bytes: int
 ) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wanderscore.llm.documents import document_key, in_loads, load_bounds, utf8
+from wanderscore.llm.documents import document_key, in_loads, load_bounds, release_memory, utf8
 from wanderscore.llm.shard_format import Shard, write_shard
 from wanderscore.llm.tokenizing import Encoder
 from wanderscore.sources.filesystem import FileSystem
@@ -31,8 +31,8 @@ _MANIFEST = "file string, start long, n_documents long, n_ids long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 # How much a task encodes, and how much it reads back, at a time.
-_LOAD_BYTES = 4 * 2**20
-_LOAD_IDS = 2**20
+_LOAD_BYTES = 2**20
+_LOAD_IDS = 2**18
 _LOAD_DOCUMENTS = 2**14
 
 
@@ -65,6 +65,7 @@ def write_token_shards(
             texts = encoder.encode(load["text"].to_pylist())
             for doc_id, ids in zip(load["doc_id"].to_pylist(), texts):
                 yield doc_id, np.concatenate([ids, end])
+            release_memory()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _write_partition(encoded(batches), shard_folder, shard_ids)

@@ -11,7 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-# About 100 MB of remembered words in each Python worker.
+# About 20 MB in each Python worker. The words lie in flat arrays: as Python objects they would
+# take five times as much, and a worker would not give that back for the rest of its life.
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
 
@@ -42,7 +43,8 @@ class Encoder:
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.n_ids <= 2**16 else "<u4")
         self._by_word = _respects_word_ends(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._merge = self._tokenizer.model.tokenize
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Each text's ids. Bytes that are not UTF-8 count as the replacement character."""
@@ -57,30 +59,44 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
 
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        counts = np.bincount(words.indices).tolist()
-        encoded = self._encode_words(distinct, counts)
-        in_order = pa.array(encoded, pa.large_binary()).take(words.indices)
+        encoded = self._encode_words(words.dictionary, np.bincount(words.indices))
+        in_order = encoded.take(words.indices)
         ends = np.cumsum(pc.binary_length(in_order).to_numpy()) // self.id_type.itemsize
         ids = np.frombuffer(in_order.buffers()[2], self.id_type, ends[-1])
         bounds = np.append(0, ends)[np.searchsorted(cuts, text_bounds)]
         return [ids[start:end] for start, end in pairwise(bounds)]
 
-    def _encode_words(self, words: list[bytes], counts: list[int]) -> list[bytes]:
-        """The packed ids of distinct words. The last room goes to words that have come twice."""
-        known, merge, code = self._known, self._tokenizer.model.tokenize, self.id_type.char
-        encoded = list(map(known.get, words))
-        for place in [place for place, ids in enumerate(encoded) if ids is None]:
-            word = words[place]
-            if _PLAIN_WORD.fullmatch(word):
-                ids = [token.id for token in merge(word.decode("latin-1").translate(_BYTE_SYMBOLS))]
-            else:
-                ids = self._ids(word)
-            encoded[place] = array(code, ids).tobytes()
-            room = _REMEMBERED_WORDS if counts[place] > 1 else _REMEMBERED_WORDS // 2
-            if len(known) < room and len(word) <= _LONGEST_REMEMBERED:
-                known[word] = encoded[place]
-        return encoded
+    def _encode_words(self, words: pa.Array, counts: np.ndarray) -> pa.Array:
+        """The packed ids of distinct words, which have come ``counts`` times."""
+        # Searching in this direction builds the hash table over the smaller side.
+        places = pc.index_in(self._known_words, value_set=words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+
+        new_words = words.take(new)
+        packed = map(self._packed_ids, new_words.to_numpy(zero_copy_only=False))
+        new_ids = pa.array(packed, pa.large_binary())
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        self._remember(new_words, new_ids, counts[new])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _remember(self, words: pa.Array, ids: pa.Array, counts: np.ndarray) -> None:
+        """Keep short words while there is room. Its second half goes to those that came twice."""
+        room = _REMEMBERED_WORDS - len(self._known_words)
+        is_wanted = (counts > 1) | (room > _REMEMBERED_WORDS // 2)
+        is_short = pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED
+        kept = np.flatnonzero(is_wanted & is_short)[:room]
+        if len(kept):
+            self._known_words = pa.concat_arrays([self._known_words, words.take(kept)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.take(kept)])
+
+    def _packed_ids(self, word: bytes) -> bytes:
+        if _PLAIN_WORD.fullmatch(word):
+            symbols = word.decode("latin-1").translate(_BYTE_SYMBOLS)
+            ids = [token.id for token in self._merge(symbols)]
+        else:
+            ids = self._ids(word)
+        return array(self.id_type.char, ids).tobytes()
 
     def _ids(self, text: bytes) -> list[int]:
         return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
