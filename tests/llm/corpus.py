@@ -1,5 +1,6 @@
 """Small corpora for the tests. All their texts are made up."""
 
+import os
 import random
 import re
 from pathlib import Path
@@ -9,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import frame
+from wanderscore.llm.conversations import TURNS
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 # Names that the operators use themselves, and one that needs quoting.
 CLASHING = """row doc tie count counts features score label group size slice ticket copies target
     fingerprint component leader words position seed slot context item_id spans host path key rule
-    verdict stack template start ids _key_hash a.b""".split()
+    verdict stack template start ids node parent shard depth said n_bytes a_ids
+    _key_hash a.b""".split()
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -59,6 +62,11 @@ def documents(spark, rows: list[tuple]) -> DataFrame:
     return with_clashing_columns(frame(spark, DOCUMENTS, whole).coalesce(3))
 
 
+def conversations(spark, chats: list[tuple]) -> DataFrame:
+    """Rows of id and turns, each turn a role and a text."""
+    return with_clashing_columns(frame(spark, f"conv_id long, turns {TURNS}", chats).coalesce(3))
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     extra = (F.lit(name).alias(name) for name in CLASHING if name not in rows.columns)
     return rows.select("*", *extra)
@@ -78,3 +86,16 @@ def assert_native(rows: DataFrame) -> None:
 
 def sample(folder: str, table: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
+
+
+def sample_chats(folder: str) -> list[tuple]:
+    """A folder's conversations as rows of id and turns."""
+    chats = {}
+    for row in sample(folder, "conversations"):
+        place = (row["turn"] is not None, row["turn"])
+        chats.setdefault(row["conv_id"], []).append((place, row["role"] or "", row["text"] or ""))
+    return [(conv_id, [turn[1:] for turn in sorted(turns)]) for conv_id, turns in chats.items()]
+
+
+def tokenizer_file(name: str) -> str:
+    return str(Path(os.environ["TOKENIZER_DIR"], name))

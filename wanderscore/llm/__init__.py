@@ -1,8 +1,9 @@
 """Preparing text corpora for training language models.
 
 Operators take a DataFrame of *documents* (``doc_id``, ``text`` and, for some, ``lang`` and
-``source``) or of web *pages* (``page_id``, ``url``, ``html``). Further columns may have any name:
-operators that judge rows ignore them, and operators that filter rows pass them on unchanged.
+``source``), of web *pages* (``page_id``, ``url``, ``html``) or of *conversations* (``conv_id``,
+``turns``). Further columns may have any name: operators that judge rows ignore them, and operators
+that filter rows pass them on unchanged.
 
 Nothing else in the library depends on this package.
 """

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -20,6 +22,8 @@ KEY = ["doc", "tie"]
 
 _LAST_ID = 2**63 - 1
 
+Built = TypeVar("Built")
+
 
 def document_key() -> list[Column]:
     """The columns ``KEY``, which identify and order documents and are never null.
@@ -56,6 +60,22 @@ def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
     return F.arrow_udf(apply, result_type)
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
+    """A function for tasks that returns ``build()``, which each Python worker runs only once.
+
+    ``build`` is broadcast with all that it refers to, so that must be small, as a vocabulary is.
+    """
+    shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
+
+    def built() -> Built:
+        # A worker keeps a broadcast value from task to task.
+        if "built" not in shared.value:
+            shared.value["built"] = cloudpickle.loads(shared.value["recipe"])()
+        return shared.value["built"]
+
+    return built
+
+
 def release_memory() -> None:
     """Hand freed pages back to the system.
 
@@ -78,3 +98,17 @@ def load_bounds(sizes: np.ndarray, load: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of items, each of which exceeds ``load`` by less than its last item."""
     loads = (np.cumsum(sizes) - sizes) // load
     return pairwise([*np.flatnonzero(np.diff(loads, prepend=-1)).tolist(), len(sizes)])
+
+
+def running_totals(amounts: np.ndarray | Sequence[int]) -> np.ndarray:
+    """The sum of the amounts before each one, and last that of all."""
+    totals = np.zeros(len(amounts) + 1, np.int64)
+    np.cumsum(amounts, dtype=np.int64, out=totals[1:])
+    return totals
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges of these starts and lengths, one after another."""
+    places = np.repeat(starts - running_totals(lengths)[:-1], lengths)
+    places += np.arange(len(places))
+    return places

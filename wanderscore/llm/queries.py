@@ -1,7 +1,8 @@
 """Each corpus operator applied to the whole tables of a folder, with its production settings.
 
 The folder holds ``documents``, ``pages``, ``benchmark`` (``item_id``, ``text``) and ``labels``
-(``doc_id``, ``quality``) as ``<name>.parquet``. Each query returns a row per document or page.
+(``doc_id``, ``quality``) as ``<name>.parquet``. Each query returns a row per document or page. The
+two reports on conversations take theirs as a DataFrame.
 """
 
 from __future__ import annotations
@@ -11,19 +12,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wanderscore.llm.chat_formatting import ChatFormat, format_chats, read_chats
 from wanderscore.llm.decontamination import flag_contaminated
+from wanderscore.llm.digests import ending_digests, group_digest
 from wanderscore.llm.html_extraction import extract_main_text
 from wanderscore.llm.mixing import cycling_weights, plan_mix
 from wanderscore.llm.pii import BASE_RECOGNIZERS, find_personal_data
+from wanderscore.llm.prefix_trie import build_prefix_trie
 from wanderscore.llm.quality_classifier import RuleEnsemble, fit_rule_ensemble, score_documents
 from wanderscore.llm.quality_rules import judge_documents
 from wanderscore.llm.simhash import group_near_duplicates
 from wanderscore.llm.substring_dedup import remove_repeated_passages
+from wanderscore.llm.token_alignment import TokenizerPair, align_tokens, score_links
 from wanderscore.llm.token_shards import read_token_shards, write_token_shards
 from wanderscore.llm.url_filter import ALLOW, BLOCK, judge_urls
 from wanderscore.sources.locations import output_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 URL_RULES = (
@@ -128,6 +134,54 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def tokenizer_agreement(
+    spark: SparkSession, source: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How each document's tokens align between two tokenizers, and how usual its links are."""
+    files = (_tokenizer_file(name, tokenizer_dir) for name in (TOKENIZER_FILE, PIECE_MODEL_FILE))
+    aligned = align_tokens(read_corpus_table(spark, source, "documents"), TokenizerPair(*files))
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts"}
+    summaries = aligned.select(
+        "doc_id",
+        *(F.size(column).cast("long").alias(name) for name, column in sizes.items()),
+        group_digest().alias("groups_sha256"),
+        "links",
+    )
+    return score_links(summaries).select(
+        "doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def prefix_sharing_report(conversations: DataFrame) -> DataFrame:
+    """Each node of the conversations' trie, with a digest of the ids of those that end there."""
+    nodes, endings = build_prefix_trie(conversations)
+    return nodes.join(ending_digests(endings), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def chat_format_report(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format conversations, and digest the turns and the trained text that their ids spell."""
+    chat_format = ChatFormat(_tokenizer_file(TOKENIZER_FILE, tokenizer_dir))
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return read_chats(format_chats(conversations, chat_format), chat_format).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.col("n_chars").alias("formatted_chars"),
+        "n_tokens",
+    )
+
+
 def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One table of the folder, with all its columns."""
     return spark.read.parquet(f"{source}/{name}.parquet")
@@ -149,12 +203,15 @@ def export_tokens(
     """
     spark = docs.sparkSession
     folder = output_folder(spark, target)
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_token_shards(docs, folder, tokenizer_file, END_ID)
+    write_token_shards(docs, folder, _tokenizer_file(TOKENIZER_FILE, tokenizer_dir), END_ID)
     return read_token_shards(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
 
 
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)

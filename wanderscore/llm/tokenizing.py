@@ -21,7 +21,7 @@ _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++
 
 # A byte-level vocabulary spells each byte that is not printable in Latin-1 from U+0100 upward.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SYMBOLS = "".join(
+BYTE_SYMBOLS = "".join(
     chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
 )
 
@@ -42,7 +42,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.n_ids <= 2**16 else "<u4")
-        self._by_word = _respects_word_ends(self._tokenizer)
+        self._by_word = respects_word_ends(self._tokenizer)
         self._merge = self._tokenizer.model.tokenize
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
@@ -53,7 +53,7 @@ class Encoder:
 
         joined = b"".join(texts)
         text_bounds = np.cumsum([0, *map(len, texts)])
-        is_cut = _word_ends(joined)
+        is_cut = word_ends(joined)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
@@ -92,7 +92,7 @@ class Encoder:
 
     def _packed_ids(self, word: bytes) -> bytes:
         if _PLAIN_WORD.fullmatch(word):
-            symbols = word.decode("latin-1").translate(_BYTE_SYMBOLS)
+            symbols = word.decode("latin-1").translate(BYTE_SYMBOLS)
             ids = [token.id for token in self._merge(symbols)]
         else:
             ids = self._ids(word)
@@ -102,7 +102,7 @@ class Encoder:
         return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
 
 
-def _word_ends(text: bytes) -> np.ndarray:
+def word_ends(text: bytes) -> np.ndarray:
     """For each place up to the text's end, whether a word certainly ends before it.
 
     That is so at a space or line feed after anything but white space, and at a full stop or comma
@@ -118,8 +118,8 @@ def _word_ends(text: bytes) -> np.ndarray:
     )
 
 
-def _respects_word_ends(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its parts when it is cut at ``_word_ends``."""
+def respects_word_ends(tokenizer: Tokenizer) -> bool:
+    """Whether a text's ids are those of its parts when it is cut at ``word_ends``."""
     splitter = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None
@@ -130,7 +130,7 @@ def _respects_word_ends(tokenizer: Tokenizer) -> bool:
             token.rstrip
             or token.single_word
             or _PLAIN_WORD.fullmatch(token.content.encode() + b"a")
-            or _word_ends(b"a" + token.content.encode()).any()
+            or word_ends(b"a" + token.content.encode()).any()
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
