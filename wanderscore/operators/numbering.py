@@ -23,6 +23,8 @@ def number_rows(
     The rows are sorted into range partitions and frozen. A row's number is then its place in
     its partition plus the sizes of the partitions before it, so a large group spans many tasks.
     Rows with a null in ``within`` belong to no group and get no number.
+
+    The frozen rows are a scratch table; use the result within ``freeing_scratch`` to be rid of it.
     """
     ordered = rows.orderBy(*within, *order)
     placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))

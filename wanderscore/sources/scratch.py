@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from wanderscore.sources.filesystem import TemporaryFolder
 
 SETTING = "spark.checkpoint.dir"
 
+_enclosing: ContextVar[Workspace | None] = ContextVar("enclosing_workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a local one."""
@@ -24,17 +29,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts until the application ends."""
-    return TemporaryFolder(spark, shared_folder(spark)).path
+    """A new, empty folder that lasts until ``freeing_scratch`` or the application ends."""
+    return (_enclosing.get() or Workspace()).new_folder(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, into a Parquet table that lasts until the application ends.
+    """Compute ``rows`` once, now, into a Parquet table in a ``scratch_folder``.
 
     This cuts the lineage, and it tells Spark the rows' true size. A result that turns out small is
     then broadcast from the start, which spares the other side of a join its shuffle.
     """
-    return Workspace().materialize(rows)
+    return (_enclosing.get() or Workspace()).materialize(rows)
+
+
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that this thread made within it.
+
+    An operator that returns a lazy result cannot know when its intermediate tables have served.
+    Its caller does: write or collect the result inside the block.
+    """
+    with Workspace() as space:
+        token = _enclosing.set(space)
+        try:
+            yield
+        finally:
+            _enclosing.reset(token)
 
 
 class Workspace:
@@ -49,12 +69,20 @@ class Workspace:
     def __exit__(self, *_: object) -> None:
         self._free(keep=0)
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, now, into a Parquet table of this workspace."""
-        spark = rows.sparkSession
+    def new_folder(self, spark: SparkSession) -> str:
+        """A new, empty folder of this workspace."""
         self._folders.append(folder := TemporaryFolder(spark, shared_folder(spark)))
-        rows.write.parquet(f"{folder.path}/rows")
-        return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        return folder.path
+
+    def materialize(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute ``rows`` once, now, into a Parquet table of this workspace.
+
+        With ``partition_by``, the rows of each value of that column can be read on their own.
+        """
+        spark = rows.sparkSession
+        path = f"{self.new_folder(spark)}/rows"
+        rows.write.parquet(path, partitionBy=partition_by)
+        return spark.read.schema(rows.schema).parquet(path)
 
     def supersede(self, rows: DataFrame) -> DataFrame:
         """Materialize one pass of a loop, then free all earlier tables of this workspace."""
