@@ -66,6 +66,13 @@ def test_a_graph_full_of_branches_in_many_loads(spark, monkeypatch, window):
     assert_matches_brute_force(spark, rows, window)
 
 
+@pytest.mark.parametrize("n_passages", [16_000, 64_000])
+def test_two_long_texts_that_share_very_many_separate_passages(spark, n_passages):
+    rng = random.Random(n_passages)
+    passages = [rng.randbytes(44).hex(" ", 2) for _ in range(n_passages)]
+    assert_matches_brute_force(spark, [(1, " ".join(passages)), (2, " x ".join(passages))], 20)
+
+
 def test_what_is_left_keeps_its_layout_and_the_removed_range_is_told(spark):
     docs = documents(spark, [(1, "a b c"), (2, "x\n\ny  a\tb c z\nw")])
     (row,) = records(remove_repeated_passages(docs, 3).where("doc_id = 2"))

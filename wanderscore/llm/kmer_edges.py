@@ -19,7 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from wanderscore.llm.documents import KEY, in_loads
+from wanderscore.llm.documents import KEY, in_loads, ranges
 
 # Consecutive edges of one document; and a pair of those that spell the same words.
 _RUN = np.dtype([("doc", "<i8"), ("tie", "<i8"), ("start", "<i4"), ("length", "<i4")])
@@ -67,7 +67,7 @@ class _Walks:
     def __init__(self, runs: np.ndarray, edges: np.ndarray):
         order = np.lexsort((runs["start"], runs["tie"], runs["doc"]))
         self.runs = runs[order]
-        self.edges = edges[_ranges(_offsets(runs["length"])[order], self.runs["length"])]
+        self.edges = edges[ranges(_offsets(runs["length"])[order], self.runs["length"])]
         self._offsets = _offsets(self.runs["length"])
         self._run_of = np.repeat(np.arange(len(runs), dtype=np.int32), self.runs["length"])
 
@@ -133,7 +133,7 @@ def _walk(load: pa.RecordBatch, k: int) -> tuple[_Walks, np.ndarray]:
     runs = np.zeros(len(load), _RUN)
     runs["doc"], runs["tie"] = load["doc"].to_numpy(), load["tie"].to_numpy()
     runs["length"] = np.maximum(n_words - k + 1, 0)
-    starts = _ranges(_offsets(n_words), runs["length"])
+    starts = ranges(_offsets(n_words), runs["length"])
 
     def extend(hashes: np.ndarray, next_words: np.ndarray) -> np.ndarray:
         return hashes * _ODD_MULTIPLIER + next_words
@@ -192,8 +192,3 @@ def _slide(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
 
 def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
-
-
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The ranges of these starts and lengths, one after another."""
-    return np.repeat(starts - _offsets(lengths), lengths) + np.arange(lengths.sum())

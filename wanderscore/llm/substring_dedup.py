@@ -3,10 +3,13 @@
 1. Windows of words become edges, and repeated edges are found as short pieces (``kmer_edges``).
 2. Pieces are joined on their end nodes into *walks*: stretches that follow one earlier source.
 3. The graph branches wherever a walk joins or leaves its source. Between two such junctions lies
-   a repeated nonbranching path, a *unitig*, which is spelled once from its source's coordinates.
-4. Each walk is joined to its unitigs, and its own words are verified against them before they go.
+   a repeated nonbranching path, a *unitig*. The source spells its unitigs once, and each junction
+   gets a row with the running digest of those before it.
+4. A walk's two ends are joined to their junctions. The difference of the two digests stands for all
+   unitigs in between, and the walk's own words are verified against it before they go.
 
-No step lists the occurrences of a passage: every list is bounded by the length of one document.
+No step lists the occurrences of a passage, and a walk costs the same however many junctions it
+passes. Time and memory are linear in a document's length.
 """
 
 from __future__ import annotations
@@ -15,14 +18,14 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
-from itertools import compress, pairwise
+from itertools import compress
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wanderscore.llm.documents import KEY, document_key, per_row, utf8
+from wanderscore.llm.documents import KEY, document_key, per_row, running_totals, utf8
 from wanderscore.llm.kmer_edges import repeated_pieces
 from wanderscore.operators.joins import lookup
 from wanderscore.sources.scratch import Workspace, materialize
@@ -44,9 +47,10 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
     ``n_removed``, the ``removed`` ranges of words, and the ``text`` that is left, in which each
     word keeps the white space after it.
 
-    A null text is empty. A null id comes last, and different texts of one id are ordered by their
-    hash. Rows that agree in id and text are one document and share its result. Should two windows
-    collide in their 64-bit hash, the verification fails and the words stay.
+    A null text is empty, and a very long one is searched in full. A null id comes last, and
+    different texts of one id are ordered by their hash. Rows that agree in id and text are one
+    document and share its result; no rows give none. Should two windows of one bucket collide in
+    their 64-bit hash, the verification fails and the words stay.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
@@ -59,12 +63,12 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
     with _freeing_shuffles(docs.sparkSession), Workspace() as space:
         pieces = space.materialize(repeated_pieces(texts, window_words, text_bytes or 0))
         walks = space.supersede(_join_pieces(pieces))
-        repeats = materialize(_unitigs_by_document(walks, _unitigs(walks, texts, window_words)))
+        repeats = materialize(_walks_by_document(walks, texts, window_words))
 
     remove = per_row(partial(_verify_and_remove, k=window_words), _OUTCOME)
     return (
         lookup(rows, repeats, KEY)
-        .select("doc_id", remove("text", "starts", "ends", "digests").alias("outcome"))
+        .select("doc_id", remove("text", "nodes", "digests").alias("outcome"))
         .select("doc_id", "outcome.*")
         .withColumn("text", F.col("text").cast("string"))
     )
@@ -85,69 +89,54 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _unitigs(walks: DataFrame, texts: DataFrame, k: int) -> DataFrame:
-    """Per source, its ``junctions`` in order and the ``digests`` of the paths between them."""
-    ends = F.array(F.col("start") + F.col("shift"), F.col("end") + F.col("shift"))
-    junctions = (
-        walks.select(*_SOURCE, F.explode(ends).alias("node"))
-        .distinct()
-        .groupBy(_SOURCE)
-        .agg(F.sort_array(F.collect_list("node")).alias("junctions"))
-    )
-    spell = per_row(partial(_spell, k=k), "array<long>")
+def _walks_by_document(walks: DataFrame, texts: DataFrame, k: int) -> DataFrame:
+    """Per document, the ``nodes`` where its walks start and end, and the sources' ``digests``."""
+    ends = walks.withColumn("own", F.explode(F.array("start", "end")))
+    ends = ends.withColumn("node", F.col("own") + F.col("shift"))
     return (
-        texts.withColumnsRenamed(dict(zip(KEY, _SOURCE)))
-        .join(junctions, _SOURCE)
-        .select(*_SOURCE, "junctions", spell("text", "junctions").alias("digests"))
+        lookup(ends, _junctions(ends, texts, k), [*_SOURCE, "node"], "inner")
+        .groupBy(KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "own", "digest"))).alias("ends"))
+        .select(*KEY, F.col("ends.own").alias("nodes"), F.col("ends.digest").alias("digests"))
     )
 
 
-def _unitigs_by_document(walks: DataFrame, unitigs: DataFrame) -> DataFrame:
-    """Per document, the ``starts``, ``ends`` and ``digests`` of the unitigs that it repeats."""
-
-    def junction_at(node: str) -> Column:
-        return F.array_position("junctions", F.col(node) + F.col("shift")).cast("int")
-
-    def in_copy(nodes: Column) -> Column:
-        return F.transform(nodes, lambda node: node - F.col("shift"))
-
-    first, n_unitigs = F.col("first"), F.col("last") - F.col("first")
-    passed = F.struct(
-        in_copy(F.slice("junctions", first, n_unitigs)).alias("starts"),
-        in_copy(F.slice("junctions", first + 1, n_unitigs)).alias("ends"),
-        F.slice("digests", first, n_unitigs).alias("digests"),
-    )
-    lists = [F.flatten(f"passed.{name}").alias(name) for name in ("starts", "ends", "digests")]
+def _junctions(ends: DataFrame, texts: DataFrame, k: int) -> DataFrame:
+    """Each ``node`` of a source at which walks end, with the ``digest`` of the path up to it."""
+    nodes = ends.select(*_SOURCE, "node").distinct()
+    listed = nodes.groupBy(_SOURCE).agg(F.collect_list("node").alias("node"))
+    spell = per_row(partial(_spell, k=k), "array<long>")
     return (
-        lookup(walks, unitigs, _SOURCE, "inner")
-        .withColumns({"first": junction_at("start"), "last": junction_at("end")})
-        .select(*KEY, passed.alias("passed"))
-        .groupBy(KEY)
-        .agg(F.collect_list("passed").alias("passed"))
-        .select(*KEY, *lists)
+        texts.withColumnsRenamed(dict(zip(KEY, _SOURCE)))
+        .join(listed, _SOURCE)
+        .withColumn("digest", spell("text", "node"))
+        .select(*_SOURCE, F.inline(F.arrays_zip("node", "digest")))
     )
 
 
-def _digest(words: list[bytes], start: int, end: int, k: int) -> int:
-    """A hash, as a signed long, of the words that the edges from ``start`` up to ``end`` spell."""
-    return xxhash.xxh64_intdigest(b" ".join(words[start : end + k - 1])) - 2**63
+def _running_digests(words: list[bytes], k: int) -> np.ndarray:
+    """For each node, the sum, wrapping around, of a second hash of all edges before it."""
+    spaced = b" ".join(words) + b" "
+    starts = running_totals(np.fromiter(map(len, words), np.int64) + 1).tolist()
+    edges = map(spaced.__getitem__, map(slice, starts, starts[k:]))
+    return running_totals(np.fromiter(map(xxhash.xxh64_intdigest, edges), np.uint64).view(np.int64))
 
 
-def _spell(text: bytes, junctions: list[int], k: int) -> list[int]:
-    words = text.split()
-    return [_digest(words, start, end, k) for start, end in pairwise(junctions)]
+def _spell(text: bytes, nodes: list[int], k: int) -> np.ndarray:
+    return _running_digests(text.split(), k)[nodes]
 
 
 def _verify_and_remove(
-    text: bytes, starts: list[int] | None, ends: list[int] | None, digests: list[int] | None, k: int
+    text: bytes, nodes: list[int] | None, digests: list[int] | None, k: int
 ) -> tuple:
     words = text.split()
-    if not starts:
+    if not nodes:
         return len(words), 0, [], text
+    walks, expected = np.reshape(nodes, (-1, 2)), np.reshape(digests, (-1, 2))
+    is_true = np.diff(_running_digests(words, k)[walks]) == np.diff(expected)
     gone = np.zeros(len(words), bool)
-    for start, end, digest in zip(starts, ends, digests):
-        if _digest(words, start, end, k) == digest:
-            gone[start : end + k - 1] = True
+    for start, end in walks[is_true.ravel()].tolist():
+        gone[start : end + k - 1] = True
     bounds = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
     left = b"".join(compress(_WORD_AND_SPACE.findall(text), (~gone).tolist()))
     return len(words), int(gone.sum()), list(zip(bounds[::2], bounds[1::2])), left
