@@ -2,9 +2,11 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     assert_columns_survive,
@@ -15,25 +17,36 @@ from tests.llm.corpus import (
     sample,
     with_clashing_columns,
 )
-from tests.support import frame, values
-from wanderscore.llm.decontamination import (
-    SpacedSeeds,
-    drop_contaminated,
-    find_overlaps,
-    flag_contaminated,
-)
+from tests.support import frame, rows_moved, values
+from wanderscore.llm import decontamination
+from wanderscore.llm.decontamination import drop_contaminated, find_overlaps, flag_contaminated
 from wanderscore.llm.queries import benchmark_contamination
+from wanderscore.llm.spaced_seeds import SpacedSeeds
 
 
 def benchmark(spark, items: list[tuple]):
     return with_clashing_columns(frame(spark, "item_id long, text string", items))
 
 
+def overlapping_pairs(docs, items):
+    matches, members = find_overlaps(docs, items)
+    pairs = matches.join(members, "item_set").groupBy("doc_id", "item_id")
+    return pairs.agg(F.max("matched_words").alias("matched_words"))
+
+
+@pytest.fixture(params=[16, 0], ids=["compared", "hashed"])
+def either_way(request, monkeypatch):
+    """Run as usual, and then with every seed counting as crowded."""
+    monkeypatch.setattr(decontamination, "_CROWDED", request.param)
+
+
 def overlaps_by_sliding(docs: list[tuple], items: list[tuple]) -> list[tuple]:
-    """The pairs in which 11 of 13 aligned words agree."""
-    places = {}
+    """The pairs in which 11 of 13 aligned words agree, all but one of 7 to 12, or all of fewer."""
+    places, needs = {}, {}
     for item_id, text in items:
-        for place, word in enumerate(re.findall(r"[^\W_]+", text.lower())):
+        words = re.findall(r"[^\W_]+", text.lower())
+        needs[item_id] = min(11, len(words) - (len(words) >= 7))
+        for place, word in enumerate(words):
             places.setdefault(word, []).append((item_id, place))
     found = set()
     for doc_id, text in docs:
@@ -42,7 +55,7 @@ def overlaps_by_sliding(docs: list[tuple], items: list[tuple]) -> list[tuple]:
             for item_id, item_place in places.get(word, ()):
                 so_far = agreeing.setdefault((item_id, place - item_place), [])
                 so_far.append(place)
-                if len(so_far) >= 11 and place - so_far[-11] < 13:
+                if len(so_far) >= needs[item_id] and place - so_far[-needs[item_id]] < 13:
                     found.add((doc_id, item_id))
     return sorted(found)
 
@@ -55,11 +68,11 @@ def test_the_sample_documents_are_flagged_as_by_sliding(spark, small_data):
     assert leaks and found == sorted((n, n in leaks, leaks.count(n)) for n, _ in docs)
 
 
-def test_any_two_substitutions_are_tolerated_and_three_are_not(spark):
+def test_any_two_substitutions_are_tolerated_and_three_are_not(spark, either_way):
     item = prose(1, 13)
     edits = [*combinations(range(13), 2), *combinations(range(13), 3)]
     rows = [(n, f"{prose(n + 9, n % 3)} {changed(item, *own)}") for n, own in enumerate(edits)]
-    found = find_overlaps(documents(spark, rows), benchmark(spark, [(1, item)]))
+    found = overlapping_pairs(documents(spark, rows), benchmark(spark, [(1, item)]))
     assert values(found, "doc_id", "matched_words") == [(n, 11) for n in range(78)]
 
 
@@ -69,14 +82,46 @@ def test_texts_of_few_different_words_give_many_hits_and_the_same_overlaps(spark
         [(n, " ".join(rng.choices("abc", k=rng.randint(11, 40)))) for n in range(size)]
         for size in (150, 15)
     )
-    found = find_overlaps(documents(spark, docs), benchmark(spark, items))
+    found = overlapping_pairs(documents(spark, docs), benchmark(spark, items))
     assert values(found, "doc_id", "item_id") == overlaps_by_sliding(docs, items)
 
 
-def test_odd_rows_short_items_and_disguises(spark):
+@pytest.mark.parametrize("crowded", [1000, 2, 0])
+def test_items_of_every_length_are_counted_as_by_sliding(spark, monkeypatch, crowded):
+    monkeypatch.setattr(decontamination, "_CROWDED", crowded)
+    rng = random.Random(crowded)
+    items = [(n, " ".join(rng.choices("ab", k=1 + n % 15))) for n in range(75)]
+    docs = [(n, " ".join(rng.choices("ab", k=rng.randint(0, 25)))) for n in range(100)]
+    counts = Counter(doc_id for doc_id, _ in overlaps_by_sliding(docs, items))
+    found = flag_contaminated(documents(spark, docs), benchmark(spark, items), min_words=1)
+    assert values(found, "doc_id", "n_items") == [(n, counts[n]) for n, _ in docs]
+
+
+def test_a_short_item_is_flagged_and_a_very_short_one_only_reported(spark):
+    items = [(1, prose(1, 6)), (2, prose(2, 2))]
+    docs = [*((n, f"x {text} y") for n, text in items), (3, changed(items[0][1], 2))]
+    found = flag_contaminated(documents(spark, docs), benchmark(spark, items))
+    assert values(found, *found.columns) == [(1, True, 1, 6), (2, False, 0, 2), (3, False, 0, 0)]
+
+
+def test_an_opening_that_all_share_costs_in_proportion_to_the_input(spark):
+    opening, costs = prose(0, 14), []
+    for n_items in (500, 2000):
+        items = [(n, f"{opening} {prose(n, 14)}") for n in range(1, n_items + 1)]
+        docs = [(n, f"{opening} {prose(10**6 + n, 6)}") for n in range(1, 10 * n_items)]
+        items.append((0, prose(-(10**7), 20)))
+        docs.append((0, f"{items[0][1]} {items[-1][1]}"))
+        with rows_moved(spark) as moved:
+            found = flag_contaminated(documents(spark, docs), benchmark(spark, items))
+            assert Counter(values(found, "n_items")) == {n_items: len(docs) - 1, n_items + 1: 1}
+        costs.append(moved.total())
+    assert costs[1] < 4.4 * costs[0]
+
+
+def test_odd_rows_short_items_and_disguises(spark, either_way):
     item, short = prose(1, 30), prose(2, 7)
     items = benchmark(spark, [(1, item), (1, item), (None, short), (3, None), (4, ""), (5, "a b")])
-    clean = [*odd_rows(), (1, changed(short, 3)), (2, "a b"), (3, prose(3, 20))]
+    clean = [*odd_rows(), (1, changed(short, 3, 5)), (2, "a b"), (3, prose(3, 20))]
     leaking = [
         (3, item.upper().replace(" ", "!!\n")),
         (None, f"{prose(4, 30_000)} {item}"),

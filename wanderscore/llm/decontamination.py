@@ -1,126 +1,124 @@
 """Finding benchmark items in training documents, even where some words were changed.
 
 A *spaced seed* hashes only the words under the ones of a mask, so it survives substitutions under
-the zeros. The masks are chosen so that every overlap within the tolerance leaves some seed intact
-(Kucherov et al., "Multiseed lossless filtration", 2005). Seeds of documents and items are joined,
-and the words around each hit are compared. Everything runs in Spark's own expressions.
+the zeros (``spaced_seeds``). Seeds of documents and items are joined, and the words around each hit
+are compared. Everything runs in Spark's own expressions.
+
+A seed is *crowded* if many items have it, as they do an instruction that they all begin with. Its
+hits are not compared item by item. Both sides hash each choice of words that would make an overlap,
+and a hit is joined to the one *set* of all items with the same hash.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderscore.llm.documents import KEY, document_key, wrap_rows
+from wanderscore.llm.spaced_seeds import SPACED_SEEDS, SeedPlan, SpacedSeeds, ones
 from wanderscore.operators.joins import lookup
 from wanderscore.sources.scratch import Workspace, materialize
 
+# Fewer matching words than this are more likely chance than a leak.
+MIN_WORDS = 5
+
 # Words are runs of letters and digits in lower case, so punctuation and layout hide no overlap.
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# The sieve has at most 2**21 rows of two longs, whatever the size of the benchmark.
+# A sieve has at most 2**21 rows of two longs, whatever the size of the benchmark.
 _SIEVE_BITS = 21
 
+# The most items that one row of a document is joined to.
+_CROWDED = 16
 
-@dataclass(frozen=True)
-class SpacedSeeds:
-    """An overlap is ``window`` aligned words of which at most ``substitutions`` differ."""
-
-    masks: Sequence[str] = ("1111011", "111010011")
-    window: int = 13
-    substitutions: int = 2
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.substitutions < self.window <= 31:
-            raise ValueError("a window has at most 31 words, and more words than substitutions")
-        if any(mask.strip("01") or mask != mask.strip("0") or not mask for mask in self.masks):
-            raise ValueError("a mask consists of ones and zeros, and has a one at both ends")
-        placements = [
-            {shift + offset for offset in _ones(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"the masks miss an overlap with substitutions at {changed}")
-
-    @property
-    def shortest(self) -> int:
-        """The fewest words that a mask spans."""
-        return min(map(len, self.masks))
+_HIT = [*KEY, "doc_id", "position"]
 
-    @property
-    def context(self) -> range:
-        """The words, counted from a hit, that share a window with it."""
-        return range(self.shortest - self.window, self.window)
 
+class Overlaps(NamedTuple):
+    """Which documents overlap which items, without a row for each pair.
 
-def _ones(mask: str) -> list[int]:
-    return [offset for offset, symbol in enumerate(mask) if symbol == "1"]
-
+    ``matches`` has a row for each document (``KEY``, ``doc_id``) and ``item_set`` that it overlaps,
+    with ``first_word``, where the first verified hit lies, and the ``matched_words`` of the best
+    window. ``members`` lists the ``item_id`` of every ``item_set``; most have a single one.
+    """
 
-SPACED_SEEDS = SpacedSeeds()
+    matches: DataFrame
+    members: DataFrame
 
 
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SPACED_SEEDS
-) -> DataFrame:
-    """One row for each document and ``benchmark`` item (``item_id``, ``text``) that overlap.
+) -> Overlaps:
+    """The overlaps of whole documents with the ``benchmark`` (``item_id``, ``text``).
 
-    Beside the document's ``KEY`` and ``doc_id`` and the ``item_id``, it has ``first_word``, where
-    the first verified hit lies in the document, and ``matched_words`` of the best window. Words
-    beyond the end of a text count as substituted. An item too short for that must occur in full;
-    one shorter than every mask cannot be told from chance and overlaps nothing, like a null text.
+    Items of any length are found, down to a single word, and texts may be of any length. Words
+    beyond the end of a text count as substituted. A null text or one without words overlaps
+    nothing, and rows that share an ``item_id`` are one item.
 
     Documents are read once and not shuffled. A sieve of fixed size, which passes every seed of the
     benchmark and few others, thins out their seeds first, and hits carry their context along.
     """
-    slot = F.shiftrightunsigned("seed", 64 - _SIEVE_BITS).alias("slot")
-    bit = F.expr("shiftleft(1L, CAST(seed & 63 AS INT))")
-    context = F.array(*(F.get("words", F.col("position") + offset) for offset in seeds.context))
-    needed = F.least(F.size("words"), F.lit(seeds.window - seeds.substitutions))
+    items = benchmark.select("item_id", _words()).where(F.size("words") > 0)
+    items = items.withColumn("span", F.least(F.size("words"), F.lit(seeds.window)))
+    plan = SeedPlan(seeds, (span for (span,) in items.select("span").distinct().collect()))
+    around = F.array(*(F.get("words", F.col("position") + offset) for offset in plan.context))
+    needed = F.lit([seeds.needed(span) for span in range(seeds.window + 1)])[F.col("span")]
+    own_set = F.xxhash64("item_id").alias("item_set")
 
     with Workspace() as space:
         index = space.materialize(
-            _seeded(benchmark, [F.col("item_id")], seeds)
-            .select("seed", "item_id", context.alias("item_context"), needed.alias("needed"))
+            _seeded(items, plan)
+            .where(_suits_item(plan))
+            .select("seed", "mask", "item_id", "span", around.alias("context"))
             .distinct()
         )
-        sieve = index.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
-        hits = (
-            _seeded(docs, [*document_key(), F.col("doc_id")], seeds)
-            .withColumn("slot", slot)
-            .join(F.broadcast(sieve), "slot")
-            .where(F.col("bits").bitwiseAND(bit) != 0)
-            .select(*KEY, "doc_id", "position", "seed", context.alias("context"))
+        texts = _seeded(docs.select(*document_key(), "doc_id", _words()), plan)
+        hits = _sift(texts, index, "seed").select(*_HIT, "seed", "mask", around.alias("context"))
+
+        verified, members = [], benchmark.select(own_set, "item_id")
+        crowded = index.groupBy("seed").count().where(F.col("count") > _CROWDED).select("seed")
+        if not crowded.isEmpty():
+            hits, crowded = space.materialize(hits), space.materialize(crowded)
+            sides = (lookup(side, crowded, ["seed"], "left_semi") for side in (hits, index))
+            found, shared = _verify_by_hashing(*sides, plan, space)
+            verified, members = [found], members.union(shared)
+            index = lookup(index, crowded, ["seed"], "left_anti")
+        verified.append(
+            hits.join(index.withColumnRenamed("context", "item_context"), "seed")
+            .withColumn("matched", _best_window("context", "item_context", plan))
+            .where(F.col("matched") >= needed)
+            .select(*_HIT, own_set, "matched")
         )
-        return materialize(
-            hits.join(index, "seed")
-            .withColumn("matched", _best_window("context", "item_context", seeds))
-            .where(F.col("matched") >= F.col("needed"))
-            .groupBy(*KEY, "doc_id", "item_id")
+        matches = (
+            reduce(DataFrame.union, verified)
+            .groupBy(*KEY, "doc_id", "item_set")
             .agg(F.min("position").alias("first_word"), F.max("matched").alias("matched_words"))
         )
+        return Overlaps(materialize(matches), materialize(members.distinct()))
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SPACED_SEEDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds = SPACED_SEEDS,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, ``n_items`` and ``matched_words``.
 
-    Every row is judged by its own text, even if its id is null or shared. See ``find_overlaps``.
+    ``n_items`` counts the items that a text overlaps in ``min_words`` words or more, and any such
+    item contaminates it. ``matched_words`` is its best overlap, however short.
+
+    Every row is judged by its own text, even if it is repeated or its id is null or shared. No rows
+    give none, and an empty benchmark flags nothing. See ``find_overlaps``.
     """
-    found = (
-        find_overlaps(docs, benchmark, seeds)
-        .groupBy(KEY)
-        .agg(F.count("*").alias("n_items"), F.max("matched_words").alias("matched_words"))
-    )
+    matches, members = find_overlaps(docs, benchmark, seeds)
+    best = matches.groupBy(KEY).agg(F.max("matched_words").alias("matched_words"))
+    counts = _count_items(matches.where(F.col("matched_words") >= min_words), members)
+    found = materialize(best.join(counts, KEY, "left"))
     return lookup(docs.select("doc_id", *document_key()), found, KEY).select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
@@ -130,42 +128,128 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SPACED_SEEDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds = SPACED_SEEDS,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """The rows that ``flag_contaminated`` does not flag."""
-    found = materialize(find_overlaps(docs, benchmark, seeds).select(KEY).distinct())
+    leaks = find_overlaps(docs, benchmark, seeds).matches.where(F.col("matched_words") >= min_words)
+    found = materialize(leaks.select(KEY).distinct())
     return lookup(wrap_rows(docs, *document_key()), found, KEY, "left_anti").select("row.*")
 
 
-def _seeded(texts: DataFrame, identity: list[Column], seeds: SpacedSeeds) -> DataFrame:
-    """A row for each ``position`` and mask, with its ``seed`` and the text's hashed ``words``."""
+def _words() -> Column:
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
-    hashed = F.transform(words, lambda word: F.xxhash64(word))
-    last = F.size("words") - seeds.shortest
+    return F.transform(words, lambda word: F.xxhash64(word)).alias("words")
+
+
+def _seeded(texts: DataFrame, plan: SeedPlan) -> DataFrame:
+    """A row for each ``position`` in the hashed ``words`` and each ``mask``, with its ``seed``."""
+    last = F.size("words") - min(map(len, plan.masks))
 
     def seed(number: int, mask: str) -> Column:
-        under_ones = (F.get("words", F.col("position") + offset) for offset in _ones(mask))
+        under_ones = (F.get("words", F.col("position") + offset) for offset in ones(mask))
         return F.xxhash64(F.lit(number), *under_ones)
 
-    return (
-        texts.select(*identity, hashed.alias("words"))
-        .withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumn("seed", F.explode(F.array(*(seed(*mask) for mask in enumerate(seeds.masks)))))
-    )
+    seeds = F.posexplode(F.array(*(seed(*mask) for mask in enumerate(plan.masks))))
+    placed = texts.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    return placed.select("*", seeds.alias("mask", "seed"))
+
+
+def _suits_item(plan: SeedPlan) -> Column:
+    """Whether a seed lies within its item, and has one of the masks of the item's span."""
+    mask, span = F.col("mask"), F.col("span")
+    end = F.col("position") + F.lit(list(map(len, plan.masks)))[mask]
+    is_own = ((span == own) & mask.isin(masks) for own, masks in plan.masks_of.items())
+    return (end <= F.size("words")) & reduce(operator.or_, is_own)
+
 
+def _sift(rows: DataFrame, known: DataFrame, hashes: str) -> DataFrame:
+    """The rows whose value in the column ``hashes`` is ``known``, and a few others."""
+    slot = F.shiftrightunsigned(hashes, 64 - _SIEVE_BITS).alias("slot")
+    bit = F.expr(f"shiftleft(1L, CAST({hashes} & 63 AS INT))")
+    sieve = known.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
+    passed = rows.withColumn("slot", slot).join(F.broadcast(sieve), "slot")
+    return passed.where(F.col("bits").bitwiseAND(bit) != 0).select(rows.columns)
 
-def _best_window(left: str, right: str, seeds: SpacedSeeds) -> Column:
+
+def _best_window(left: str, right: str, plan: SeedPlan) -> Column:
     """The most words in which two aligned contexts agree within one window."""
     agreeing = (
         F.when(F.col(left)[place] == F.col(right)[place], 1 << place).otherwise(0).cast("long")
-        for place in range(len(seeds.context))
+        for place in range(len(plan.context))
     )
 
     def best(agreement: Column) -> Column:
         windows = (
-            F.shiftright(agreement, start).bitwiseAND((1 << seeds.window) - 1)
-            for start in range(len(seeds.context) - seeds.window + 1)
+            F.shiftright(agreement, start).bitwiseAND((1 << plan.window) - 1)
+            for start in range(len(plan.context) - plan.window + 1)
         )
         return F.array_max(F.array(*map(F.bit_count, windows)))
 
     return F.transform(F.array(reduce(operator.add, agreeing)), best)[0]
+
+
+def _verify_by_hashing(
+    hits: DataFrame, index: DataFrame, plan: SeedPlan, space: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The hits that overlap an ``item_set``, with the words ``matched``, and those sets' members.
+
+    A set is named by its members, so all variants of a shared passage lead to the same one.
+    """
+    offered = _variants(index, plan).where(F.array_contains("spans", F.col("span")))
+    offered = space.materialize(offered.select("variant", "item_id").distinct())
+    name = F.bit_xor(F.xxhash64("item_id")).alias("item_set")
+    sets = space.materialize(offered.groupBy("variant").agg(name))
+    examples = sets.groupBy("item_set").agg(F.min("variant").alias("variant"))
+
+    found = lookup(_sift(_variants(hits, plan), sets, "variant"), sets, ["variant"], "inner")
+    return (
+        found.select(*_HIT, "item_set", F.bit_count("pattern").alias("matched")),
+        lookup(offered, examples, ["variant"], "inner").select("item_set", "item_id"),
+    )
+
+
+def _variants(seeded: DataFrame, plan: SeedPlan) -> DataFrame:
+    """A row for each ``pattern`` of a seed's mask, with the hash of its words as ``variant``."""
+    listed = ", ".join(
+        f"struct({mask} AS anchor, {pattern}L AS pattern, array({str(spans)[1:-1]}) AS spans)"
+        for mask, pattern, spans in plan.patterns
+    )
+    words = {1 << place: F.col("context")[place] for place in range(len(plan.context))}
+    beyond_text = (F.when(word.isNull(), bit).otherwise(0) for bit, word in words.items())
+    chosen = (F.when(F.col("pattern").bitwiseAND(bit) != 0, word) for bit, word in words.items())
+    return (
+        seeded.withColumn("missing", reduce(operator.add, beyond_text))
+        .select("*", F.inline(F.expr(f"array({listed})")))
+        .where("anchor = mask AND pattern & missing = 0")
+        .withColumn("variant", F.xxhash64("pattern", *chosen))
+    )
+
+
+def _count_items(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """Each document's ``n_items``, the size of the union of its sets.
+
+    The union of large sets is formed once for all documents with the same *blend* of them. Only
+    small sets are listed per document.
+    """
+    members = members.select("item_set", F.struct("item_id").alias("item"))
+    large = members.groupBy("item_set").count().where(F.col("count") > _CROWDED).select("item_set")
+    small = lookup(members, large, ["item_set"], "left_anti")
+    listed = matches.join(small, "item_set").select(*KEY, "item").distinct()
+    if large.isEmpty():
+        return listed.groupBy(KEY).agg(F.count("*").alias("n_items"))
+
+    blends = materialize(
+        lookup(matches, large, ["item_set"], "left_semi")
+        .groupBy(KEY)
+        .agg(F.sort_array(F.collect_list("item_set")).alias("sets"))
+        .withColumn("blend", F.xxhash64("sets"))
+    )
+    parts = blends.dropDuplicates(["blend"]).select("blend", F.explode("sets").alias("item_set"))
+    unions = materialize(parts.join(members, "item_set").select("blend", "item").distinct())
+    within = lookup(blends, unions.groupBy("blend").count(), ["blend"]).select(*KEY, "count")
+    beyond = lookup(lookup(listed, blends, KEY), unions, ["blend", "item"], "left_anti")
+    counts = within.union(beyond.groupBy(KEY).count())
+    return counts.groupBy(KEY).agg(F.sum("count").alias("n_items"))
