@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import defaultdict
 from functools import cache
 
 import pytest
@@ -70,6 +71,81 @@ def test_marked_prose_stays_while_widgets_within_an_article_go(spark):
     assert extract(spark, pages) == [(n, f"Quoted by all\n\n{prose(n, 9)}") for n in range(3)]
 
 
+@pytest.mark.parametrize("n_pages", [2, 5])
+def test_a_short_article_loses_a_template_of_any_size(spark, n_pages):
+    template = [f"<div>{prose(1000 + n, 11)}</div>" for n in range(100)]
+    pages = [
+        (n, f"http://a.test/{n}", "".join([*template[:60], f"<div>Note {n}</div>", *template[60:]]))
+        for n in range(n_pages)
+    ]
+    assert extract(spark, pages) == [(n, f"Note {n}") for n in range(n_pages)]
+
+
+def test_near_copies_keep_their_article_and_are_compared_with_the_pages_beyond(spark):
+    def blocks(n: int) -> list[str]:
+        return [" ".join(prose(n if n in (0, 9) else 1, 60).split()), f"Seen {n} times"]
+
+    pages = [(n, f"http://a.test/{n}", unmarked_page("cats", blocks(n))) for n in range(10)]
+    assert extract(spark, pages) == [(n, "\n\n".join(blocks(n))) for n in range(10)]
+
+
+def test_generated_sites_lose_what_pairing_aligning_and_deleting_takes(spark, source):
+    rng, sites = random.Random(11), defaultdict(dict)
+    for n in range(300):
+        host, section = f"site{min(rng.randrange(30), rng.randrange(30))}.test", rng.choice("abc")
+        template = [f"{owner} line {line}" for line in range(6) for owner in (host, section)]
+        lines = [line for line in template if rng.random() < 0.9]
+        for block in article(n):
+            lines.insert(rng.randint(0, len(lines)), block)
+        sites[host][f"/{section}/{n}"] = lines
+
+    pages, expected = [], []
+    for host, site in sites.items():
+        paths = sorted(site)
+        for number, path in enumerate(paths):
+            beside = [site[own] for own in paths[max(number - 1, 0) : number + 2] if own != path]
+            # Template lines keep their order, so all shared ones are in the common subsequence.
+            left = [line for line in site[path] if not beside or any(line not in b for b in beside)]
+            url = f"http://{host}{path}"
+            pages.append((number, url, "".join(f"<p>{line}</p>" for line in site[path])))
+            expected.append((url, "\n\n".join(left)))
+    table = frame(spark, "page_id long, url string, html string", pages)
+    table.write.parquet(f"{source}/pages.parquet")
+    assert values(page_main_texts(spark, source), "url", "text") == sorted(expected)
+
+
+STORY = "<h1>Title</h1><p>The story, which goes on for a while.</p>"
+REPLY = "<article><p>A made-up reply, which happens to be longer than the story is.</p></article>"
+
+
+@pytest.mark.parametrize("story", [STORY, STORY.replace("h1", "h2")], ids=["h1", "h2"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article class='post tag-cookies'>{}</article>",
+        "<article class='post comments-open'>{}</article>",
+        "<div class='post tag-cookies'>{}</div><div class=site-footer>Imprint</div>",
+        "<div class=layout-sidebar-right><article>{}</article><div class=sidebar>More</div></div>",
+        "<form id=aspnetForm><nav>Home</nav><article>{}</article></form>",
+        "<form id=aspnetForm><div>{}</div><div class=ad>Buy</div></form>",
+        f"<article>{{}}</article><section>{REPLY * 3}</section>",
+        f"<main><article>{{}}<section>{REPLY}</section></article></main>",
+        f"<div>{{}}</div><ol class=comment-list><li>{REPLY}</ol>",
+    ],
+)
+def test_ordinary_markup_gives_its_article_and_no_reply(page, story):
+    lines = [line.text for line in html_lines(page.format(story))]
+    assert lines == ["Title", "The story, which goes on for a while."]
+
+
+def test_a_teaser_does_not_displace_a_story_that_is_not_marked():
+    teaser = "<article><p>Read on</p></article>"
+    assert html_lines(f"<div>{STORY}</div>{teaser}") == html_lines(STORY)
+    # Without a title to settle it, both are left for differencing to judge.
+    lines = html_lines(f"{teaser}<div>The story, without a title.</div>")
+    assert [line.is_marked_prose for line in lines] == [False, False]
+
+
 def test_odd_pages(spark):
     def huge(seed: int) -> str:
         return "".join(f"<p>menu {n}<p>{seed}-{n}" for n in range(20_000))

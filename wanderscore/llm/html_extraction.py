@@ -6,6 +6,10 @@ links align by their place in the markup, so menus go even if their entries rota
 cannot reveal adverts and footers whose words change from page to page, so ``html_lines`` also
 leaves out what the markup declares as such.
 
+Copies of a page would share its article too, so they are no neighbours. Each page is known by its
+*key line*, the one that says most and is least widespread on its host, and the pages with the same
+key line count as one. How much of a page is template plays no part in that.
+
 Pages are paired and aligned on hashes of their lines. Paths are numbered in range partitions and
 joined to the numbers beside them, so a host with a third of all pages spans many tasks.
 """
@@ -24,23 +28,25 @@ from wanderscore.operators.joins import lookup
 from wanderscore.operators.numbering import number_rows
 from wanderscore.sources.scratch import Workspace, materialize
 
-_ADDRESS = ["host", "path"]
-_VERSION = [*_ADDRESS, "html_hash"]
+_VERSION = ["host", "html_hash"]
+_CONTENT = ["host", "content"]
+_STORY = ["host", "key_line"]
 _OUTLINE = "struct<lines array<long>, sizes array<int>, is_marked_prose array<boolean>>"
 
-# A neighbour that has this share of a page's characters is a copy of it, and shows no template.
-_COPY_SHARE = 0.95
+# A line of so many characters may be a paragraph of an article even if most pages have it.
+_PARAGRAPH = 160
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Each row's ``page_id``, ``url`` and main ``text``: its blocks, a blank line between them.
 
     A line is deleted if it aligns with the pages at the next smaller and the next greater path of
-    its host, or with the only one there is. Copies of the page do not count as neighbours. What a
-    page marks as a paragraph or heading of its article stays, even if a neighbour quotes it.
+    its host, or with the only one there is. Copies count as one page, at the first of their paths.
+    What a page marks as a paragraph or heading of its article stays, even if a neighbour quotes it.
 
     A page without a host or without neighbours is cleaned by its markup alone. Null HTML gives an
-    empty text. Every row gets its result, whatever its id, and repeated rows get the same.
+    empty text, and a very long page is parsed and aligned in full. Every row gets its result,
+    whatever its id; repeated rows get the same, and no rows give none.
     """
     located = pages.select(
         "page_id",
@@ -50,36 +56,62 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.xxhash64("html").alias("html_hash"),
         utf8("html").alias("html"),
     )
+    outline = per_row(_outline, _OUTLINE)("html").alias("outline")
     with Workspace() as space:
         outlines = space.materialize(
-            located.where(F.col("host") != "").select(
-                *_VERSION, per_row(_outline, _OUTLINE)("html").alias("outline")
-            )
+            located.where(F.col("host") != "")
+            .select(*_VERSION, "path", outline)
+            .withColumn("content", F.xxhash64("outline"))
+        )
+        contents = space.materialize(
+            outlines.where(F.size("outline.lines") > 0)
+            .groupBy(_CONTENT)
+            .agg(F.min("path").alias("path"), F.first("outline").alias("outline"))
         )
-        templates = materialize(_template_lines(outlines.where(F.size("outline.lines") > 0)))
+        keyed = space.materialize(contents.join(_key_lines(contents), _CONTENT))
+        versions = outlines.select(*_VERSION, "content").distinct()
+        templates = materialize(lookup(versions, _template_lines(keyed), _CONTENT, "inner"))
 
     text = per_row(_text_without, "string")("html", "template")
     return lookup(located, templates, _VERSION).select("page_id", "url", text.alias("text"))
 
 
-def _template_lines(outlines: DataFrame) -> DataFrame:
-    """For each version of a page that has any, the numbers of its ``template`` lines."""
-    # Of several pages at one address, one stands for all as a neighbour.
-    examples = outlines.groupBy(_ADDRESS).agg(F.min_by("outline.lines", "html_hash").alias("lines"))
-    numbered = number_rows(examples, _ADDRESS, "number")
+def _key_lines(contents: DataFrame) -> DataFrame:
+    """The ``key_line`` of each distinct page: a long and rare one, if it has any."""
+    sized = F.arrays_zip(F.col("outline.lines").alias("line"), F.col("outline.sizes").alias("size"))
+    lines = contents.select(*_CONTENT, F.inline(sized))
+    hosts = contents.groupBy("host").agg(F.count("*").alias("n_pages"))
+    per_page = contents.select("host", F.explode(F.array_distinct("outline.lines")).alias("line"))
+    repeated = per_page.groupBy("host", "line").count().where(F.col("count") > 1)
+
+    size, count = F.col("size").cast("double"), F.coalesce("count", F.lit(1))
+    is_template = ((2 * count > F.col("n_pages")) & (size < _PARAGRAPH)).eqNullSafe(True)
+    merit = F.struct((size > 0) & ~is_template, size * size / count, "line")
+    return (
+        lookup(lines, lookup(repeated, hosts, ["host"]), ["host", "line"])
+        .groupBy(_CONTENT)
+        .agg(F.max_by("line", merit).alias("key_line"))
+    )
+
+
+def _template_lines(contents: DataFrame) -> DataFrame:
+    """For each distinct page that has any, the numbers of its ``template`` lines."""
+    first = F.min_by("outline.lines", F.struct("path", "content")).alias("lines")
+    examples = contents.groupBy(_STORY).agg(F.min("path").alias("path"), first)
+    numbered = number_rows(examples, ["host", "path", "key_line"], "number")
     beside = F.explode(F.array(F.col("number") - 1, F.col("number") + 1))
     offered = (
         numbered.select("host", "lines", beside.alias("number"))
         .groupBy("host", "number")
         .agg(F.collect_list("lines").alias("neighbours"))
     )
-    paired = numbered.join(offered, ["host", "number"]).select(*_ADDRESS, "neighbours")
+    paired = numbered.join(offered, ["host", "number"]).select(*_STORY, "neighbours")
 
     # The mark keeps Spark from aligning each page a second time for the filter.
     shared = per_row(_shared_lines, "array<int>").asNondeterministic()
     return (
-        lookup(outlines.dropDuplicates(_VERSION), paired, _ADDRESS, "inner")
-        .select(*_VERSION, shared("outline", "neighbours").alias("template"))
+        lookup(contents, paired, _STORY, "inner")
+        .select(*_CONTENT, shared("outline", "neighbours").alias("template"))
         .where(F.size("template") > 0)
     )
 
@@ -96,14 +128,8 @@ def _outline(html: bytes) -> dict[str, list]:
 
 
 def _shared_lines(outline: dict[str, list], neighbours: list[list[int]]) -> list[int]:
-    sizes = outline["sizes"]
-    aligned = (common_subsequence(outline["lines"], neighbour) for neighbour in neighbours)
-    templates = [
-        set(numbers)
-        for numbers in aligned
-        if sum(sizes[number] for number in numbers) < _COPY_SHARE * sum(sizes)
-    ]
-    shared = set.intersection(*templates) if templates else set()
+    aligned = (set(common_subsequence(outline["lines"], neighbour)) for neighbour in neighbours)
+    shared = set.intersection(*aligned)
     return sorted(number for number in shared if not outline["is_marked_prose"][number])
 
 

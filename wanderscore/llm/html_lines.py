@@ -8,8 +8,9 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 from zlib import crc32
 
-_PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
-_BLOCKS = _PROSE | set(
+from wanderscore.llm.html_regions import PROSE, Doubt, Region, choose_regions
+
+_BLOCKS = PROSE | set(
     """address article aside body caption center dd details dialog div dl dt fieldset figcaption
     figure footer form header hgroup hr html li main menu nav ol section summary table tbody td
     tfoot th thead tr ul""".split()
@@ -17,23 +18,9 @@ _BLOCKS = _PROSE | set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_NEXT = set("li dd dt tr td th".split())
 
-# Elements that show no text of the page; and elements, roles and class names that are not article.
-_INVISIBLE = set("script style title noscript template svg iframe textarea select button".split())
-_FURNITURE = set("nav menu aside footer form dialog".split())
-_FURNITURE_NAME = re.compile(
-    r"""(?!(?:has|with|no)[-_])(?:.*[-_])?
-    (?:ads?|adverts?|advertisement|sponsored|promo|banner|nav|navbar|navigation|menu|breadcrumbs?
-    |sidebar|complementary|footer|contentinfo|masthead|cookies?|consent|notice|newsletter|comments?)
-    (?:[-_]|$)""",
-    re.VERBOSE | re.IGNORECASE,
-)
-
 # The standard parser fails on unknown marked sections and on references of thousands of digits.
 _UNREADABLE = re.compile(r"(<!)\[|&#[0-9]{100,};?")
 
-# Where in a page an element lies.
-_PAGE, _ARTICLE, _AROUND, _HIDDEN = range(4)
-
 
 class Line(NamedTuple):
     """A block's text, and whether the page marks it as a paragraph or heading of its article.
@@ -51,14 +38,29 @@ def html_lines(html: str) -> list[Line]:
     """The visible blocks of a page, in order, less those that its markup declares as not article.
 
     These are menus, page headers, footers, sidebars, forms and elements named as adverts, notices
-    or comments, and all that lies outside ``<article>`` or ``<main>`` if those hold any text.
+    or comments, and what surrounds an article that is marked beyond doubt (``html_regions``).
     Character references are decoded and white space is collapsed. Unclosed tags do no harm.
     """
     reader = _Reader()
     # The parser is not closed, so a tag or comment that never ends is dropped, as in a browser.
     reader.feed(_UNREADABLE.sub(_readable, html) + " ")
     reader.end_line()
-    return reader.lines[_ARTICLE] or reader.lines[_PAGE]
+
+    marked, kept = choose_regions(reader.page, list(reader.regions))
+    blocks = ([piece for piece in block if piece[1].region in kept] for block in reader.blocks)
+    return [line for pieces in blocks if pieces and (line := _line(pieces, marked)).text]
+
+
+def _line(pieces: list[tuple[str, _Element]], marked: set[Region]) -> Line:
+    _, block, region, path_hash, _ = pieces[-1][1]
+    is_menu_entry = (
+        block not in PROSE
+        and region not in marked
+        and all(holder.is_link or data.isspace() for data, holder in pieces)
+    )
+    text = " ".join("".join([data for data, _ in pieces]).split())
+    slot = f"\nlinks at {path_hash}" if is_menu_entry else None
+    return Line(text, region in marked and block in PROSE, slot)
 
 
 def _readable(found: re.Match) -> str:
@@ -69,20 +71,22 @@ def _readable(found: re.Match) -> str:
 class _Element(NamedTuple):
     tag: str
     block: str
-    zone: int
+    region: Region
     path_hash: int
     is_link: bool
 
 
 class _Reader(HTMLParser):
+    """Gathers each block's pieces of text with the elements that hold them, and their regions."""
+
     def __init__(self) -> None:
         super().__init__()
-        self.lines: dict[int, list[Line]] = {_PAGE: [], _ARTICLE: []}
-        self._open = [_Element("", "", _PAGE, 0, False)]
+        self.page = Region()
+        self.regions: dict[Region, None] = {}
+        self.blocks: list[list[tuple[str, _Element]]] = [[]]
+        self._open = [_Element("", "", self.page, 0, False)]
         self._n_open: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._holder = self._open[0]
-        self._has_plain_text = False
+        self._under_title: Region | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -95,11 +99,11 @@ class _Reader(HTMLParser):
         if tag not in _VOID:
             parent = self._open[-1]
             block = tag if tag in _BLOCKS else parent.block
-            zone = _zone(tag, dict(attrs), parent.zone)
             path_hash = crc32(tag.encode(), parent.path_hash)
+            region = parent.region.enter(tag, dict(attrs), path_hash)
             # A link that was never closed does not turn the blocks after it into links.
             is_link = tag == "a" or (parent.is_link and tag not in _BLOCKS)
-            self._open.append(_Element(tag, block, zone, path_hash, is_link))
+            self._open.append(_Element(tag, block, region, path_hash, is_link))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -110,34 +114,22 @@ class _Reader(HTMLParser):
             self._n_open[self._open.pop().tag] -= 1
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1].zone in self.lines:
-            self._pieces.append(data)
-            self._holder = self._open[-1]
-            if data.strip() and not self._holder.is_link:
-                self._has_plain_text = True
+        holder = self._open[-1]
+        region = holder.region
+        if region.doubt >= Doubt.CERTAIN:
+            return
+        self.blocks[-1].append((data, holder))
+        if not (size := len(data.strip())):
+            return
+        self.regions[region] = None
+        region.size += size
+        if holder.block == "h1":
+            region.has_title, self._under_title = True, region
+        elif region is self._under_title and holder.block in PROSE:
+            region.story_size += size
+        else:
+            self._under_title = None
 
     def end_line(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            _, block, zone, path_hash, _ = self._holder
-            is_menu_entry = zone == _PAGE and block not in _PROSE and not self._has_plain_text
-            slot = f"\nlinks at {path_hash}" if is_menu_entry else None
-            self.lines[zone].append(Line(text, zone == _ARTICLE and block in _PROSE, slot))
-        self._pieces.clear()
-        self._has_plain_text = False
-
-
-def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
-    """Where an element lies, given where its parent does."""
-    if outer == _HIDDEN or tag in _INVISIBLE or "hidden" in attributes:
-        return _HIDDEN
-    if tag == "main" or attributes.get("role") == "main":
-        return _ARTICLE
-    if tag in _FURNITURE or (tag == "header" and outer != _ARTICLE):
-        return _AROUND
-    if attributes and tag not in ("html", "body"):
-        # A heading's id is made from its words, and says nothing about its role.
-        keys = ("class", "role") if tag in _PROSE else ("class", "role", "id")
-        names = " ".join(attributes.get(key) or "" for key in keys).split()
-        if any(map(_FURNITURE_NAME.match, names)):
-            return _AROUND
-    return _ARTICLE if tag == "article" and outer == _PAGE else outer
+        if self.blocks[-1]:
+            self.blocks.append([])
