@@ -89,6 +89,36 @@ def test_odd_rows_and_full_sources(spark):
     assert_columns_survive(mixed, docs)
 
 
+def test_a_reachable_budget_of_long_documents_is_met_exactly():
+    for seed in range(100):
+        random = np.random.default_rng(seed)
+        taken = fit_counts(np.array([50_000, 60_000]), np.array([2, 1]), 100_000, random)
+        assert taken.tolist() == [2, 0]
+        lengths = random.integers(8_000, 20_000, 12)
+        budget = int(lengths @ random.integers(0, 2, 12))
+        assert lengths @ fit_counts(lengths, np.ones(12, int), budget, random) == budget
+
+
+def test_no_sum_is_nearer_when_few_lengths_come_in_great_numbers():
+    random = np.random.default_rng(4)
+    for _ in range(300):
+        lengths = random.integers(1, 9, 3) * random.choice([1, 50, 50, 999], 3)
+        counts = random.choice([0, 1, 2, 40], 3)
+        sums = np.zeros(1, int)
+        for length, count in zip(lengths, counts):
+            sums = np.unique(sums[:, None] + length * np.arange(count + 1))
+        budget = int(random.integers(0, sums[-1] + 1))
+        taken = fit_counts(lengths, counts, budget, random)
+        assert lengths @ taken == sums[np.argmin(np.abs(sums - budget))]
+        assert ((0 <= taken) & (taken <= counts)).all()
+
+
+def test_a_budget_of_trillions_needs_no_large_table():
+    lengths, counts = np.array([20_000, 10_000, 1]), np.array([10**9, 10**9, 1])
+    taken = fit_counts(lengths, counts, 10**13 + 4_000, np.random.default_rng(0))
+    assert lengths @ taken == 10**13 + 1
+
+
 def test_the_seed_alone_decides_among_equally_long_documents(spark):
     rows = [(n, prose(0, 5), "en", "web" if n < 6000 else "unlisted") for n in range(8000)]
     weights = frame(spark, "source string, weight double", [("web", 1.0), ("absent", 9.0)])

@@ -1,13 +1,41 @@
-"""Choosing how many documents of each length add up to a budget."""
+"""Choosing how many documents of each length add up to a budget.
+
+This is a bounded knapsack in which value equals weight. Its dynamic program starts from a choice
+near the budget, and is *balanced*: it adds a document only while the sum is too low, and gives one
+back only while it is too high. Every best choice can be reached in that way, and no sum strays
+further than the longest document (Pisinger, "Linear time algorithms for knapsack problems with
+bounded weights", 1999). The result is exact, from a table whose size does not grow with the budget.
+"""
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-# How much of a budget is left to dynamic programming, whose table has a cell for every word.
-_EXACT_WORDS = 2**15
+
+class _Stock(NamedTuple):
+    """The documents of one length that can be added, or given back."""
+
+    place: int
+    length: int
+    count: int
+
+
+class _Move(NamedTuple):
+    """One document more or less, and the words by which the sum then exceeds the budget.
+
+    Documents are given back in a fixed order. ``cursor`` has the stock that this has reached, and
+    how many of its documents are gone. Of two ways to one sum, the lesser cursor leaves more open.
+    """
+
+    excess: int
+    cursor: tuple[int, int] = (0, 0)
+    place: int = 0
+    change: int = 0
+    before: _Move | None = None
 
 
 def fit_counts(
@@ -15,56 +43,75 @@ def fit_counts(
 ) -> np.ndarray:
     """How many of the ``counts`` documents of each positive length to take for ``budget`` words.
 
-    All but the end of the budget is spent on the same share of every length, which keeps their
-    distribution. The rest is met as nearly as any choice among the other documents can.
+    No other choice comes nearer to the budget; of two equally near sums, the lower is taken. The
+    result is close to the same share of every length, which keeps their distribution.
     """
-    total = int(lengths @ counts)
-    if budget >= total:
+    if budget >= lengths @ counts:
         return counts
-    bulk = max(budget - _EXACT_WORDS, 0)
-    shares = counts * (bulk / total)
-    taken = np.floor(shares).astype(np.int64)
+    taken = _equal_shares(lengths, counts, budget, random)
+    spare, returnable = (_stocks(lengths, own, random) for own in (counts - taken, taken))
+
+    step = int(np.gcd.reduce(lengths[counts > 0]))
+    unbeatable = min(-(budget % step), -budget % step, key=abs)
+    best = _Move(int(lengths @ taken) - budget)
+    for move in _balanced_moves(best, spare, returnable):
+        best = min(best, move, key=lambda own: (abs(own.excess), own.excess))
+        if best.excess == unbeatable:
+            break
+    while best:
+        taken[best.place] += best.change
+        best = best.before
+    return taken
 
-    # Round shares up at random, the larger fractions more likely, as long as the bulk has room.
-    room = bulk - int(lengths @ taken)
+
+def _equal_shares(
+    lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator
+) -> np.ndarray:
+    """The same share of every length, rounded up at random while the budget has room."""
+    shares = counts * (budget / int(lengths @ counts))
+    taken = np.floor(shares).astype(np.int64)
+    room = budget - int(lengths @ taken)
     for place in np.argsort((taken - shares) / (1 - random.random(len(lengths)))):
         if lengths[place] <= room and taken[place] < counts[place]:
             taken[place] += 1
             room -= int(lengths[place])
-    return taken + _nearest_sum(lengths, counts - taken, budget - int(lengths @ taken), random)
+    return taken
 
 
-def _nearest_sum(
-    lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator
-) -> np.ndarray:
-    """Bounded knapsack: the counts whose sum is nearest to the budget, the lower of two such."""
-    capacity = 2 * budget
-    reachable = np.zeros(capacity + 1, bool)
-    reachable[0] = True
-    reached_by = np.zeros(capacity + 1, np.int32)
-    bundles = list(_bundles(np.minimum(counts, capacity // lengths)))
-    for number in random.permutation(len(bundles)):
-        if reachable[budget]:
-            break
-        place, count = bundles[number]
-        words = count * lengths[place]
-        new_sums = words + np.flatnonzero(reachable[:-words] & ~reachable[words:])
-        reachable[new_sums], reached_by[new_sums] = True, number
-
-    sums = np.flatnonzero(reachable)
-    left = sums[np.argmin(np.abs(sums - budget))]
-    taken = np.zeros_like(counts)
-    while left:
-        place, count = bundles[reached_by[left]]
-        taken[place] += count
-        left -= count * lengths[place]
-    return taken
+def _stocks(lengths: np.ndarray, counts: np.ndarray, random: np.random.Generator) -> list[_Stock]:
+    places = random.permutation(np.flatnonzero(counts)).tolist()
+    return [_Stock(place, int(lengths[place]), int(counts[place])) for place in places]
+
+
+def _balanced_moves(start: _Move, spare: list[_Stock], returnable: list[_Stock]) -> Iterator[_Move]:
+    """Every move that reaches a new sum, or a known one with a lesser cursor."""
+    table, improved = {start.excess: start}, deque()
+
+    def offer(move: _Move) -> Iterator[_Move]:
+        known = table[move.excess].cursor if move.excess in table else (len(returnable), 1)
+        if move.cursor < known:
+            table[move.excess] = move
+            # The later stocks have been tried from this sum already.
+            improved.append((move, min(known[0] + 1, len(returnable))))
+            yield move
 
+    def give_back(move: _Move, untried: int) -> Iterator[_Move]:
+        number, gone = move.cursor
+        for place, length, count in returnable[number:untried]:
+            if gone < count:
+                yield from offer(_Move(move.excess - length, (number, gone + 1), place, -1, move))
+            number, gone = number + 1, 0
 
-def _bundles(counts: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Each count as bundles of 1, 2, 4, ... and a rest, from which any smaller count is a sum."""
-    for place, count in enumerate(counts.tolist()):
-        size = 1
-        while count > 0:
-            yield place, min(size, count)
-            count, size = count - size, 2 * size
+    yield start
+    for place, length, count in spare:
+        short = [move for move in table.values() if move.excess < 0]
+        while short and count:
+            for move in short:
+                yield from offer(_Move(move.excess + length, move.cursor, place, 1, move))
+            short, count = [], count - 1
+            while improved:
+                move, untried = improved.popleft()
+                if move.excess < 0:
+                    short.append(move)
+                else:
+                    yield from give_back(move, untried)

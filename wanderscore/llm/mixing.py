@@ -53,11 +53,12 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = MIX) -> DataFrame:
 
     Sizes are in words. Sources share the budget by the ``weight`` that ``weights`` gives each
     ``source``. A target stops at ``max_epochs`` times its source's size, and the excess is shared
-    among the others. Reruns agree, whatever the order and partitioning of the rows.
+    among the others. Reruns agree, whatever the order and partitioning of the rows; those only
+    decide which of several rows with the same id and text is taken, never how many.
 
     A null source is a source like any other. One without a positive weight gets nothing, and
-    repeated weights add up. A text without words, or a null one, is never taken. Repeated rows are
-    separate documents.
+    repeated weights add up. A text without words, or a null one, is never taken, and a very long
+    one is taken whole or not at all. Repeated rows are separate documents. No rows give none.
     """
     sized = materialize(docs.select("doc_id", *_measures(mix)))
     return _with_copies(sized, _cuts(sized, weights, mix)).select(
