@@ -2,15 +2,17 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 
 from tests.llm.corpus import assert_columns_survive, documents, odd_rows, prose, sample, words_of
 from tests.support import frame, records, values
-from wanderscore.llm.quality_rules import drop_failing, judge_documents
+from wanderscore.llm.quality_rules import QUALITY_RULES, drop_failing, judge_documents
 from wanderscore.llm.quantile_sketch import RELATIVE_ERROR, merge, quantiles, sketch
-from wanderscore.llm.queries import quality_rule_verdicts
+from wanderscore.llm.queries import quality_rule_verdicts, read_corpus_table
+from wanderscore.llm.text_statistics import RATIOS
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -91,6 +93,75 @@ def test_each_group_is_held_to_its_own_habits_or_else_to_its_language_s(spark):
     ]
 
 
+def test_for_every_ratio_two_groups_judge_the_same_text_differently(spark):
+    def on_one_line(seed: int, n_words: int) -> str:
+        return " ".join(words_of(prose(seed, n_words)))
+
+    habits = {
+        "mean_word_length": lambda n: " ".join(word * 2 for word in words_of(prose(n, 80))),
+        "symbols_per_word": lambda n: prose(n, 80).replace("e", "#"),
+        "dup_line_share": lambda n: prose(n, 80).replace("\n", "\nread more\n"),
+        "repeat_word_share": lambda n: f"{on_one_line(n, 70)} {on_one_line(n, 10)}",
+        "capital_share": lambda n: prose(n, 80).replace("e", "E"),
+    }
+    assert list(habits) == [fence.ratio for fence in QUALITY_RULES.fences]
+    # A few plain texts repeat a line and a phrase, which shows how much of that is usual there.
+    rows = [(n, prose(n, 80), "en", "plain") for n in range(100)]
+    rows += [(n, f"ok\n{prose(n, 900)} {prose(n, 3)}\nok", "en", "plain") for n in range(100, 130)]
+    for number, (name, write) in enumerate(habits.items()):
+        rows += [(n, write(n), name, name) for n in range(60)]
+        rows += [(1000 + number, write(7), "en", "plain"), (2000 + number, write(7), name, name)]
+    judged = judge_documents(documents(spark, rows)).where("doc_id >= 1000")
+    failed = [fences for _, fences in values(judged, "doc_id", "failed_fences")]
+    assert failed == [[name] for name in habits] + [[]] * len(habits)
+
+
+def test_a_stray_symbol_passes_where_no_other_text_has_any(spark):
+    rows = [*((n, prose(n, 80)) for n in range(50)), (50, f"{prose(50, 80)} $5 & more")]
+    assert judge_documents(documents(spark, rows)).where("NOT kept").isEmpty()
+
+
+def test_the_verdicts_are_those_of_exact_quantiles_within_the_sketch_s_error(spark, medium_data):
+    rows = records(judge_documents(read_corpus_table(spark, medium_data, "documents")))
+    given = sample(medium_data, "documents")
+    groups = {row["doc_id"]: (row["lang"], row["source"]) for row in given}
+    in_scope = defaultdict(list)
+    for row in rows:
+        for depth in range(0 if row["base_failed"] else 3):
+            in_scope[groups[row["doc_id"]][:depth]].append(row)
+
+    def quartiles(amounts: list[float]) -> list[float]:
+        ordered = sorted(amounts) or [0.0]
+        return [ordered[math.ceil(level * len(ordered)) - 1] for level in (0.25, 0.75)]
+
+    @cache
+    def limits(fence, scope: tuple, error: float) -> tuple[float, ...]:
+        numerator, denominator = RATIOS[fence.ratio]
+        amounts = [row[numerator] / row[denominator] for row in in_scope[scope]]
+        nonzero = list(filter(None, amounts))
+        (lower, upper), (small, large) = quartiles(amounts), quartiles(nonzero)
+        lower, upper, share = lower * (1 - error), upper * (1 + error), len(nonzero) / len(amounts)
+        scale = (share * small if fence.rare_is_suspect else large) * (1 - RELATIVE_ERROR + error)
+        reach = fence.spreads * (upper - lower + (1 - share) * scale)
+        own = (lower - reach if fence.two_sided else -math.inf, upper + reach)
+        wider = limits(fence, scope[:-1], error) if scope else own
+        return tuple((len(amounts) * a + 10 * b) / (len(amounts) + 10) for a, b in zip(own, wider))
+
+    def passes(row: dict, fence, error: float) -> bool:
+        count, total = (row[name] for name in RATIOS[fence.ratio])
+        low, high = limits(fence, groups[row["doc_id"]], error)
+        return low <= (count - 2 * math.sqrt(count) * fence.rare_is_suspect) / total <= high
+
+    def keeps(row: dict, error: float) -> bool:
+        return all(passes(row, fence, error) for fence in QUALITY_RULES.fences)
+
+    outcomes = Counter(
+        (keeps(row, 0), keeps(row, 2.1 * RELATIVE_ERROR), row["kept"]) for row in in_scope[()]
+    )
+    assert all(strict <= kept <= lenient for strict, lenient, kept in outcomes)
+    assert outcomes[False, False, False] + outcomes[True, True, True] >= 0.99 * outcomes.total()
+
+
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     rng = random.Random(5)
     amounts = sorted([0.0] * 200 + [rng.lognormvariate(0, 4) for _ in range(1800)])

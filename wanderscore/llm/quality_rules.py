@@ -3,6 +3,9 @@
 A fixed cutoff that suits English prose rejects ordinary German. Here each ratio is sketched per
 group, and a document fails if it lies far outside its own group's quartiles. Unlike a cut at some
 percentile, such fences take nothing from a group that is clean.
+
+No fence has a value of its own. Where a ratio is mostly zero its quartiles coincide, and the spread
+comes from the quartiles of its other values instead.
 """
 
 from __future__ import annotations
@@ -14,52 +17,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderscore.llm.documents import wrap_rows
-from wanderscore.llm.quantile_sketch import merge, quantiles, sketch
-from wanderscore.llm.text_statistics import ratio, text_counts
+from wanderscore.llm.quantile_sketch import RELATIVE_ERROR, merge, quantiles, sketch
+from wanderscore.llm.text_statistics import RATIOS, ratio, text_counts
 from wanderscore.operators.joins import lookup
 from wanderscore.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Fence:
-    """A rule on one of the ``text_statistics.RATIOS``.
+    """A rule on one of the ``text_statistics.RATIOS``, so many ``spreads`` beyond its quartiles.
 
-    The spread between the quartiles counts as at least ``least_spread``, since some ratios are
-    zero in most documents. Low values fail only if ``two_sided``.
+    Low values fail only if ``two_sided``. If ``rare_is_suspect``, values above zero make room only
+    as far as they are common in the group; where few texts have any, those few may be the junk. A
+    text then passes if chance can explain its excess, as it can that of a stray symbol.
     """
 
     ratio: str
-    least_spread: float
+    spreads: float = 6.0
     two_sided: bool = False
+    rare_is_suspect: bool = False
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The fences, how many spreads beyond the quartiles they stand, and the two base rules."""
+    """The fences and the two base rules.
+
+    A group's limits are averaged with those of its language, and these with the corpus's. The wider
+    limits weigh as much as ``prior_size`` of the group's own documents.
+    """
 
     groups: Sequence[str] = ("lang", "source")
     fences: Sequence[Fence] = (
-        Fence("mean_word_length", least_spread=0.4, two_sided=True),
-        Fence("symbols_per_word", least_spread=0.03),
-        Fence("dup_line_share", least_spread=0.1),
-        Fence("repeat_word_share", least_spread=0.1),
-        Fence("capital_share", least_spread=0.04),
+        Fence("mean_word_length", two_sided=True),
+        Fence("symbols_per_word", spreads=3.0, rare_is_suspect=True),
+        Fence("dup_line_share"),
+        Fence("repeat_word_share"),
+        Fence("capital_share", rare_is_suspect=True),
     )
-    spreads: float = 3.0
-    min_group_size: int = 30
+    prior_size: int = 10
     min_words: int = 50
     max_repeat_percent: int = 50
 
 
 QUALITY_RULES = QualityRules()
 
+# So many standard deviations of a count are put down to chance.
+_CHANCE = 2
+
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QUALITY_RULES) -> DataFrame:
     """Each row's ``doc_id``, text counts, ``base_failed``, ``failed_fences`` and ``kept``.
 
-    A null or blank text has no words: it fails the base rules and shapes no threshold. A null
-    language or source is a group like any other. Repeated rows count, and are judged, each time.
-    A value that lies exactly on a fence passes.
+    A text that fails the base rules, as a null or blank one does, shapes no threshold. A very long
+    one is counted in full. A null language or source is a group like any other. Repeated rows
+    count, and are judged, each time; no rows give none. A value exactly on a fence passes.
     """
     counted = materialize(docs.select("doc_id", *_measures(rules)))
     judged = _with_verdicts(counted, rules)
@@ -79,21 +90,28 @@ def _measures(rules: QualityRules) -> list[Column]:
 def _with_verdicts(counted: DataFrame, rules: QualityRules) -> DataFrame:
     limits = materialize(thresholds(materialize(ratio_sketches(counted, rules)), rules))
     counts = F.col("counts")
-    base_failed = (counts["n_words"] < rules.min_words) | (
-        100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]
-    )
+    base_failed = _fails_base(rules)
 
-    def name_if_failed(name: str) -> Column:
-        within = ratio(name, counts).between(F.col(f"{name}.low"), F.col(f"{name}.high"))
-        return F.when(~within, name)
+    def name_if_failed(fence: Fence) -> Column:
+        value = ratio(fence.ratio, counts)
+        if fence.rare_is_suspect:
+            occurrences = counts[RATIOS[fence.ratio][0]]
+            value *= F.greatest(1 - F.try_divide(F.lit(_CHANCE), F.sqrt(occurrences)), F.lit(0.0))
+        own = F.col(fence.ratio)
+        return F.when(~value.between(own["low"], own["high"]), fence.ratio)
 
-    failed = F.array_compact(F.array(*(name_if_failed(fence.ratio) for fence in rules.fences)))
+    failed = F.array_compact(F.array(*map(name_if_failed, rules.fences)))
     kept = F.when(base_failed, False).otherwise(F.size(failed) == 0)
     return lookup(counted, limits, ["group"]).withColumns(
         {"base_failed": base_failed, "failed_fences": failed, "kept": kept}
     )
 
 
+def _fails_base(rules: QualityRules) -> Column:
+    n_words, n_repeats = F.col("counts.n_words"), F.col("counts.n_repeat_words")
+    return (n_words < rules.min_words) | (100 * n_repeats > rules.max_repeat_percent * n_words)
+
+
 def ratio_sketches(counted: DataFrame, rules: QualityRules = QUALITY_RULES) -> DataFrame:
     """A sketch per ``group`` and ``ratio`` from rows of ``group`` and ``counts``."""
     values = [
@@ -102,32 +120,52 @@ def ratio_sketches(counted: DataFrame, rules: QualityRules = QUALITY_RULES) -> D
         )
         for fence in rules.fences
     ]
-    rows = counted.where("counts.n_words > 0").select("group", F.inline(F.array(*values)))
+    rows = counted.where(~_fails_base(rules)).select("group", F.inline(F.array(*values)))
     return sketch(rows, ["group", "ratio"], "value")
 
 
 def thresholds(sketches: DataFrame, rules: QualityRules = QUALITY_RULES) -> DataFrame:
     """Per ``group``, a struct of ``low`` and ``high`` for each fence.
 
-    ``sketches`` may unite those of several batches. A group that is too small to speak for itself
-    takes the merged sketches of its language, and failing that those of the whole corpus.
+    ``sketches`` may unite those of several batches. They are merged for every *scope*: the corpus,
+    each language, and each group. The smaller a group, the more its wider scopes speak for it.
     """
     scopes = [F.slice("group", 1, depth) for depth in range(len(rules.groups) + 1)]
     scoped = sketches.withColumn("scope", F.explode(F.array(*scopes)))
     keys = ["scope", "ratio"]
-    quartiles = quantiles(merge(scoped, keys), keys, {"lower": 0.25, "upper": 0.75})
+    merged = merge(scoped, keys)
+    quartiles = quantiles(merged, keys, {"lower": 0.25, "upper": 0.75})
+    nonzero = quantiles(merged.where("bin IS NOT NULL"), keys, {"small": 0.25, "large": 0.75})
+    per_scope = (
+        quartiles.join(nonzero.withColumnRenamed("count", "n_nonzero"), keys, "left")
+        .groupBy("scope")
+        .agg(F.max("count").alias("count"), *map(_limits, rules.fences))
+    )
+
+    def blended(name: str, side: str) -> Column:
+        def narrow(wider: Column, own: Column) -> Column:
+            trust = own["count"] / (own["count"] + rules.prior_size)
+            return F.coalesce(wider + trust * (own[name][side] - wider), own[name][side])
 
-    def limits(fence: Fence) -> Column:
-        spread = F.greatest(F.col("upper") - F.col("lower"), F.lit(fence.least_spread))
-        low = F.col("lower") - rules.spreads * spread if fence.two_sided else F.lit(0.0)
-        both = F.struct(low.alias("low"), (F.col("upper") + rules.spreads * spread).alias("high"))
-        return F.max(F.when(F.col("ratio") == fence.ratio, both)).alias(fence.ratio)
+        return F.aggregate("scopes", F.lit(None).cast("double"), narrow).alias(side)
 
-    usable = quartiles.where((F.col("count") >= rules.min_group_size) | (F.size("scope") == 0))
-    per_scope = usable.groupBy("scope").agg(F.struct(*map(limits, rules.fences)).alias("limits"))
+    names = [fence.ratio for fence in rules.fences]
+    widest_first = F.sort_array(F.collect_list(F.struct(F.size("scope"), "count", *names)))
+    limits = (F.struct(blended(name, "low"), blended(name, "high")).alias(name) for name in names)
     return (
         lookup(scoped.select("group", "scope").distinct(), per_scope, ["scope"], "inner")
         .groupBy("group")
-        .agg(F.max_by("limits", F.size("scope")).alias("limits"))
-        .select("group", "limits.*")
+        .agg(widest_first.alias("scopes"))
+        .select("group", *limits)
     )
+
+
+def _limits(fence: Fence) -> Column:
+    """A scope's own limits for a fence. Its quartiles are widened by the sketch's error."""
+    lower, upper = F.col("lower") / (1 + RELATIVE_ERROR), F.col("upper") / (1 - RELATIVE_ERROR)
+    share = F.col("n_nonzero") / F.col("count")
+    instead_of_zeros = share * F.col("small") if fence.rare_is_suspect else F.col("large")
+    reach = fence.spreads * (upper - lower + F.zeroifnull((1 - share) * instead_of_zeros))
+    low = lower - reach if fence.two_sided else F.lit(0.0)
+    both = F.struct(low.alias("low"), (upper + reach).alias("high"))
+    return F.max(F.when(F.col("ratio") == fence.ratio, both)).alias(fence.ratio)
