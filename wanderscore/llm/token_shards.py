@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import accumulate, chain
 from pathlib import Path
+from urllib.parse import urlencode
 from uuid import uuid4
 
 import numpy as np
@@ -35,6 +36,10 @@ _LOAD_BYTES = 2**20
 _LOAD_IDS = 2**18
 _LOAD_DOCUMENTS = 2**14
 
+# Hadoop's schemes for S3, and the settings for it that pyarrow takes under names of its own.
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+_S3_SETTINGS = {"region": "fs.s3a.endpoint.region", "endpoint_override": "fs.s3a.endpoint"}
+
 
 def write_token_shards(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_ids: int = 2**27
@@ -43,7 +48,8 @@ def write_token_shards(
 
     A null text is empty and so has only the end id. Null ids come last. Rows that share an id are
     all written, ordered by a hash of their text. No rows give a corpus without shards. A shard is
-    closed once it holds ``shard_ids`` ids. Fails if ``folder`` already holds a corpus.
+    closed once it holds ``shard_ids`` ids. Fails, before any work, if ``folder`` already holds a
+    corpus or cannot be written to.
     """
     spark = docs.sparkSession
     files = FileSystem(spark, folder)
@@ -52,8 +58,10 @@ def write_token_shards(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     if not 0 <= end_id < Encoder(definition).n_ids:
         raise ValueError(f"the tokenizer has no id {end_id}")
+    shard_folder = arrow_uri(spark, files.uri(f"{folder}/shards"))
+    store, path = arrow_fs.FileSystem.from_uri(shard_folder)
+    store.create_dir(path)
     shared = spark.sparkContext.broadcast({"definition": definition})
-    shard_folder = files.uri(f"{folder}/shards")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         # A worker keeps a broadcast value from task to task, and with it the words it has seen.
@@ -90,7 +98,7 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     as little-endian unsigned 32-bit integers.
     """
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    shard_folder = FileSystem(spark, folder).uri(f"{folder}/shards")
+    shard_folder = arrow_uri(spark, FileSystem(spark, folder).uri(f"{folder}/shards"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = arrow_fs.FileSystem.from_uri(shard_folder)
@@ -102,12 +110,24 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     return one_per_task.mapInArrow(read, _DOCUMENTS)
 
 
+def arrow_uri(spark: SparkSession, uri: str) -> str:
+    """A Hadoop URI as ``pyarrow.fs`` spells it, with the session's region and endpoint for S3.
+
+    Keys are not passed on; pyarrow finds them in the environment or the machine's role.
+    """
+    scheme, _, rest = uri.partition(":")
+    if scheme not in _S3_SCHEMES:
+        return uri
+    found = {own: spark.conf.get(f"spark.hadoop.{key}", None) for own, key in _S3_SETTINGS.items()}
+    options = urlencode({own: value for own, value in found.items() if value})
+    return f"s3:{rest}?{options}".removesuffix("?")
+
+
 def _write_partition(
     documents: Iterator[tuple[int | None, np.ndarray]], shard_folder: str, shard_ids: int
 ) -> Iterator[pa.RecordBatch]:
     """Write one sorted partition as shards, and describe each."""
     files, path = arrow_fs.FileSystem.from_uri(shard_folder)
-    files.create_dir(path)
     part, before = TaskContext.get().partitionId(), 0
     for first in documents:
         name = f"part-{part:06d}-{before:012d}-{uuid4().hex[:12]}.ids"
