@@ -24,7 +24,8 @@ BYTE_OF = {chr(byte): byte for byte in PRINTABLE} | {
     chr(256 + n): byte for n, byte in enumerate(sorted(set(range(256)).difference(PRINTABLE)))
 }
 
-AWKWARD = [*"ab é힣😀𒀀'.1\n\t\x00\u00a0\u2003\u3000\ufffd", "  ", " the", "'s", "<s>", "<|endoftext|>"]
+AWKWARD = [*"ab é힣😀𒀀'.1\n\t\x00\u00a0\u2003\u3000\ufffd"]
+AWKWARD += ["  ", " the", "'s", "<s>", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -132,7 +132,8 @@ def find_personal_data(
 
     A span has ``kind``, ``start``, ``end`` and ``score``. It counts code points from zero, the end
     excluded. Spans are ordered by recognizer, then start; those of different kinds may overlap. A
-    null or empty text has none. Rows are judged one by one, whatever their ids.
+    null or empty text has none, and a very long one is searched in full. Rows are judged one by
+    one, whatever their ids, and no rows give none.
     """
     text = F.coalesce("text", F.lit(""))
     found = (

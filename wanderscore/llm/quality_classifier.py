@@ -107,6 +107,7 @@ def score_documents(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """Each row's ``doc_id``, ``score`` from 0 to 1, and ``predicted``, which is 1 from one half.
 
     The score depends on the whole text and nothing else. A null text scores like an empty one.
+    Repeated rows are scored each time, and no rows give none.
     """
     scored = _with_features(docs.select("doc_id", "text")).select(
         "doc_id", model.score(F.col("features")).alias("score")

@@ -28,7 +28,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     ignored, and one without a path fits every path.
 
     Where none fits, as for a null or malformed URL, ``rule`` is null and the verdict is
-    ``default``. Repeated rows are judged each time.
+    ``default``. A very long URL is compared in full. Repeated rows are judged each time, and no
+    rows give none.
     """
     located = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     with Workspace() as space:
