@@ -47,7 +47,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out rows until the sources have their weights.
 
-    A row that is taken again keeps its id. Null is a source, and texts without words go.
+    A row that is taken again keeps its id. Null is a source, and texts without words go. Among
+    equally long texts, a seeded hash of id and text decides.
     """
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS))
 
@@ -55,7 +56,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(
     spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Write every row, repeats included, to shards; return its place, length and checksum there."""
+    """Write every row, repeats included, to shards; return its place, length and checksum there.
+
+    A null text has only the end id. Null ids come last, and a hash of the text orders equal ids.
+    """
     return export_tokens(docs, target)
 
 
