@@ -6,9 +6,10 @@ from statistics import median
 
 from pyspark.sql import functions as F
 
-from tests.support import frame, values
+from tests.support import frame, rows_moved, values
+from wanderscore.operators import statistics
 from wanderscore.operators.sampling import sample_per_group
-from wanderscore.operators.statistics import exact_median, impute_mean
+from wanderscore.operators.statistics import column_medians, exact_median, impute_mean
 
 
 def test_medians_are_exact_for_groups_of_any_size_and_shape(spark):
@@ -32,6 +33,15 @@ def test_whole_numbers_may_have_a_fractional_median(spark):
     assert values(exact_median(halves, ["half"], "id"), "median") == [1.5, 5.5]
 
 
+def test_the_medians_of_several_columns_are_exact_in_small_and_large_groups(spark, monkeypatch):
+    monkeypatch.setattr(statistics, "_FITS_IN_A_TASK", 3)
+    rows = [("small", 1.0, None), ("small", 2.0, 7.0), *(("large", n * n, None) for n in range(6))]
+    table = frame(spark, "key string, x double, y double", rows)
+    sizes = table.groupBy("key").agg(F.count("*").alias("n_rows"))
+    medians = column_medians(table, ["key"], ("x", "y"), sizes)
+    assert values(medians, "key", "x", "y") == [("large", 6.5, None), ("small", 1.5, 7.0)]
+
+
 def test_nulls_are_filled_with_the_mean_of_all_rows_or_of_their_group(spark):
     rows = [(1, "a", 2.0), (2, "a", None), (3, "b", 8.0), (4, "c", None)]
     table = frame(spark, "id int, g string, x double", rows)
@@ -63,3 +73,11 @@ def test_identical_rows_are_drawn_one_by_one(spark):
     assert len(sample) == 7500
     # A third of the sample, give or take four standard deviations.
     assert abs(sample.count(-1) - 2500) < 160
+
+
+def test_only_the_undecided_band_of_a_large_group_is_ranked(spark):
+    table = spark.range(1_000_000).select(F.lit("g").alias("g"), (F.col("id") % 50).alias("item"))
+    with rows_moved(spark) as moved:
+        assert sample_per_group(table, ["g"], a_tenth, seed=0).count() == 100_000
+    # The band holds about 6,400 tickets, which are grouped once and ranked once.
+    assert moved["shuffled"] < 2 * 7000

@@ -3,10 +3,11 @@
 import math
 from datetime import datetime
 
-from tests.support import deliver, values
+from tests.support import deliver, delivered, rows_moved, values
 from wanderscore import schemas
 from wanderscore.plans.climate.cleaning import clean_records
 from wanderscore.plans.climate.queries import clean_climate_records, climate_penalties
+from wanderscore.plans.places.cleaning import repeated_entries
 from wanderscore.plans.places.queries import place_catalog_cleaning
 from wanderscore.schemas import PLACE_STATIC, RAW_CLIMATE
 from wanderscore.sources.folders import FolderTable
@@ -49,6 +50,20 @@ def test_each_fault_of_the_climate_records_is_mended_and_counted(spark, source,
     assert values(quarantine.read(), "station_id") == ["no state"]
 
 
+def test_any_one_temperature_in_fahrenheit_converts_them_all(spark, source, target):
+    rows = [record(f"s{n}", -40.0, max_temp_month=10.0) for n in range(3)]
+    deliver(source, RAW_CLIMATE, [*rows, record("odd", -31.0, max_temp_month=50.0)])
+    assert values(clean_climate_records(spark, source, target=target), "n_converted") == [1]
+    odd = read_table(spark, f"{target}/cleaned", RAW_CLIMATE).where("station_id = 'odd'")
+    assert values(odd, "average_monthly_temp", "max_temp_month") == [(-35.0, 10.0)]
+
+
+def test_the_cleaning_goes_over_the_records_five_times_at_most(spark, medium_data):
+    with rows_moved(spark) as moved:
+        n_groups = len(clean_climate_records(spark, medium_data).collect())
+    assert moved["read"] <= 5 * delivered(medium_data, RAW_CLIMATE).num_rows + 6 * n_groups
+
+
 def test_a_second_cleaning_replaces_the_first_and_feeds_the_climate_jobs(spark, source):
     for rows in ([record("a", 20.0)], [record("a", 22.0, write_date=MAY)]):
         deliver(source, RAW_CLIMATE, rows)
@@ -88,3 +103,16 @@ def test_places_are_merged_respelled_and_filled_in(spark, source, target):
     assert values(cleaned, "title_eng") == ["Bay", "Cape", "Dune", "Edge", "Ford", "Glen"]
     merged = FolderTable(spark, f"{target}/merged_places").read()
     assert values(merged, "place_id", "original_id") == [("b", "a")]
+
+
+def test_places_are_compared_after_respelling_but_not_without_country_or_title(spark, source):
+    columns = ("place_id", "country_code", "state_code", "title_kor", "title_eng")
+    places = [
+        ("a", "JA", None, None, "Bay"),
+        ("b", " ja", "no_state", " ", "bay "),
+        *((name, "", None, None, "Cape") for name in "cd"),
+        *((name, "JA", None, "", " ") for name in "ef"),
+    ]
+    deliver(source, PLACE_STATIC, [dict(zip(columns, row), created=MAY) for row in places])
+    repeats = repeated_entries(read_table(spark, source, PLACE_STATIC))
+    assert values(repeats, "place_id", "original_id") == [("b", "a")]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, executed_plan, frame, settings, values
 from wanderscore.plans.flights.steps import latest_batch
 from wanderscore.schemas import RAW_FLIGHT_QUOTES
+from wanderscore.sources.conditions import has_text
 from wanderscore.sources.database import (
     NAMES_PREFIX,
     SETTINGS_PREFIX,
@@ -58,9 +59,11 @@ def test_the_database_sends_only_the_newest_batch(spark, url, small_data):
 
 
 def test_what_the_database_matches_loosely_is_checked_again(spark, url):
-    table = DatabaseTable(spark, url, "things")
-    table.append(frame(spark, "code string", [("a_%",), ("a_% ",), ("A_%",), ("a_%2",), ("abc",)]))
-    assert values(table.read_matching("code", "a_%"), "code") == ["a_%"]
+    codes = ["a_%", "a_% ", "A_%", "a_%2", "abc", "", "x' OR '{id}' <> '\\", "😀"]
+    table = DatabaseTable(spark, url, "things", "id")
+    table.append(frame(spark, "id int, code string", list(enumerate(codes))))
+    for code in ("a_%", *codes[-3:]):
+        assert values(table.scan(has_text("code", code)), "code") == [code]
 
 
 def test_a_database_may_have_its_own_names(spark, url):

@@ -1,9 +1,20 @@
 """What is particular to tables in folders."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, frame, ruin, settings, stop_before_commit, values
+from tests.support import (
+    executed_plan,
+    frame,
+    rows_moved,
+    ruin,
+    settings,
+    stop_before_commit,
+    values,
+)
+from wanderscore.sources.filesystem import FileSystem
 from wanderscore.sources.folders import FolderTable
 from wanderscore.sources.keyed import KeyedTable
 
@@ -25,6 +36,28 @@ def test_files_do_not_count_until_they_are_committed(spark, target):
     assert contents(table) == [("a", 1), ("c", 3)]
 
 
+def test_the_label_of_a_stopped_write_does_not_pass_to_the_next_one(spark, target):
+    table = FolderTable(spark, target)
+    with stop_before_commit(table.name):
+        table.append(rows(spark, ("a", 1)), "stopped")
+    assert not table.has("stopped")
+    table.append(rows(spark, ("b", 2)), "next")
+    assert table.append(rows(spark, ("a", 1)), "stopped") == 1
+    assert table.has("stopped") and contents(table) == [("a", 1), ("b", 2)]
+
+
+@pytest.mark.parametrize("has_hard_links", [True, False])
+def test_a_published_file_is_never_replaced(spark, target, monkeypatch, has_hard_links):
+    if not has_hard_links:
+        monkeypatch.setattr(FileSystem, "_link", lambda *_: False)
+    files = FileSystem(spark, target)
+    files.publish_text(f"{target}/claim", "first")
+    with pytest.raises(FileExistsError):
+        files.publish_text(f"{target}/claim", "second")
+    assert files.read_text(f"{target}/claim") == "first"
+    assert not list(Path(target).glob("*draft*"))
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, target):
     table = FolderTable(spark, target)
     table.append(rows(spark, ("a", 1)))
@@ -87,6 +120,15 @@ def test_a_merge_reads_only_the_partitions_that_it_touches(spark, target):
     assert table.merge_latest(rows(spark, ("a", 3)), ["value"]) == 1
 
 
+def test_a_merge_shuffles_only_the_keys_that_it_touches(spark, target):
+    table = KeyedTable(spark, target, ["key"], F.length("key"))
+    table.merge_latest(rows(spark, *((f"{n:04d}", 1) for n in range(5000))), ["value"])
+    with rows_moved(spark) as moved:
+        table.merge_latest(rows(spark, ("0007", 2), ("0008", 0), ("9999", 3)), ["value"])
+    assert 0 < moved["shuffled"] < 10
+    assert values(table.read().groupBy("value").count(), "count") == [1, 1, 4999]
+
+
 def test_a_read_after_a_merge_is_a_plain_scan(spark, target):
     table = KeyedTable(spark, target, ["key"], F.col("key"))
     odd_keys = [("a/b=c%20 한", 1), ("", 1), (None, 1)]

@@ -1,6 +1,9 @@
 """What every kind of table promises, whether it lies in a folder or in a database."""
 
+from concurrent.futures import ThreadPoolExecutor
+from copy import copy
 from datetime import datetime
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +11,9 @@ from pyspark.sql import functions as F
 from tests.awkward_tables import SKIPPED_HOUR, TEXTS
 from tests.support import assert_same_rows, frame, values
 from wanderscore.errors import ConcurrentWriteError
+from wanderscore.sources.conditions import compare
 from wanderscore.sources.database import DatabaseTable, embedded_database
+from wanderscore.sources.filesystem import FileSystem
 from wanderscore.sources.folders import FolderTable
 from wanderscore.sources.formats import CSV, JSON_LINES, PARQUET
 
@@ -70,6 +75,47 @@ def test_a_replacement_from_a_stale_read_fails_and_can_be_retried(spark, table):
     assert values(table.read(), "id") == [1, 2]
 
 
+@pytest.mark.parametrize("write", ["append", "replace"])
+def test_of_two_writes_that_reach_their_commit_together_exactly_one_fails(spark, table, write):
+    table.append(numbers(spark, 0))
+    in_folder = isinstance(table, FolderTable)
+    owner, last_step = (FileSystem, "_link") if in_folder else (DatabaseTable, "_claim")
+    commit, together = getattr(owner, last_step), Barrier(2, timeout=60)
+
+    def commit_together(*arguments):
+        together.wait()
+        return commit(*arguments)
+
+    def run(number: int) -> int:
+        return getattr(copy(table), write)(numbers(spark, number), f"run-{number}")
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(2) as pool:
+        patch.setattr(owner, last_step, commit_together)
+        outcomes = {number: pool.submit(run, number) for number in (1, 2)}
+    (winner,) = (number for number, outcome in outcomes.items() if not outcome.exception())
+    loser, earlier = 3 - winner, [0] if write == "append" else []
+    assert isinstance(outcomes[loser].exception(), ConcurrentWriteError)
+    assert values(table.read(), "id") == [*earlier, winner]
+    assert (run(winner), run(loser)) == (0, 1)
+
+
+def test_a_replacement_fails_after_another_that_kept_the_number_of_rows(spark, table):
+    table.append(numbers(spark, 1))
+    rival, stale = copy(table), table.read()
+    rival.replace(numbers(spark, 2))
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(stale)
+    assert values(table.read(), "id") == [2]
+
+
+def test_an_append_is_read_back_also_after_a_rewrite(spark, table):
+    table.append(numbers(spark, 1), "run-1")
+    table.append(numbers(spark, 20, 30), "run-2")
+    assert values(table.read_back("run-2", compare("id", ">", 10)), "id") == [20, 30]
+    table.replace(table.read().select((F.col("id") + 1).alias("id")))
+    assert values(table.read_back("run-2", compare("id", ">", 10)), "id") == [21, 31]
+
+
 def test_a_write_that_fails_halfway_changes_nothing(spark, table):
     table.append(numbers(spark, 1))
     failing = F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("lost").cast("long"))

@@ -4,6 +4,7 @@ import importlib
 import importlib.util
 import itertools
 import math
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wanderscore.sources.database import DatabaseTable
 from wanderscore.sources.filesystem import FileSystem
 
 
@@ -137,6 +139,38 @@ def stop_before_commit(table: str, after: int = 0):
         yield
 
 
+@contextmanager
+def database_queries():
+    """Gather the SQL that the library has a database compute answers with during a block."""
+    load, queries = DatabaseTable._load, []
+
+    def note_and_load(table: DatabaseTable, relation: str, *ranges):
+        if relation.startswith("(SELECT"):
+            queries.append(relation)
+        return load(table, relation, *ranges)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DatabaseTable, "_load", note_and_load)
+        yield queries
+
+
+@contextmanager
+def rows_moved(spark):
+    """Count the rows that this thread's jobs have ``read`` and ``shuffled`` when a block ends."""
+    context, group, counts = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def ruin(folder: str | Path, pattern: str) -> None:
     """Corrupt files on purpose, so that any attempt to read them fails."""
     files = list(Path(folder).glob(pattern))

@@ -6,7 +6,6 @@ import pytest
 
 from tests.support import executed_plan, settings
 from wanderscore.functions.dates import timestamp
-from wanderscore.operators.sampling import place_in_file
 from wanderscore.plans.exchange.summary import rate_figures
 from wanderscore.plans.flights import fares
 from wanderscore.plans.flights.batches import latest_batch
@@ -15,7 +14,7 @@ from wanderscore.plans.flights.quotes import read_quotes
 from wanderscore.plans.flights.round_trips import airport_fares
 from wanderscore.plans.places.matching import read_histories
 from wanderscore.plans.places.scores import place_snapshot, read_scored_places
-from wanderscore.plans.weather.summary import outlook, with_texts
+from wanderscore.plans.weather.summary import outlook, read_outlook, with_texts
 from wanderscore.rules import DEFAULT_CLOCK
 from wanderscore.schemas import PLACE_STATIC, RAW_CLIMATE, RAW_EXCHANGE, WEATHER_HISTORY
 from wanderscore.sources.locations import read_table
@@ -77,10 +76,12 @@ def test_quotes_are_read_once_to_convert_their_fares(spark, medium_data):
     assert plan.count("raw_flight_quotes") == 1 and n_shuffles(plan) == 0
 
 
-def test_scanned_rows_can_be_sampled_without_counting_their_copies(spark, medium_data):
-    raw = read_table(spark, medium_data, RAW_CLIMATE)
-    assert raw.select(place_in_file(raw)).distinct().count() == raw.count()
-    assert place_in_file(spark.range(3)) is None
+def test_next_month_reaches_the_scan_as_one_range_a_year(spark, medium_data):
+    plan = final_plan(read_outlook(spark, medium_data, DEFAULT_CLOCK))
+    (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan)
+    for year in range(2017, 2025):
+        start, end = (f"(measure_date,{year}-{month}-01T00:00)" for month in ("02", "03"))
+        assert f"And(GreaterThanOrEqual{start},LessThan{end})" in pushed
 
 
 def test_ids_are_not_numbered_in_a_single_task(spark, medium_data):

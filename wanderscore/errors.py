@@ -16,6 +16,23 @@ class ConcurrentWriteError(RuntimeError):
         super().__init__(f"{table} was changed by another writer after it was read")
 
 
+class ChangedFileError(ValueError):
+    """Delivered files hold other rows than when they were taken in."""
+
+    def __init__(self, paths: list[str]):
+        super().__init__(
+            f"changed after they were taken in: {', '.join(paths)}; restore them, and deliver new"
+            " rows under new names"
+        )
+
+
+class MirrorMismatchError(RuntimeError):
+    """A source lacks rows that its mirror holds, or sent fewer rows than it had counted."""
+
+    def __init__(self, table: str, months: list[str]):
+        super().__init__(f"{table} lost or changed rows of the write months {', '.join(months)}")
+
+
 class JobsFailedError(RuntimeError):
     """Some jobs of a run failed, and the jobs that need their output were not started."""
 

@@ -52,6 +52,14 @@ def run_stamp(clock: datetime) -> str:
     return clock.strftime("%Y%m%d%H%M%S")
 
 
+def parse_run_stamp(stamp: Column) -> Column:
+    """The time that a ``run_stamp`` stands for; null unless it is 14 digits of a real time."""
+    fields = [F.substring(stamp, 1, 4), *(F.substring(stamp, at, 2) for at in range(5, 15, 2))]
+    time = F.try_make_timestamp_ntz(*(field.try_cast("int") for field in fields))
+    # Spark would accept the year 0, and a 60th second.
+    return F.when(stamp.rlike(r"\A(?!0000)[0-9]{12}[0-5][0-9]\z"), time)
+
+
 def next_month(clock: datetime) -> int:
     """The month of the year after the clock's; January follows December."""
     return clock.month % 12 + 1

@@ -4,70 +4,63 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wanderscore.operators.joins import lookup
-from wanderscore.operators.numbering import number_rows
-from wanderscore.sources.scratch import materialize
+from wanderscore.sources.scratch import Workspace, materialize
 
 _COPIES_PER_CHUNK = 10_000
 
-# A group's shortlist is too short with a probability below exp(-_CONFIDENCE).
+# A group's last winner lies outside its band with a probability below 2 * exp(-_CONFIDENCE).
 _CONFIDENCE = 50.0
 
 
-def place_in_file(rows: DataFrame) -> Column | None:
-    """A hash of each row's file name and place there; None unless the rows are a scan of files."""
-    try:
-        origin = rows.metadataColumn("_metadata")
-        place = F.xxhash64(origin["file_name"], origin["row_index"])
-        rows.select(place)
-    except AnalysisException:
-        return None
-    return place
-
-
 def sample_per_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    size: Callable[[Column], Column],
-    seed: int,
-    distinct: bool = False,
+    rows: DataFrame, keys: Sequence[str], size: Callable[[Column], Column], seed: int
 ) -> DataFrame:
     """Draw ``size(n_rows)`` rows from each group without replacement, and add its ``n_rows``.
 
-    Every row gets a random ticket and the lowest tickets win. Tickets are hashed from the rows'
-    contents, so the sample does not depend on partitioning or on retried tasks. Only rows whose
-    ticket can win are sorted (Meng, "Scalable Simple Random Sampling", ICML 2013).
+    Every row gets a random ticket and the lowest tickets win. A ticket is hashed from the seed, the
+    row's values and its number among equal rows. So the sample depends neither on files and their
+    names nor on partitioning or retried tasks, and ``rows`` is read once, to count the equal ones.
 
-    If the rows are ``distinct``, as ``place_in_file`` makes them, the others are dropped as they
-    are read. Otherwise equal rows must be counted first, to give each a ticket of its own.
+    Low tickets are sure to win and high ones to lose. Only the band between them, which grows with
+    the square root of a group, is ranked (Meng, "Scalable Simple Random Sampling", ICML 2013).
     """
-    rows = rows.na.drop(subset=keys)
-    groups = materialize(rows.groupBy(*keys).agg(F.count("*").alias("n_rows")))
-    entrants = rows if distinct else _one_row_per_copy(rows)
-
-    n_rows = F.col("n_rows")
-    share, slack = size(n_rows) / n_rows, _CONFIDENCE / n_rows
-    ticket = F.xxhash64(F.lit(seed), *entrants.columns) / 2.0**64 + 0.5
-    shortlist = (
-        lookup(entrants.withColumn("_ticket", ticket), groups, keys)
-        .where(F.col("_ticket") <= share + slack + F.sqrt(slack * (slack + 2 * share)))
-        .select(*rows.columns, "n_rows", "_ticket")
+    counted = rows.na.drop(subset=keys).groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    entrants = _one_row_per_copy(materialize(counted)).select(
+        *rows.columns, F.xxhash64(F.lit(seed), *rows.columns, "_copy").alias("_ticket")
     )
-    drawn = number_rows(shortlist, ["_ticket"], "_draw", within=keys)
-    return drawn.where(F.col("_draw") <= size(n_rows)).drop("_ticket", "_draw")
+
+    n_rows, ticket = F.col("n_rows"), F.col("_ticket")
+    share, chance = size(n_rows) / n_rows, ticket / 2.0**64 + 0.5
+    above, below = _CONFIDENCE / n_rows, 2 * _CONFIDENCE / 3 / n_rows
+    may_win = chance <= share + above + F.sqrt(above * (above + 2 * share))
+    is_sure = (share >= 1) | (chance < share + below - F.sqrt(below * (below + 3 * share)))
+
+    with Workspace() as space:
+        groups = space.materialize(entrants.groupBy(*keys).agg(F.count("*").alias("n_rows")))
+        last_winners = materialize(
+            lookup(entrants, groups, keys, "inner")
+            .where(may_win)
+            .groupBy(*keys, n_rows, F.when(~is_sure, ticket).alias("_ticket"))
+            .agg(F.count("*").alias("_holders"))
+            .withColumn("_draw", F.sum("_holders").over(Window.partitionBy(*keys).orderBy(ticket)))
+            .where(F.col("_draw") <= size(n_rows))
+            .groupBy(*keys, n_rows)
+            .agg(F.max(ticket).alias("_last"))
+        )
+    wins = is_sure | (ticket <= F.col("_last"))
+    return lookup(entrants, last_winners, keys, "inner").where(wins).select(*rows.columns, n_rows)
 
 
-def _one_row_per_copy(rows: DataFrame) -> DataFrame:
-    """Tell identical rows apart by a ``_copy`` number; many copies are spread over tasks."""
-    first = F.col("_first")
-    chunk_starts = F.sequence(F.lit(1), F.col("_copies"), F.lit(_COPIES_PER_CHUNK))
-    chunk = F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, F.col("_copies")))
-    copies = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    chunks = copies.withColumn("_first", F.explode(chunk_starts))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunks.repartition(tasks, *chunks.columns)
-    return spread.select(*rows.columns, F.explode(chunk).alias("_copy"))
+def _one_row_per_copy(counted: DataFrame) -> DataFrame:
+    """Tell equal rows apart by a ``_copy`` number. Those of a crowd are spread over tasks."""
+    copies, first, step = F.col("_copies"), F.col("_first"), F.lit(_COPIES_PER_CHUNK)
+    later = F.explode(F.sequence(step + 1, copies, step))
+    crowds = counted.where(copies > step).withColumn("_first", later)
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = crowds.repartition(tasks, *crowds.columns)
+    numbers = F.explode(F.sequence(first, F.least(first + step - 1, copies)))
+    return counted.withColumn("_first", F.lit(1)).union(spread).withColumn("_copy", numbers)

@@ -15,6 +15,9 @@ from wanderscore.sources.scratch import materialize
 _FIRST_BIN_WIDTH = 0.02
 _PARTS = 2**16
 
+# The most rows of a group whose values one task is trusted to hold.
+_FITS_IN_A_TASK = 100_000
+
 
 def impute_mean(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
     """Fill a column's nulls with its mean over all rows, or over the row's group."""
@@ -48,6 +51,24 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         binned = lookup(values, unsettled, keys, "inner").withColumn("_bin", part)
 
 
+def column_medians(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], sizes: DataFrame
+) -> DataFrame:
+    """Each group's exact median of several columns, under their names. No key may be null.
+
+    ``sizes`` gives each group's ``n_rows``, or more. All small groups take one pass together, and
+    only the large ones are left to ``exact_median``.
+    """
+    large = sizes.where(F.col("n_rows") > _FITS_IN_A_TASK).select(*keys)
+    medians = [F.median(name).alias(name) for name in columns]
+    if large.isEmpty():
+        return rows.groupBy(*keys).agg(*medians)
+    values = lookup(rows, large, keys, "left_semi").unpivot(keys, columns, "_column", "_amount")
+    by_column = exact_median(values, [*keys, "_column"], "_amount")
+    of_large = by_column.groupBy(*keys).pivot("_column", list(columns)).max("median")
+    return lookup(rows, large, keys, "left_anti").groupBy(*keys).agg(*medians).unionByName(of_large)
+
+
 def _find_middle(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's ``median`` if its bins settle it, or else the range of the bin that holds it."""
     group = Window.partitionBy(*keys)

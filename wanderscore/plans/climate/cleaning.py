@@ -3,28 +3,39 @@
 from __future__ import annotations
 
 import logging
+import operator
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wanderscore.functions.dates import month_start
+from wanderscore.operators.joins import lookup
 from wanderscore.operators.latest import top_n_per_key
+from wanderscore.operators.statistics import column_medians
 from wanderscore.plans.climate.archive import (
     RECORD_ORDER,
     STATION_MONTH,
     is_unplaced,
     with_finite_measures,
 )
-from wanderscore.plans.climate.normals import REGION_MONTH, monthly_scores
-from wanderscore.plans.climate.trends import with_fahrenheit_check
-from wanderscore.schemas import RAW_CLIMATE, TEMPERATURES
+from wanderscore.plans.climate.normals import (
+    REGION_MONTH,
+    has_any_measure,
+    is_recent,
+    with_calendar,
+    with_scores,
+)
+from wanderscore.schemas import MEASURES, RAW_CLIMATE, TEMPERATURES
 from wanderscore.sources.folders import FolderTable
-from wanderscore.sources.locations import cleaned_table
+from wanderscore.sources.locations import cleaned_folder
 from wanderscore.sources.scratch import Workspace, materialize
 
 logger = logging.getLogger(__name__)
 
+# A temperature within so many degrees of its region's median for the month is never converted.
+_PLAUSIBLE_GAP = 15
+
 
 class Cleaning(NamedTuple):
     """How the scores change, and how many rows were kept, quarantined, superseded and converted."""
@@ -37,45 +48,73 @@ def clean_records(raw: DataFrame, folder: str) -> Cleaning:
     """Replace the cleaned records and their quarantine in ``folder``.
 
     NaN and infinite measures become null, records without a region or date are set aside, and only
-    a station's current record of a month stays. What then seems to be in °F is converted.
+    a station's current record of a month stays. If any of a record's temperatures then seems to be
+    in °F, all are converted. Such records are stored in subfolders of their own, for review.
     """
-    spark = raw.sparkSession
-    table = cleaned_table(spark, folder, RAW_CLIMATE)
-    records = with_finite_measures(raw)
-    in_celsius = {
-        name: F.when(F.col("is_suspect"), (F.col(name) - 32) * 5 / 9).otherwise(F.col(name))
-        for name in TEMPERATURES
-    }
-    with Workspace() as space:
-        checked = with_fahrenheit_check(space.materialize(_current(records.where(~is_unplaced()))))
-        n_kept = table.replace(checked.withColumns(in_celsius).select(RAW_CLIMATE.schema.names))
-        counts = materialize(
-            checked.groupBy(*REGION_MONTH).agg(
-                F.count("*").alias("n_rows"), F.count_if("is_suspect").alias("n_converted")
-            )
-        )
+    spark, keys, columns = raw.sparkSession, list(REGION_MONTH), RAW_CLIMATE.schema.names
+    path = f"{cleaned_folder(folder)}/{RAW_CLIMATE.name}"
+    table = FolderTable(spark, path, partition_by=["converted"], rebalance=False)
     quarantine = FolderTable(spark, f"{folder}/climate_quarantine")
-    n_quarantined = quarantine.replace(records.where(is_unplaced()))
+
+    records = with_calendar(with_finite_measures(raw)).withColumn("unplaced", is_unplaced())
+    before = materialize(_scored_groups(records.where("NOT unplaced")))
+    with Workspace() as space:
+        remaining = space.materialize(_without_superseded(records), partition_by="unplaced")
+        current = remaining.where("NOT unplaced")
+        medians = space.materialize(column_medians(current, keys, TEMPERATURES, sizes=before))
+        n_kept = table.replace(_in_celsius(current, medians).select(*columns, "converted"))
+        n_quarantined = quarantine.replace(remaining.where("unplaced").select(columns))
+    after = materialize(
+        _scored_groups(with_calendar(table.read()), n_converted=F.count_if("converted"))
+    )
 
     n_rows = {
         "kept": n_kept,
         "quarantined": n_quarantined,
-        "superseded": raw.count() - n_kept - n_quarantined,
-        "converted": counts.agg(F.sum("n_converted")).first()[0] or 0,
+        "superseded": _total(before, "n_rows") - n_kept,
+        "converted": _total(after, "n_converted"),
     }
     logger.info("climate records cleaned: %s", n_rows)
-    before, after = _scores(records, "raw_score"), _scores(table.read(), "clean_score")
-    keys = list(REGION_MONTH)
-    return Cleaning(counts.join(before, keys, "left").join(after, keys, "left"), n_rows)
+    changes = after.join(before.select(*keys, F.col("score").alias("raw_score")), keys, "left")
+    scores = ("raw_score", F.col("score").alias("clean_score"))
+    return Cleaning(changes.select(*keys, "n_rows", "n_converted", *scores), n_rows)
+
+
+def _without_superseded(records: DataFrame) -> DataFrame:
+    """Each station's last record of a month, and all that are unplaced or lack a station."""
+    stands_alone = F.col("unplaced") | F.isnull("station_id")
+    versions = records.withColumn("alone", F.when(stands_alone, F.monotonically_increasing_id()))
+    return top_n_per_key(versions, [*STATION_MONTH, "alone"], RECORD_ORDER, 1).drop("alone", "rank")
+
+
+def _in_celsius(records: DataFrame, medians: DataFrame) -> DataFrame:
+    """Mend the records with a temperature far from its median, but near it if read as °F.
+
+    Medians are used because these very records pull a mean toward themselves.
+    """
+    celsius = {name: (F.col(name) - 32) * 5 / 9 for name in TEMPERATURES}
+
+    def seems_fahrenheit(name: str) -> Column:
+        usual = F.col("usual")[name]
+        gap = F.abs(F.col(name) - usual)
+        return (gap > _PLAUSIBLE_GAP) & (F.abs(celsius[name] - usual) < gap / 2)
+
+    usual = medians.select(*REGION_MONTH, F.struct(*TEMPERATURES).alias("usual"))
+    converted = reduce(operator.or_, map(seems_fahrenheit, TEMPERATURES)).eqNullSafe(True)
+    judged = lookup(records, usual, REGION_MONTH).withColumn("converted", converted)
+    return judged.withColumns(
+        {name: F.when(judged.converted, celsius[name]).otherwise(F.col(name)) for name in celsius}
+    )
 
 
-def _current(records: DataFrame) -> DataFrame:
-    """Each station's last record of a month. Nothing supersedes a record without a station."""
-    has_station = F.col("station_id").isNotNull()
-    versions = records.where(has_station).withColumn("month_start", month_start("measure_date"))
-    winners = top_n_per_key(versions, STATION_MONTH, RECORD_ORDER, 1).select(records.columns)
-    return winners.unionByName(records.where(~has_station))
+def _scored_groups(records: DataFrame, **more: Column) -> DataFrame:
+    """Per region and month, its ``n_rows`` of all years and the ``score`` of the recent ones."""
+    means = {name: F.avg(F.when(is_recent(), F.col(name))) for name in MEASURES}
+    aggregates = {"n_rows": F.count("*"), **more, **means}.items()
+    groups = records.groupBy(*REGION_MONTH).agg(*(own.alias(name) for name, own in aggregates))
+    score = F.when(has_any_measure(), F.nanvl("score", F.lit(None))).alias("score")
+    return with_scores(groups).select(*REGION_MONTH, "n_rows", *more, score)
 
 
-def _scores(records: DataFrame, name: str) -> DataFrame:
-    return monthly_scores(records).select(*REGION_MONTH, F.nanvl("score", F.lit(None)).alias(name))
+def _total(groups: DataFrame, column: str) -> int:
+    return groups.agg(F.sum(column)).first()[0] or 0

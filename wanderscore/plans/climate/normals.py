@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from wanderscore.functions.dates import month_start, timestamp
 from wanderscore.functions.weather import climate_profile, penalties, weather_reason, weather_score
-from wanderscore.operators.sampling import place_in_file, sample_per_group
+from wanderscore.operators.sampling import sample_per_group
 from wanderscore.rules import WEATHER_RULES, WeatherRules
-from wanderscore.schemas import MEASURES
+from wanderscore.schemas import MEASURES, RAW_CLIMATE
+from wanderscore.sources.conditions import compare
 from wanderscore.sources.folders import FolderTable
+from wanderscore.sources.locations import Location, read_table
 
 REGION = ("country", "state")
 REGION_MONTH = (*REGION, "month_of_year")
@@ -27,6 +29,14 @@ def is_recent(rules: WeatherRules = WEATHER_RULES) -> Column:
     return F.col("measure_date") > timestamp(rules.measured_after)
 
 
+def read_recent_climate(
+    spark: SparkSession, source: Location, rules: WeatherRules = WEATHER_RULES
+) -> DataFrame:
+    """The records for which ``is_recent`` holds. A database neither sends nor counts the others."""
+    recent = compare("measure_date", ">", rules.measured_after)
+    return read_table(spark, source, RAW_CLIMATE, recent)
+
+
 def has_any_measure() -> Column:
     """Whether at least one of the measure columns has a value."""
     return F.coalesce(*MEASURES).isNotNull()
@@ -84,11 +94,9 @@ def sampled_temperatures(
     def sample_size(n_rows: Column) -> Column:
         return F.greatest(F.ceil(n_rows / one_in), F.lit(at_least))
 
-    place = place_in_file(raw)
-    measured = observations(raw.withColumn("place", F.lit(0) if place is None else place))
-    measured = measured.select(*REGION_MONTH, TEMPERATURE, "place").na.drop()
+    measured = observations(raw).select(*REGION_MONTH, TEMPERATURE).na.drop()
     return (
-        sample_per_group(measured, REGION_MONTH, sample_size, seed, distinct=place is not None)
+        sample_per_group(measured, REGION_MONTH, sample_size, seed)
         .groupBy(*REGION_MONTH, "n_rows")
         .agg(F.count("*").alias("n_sampled"), F.avg(TEMPERATURE).alias("sample_mean"))
     )

@@ -39,7 +39,8 @@ def clean_climate_records(
 
 def climate_normals(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Store every region's mean measures per month, so that later runs need not rescan records."""
-    means = normals.monthly_normals(normals.observations(read_table(spark, source, RAW_CLIMATE)))
+    recent = normals.read_recent_climate(spark, source)
+    means = normals.monthly_normals(normals.observations(recent))
     table = normals.normals_table(spark, output_folder(spark, target))
     table.replace(means.withColumn("place_average", place_temperature()))
     return table.read()
@@ -47,14 +48,14 @@ def climate_normals(spark: SparkSession, source: str, *, target: str | None = No
 
 def climate_penalties(spark: SparkSession, source: str) -> DataFrame:
     """Apply the weather rules to every region in all twelve months."""
-    scores = normals.monthly_scores(read_table(spark, source, RAW_CLIMATE))
+    scores = normals.monthly_scores(normals.read_recent_climate(spark, source))
     penalties = (penalty.name for penalty in PENALTIES)
     return scores.select(*REGION_MONTH, "profile", *penalties, "score", "reason_bad")
 
 
 def sampled_climate_normals(spark: SparkSession, source: str, *, seed: int = 0) -> DataFrame:
     """Preview the temperature normals from a random tenth of each region's and month's records."""
-    return normals.sampled_temperatures(read_table(spark, source, RAW_CLIMATE), seed)
+    return normals.sampled_temperatures(normals.read_recent_climate(spark, source), seed)
 
 
 def climate_corrections_upsert(
@@ -70,12 +71,12 @@ def climate_corrections_upsert(
     the table is created from the records stored before it.
     """
     months = StationMonths(spark, output_folder(spark, target))
-    raw, files = read_unseen(spark, source, RAW_CLIMATE, months.table.taken())
+    raw, receipt, _ = read_unseen(spark, source, RAW_CLIMATE, by=months.table)
     if not months.table.exists():
         is_new = F.col("write_date") >= timestamp(since)
         months.merge(raw.where(F.col("write_date").isNull() | ~is_new))
         raw = raw.where(is_new)
-    months.merge(raw, taking=files)
+    months.merge(raw, taking=[receipt])
     return months.table.read().select(
         "station_id", "month_start", *REGION, TEMPERATURE, PRECIPITATION, "write_date"
     )
@@ -105,7 +106,7 @@ def climate_station_adjustment(spark: SparkSession, source: str) -> DataFrame:
 
 def climate_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """Show how far each month in each region lay from the normals that scores rest on."""
-    return trends.anomalies(read_table(spark, source, RAW_CLIMATE))
+    return trends.anomalies(normals.read_recent_climate(spark, source))
 
 
 def climate_fahrenheit_suspects(spark: SparkSession, source: str) -> DataFrame:

@@ -14,7 +14,8 @@ from wanderscore.operators.numbering import number_rows
 from wanderscore.plans.flights.quotes import OFFER, ROUTE, SHORT_NAMES, usable_quotes
 from wanderscore.rules import FLIGHT_RULES, FlightRules
 from wanderscore.schemas import RAW_FLIGHT_QUOTES
-from wanderscore.sources.locations import read_for_greatest, read_matching
+from wanderscore.sources.conditions import has_text
+from wanderscore.sources.locations import read_for_greatest, read_table
 from wanderscore.sources.scratch import materialize
 
 # A batch's id says nothing about time, so it only breaks ties.
@@ -33,10 +34,13 @@ def latest_batch(quotes: DataFrame, among: DataFrame | None = None) -> DataFrame
 
 
 def read_latest_batch(spark: SparkSession, source: str) -> DataFrame:
-    """The ``latest_batch`` of a source. A database chooses it itself, and sends no other."""
+    """The ``latest_batch`` of a source.
+
+    A database chooses it itself, sends no other, and spreads this one over all connections.
+    """
 
     def read_batch(batch: str) -> DataFrame:
-        quotes = read_matching(spark, source, RAW_FLIGHT_QUOTES, "api_call_id", batch)
+        quotes = read_table(spark, source, RAW_FLIGHT_QUOTES, has_text("api_call_id", batch))
         return quotes.withColumnsRenamed(SHORT_NAMES)
 
     last_writes = read_for_greatest(spark, source, RAW_FLIGHT_QUOTES, "write_date")

@@ -24,13 +24,7 @@ from wanderscore.rules import DEFAULT_CLOCK
 from wanderscore.schemas import FLIGHT_PRICE_HISTORY, PLACE_STATIC, RAW_EXCHANGE, RAW_FLIGHT_QUOTES
 from wanderscore.sources.folders import FolderTable
 from wanderscore.sources.keyed import KeyedTable, by_date, by_hash
-from wanderscore.sources.locations import (
-    is_database,
-    open_table,
-    output_folder,
-    read_table,
-    read_unseen,
-)
+from wanderscore.sources.locations import open_table, output_folder, read_table, read_unseen
 from wanderscore.sources.scratch import materialize
 
 
@@ -162,16 +156,18 @@ def approx_distinct_offers(
 ) -> DataFrame:
     """Store a sketch of each day's offers, and estimate the offers per day and per thirty days.
 
-    A rerun merges in the files that have arrived since. A database is sketched anew in full.
+    A rerun merges in the files and appends that have arrived since. A database, or a table that has
+    been replaced, is sketched anew in full.
     """
     path = f"{output_folder(spark, target)}/offer_sketches"
     sketches = KeyedTable(spark, path, ["write_day"], by_date("write_day", "month"))
-    raw, files = read_unseen(spark, source, RAW_FLIGHT_QUOTES, sketches.taken())
+    raw, receipt, is_whole = read_unseen(spark, source, RAW_FLIGHT_QUOTES, by=sketches)
     arrived = coverage.daily_sketches(raw.withColumnsRenamed(SHORT_NAMES))
-    if is_database(source):
-        sketches.upsert(arrived)
+    if is_whole:
+        sketches.rebuild(arrived, taking=[receipt])
     else:
-        sketches.accumulate(arrived, {"n_quotes": F.sum, "sketch": F.hll_union_agg}, taking=files)
+        aggregates = {"n_quotes": F.sum, "sketch": F.hll_union_agg}
+        sketches.accumulate(arrived, aggregates, taking=[receipt])
     return coverage.offer_counts(sketches.read())
 
 

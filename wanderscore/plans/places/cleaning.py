@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wanderscore.functions.text import tidy_code
 from wanderscore.operators.joins import lookup
+from wanderscore.plans.places.quality import duplicates
 from wanderscore.plans.places.scores import score_places
 from wanderscore.rules import NO_STATE
 from wanderscore.sources.scratch import materialize
@@ -16,17 +17,23 @@ from wanderscore.sources.scratch import materialize
 CODES = ("country_code", "state_code", "airport1", "currency_unit")
 
 
+def repeated_entries(places: DataFrame) -> DataFrame:
+    """Each ``place_id`` that repeats an ``original_id`` once their codes and titles are respelled.
+
+    A place without a country, or without any title, repeats no other.
+    """
+    titles = {name: F.nullif(F.trim(name), F.lit("")) for name in ("title_kor", "title_eng")}
+    located = _respelled(places).where(F.isnotnull("country_code"))
+    return duplicates(located.withColumns(titles)).select("place_id", "original_id")
+
+
 def clean_places(places: DataFrame, merged: DataFrame) -> DataFrame:
     """The places that were not ``merged`` into another, with their codes respelled or filled in.
 
     A missing airport is the most frequent one of the region, and a missing currency that of the
     country. A code that merely matches no snapshot stays.
     """
-    respelled = (
-        lookup(places, merged, ["place_id"], "left_anti")
-        .withColumns({name: F.nullif(tidy_code(F.col(name)), F.lit("")) for name in CODES})
-        .withColumn("state_code", F.nullif("state_code", F.lit(NO_STATE.upper())))
-    )
+    respelled = _respelled(lookup(places, merged, ["place_id"], "left_anti"))
     airports = _most_frequent(respelled, "airport1", ["country_code", "state_code"])
     currencies = _most_frequent(respelled, "currency_unit", ["country_code"])
     filled = _fill(respelled, "airport1", ["country_code", "state_code"], airports)
@@ -53,6 +60,12 @@ def score_changes(
     )
 
 
+def _respelled(places: DataFrame) -> DataFrame:
+    codes = {name: F.nullif(tidy_code(F.col(name)), F.lit("")) for name in CODES}
+    codes["state_code"] = F.nullif(codes["state_code"], F.lit(NO_STATE.upper()))
+    return places.withColumns(codes)
+
+
 def _most_frequent(places: DataFrame, code: str, area: Sequence[str]) -> DataFrame:
     """Each ``area``, as a struct in which nulls are equal, with its ``usual`` code; ties go low."""
     return materialize(

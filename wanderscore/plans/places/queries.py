@@ -26,7 +26,7 @@ from wanderscore.sources.folders import FolderTable
 from wanderscore.sources.formats import JSON_LINES
 from wanderscore.sources.keyed import KeyedTable
 from wanderscore.sources.locations import (
-    cleaned_table,
+    cleaned_folder,
     open_table,
     output_folder,
     read_table,
@@ -146,8 +146,8 @@ def place_catalog_cleaning(
     places, folder = read_table(spark, source, PLACE_STATIC), output_folder(spark, target)
     current = materialize(current_scores(read_histories(spark, source), next_month(clock)))
     merged = FolderTable(spark, f"{folder}/merged_places")
-    merged.replace(quality.duplicates(places).select("place_id", "original_id"))
-    cleaned = cleaned_table(spark, folder, PLACE_STATIC)
+    merged.replace(cleaning.repeated_entries(places))
+    cleaned = open_table(spark, cleaned_folder(folder), PLACE_STATIC)
     cleaned.replace(cleaning.clean_places(places, merged.read()))
     return cleaning.score_changes(places, cleaned.read(), merged.read(), current)
 
@@ -189,15 +189,14 @@ def current_scores_upsert(
     the snapshots created before it.
     """
     table = _current_scores_table(spark, output_folder(spark, target), clock)
-    taken = table.taken()
-    unseen = {name: read_unseen(spark, source, spec, taken) for name, spec in SOURCES.items()}
-    log = score_log({name: rows for name, (rows, _) in unseen.items()}, next_month(clock))
+    unseen = {name: read_unseen(spark, source, spec, by=table) for name, spec in SOURCES.items()}
+    log = score_log({name: arrivals.rows for name, arrivals in unseen.items()}, next_month(clock))
     if not table.exists():
         is_new = F.col("created") >= timestamp(since)
         table.merge_latest(log.where(F.col("created").isNull() | ~is_new), recency("snapshot_id"))
         log = log.where(is_new)
-    files = [mark for _, marks in unseen.values() for mark in marks]
-    table.merge_latest(log, recency("snapshot_id"), taking=files)
+    receipts = [arrivals.receipt for arrivals in unseen.values()]
+    table.merge_latest(log, recency("snapshot_id"), taking=receipts)
     return table.read()
 
 

@@ -45,16 +45,21 @@ def score_places(
     current: DataFrame,
     rules: PlaceRules = PLACE_RULES,
     within: Sequence[str] = (),
+    mean_weather: Column | None = None,
 ) -> DataFrame:
     """Add each place's matching snapshots, the three ``PARTS`` and its ``score``.
 
     A missing exchange or flight score gets the default. A missing weather score gets the mean
-    over all places, so a region counts once for each of its places. ``within`` names columns of
-    both tables whose groups are scored apart from each other.
+    over all places, so a region counts once for each of its places; to score only some places, give
+    it as ``mean_weather``. ``within`` names columns of both tables whose groups are scored apart
+    from each other.
     """
     scored = with_part(places, current, "weather", within)
-    scored = scored.withColumn("weather_score", F.col("weather_found"))
-    scored = impute_mean(scored, "weather_score", within)
+    if mean_weather is None:
+        scored = scored.withColumn("weather_score", F.col("weather_found"))
+        scored = impute_mean(scored, "weather_score", within)
+    else:
+        scored = scored.withColumn("weather_score", F.coalesce("weather_found", mean_weather))
     for source in ("exchange", "flight"):
         filled = F.coalesce(f"{source}_found", F.lit(rules.default_score))
         scored = with_part(scored, current, source, within).withColumn(f"{source}_score", filled)

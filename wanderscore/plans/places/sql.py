@@ -175,14 +175,23 @@ WINDOW same AS (
 QUALIFY place_id <> original_id"""
 
 PLACE_CATALOG_CLEANING = f"""
-WITH merged AS ({DUPLICATE_PLACES}),
-respelled AS (
-    SELECT place_id, nullif({_tidy("p.country_code")}, '') AS country_code,
+WITH entries AS (
+    SELECT place_id, created, nullif({_tidy("p.country_code")}, '') AS country_code,
         nullif(nullif({_tidy("p.state_code")}, ''), 'NO_STATE') AS state_code,
         nullif({_tidy("p.airport1")}, '') AS airport1,
-        nullif({_tidy("p.currency_unit")}, '') AS currency_unit
-    FROM place_static p ANTI JOIN merged USING (place_id)
+        nullif({_tidy("p.currency_unit")}, '') AS currency_unit,
+        nullif({_tidy("nfc_normalize(title_kor)")}, '') AS korean,
+        nullif({_tidy("nfc_normalize(title_eng)")}, '') AS english
+    FROM place_static p
 ),
+merged AS (
+    SELECT place_id, first(place_id) OVER (
+        PARTITION BY country_code, state_code, korean, english ORDER BY created, place_id
+    ) AS original_id
+    FROM entries WHERE country_code IS NOT NULL AND coalesce(korean, english) IS NOT NULL
+    QUALIFY place_id <> original_id
+),
+respelled AS (FROM entries ANTI JOIN merged USING (place_id)),
 cleaned AS (
     SELECT place_id, country_code, state_code,
         coalesce(p.airport1, (

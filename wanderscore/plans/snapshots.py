@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from wanderscore.functions.dates import day_floor, run_stamp, timestamp
 from wanderscore.operators.numbering import number_rows
 from wanderscore.schemas import HistorySpec
+from wanderscore.sources.conditions import ends_with
+from wanderscore.sources.scratch import freeing_scratch
 from wanderscore.sources.table import Table
 
 
@@ -52,11 +54,23 @@ def as_snapshot(
 
 
 def publish_snapshot(history: Table, clock: datetime, build: Callable[[], DataFrame]) -> int:
-    """Build and append this clock's snapshot, unless that has been done. Returns the rows added."""
-    label = f"run-{run_stamp(clock)}"
-    return 0 if history.has(label) else history.append(build(), label)
+    """Build and append this clock's snapshot, unless that has been done. Returns the rows added.
+
+    The intermediate tables of ``build`` are freed as soon as the snapshot is stored.
+    """
+    if history.has(_label(clock)):
+        return 0
+    with freeing_scratch():
+        return history.append(build(), _label(clock))
 
 
 def snapshot_at(history: Table, spec: HistorySpec, clock: datetime) -> DataFrame:
-    """The stored rows that were built at this clock, whenever they were last refreshed."""
-    return history.read().where(F.col(spec.id_column).endswith(run_stamp(clock)))
+    """The rows that this clock's run published, whenever they were last refreshed.
+
+    Each run has a folder of its own. Until the history is rewritten, no other is opened.
+    """
+    return history.read_back(_label(clock), ends_with(spec.id_column, run_stamp(clock)))
+
+
+def _label(clock: datetime) -> str:
+    return f"run-{run_stamp(clock)}"

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from wanderscore.functions.dates import next_month, run_stamp, timestamp
 from wanderscore.plans.snapshots import publish_snapshot, snapshot_at
-from wanderscore.plans.weather import seoul, summary
+from wanderscore.plans.weather import repair, seoul, summary
 from wanderscore.plans.weather.history import score_days, scores_by_month_end
 from wanderscore.rules import DEFAULT_CLOCK
 from wanderscore.schemas import RAW_CLIMATE, RAW_SEOUL_WEATHER, WEATHER_HISTORY
 from wanderscore.sources.database import DatabaseTable, embedded_database
 from wanderscore.sources.keyed import KeyedTable
 from wanderscore.sources.locations import open_table, output_folder, read_table
+from wanderscore.sources.scratch import scratch_folder
 
 
 def weather_summary(
@@ -34,9 +35,9 @@ def weather_summary(
     in one. Fails without writing if Seoul has no valid reading.
     """
     regions = summary.read_outlook(spark, source, clock, archive, normals)
-    readings = read_table(spark, source, RAW_SEOUL_WEATHER)
+    seoul_today = seoul.home_temperature(seoul.read_last_poll(spark, source))
     table = open_table(spark, target, WEATHER_HISTORY)
-    publish_snapshot(table, clock, lambda: summary.weather_snapshot(regions, readings, clock))
+    publish_snapshot(table, clock, lambda: summary.weather_snapshot(regions, seoul_today, clock))
     return snapshot_at(table, WEATHER_HISTORY, clock)
 
 
@@ -47,12 +48,26 @@ def weather_refresh(
 
     Fails without writing if Seoul has no valid reading.
     """
-    seoul_today = seoul.home_temperature(read_table(spark, source, RAW_SEOUL_WEATHER))
+    seoul_today = seoul.home_temperature(seoul.read_last_poll(spark, source))
     table = open_table(spark, target, WEATHER_HISTORY, copy_of=source)
     summary.refresh_history(table, seoul_today, clock)
     return table.read()
 
 
+def weather_history_repair(
+    spark: SparkSession, source: str, *, target: str | None = None
+) -> DataFrame:
+    """Restore build times, target months and labels in the weather history, and replace it.
+
+    Rows without a stamp or region, and superseded ones, move to ``weather_set_aside`` beside it.
+    """
+    target = target or scratch_folder(spark)
+    history = open_table(spark, target, WEATHER_HISTORY, copy_of=source)
+    repair.repair_history(history, open_table(spark, target, repair.WEATHER_SET_ASIDE))
+    shown = ("country", "state", "target_month", "score", "reason_bad", "created", "date_to_show")
+    return repair.mark_current(WEATHER_HISTORY.conform(history.read()).select("weather_id", *shown))
+
+
 def weather_summary_backfill(
     spark: SparkSession, source: str, *, target: str | None = None, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:

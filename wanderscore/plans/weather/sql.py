@@ -126,3 +126,28 @@ SELECT score_day, country, state, k.month_of_year AS target_month, k.n_rows, k.s
     n.score AS observed_score
 FROM {scores_of("known", "score_day")} k
 LEFT JOIN {scores_of("next_month", "score_day")} n USING (score_day, country, state)"""
+
+WEATHER_HISTORY_REPAIR = """
+WITH stamped AS (
+    SELECT *, try_strptime(right(weather_id, 14), '%Y%m%d%H%M%S') AS built FROM weather_history
+),
+repaired AS (
+    SELECT weather_id, country, state,
+        if(target_month BETWEEN 1 AND 12, target_month, month(built) % 12 + 1)::INT AS target_month,
+        score,
+        CASE WHEN reason_bad IN ('good', 'rain', 'snow', 'tempHigh', 'tempLow', 'justNotGood')
+                THEN reason_bad
+             WHEN score >= 80 THEN 'good'
+             WHEN rain_penalty >= 10 THEN 'rain'
+             WHEN snow_penalty >= 10 THEN 'snow'
+             WHEN high_temp_penalty >= 10 THEN 'tempHigh'
+             WHEN low_temp_penalty >= 10 THEN 'tempLow'
+             ELSE 'justNotGood' END AS reason_bad,
+        built AS created, built::DATE::TIMESTAMP AS date_to_show
+    FROM stamped
+    WHERE strftime(built, '%Y%m%d%H%M%S') = right(weather_id, 14) AND year(built) > 0
+        AND country IS NOT NULL AND state IS NOT NULL
+    QUALIFY weather_id = max(weather_id) OVER (PARTITION BY country, state, built)
+)
+SELECT *, created = max(created) OVER (PARTITION BY country, state, target_month) AS is_current
+FROM repaired"""

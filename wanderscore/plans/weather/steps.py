@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wanderscore.functions import weather
 from wanderscore.operators import joins, rows
 from wanderscore.plans.climate import normals
+from wanderscore.plans.climate.archive import read_next_month
 from wanderscore.plans.climate.normals import REGION, REGION_MONTH
 from wanderscore.plans.weather import seoul, summary
 from wanderscore.rules import DEFAULT_CLOCK, PENALTIES
@@ -21,18 +22,17 @@ _PENALTIES = tuple(penalty.name for penalty in PENALTIES)
 
 
 def _scores(spark: SparkSession, source: str) -> DataFrame:
-    return normals.monthly_scores(read_table(spark, source, RAW_CLIMATE))
+    return normals.monthly_scores(normals.read_recent_climate(spark, source))
 
 
 def _described(spark: SparkSession, source: str, clock: datetime) -> DataFrame:
-    seoul_today = seoul.home_temperature(read_table(spark, source, RAW_SEOUL_WEATHER))
-    outlook = summary.outlook(read_table(spark, source, RAW_CLIMATE), clock)
-    return summary.with_texts(outlook, seoul_today)
+    seoul_today = seoul.home_temperature(seoul.read_last_poll(spark, source))
+    return summary.with_texts(summary.read_outlook(spark, source, clock), seoul_today)
 
 
 def scan_since(spark: SparkSession, source: str) -> DataFrame:
     """Read the climate records that are recent enough; the source skips the others."""
-    return read_table(spark, source, RAW_CLIMATE).where(normals.is_recent())
+    return normals.read_recent_climate(spark, source)
 
 
 def date_parts(spark: SparkSession, source: str) -> DataFrame:
@@ -45,7 +45,7 @@ def target_month_rows(
     spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Show the climate records that the weather job averages: next month's, from every year."""
-    records = summary.next_month_records(read_table(spark, source, RAW_CLIMATE), clock)
+    records = summary.next_month_records(read_next_month(spark, source, clock), clock)
     return RAW_CLIMATE.conform(records)
 
 
@@ -111,7 +111,7 @@ def drop_sentinel(spark: SparkSession, source: str) -> DataFrame:
 
 def latest_value(spark: SparkSession, source: str) -> DataFrame:
     """Show the one Seoul reading that the weather jobs compare with."""
-    return seoul.newest_reading(read_table(spark, source, RAW_SEOUL_WEATHER))
+    return seoul.newest_reading(seoul.read_last_poll(spark, source))
 
 
 def attach_scalar(spark: SparkSession, source: str) -> DataFrame:

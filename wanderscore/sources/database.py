@@ -1,7 +1,11 @@
 """Tables in a relational database.
 
-Executors write in parallel to a staging table, and one transaction then moves the rows into
-place. Readers never see half a write, and a table can be replaced by rows computed from itself.
+A read is cut into ranges that hold equally many of the wanted rows, from counts that the database
+takes under the read's own condition.
+
+Executors write in parallel to a staging table, and one transaction then claims the next version in
+``<table>_writes`` and moves the rows into place. Readers never see half a write, and a table can be
+replaced by rows computed from itself.
 
 Connection settings and the database's own names are passed in a ``Database``, or set in the session
 under ``spark.wanderscore.jdbc.`` and ``spark.wanderscore.names.``.
@@ -9,12 +13,13 @@ under ``spark.wanderscore.jdbc.`` and ``spark.wanderscore.names.``.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
 from itertools import pairwise
+from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -23,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderscore.errors import ConcurrentWriteError
+from wanderscore.sources.conditions import Bound, Condition, Month, compare, is_null, sql_literal
 from wanderscore.sources.scratch import Workspace
 from wanderscore.sources.table import Table
 
@@ -41,7 +47,8 @@ _STAGING_ATTEMPTS = 3
 _SEARCH_PASSES = 3
 _SEARCH_STEPS = 16
 
-Bound = int | float | datetime
+# The class of SQL states that a repeated primary key belongs to.
+_CONSTRAINT_VIOLATION = "23"
 
 
 @dataclass(frozen=True)
@@ -76,8 +83,11 @@ def _under(prefix: str, settings: Mapping[str, str]) -> dict[str, str]:
     return {key.removeprefix(prefix): value for key, value in found if key.startswith(prefix)}
 
 
-def _literal(bound: Bound) -> str:
-    return f"'{bound}'" if isinstance(bound, datetime) else str(bound)
+class _Seen(NamedTuple):
+    """What a write rests on. The count reveals writers other than this library."""
+
+    version: int
+    n_rows: int | None = None
 
 
 class DatabaseTable(Table):
@@ -92,11 +102,11 @@ class DatabaseTable(Table):
         names = {**_under(NAMES_PREFIX, session), **database.names}
         self.name = names.get(name, name)
         self._stored_names = _under(f"{name}.", names)
-        self._labels = f"{self.name}_labels"
+        self._writes = f"{self.name}_writes"
         self._spark = spark
         self._url = database.url
         self._split_by = split_by
-        self._rows_at_read: int | None = None
+        self._last_read: _Seen | None = None
         self._options = {**_DEFAULT_OPTIONS, **_under(SETTINGS_PREFIX, session), **database.options}
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
 
@@ -104,48 +114,69 @@ class DatabaseTable(Table):
         return self._table_exists(self.name)
 
     def has(self, label: str) -> bool:
-        if not self._table_exists(self._labels):
+        if not self._table_exists(self._writes):
             return False
-        return not self._load(self._labels).toDF("label").where(F.col("label") == label).isEmpty()
+        writes = self._load(self._writes).toDF("version", "label")
+        return not writes.where(F.col("label") == label).isEmpty()
 
     def read(self) -> DataFrame:
-        """The table's rows. The database applies filters on numbers and times.
+        self._last_read = _Seen(self._version(), *self._select(["COUNT(*)"]))
+        return self.scan()
+
+    def read_back(self, label: str, marked_by: Condition) -> DataFrame:
+        return self.scan(marked_by)
 
-        Filters on text are kept from it by an expression around each text column, because its
-        collation may ignore case or trailing spaces, while codes have to compare exactly.
+    def probe(self) -> DataFrame:
+        """No rows, in the table's columns. The database reads and counts nothing for it."""
+        return self._fetch(None, None).limit(0)
+
+    def scan(self, where: Condition | None = None) -> DataFrame:
+        """The rows that meet a condition, spread evenly over the connections.
+
+        The database also applies later filters on numbers and times. Those on text are kept from
+        it, because its collation may ignore case or trailing spaces while codes compare exactly.
         """
-        return self._exact(self._load(self.name, self._ranges()))
+        return self._fetch(where, self._ranges(where))
 
-    def read_matching(self, column: str, text: str) -> DataFrame:
-        """The rows with exactly this text in a column.
+    def scan_greatest(self, column: str, among: Condition | None = None) -> DataFrame:
+        """The rows with a column's greatest value, which the database finds; null is least.
 
-        The database sends those that start and end with it, which holds under any collation and for
-        any kind of text column, and Spark compares them exactly.
+        ``among`` must not compare texts, as the database has to apply it exactly.
         """
-        stored = F.col(self._stored_names.get(column, column))
-        near = stored.startswith(text) & stored.endswith(text)
-        return self._exact(self._load(self.name, self._ranges()).where(near)).where(
-            F.col(column) == text
+        (greatest,) = self._select([f"MAX({self._quoted(column)})"], among)
+        is_greatest = is_null(column) if greatest is None else compare(column, ">=", greatest)
+        return self._fetch(is_greatest if among is None else among & is_greatest, None)
+
+    def count_by_month(self, column: str) -> dict[Month | None, int]:
+        """The rows in each calendar month of a time column, counted by the database."""
+        time = self._quoted(column)
+        year, month = f"{{fn YEAR({time})}}", f"{{fn MONTH({time})}}"
+        counts = self._load(
+            f"(SELECT {year} AS in_year, {month} AS in_month, COUNT(*) AS n_rows"
+            f" FROM {self.name} GROUP BY {year}, {month}) answer"
         )
+        return {None if y is None else (int(y), int(m)): n for y, m, n in counts.collect()}
 
-    def read_greatest(self, column: str) -> DataFrame:
-        """The rows with a column's greatest value, as the database finds them."""
-        quoted = self._quoted(column)
-        is_greatest = f"{quoted} = (SELECT MAX({quoted}) FROM {self.name})"
-        return self._exact(self._load(self.name, [is_greatest]))
-
-    def _exact(self, stored: DataFrame) -> DataFrame:
-        """Stored rows under the jobs' names, with later filters on text left to Spark."""
-        rows = stored.withColumnsRenamed({own: name for name, own in self._stored_names.items()})
-        texts = [name for name, kind in rows.dtypes if kind == "string"]
-        return rows.withColumns({name: F.concat(name, F.lit("")) for name in texts})
+    def _fetch(self, where: Condition | None, ranges: list[str] | None) -> DataFrame:
+        """Stored rows under the jobs' names. Wrapping each text keeps later filters in Spark."""
+        own_names = {stored: name for name, stored in self._stored_names.items()}
+        rows = self._load(self.name, ranges).withColumnsRenamed(own_names)
+        texts = {name: F.concat(name, F.lit("")) for name, kind in rows.dtypes if kind == "string"}
+        if where is None:
+            return rows.withColumns(texts)
+        return rows.where(where.loose).withColumns(texts).where(where.exact)
 
     def _write(self, rows: DataFrame, label: str | None, keep_stored: bool) -> int:
         rows = rows.withColumnsRenamed(self._stored_names)
         if not self.exists():
             self._save(rows.limit(0), self.name)
-        if label and not self._table_exists(self._labels):
-            self._execute(f"CREATE TABLE {self._labels} (write_label VARCHAR(100) PRIMARY KEY)")
+        if not self._table_exists(self._writes):
+            columns = "write_version BIGINT PRIMARY KEY, write_label VARCHAR(100)"
+            self._execute(f"CREATE TABLE {self._writes} ({columns})")
+        seen = self._last_read if self._last_read and not keep_stored else _Seen(self._version())
+        # Another run may have written the label just before this one chose its version.
+        if label and self.has(label):
+            raise ConcurrentWriteError(self.name)
 
         # A task whose executor is lost just after it committed runs again and doubles its rows,
         # so the staged copy is counted and, if need be, made anew.
@@ -154,8 +185,8 @@ class DatabaseTable(Table):
             n_rows = rows.count()
             for _ in range(_STAGING_ATTEMPTS):
                 with self._staged(rows) as staging:
-                    if self._select(f"COUNT(*) AS n_rows FROM {staging}")[0] == n_rows:
-                        self._move_in(staging, rows.columns, label, keep_stored)
+                    if self._select(["COUNT(*)"], table=staging)[0] == n_rows:
+                        self._move_in(staging, rows.columns, seen, label, keep_stored)
                         return n_rows
         raise RuntimeError(f"could not stage exactly {n_rows} rows for {self.name}")
 
@@ -171,27 +202,39 @@ class DatabaseTable(Table):
                 self._execute(f"DROP TABLE {staging}")
 
     def _move_in(
-        self, staging: str, columns: list[str], label: str | None, keep_stored: bool
+        self, staging: str, columns: list[str], seen: _Seen, label: str | None, keep_stored: bool
     ) -> None:
         names = ", ".join(map(self._dialect.quoteIdentifier, columns))
         with self._transaction() as statement:
+            self._claim(statement, seen.version + 1, label)
             if not keep_stored:
                 n_deleted = statement.executeLargeUpdate(f"DELETE FROM {self.name}")
-                if self._rows_at_read not in (None, n_deleted):
+                if seen.n_rows not in (None, n_deleted):
                     raise ConcurrentWriteError(self.name)
             statement.execute(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}")
-            if label:
-                statement.execute(f"INSERT INTO {self._labels} VALUES ('{label}')")
         if not keep_stored:
-            self._rows_at_read = None
+            self._last_read = None
 
-    def _ranges(self) -> list[str] | None:
+    def _claim(self, statement: JavaObject, version: int, label: str | None) -> None:
+        try:
+            statement.execute(f"INSERT INTO {self._writes} VALUES ({version}, '{label or ''}')")
+        except Py4JJavaError as error:
+            if str(error.java_exception.getSQLState()).startswith(_CONSTRAINT_VIOLATION):
+                raise ConcurrentWriteError(self.name) from None
+            raise
+
+    def _version(self) -> int:
+        if not self._table_exists(self._writes):
+            return 0
+        return self._select(["MAX(write_version)"], table=self._writes)[0] or 0
+
+    def _ranges(self, where: Condition | None) -> list[str] | None:
         """Conditions that every row, even one with a null or a new value, meets exactly one of."""
-        (self._rows_at_read,) = self._select(f"COUNT(*) AS n_rows FROM {self.name}")
-        if self._split_by is None:
+        parts = int(self._options["numPartitions"])
+        if self._split_by is None or parts == 1:
             return None
         column = self._quoted(self._split_by)
-        bounds = list(map(_literal, self._even_cuts(column, self._rows_at_read)))
+        bounds = list(map(sql_literal, self._even_cuts(column, where, parts)))
         if not bounds:
             return None
         return [
@@ -200,10 +243,9 @@ class DatabaseTable(Table):
             f"{column} >= {bounds[-1]}",
         ]
 
-    def _even_cuts(self, column: str, n_rows: int) -> list[Bound]:
-        """Values that part the rows evenly among the connections, from counts by the database."""
-        low, high = self._select(f"MIN({column}) AS low, MAX({column}) AS high FROM {self.name}")
-        parts = int(self._options["numPartitions"])
+    def _even_cuts(self, column: str, where: Condition | None, parts: int) -> list[Bound]:
+        """Values that cut the wanted rows into even parts, from counts by the database."""
+        n_rows, low, high = self._select(["COUNT(*)", f"MIN({column})", f"MAX({column})"], where)
         if low == high:
             return []
         wanted = [n_rows * part / parts for part in range(1, parts)]
@@ -219,13 +261,12 @@ class DatabaseTable(Table):
             ]
             if not (probes := sorted(set(probes) - rows_below.keys())):
                 break
-            tallies = ", ".join(
-                f"COUNT(CASE WHEN {column} >= {_literal(probe)} THEN 1 END) AS from_{number}"
-                for number, probe in enumerate(probes)
-            )
-            from_each = self._select(f"{tallies} FROM {self.name}")
+            reached = (f"{column} >= {sql_literal(probe)}" for probe in probes)
+            tallies = [f"COUNT(CASE WHEN {condition} THEN 1 END)" for condition in reached]
+            from_each = self._select(tallies, where)
             rows_below |= {probe: n_rows - count for probe, count in zip(probes, from_each)}
-        return sorted({min(rows_below, key=lambda cut: abs(rows_below[cut] - n)) for n in wanted})
+        nearest = {min(rows_below, key=lambda cut: abs(rows_below[cut] - n)) for n in wanted}
+        return sorted(nearest - {low})
 
     def _quoted(self, column: str) -> str:
         return self._dialect.quoteIdentifier(self._stored_names.get(column, column))
@@ -245,8 +286,15 @@ class DatabaseTable(Table):
     def _save(self, rows: DataFrame, table: str) -> None:
         rows.write.jdbc(self._url, table, properties=self._options)
 
-    def _select(self, one_row: str) -> tuple:
-        return self._load(f"(SELECT {one_row}) answer").first()
+    def _select(
+        self, aggregates: list[str], where: Condition | None = None, table: str | None = None
+    ) -> tuple:
+        """Aggregates that the database computes over this table, or over another."""
+        columns = ", ".join(f"{own} AS value_{number}" for number, own in enumerate(aggregates))
+        query = f"SELECT {columns} FROM {table or self.name}"
+        if where is not None:
+            query += " WHERE " + re.sub(r"\{(\w+)\}", lambda name: self._quoted(name[1]), where.sql)
+        return self._load(f"({query}) answer").first()
 
     def _execute(self, sql: str) -> None:
         with self._transaction() as statement:

@@ -3,70 +3,95 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wanderscore.operators.rows import union_all
 from wanderscore.schemas import TableSpec
-from wanderscore.sources.folders import FolderTable
+from wanderscore.sources.conditions import Condition
+from wanderscore.sources.folders import FolderTable, Manifest
+from wanderscore.sources.ledger import Delivery, Receipt
+
+
+class Arrivals(NamedTuple):
+    """The ``rows`` that a table has gained, and the ``receipt`` to store with their result.
+
+    If ``is_whole``, they are all its rows instead, and what was made of earlier ones is void.
+    """
+
+    rows: DataFrame
+    receipt: Receipt
+    is_whole: bool
 
 
 class DeliveredTable(FolderTable):
     """The plain Parquet in ``<name>.parquet`` together with the folder table ``<name>/``.
 
-    Delivered files are never changed. A replacement notes those whose rows it supersedes, so a file
-    counts exactly once whenever it arrives.
+    Delivered files are never changed. A replacement enters those whose rows it supersedes in a
+    ledger, so a file counts exactly once whenever it arrives.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         super().__init__(spark, f"{folder}/{spec.name}")
         self.spec = spec
-        self.delivery_path = f"{self.path}.parquet"
+        self.delivery = Delivery(spark, f"{self.path}.parquet", spec)
+        self._last_receipt: Receipt | None = None
 
     def exists(self) -> bool:
-        return self.has_commits() or self._files.exists(self.delivery_path)
+        return self.has_commits() or self.delivery.exists()
 
     def has_commits(self) -> bool:
         """Whether any job has written to the table."""
         return super().exists()
 
     def read(self) -> DataFrame:
-        return self.read_except(())[0]
+        return self.read_since(None).rows
+
+    def scan(self, where: Condition | None = None) -> DataFrame:
+        """The rows that meet a condition. Without a delivery or a commit, Spark's reader fails."""
+        rows = self.read() if self.has_commits() else self._spark.read.parquet(self.delivery.path)
+        rows = self.spec.conform(rows)
+        return rows if where is None else rows.where(where.exact)
 
-    def read_except(self, seen: Collection[str]) -> tuple[DataFrame, list[str]]:
-        """The rows of the files and commits that have no mark in ``seen``, and their marks."""
+    def read_since(self, receipt: Receipt | None) -> Arrivals:
+        """What was delivered or appended after a receipt; all rows if the table was replaced."""
         if not self.exists():
-            raise FileNotFoundError(f"nothing was delivered to {self.delivery_path}")
-        manifest, delivered = self._manifest(), self._files.data_files(self.delivery_path)
-        self._last_read = replace(manifest, taken=[file.mark for file in delivered])
-
-        superseded, seen = set(manifest.taken), set(seen)
-        files = {
-            mark: file.path
-            for file in delivered
-            if file.mark not in superseded
-            and (mark := f"{self.name}-{file.mark}-{file.modified}") not in seen
-        }
-        folders = manifest.without(seen).folders
-        parts = [self._rows(manifest, folders)] if folders else []
-        if files or not parts:
-            parts.append(self._read_files(list(files.values())))
-        return union_all(map(self.spec.conform, parts)), [*files, *folders]
+            raise FileNotFoundError(f"nothing was delivered to {self.delivery.path}")
+        manifest = self._manifest()
+        folders = receipt and self._appended_since(receipt.version, manifest)
+        if is_whole := folders is None:
+            folders, receipt = manifest.folders, self._receipt(manifest, self.name)
+
+        rows, ledger = self.delivery.read_except(receipt and receipt.files)
+        if folders:
+            written = self.spec.conform(self._rows(manifest, folders))
+            rows = written if rows is None else written.unionByName(rows)
+        if rows is None:
+            rows = self._spark.read.schema(self.spec.schema).parquet()
+        self._last_read, self._last_receipt = manifest, Receipt(self.name, ledger, manifest.version)
+        return Arrivals(rows, self._last_receipt, is_whole)
 
     def read_commits(self, folders: Collection[str]) -> DataFrame:
         """The rows in the folders that some manifests list as ``added``."""
         return self.spec.conform(self._rows(self._manifest(), folders))
 
-    def _read_files(self, paths: list[str]) -> DataFrame:
-        reader = self._spark.read
-        if not paths:
-            return reader.schema(self.spec.schema).parquet()
-        if not self._files.is_file(self.delivery_path):
-            reader = reader.option("basePath", self.delivery_path)
-        return reader.parquet(*paths)
-
-    def _write(self, rows: DataFrame, label: str | None, keep_stored: bool) -> int:
-        if not keep_stored and self._last_read is None and self.exists():
+    def state(self) -> int:
+        """A number that changes whenever a file comes, goes or is touched, or a job writes."""
+        version = self._manifest().version
+        if not self.delivery.exists():
+            return version
+        files = F.zeroifnull(F.bit_xor(F.xxhash64("name", "size", "modified")))
+        return self.delivery.listing().agg(files).first()[0] ^ version
+
+    def _appended_since(self, version: int, manifest: Manifest) -> list[str] | None:
+        """The folders that were added after a version; None if its rows are no longer all there."""
+        later = [self._manifest(own) for own in range(version + 1, manifest.version + 1)]
+        if version > manifest.version or any(write.replaced for write in later):
+            return None
+        return [folder for write in later for folder in write.added]
+
+    def _superseded(self) -> list[Receipt]:
+        if self._last_read is None and self.delivery.exists():
             self.read()
-        return super()._write(rows, label, keep_stored)
+        return [self._last_receipt] if self._last_read else []

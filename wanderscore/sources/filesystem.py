@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
+import errno
+import os
 import posixpath
-from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-
-class DataFile(NamedTuple):
-    """A file of a table. Its ``mark`` comes from its name and size, and survives a copy."""
-
-    path: str
-    mark: str
-    modified: int
+_NO_HARD_LINKS = (errno.EPERM, errno.ENOSYS, errno.EOPNOTSUPP)
 
 
 class FileSystem:
@@ -39,22 +34,9 @@ class FileSystem:
         """The paths that match a glob pattern, in order."""
         return [found.getPath().toString() for found in self._files.globStatus(self._path(pattern))]
 
-    def data_files(self, path: str) -> list[DataFile]:
-        """The files that Spark reads at ``path``; none if there is no such path."""
-        files, pending = [], [("", self._path(path))] if self.exists(path) else []
-        while pending:
-            parent, folder = pending.pop()
-            for status in self._files.listStatus(folder):
-                found = status.getPath().toString()
-                name = posixpath.basename(found)
-                if name.startswith(("_", ".")) or name.endswith("._COPYING_"):
-                    continue
-                if status.isDirectory():
-                    pending.append((f"{parent}{name}/", status.getPath()))
-                else:
-                    mark = hashlib.sha256(f"{parent}{name}:{status.getLen()}".encode()).hexdigest()
-                    files.append(DataFile(found, mark[:20], status.getModificationTime()))
-        return files
+    def holds_data(self, path: str) -> bool:
+        """Whether a path is a file, or a folder with anything in it that Spark would not skip."""
+        return self.is_file(path) or self.last_match(f"{path}/[^_.]*") is not None
 
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob pattern."""
@@ -68,16 +50,44 @@ class FileSystem:
         finally:
             stream.close()
 
+    def touch(self, path: str) -> None:
+        """Make an empty file, unless there is one."""
+        self._files.create(self._path(path), True).close()
+
     def publish_text(self, path: str, text: str) -> None:
-        """Write a new file that readers see either whole or not at all."""
+        """Write a new file that readers see either whole or not at all.
+
+        Of writers that race for a path, all but one get a ``FileExistsError``. That rests on hard
+        links or on a rename that never replaces, so it does not hold on a store like S3.
+        """
         draft = self._path(posixpath.dirname(path), f".{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path(path)):
-            raise OSError(f"could not publish {path}")
+        try:
+            if not self._link(draft, posixpath.basename(path)):
+                self._rename(draft, path)
+        finally:
+            self._files.delete(draft, False)
+
+    def _link(self, draft: JavaObject, name: str) -> bool:
+        """Give a local file a second name, as renaming it would replace a file of that name."""
+        place = self._files.resolvePath(draft).toUri()
+        if place.getScheme() != "file":
+            return False
+        try:
+            os.link(local := place.getPath(), posixpath.join(posixpath.dirname(local), name))
+        except OSError as error:
+            if error.errno not in _NO_HARD_LINKS:
+                raise
+            return False
+        return True
+
+    def _rename(self, draft: JavaObject, path: str) -> None:
+        if self.exists(path) or not self._files.rename(draft, self._path(path)):
+            raise FileExistsError(path) if self.exists(path) else OSError(f"cannot publish {path}")
 
 
 class TemporaryFolder(FileSystem):

@@ -5,9 +5,13 @@ from itself, and ``append`` doubles rows when a job is restarted. So every write
 new subfolder, and counts once a small manifest lists it::
 
     landed_quotes/commit=0000000002-9f1c03aa/write_day=2024-01-31/part-*.parquet
-    landed_quotes/_manifests/0000000002.batch-1.json
+    landed_quotes/_manifests/0000000002.json
+    landed_quotes/_labels/batch-1/0000000002
 
-Nothing is ever deleted. Subfolders that ``live_folders`` does not list may be expired at leisure.
+Only one writer can publish the manifest of a version. An empty file in ``_labels`` leads from a
+label to the versions that it was tried under, and ``_ledgers`` tells which input files were taken.
+
+Nothing is ever deleted. Commits that ``live_folders`` does not list may be expired at leisure.
 """
 
 from __future__ import annotations
@@ -15,8 +19,9 @@ from __future__ import annotations
 import json
 import posixpath
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -25,8 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wanderscore.errors import ConcurrentWriteError
+from wanderscore.sources.conditions import Condition
 from wanderscore.sources.filesystem import FileSystem
 from wanderscore.sources.formats import PARQUET, FileFormat
+from wanderscore.sources.ledger import LEDGER_COLUMNS, Receipt
 from wanderscore.sources.table import Table
 
 COMMIT = "commit"
@@ -39,15 +46,16 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 class Manifest:
     """A table's state after one write.
 
-    ``folders`` hold its rows, and ``taken`` marks the input files that have gone into them. For
-    streams that follow the table, ``added`` has the folders of an append or, if ``replaced``, of a
-    replacement.
+    ``folders`` hold its rows. For each input table that has gone into them, ``taken`` has the
+    ``version`` that was read and the folder of its ``ledger``. For those that follow the table,
+    ``added`` has the folders of an append or, if ``replaced``, of a replacement.
     """
 
     version: int = 0
+    label: str | None = None
     folders: Sequence[str] = ()
     schema: dict | None = None
-    taken: Sequence[str] = ()
+    taken: Mapping[str, dict] = field(default_factory=dict)
     added: Sequence[str] = ()
     replaced: bool = False
 
@@ -65,7 +73,9 @@ class Manifest:
 class FolderTable(Table):
     """A table in a folder. ``partition_by`` lets readers skip all but the values they ask for.
 
-    A partition is compacted once more than ``max_commits`` writes have piled up in it.
+    A partition is compacted once more than ``max_commits`` writes have piled up in it. Rows are
+    shuffled so that each partition gets few files; where there are only a handful of partitions,
+    turn ``rebalance`` off.
     """
 
     def __init__(
@@ -75,6 +85,7 @@ class FolderTable(Table):
         partition_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
         max_commits: int | None = None,
+        rebalance: bool = True,
     ):
         self.path = path.rstrip("/")
         self.name = posixpath.basename(self.path)
@@ -82,14 +93,15 @@ class FolderTable(Table):
         self._partition_by = list(partition_by)
         self._format = file_format
         self._max_commits = max_commits
+        self._rebalance = rebalance and bool(partition_by)
         self._files = FileSystem(spark, path)
         self._last_read: Manifest | None = None
 
     def exists(self) -> bool:
-        return self.has("*")
+        return self._files.exists(self.manifest_path(1))
 
     def has(self, label: str) -> bool:
-        return self._files.last_match(self.manifest_path("*", label)) is not None
+        return self._written_as(label) is not None
 
     def read(self) -> DataFrame:
         self._last_read = manifest = self._manifest()
@@ -97,6 +109,12 @@ class FolderTable(Table):
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return self._rows(manifest, manifest.folders)
 
+    def read_back(self, label: str, marked_by: Condition) -> DataFrame:
+        written, manifest = self._written_as(label), self._manifest()
+        if written and written.added and set(written.added).issubset(manifest.folders):
+            return self._rows(manifest, written.added)
+        return self.read().where(marked_by.exact)
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into; the others are not listed."""
         manifest = self._manifest()
@@ -106,9 +124,9 @@ class FolderTable(Table):
         """The subfolders that hold the current rows, oldest first."""
         return [f"{self.path}/{folder}" for folder in self._manifest().folders]
 
-    def taken(self) -> set[str]:
-        """The marks of the input files that the table's writes said they had taken in."""
-        return set(self._manifest().taken)
+    def receipt(self, table: str) -> Receipt | None:
+        """How much of an input table this one's writes said they had taken in, if anything."""
+        return self._receipt(self._manifest(), table)
 
     def compact(self, max_commits: int = 1) -> int:
         """Rewrite the partitions that hold more than ``max_commits`` writes, and no others."""
@@ -119,57 +137,103 @@ class FolderTable(Table):
             return 0
         return self._commit(self._rows(manifest, crowded), manifest.without(crowded))
 
-    def manifest_path(self, version: str = "*", label: str = "*") -> str:
-        """The path of one manifest, or a pattern for several."""
-        return f"{self.path}/_manifests/{version}.{label}.json"
+    def manifest_path(self, version: int | None = None) -> str:
+        """The path of one version's manifest, or a pattern for all."""
+        return f"{self.path}/_manifests/{'*' if version is None else f'{version:010d}'}.json"
 
     def _write(self, rows: DataFrame, label: str | None, keep_stored: bool) -> int:
         if not keep_stored:
+            taking = self._superseded()
             seen = self._last_read or self._manifest()
-            written = self._commit(rows, Manifest(seen.version, taken=seen.taken), label, True)
+            emptied = Manifest(seen.version, taken=seen.taken)
+            written = self._commit(rows, emptied, label, replaced=True, taking=taking)
             self._last_read = None
             return written
         written = self._commit(rows, self._manifest(), label, replaced=False)
-        if self._max_commits:
-            self.compact(self._max_commits)
+        self._compact_piles()
         return written
 
+    def _superseded(self) -> list[Receipt]:
+        """What a replacement supersedes besides the table's own folders."""
+        return []
+
+    def _compact_piles(self) -> None:
+        """Compact after a write. Losing to another writer here must not make it seem undone."""
+        if self._max_commits:
+            with suppress(ConcurrentWriteError):
+                self.compact(self._max_commits)
+
     def _commit(
         self,
         rows: DataFrame,
         base: Manifest,
         label: str | None = None,
         replaced: bool | None = None,
+        taking: Iterable[Receipt] = (),
+        rebalance: bool = True,
     ) -> int:
         """Publish ``base`` plus ``rows``. They are news to streams unless ``replaced`` is None."""
         rows = self._to_stored(rows)
         if base.schema:
             rows = self._fit(rows, StructType.fromJson(base.schema))
-        version = f"{base.version + 1:010d}"
-        commit = f"{COMMIT}={version}-{uuid4().hex[:8]}"
+        attempt = f"{base.version + 1:010d}-{uuid4().hex[:8]}"
+        commit = f"{COMMIT}={attempt}"
 
         written = Observation()
-        spread = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
-        counted = spread.observe(written, self._row_count().alias("rows"))
+        if rebalance and self._rebalance:
+            rows = rows.hint("rebalance", *self._partition_by)
+        counted = rows.observe(written, self._row_count().alias("rows"))
         self._format.write(counted, f"{self.path}/{commit}", self._partition_by)
 
         leaves = "".join(f"/{name}=*" for name in self._partition_by)
         found = self._files.matches(f"{self.path}/{commit}{leaves}")
         new = [commit + path.partition(commit)[2] for path in found]
-        manifest = Manifest(
-            version=base.version + 1,
-            folders=[*base.folders, *new],
-            schema=rows.schema.jsonValue(),
-            taken=sorted(base.taken),
-            added=[] if replaced is None else new,
-            replaced=bool(replaced),
+        self._publish(
+            Manifest(
+                version=base.version + 1,
+                label=label,
+                folders=[*base.folders, *new],
+                schema=rows.schema.jsonValue(),
+                taken={**base.taken, **{own.table: self._store(own, attempt) for own in taking}},
+                added=[] if replaced is None else new,
+                replaced=bool(replaced),
+            )
         )
-        if self._files.last_match(self.manifest_path(version)):
-            raise ConcurrentWriteError(self.name)
-        path = self.manifest_path(version, label or "")
-        self._files.publish_text(path, json.dumps(asdict(manifest)))
         return written.get["rows"]
 
+    def _publish(self, manifest: Manifest) -> None:
+        if manifest.label:
+            # Another run may have written the label just before this one chose its version.
+            if self.has(manifest.label):
+                raise ConcurrentWriteError(self.name)
+            self._files.touch(f"{self.path}/_labels/{manifest.label}/{manifest.version:010d}")
+        text = json.dumps(asdict(manifest))
+        try:
+            self._files.publish_text(self.manifest_path(manifest.version), text)
+        except FileExistsError:
+            raise ConcurrentWriteError(self.name) from None
+
+    def _written_as(self, label: str) -> Manifest | None:
+        for attempt in self._files.matches(f"{self.path}/_labels/{label}/*"):
+            version = int(posixpath.basename(attempt))
+            if self._files.exists(self.manifest_path(version)):
+                if (manifest := self._manifest(version)).label == label:
+                    return manifest
+        return None
+
+    def _store(self, receipt: Receipt, attempt: str) -> dict:
+        ledger = None
+        if receipt.files is not None:
+            ledger = f"_ledgers/{receipt.table}/{attempt}"
+            receipt.files.write.parquet(f"{self.path}/{ledger}")
+        return {"version": receipt.version, "ledger": ledger}
+
+    def _receipt(self, manifest: Manifest, table: str) -> Receipt | None:
+        if (entry := manifest.taken.get(table)) is None:
+            return None
+        reader, ledger = self._spark.read.schema(LEDGER_COLUMNS), entry["ledger"]
+        return Receipt(table, ledger and reader.parquet(f"{self.path}/{ledger}"), entry["version"])
+
     def _to_stored(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -178,7 +242,7 @@ class FolderTable(Table):
 
     def _fit(self, rows: DataFrame, stored: StructType) -> DataFrame:
         """Put new rows into the stored column order, or fail if their columns differ."""
-        expected = {field.name: field.dataType.simpleString() for field in stored}
+        expected = {column.name: column.dataType.simpleString() for column in stored}
         if dict(rows.dtypes) != expected:
             raise ValueError(f"{self.name} has the columns {expected}, not {dict(rows.dtypes)}")
         return rows if rows.columns == stored.names else rows.select(stored.names)
@@ -207,6 +271,9 @@ class FolderTable(Table):
         rows = reader.load([f"{self.path}/{folder}" for folder in folders])
         return rows.select(schema.names) if rows.columns != schema.names else rows
 
-    def _manifest(self) -> Manifest:
-        path = self._files.last_match(self.manifest_path())
+    def _manifest(self, version: int | None = None) -> Manifest:
+        """The manifest of a version, by default of the newest."""
+        path = self.manifest_path(version)
+        if version is None:
+            path = self._files.last_match(path)
         return Manifest(**json.loads(self._files.read_text(path))) if path else Manifest()

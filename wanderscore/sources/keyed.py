@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wanderscore.operators.joins import lookup
 from wanderscore.operators.latest import top_n_per_key
 from wanderscore.sources.folders import COMMIT, FolderTable, Manifest
+from wanderscore.sources.ledger import Receipt
 from wanderscore.sources.scratch import Workspace
 
 _PART = "part"
@@ -71,12 +72,12 @@ class KeyedTable(FolderTable):
         totals: DataFrame,
         aggregates: Mapping[str, Callable[[str], Column]],
         label: str | None = None,
-        taking: Collection[str] = (),
+        taking: Collection[Receipt] = (),
     ) -> int:
         """Fold ``totals``, one row per key, into the stored ones, each column by its aggregate.
 
-        Totals count each time. A ``label`` guards against that, and so does reading only files that
-        the table has not ``taken``; those of ``taking`` are noted in the same commit.
+        Totals count each time. A ``label`` guards against that, and so does reading only what came
+        after the table's ``receipt``; those of ``taking`` are stored in the same commit.
         """
         if self._is_written(label):
             return 0
@@ -85,29 +86,45 @@ class KeyedTable(FolderTable):
             if base.folders:
                 folded = (aggregate(name).alias(name) for name, aggregate in aggregates.items())
                 totals = self.with_stored(space.materialize(totals)).groupBy(self.keys).agg(*folded)
-            written = self._commit(totals, replace(base, taken={*base.taken, *taking}), label)
-        self.compact(self._max_commits)
+            written = self._commit(totals, base, label, taking=taking)
+        self._compact_piles()
         return written
 
     def merge_latest(
-        self, rows: DataFrame, order: Sequence[Column | str], taking: Collection[str] = ()
+        self, rows: DataFrame, order: Sequence[Column | str], taking: Collection[Receipt] = ()
     ) -> int:
         """Keep, for each key, the one row that is greatest by ``order``, stored or new.
 
-        The touched partitions are rewritten, so reading stays a plain scan. Merges can be repeated,
-        or run in any order, with the same outcome.
+        The touched partitions are rewritten, so reading stays a plain scan. Only the keys of
+        ``rows`` are ranked; as long as those are few enough to broadcast, the other stored rows are
+        written through without a shuffle. Merges can be repeated, or run in any order, with the
+        same outcome.
         """
-        base = self._manifest()
-        if touched := self._folders_of(rows, base):
-            rows = self._rows(base, touched).unionByName(rows)
-        winners = top_n_per_key(rows, self.keys, order, 1).drop("rank")
-        return self._commit(winners, replace(base.without(touched), taken={*base.taken, *taking}))
 
-    def rebuild(self, rows: DataFrame, taking: Collection[str], label: str | None = None) -> int:
-        """Replace all rows, and all that the table knows of the files it has taken."""
+        def winners(versions: DataFrame) -> DataFrame:
+            return top_n_per_key(versions, self.keys, order, 1).drop("rank")
+
+        base = self._manifest()
+        if not base.folders:
+            return self._commit(winners(rows), base, taking=taking, rebalance=False)
+        with Workspace() as space:
+            rows = space.materialize(rows)
+            touched = self._folders_of(rows, base)
+            stored, key = self._rows(base, touched), F.xxhash64(*self.keys)
+            contested, others = (
+                stored.join(rows.select(key.alias("_key")), key == F.col("_key"), how)
+                for how in ("left_semi", "left_anti")
+            )
+            merged = others.unionByName(winners(contested.unionByName(rows)))
+            return self._commit(merged, base.without(touched), taking=taking, rebalance=False)
+
+    def rebuild(
+        self, rows: DataFrame, taking: Collection[Receipt], label: str | None = None
+    ) -> int:
+        """Replace all rows, and all that the table knows of the inputs it has taken."""
         if self._is_written(label):
             return 0
-        return self._commit(rows, Manifest(self._manifest().version, taken=taking), label)
+        return self._commit(rows, Manifest(self._manifest().version), label, taking=taking)
 
     def _to_stored(self, rows: DataFrame) -> DataFrame:
         if _CLEARED not in rows.columns:

@@ -6,15 +6,16 @@ Parquet that is delivered under ``<name>.parquet`` and of what jobs have written
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderscore.schemas import TableSpec
+from wanderscore.sources.conditions import Condition, Month
 from wanderscore.sources.database import Database, DatabaseTable
-from wanderscore.sources.delivered import DeliveredTable
+from wanderscore.sources.delivered import Arrivals, DeliveredTable
 from wanderscore.sources.filesystem import FileSystem
+from wanderscore.sources.folders import FolderTable
+from wanderscore.sources.ledger import Receipt
 from wanderscore.sources.scratch import scratch_folder
 from wanderscore.sources.table import Table
 
@@ -29,7 +30,7 @@ def is_database(location: Location) -> bool:
 
 
 def output_folder(spark: SparkSession, target: str | None) -> str:
-    """The folder ``target``, or without one a new folder that lasts as long as the application."""
+    """The folder ``target``, or without one a new scratch folder."""
     if target is None:
         return scratch_folder(spark)
     if is_database(target):
@@ -42,42 +43,62 @@ def has_table(spark: SparkSession, location: Location, spec: TableSpec) -> bool:
     return _table(spark, location, spec).exists()
 
 
-def read_table(spark: SparkSession, location: Location, spec: TableSpec) -> DataFrame:
-    """A table's rows in its declared columns and types. Fails if a column is missing."""
+def check_columns(spark: SparkSession, location: Location, spec: TableSpec) -> None:
+    """Fail if a table lacks a declared column, without reading or counting its rows."""
     table = _table(spark, location, spec)
-    if is_database(location) or table.has_commits():
-        return spec.conform(table.read())
-    return spec.conform(spark.read.parquet(table.delivery_path))
+    spec.conform(table.probe() if is_database(location) else table.scan())
 
 
-def read_matching(
-    spark: SparkSession, location: Location, spec: TableSpec, column: str, text: str
+def read_table(
+    spark: SparkSession, location: Location, spec: TableSpec, where: Condition | None = None
 ) -> DataFrame:
-    """The rows that have exactly this text in a column. The source itself skips the others."""
+    """A table's rows in its declared columns and types. Fails if a column is missing.
+
+    Unlike a later filter, ``where`` also decides how a database's rows are shared among tasks.
+    """
     if is_database(location):
-        return spec.conform(_table(spark, location, spec).read_matching(column, text))
-    return read_table(spark, location, spec).where(F.col(column) == text)
+        check_columns(spark, location, spec)
+    return spec.conform(_table(spark, location, spec).scan(where))
 
 
 def read_for_greatest(
-    spark: SparkSession, location: Location, spec: TableSpec, column: str
+    spark: SparkSession,
+    location: Location,
+    spec: TableSpec,
+    column: str,
+    among: Condition | None = None,
 ) -> DataFrame:
-    """Rows that include all with a column's greatest value. A database sends no others."""
-    if is_database(location):
-        return spec.conform(_table(spark, location, spec).read_greatest(column))
-    return read_table(spark, location, spec)
+    """Rows ``among`` some that include all with a column's greatest value there.
+
+    A database finds that value itself, and sends no other rows.
+    """
+    if not is_database(location):
+        return read_table(spark, location, spec, among)
+    check_columns(spark, location, spec)
+    return spec.conform(_table(spark, location, spec).scan_greatest(column, among))
 
 
 def read_unseen(
-    spark: SparkSession, location: Location, spec: TableSpec, seen: Collection[str]
-) -> tuple[DataFrame, list[str]]:
-    """The rows of the files whose marks are not in ``seen``, and the marks of those files.
+    spark: SparkSession, location: Location, spec: TableSpec, by: FolderTable
+) -> Arrivals:
+    """The rows of a table that another has not taken in yet, with the receipt for it to store.
 
-    A database does not tell what is new, so all its rows come back, without marks.
+    A database does not tell what is new, so all its rows come back.
     """
     if is_database(location):
-        return read_table(spark, location, spec), []
-    return _table(spark, location, spec).read_except(seen)
+        return Arrivals(read_table(spark, location, spec), Receipt(spec.name, None, 0), True)
+    return _table(spark, location, spec).read_since(by.receipt(spec.name))
+
+
+def count_by_month(
+    spark: SparkSession, location: Location, spec: TableSpec, column: str
+) -> dict[Month | None, int]:
+    """A table's rows in each calendar month of a time column. A database sends only the counts."""
+    if is_database(location):
+        check_columns(spark, location, spec)
+        return _table(spark, location, spec).count_by_month(column)
+    counts = read_table(spark, location, spec).groupBy(F.year(column), F.month(column)).count()
+    return {None if year is None else (year, month): n for year, month, n in counts.collect()}
 
 
 def open_table(
@@ -100,9 +121,9 @@ def open_table(
     return table
 
 
-def cleaned_table(spark: SparkSession, folder: str, spec: TableSpec) -> Table:
-    """The cleaned copy of an input table. ``<folder>/cleaned`` can be another job's source."""
-    return open_table(spark, f"{folder}/cleaned", spec)
+def cleaned_folder(folder: str) -> str:
+    """Where a folder keeps cleaned copies of input tables. It can be another job's source."""
+    return f"{folder}/cleaned"
 
 
 def _spelling(spark: SparkSession, location: Location) -> str:

@@ -15,6 +15,7 @@ from wanderscore.sources.delivered import DeliveredTable
 from wanderscore.sources.filesystem import FileSystem
 from wanderscore.sources.folders import FolderTable
 from wanderscore.sources.formats import JSON_LINES, PARQUET, FileFormat
+from wanderscore.sources.scratch import freeing_scratch
 
 # How much of a backlog one batch takes, and so how much work a stop can undo.
 BATCH_BYTES_SETTING = "spark.wanderscore.stream.maxBytesPerTrigger"
@@ -82,9 +83,14 @@ def run_stream(
     it once. Progress is kept inside the folder of the table that the stream feeds. This returns
     when all files have been handled, unless ``every`` (such as ``'5 minutes'``) keeps it polling.
     """
+
+    def apply(batch: DataFrame, number: int) -> None:
+        with freeing_scratch():
+            handle(batch, f"batch-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        rows.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+        rows.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{table_path}/_stream")
         .trigger(**trigger)
         .start()
@@ -105,9 +111,8 @@ def _deliveries(spark: SparkSession, table: DeliveredTable) -> DataFrame:
 
     The files already there are checked first, since a missing column would be read as nulls.
     """
-    path = table.delivery_path
-    files = FileSystem(spark, path)
-    if files.is_file(path) or files.last_match(f"{path}/[^_.]*"):
+    path = table.delivery.path
+    if FileSystem(spark, path).holds_data(path):
         table.spec.conform(spark.read.parquet(path))
     elif table.has_commits():
         path = _as_pattern(path)

@@ -8,13 +8,18 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
+from wanderscore.sources.conditions import Condition
+
 logger = logging.getLogger(__name__)
 
 _LABEL = re.compile(r"[A-Za-z0-9_-]{1,100}")
 
 
 class Table(ABC):
-    """A table whose writes happen whole or not at all. It expects one writer at a time.
+    """A table whose writes happen whole or not at all.
+
+    Every write claims the table's next version. Of two that overlap, exactly one gets it; the other
+    fails with ``ConcurrentWriteError``, changes nothing and can be run again.
 
     A write may carry a ``label``, such as a run's clock or a stream's batch number. The table
     remembers it and skips any later write with the same label, so a job can simply be restarted.
@@ -34,6 +39,13 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """The rows that the table holds."""
 
+    @abstractmethod
+    def read_back(self, label: str, marked_by: Condition) -> DataFrame:
+        """The rows that the append with this label added, as they now stand.
+
+        Where they no longer lie apart, ``marked_by`` tells them from the table's other rows.
+        """
+
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows, creating the table if it is absent. Returns the number written."""
         return self._write_once(rows, label, keep_stored=True)

@@ -6,61 +6,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wanderscore.operators.latest import latest_per_key
-from wanderscore.plans.places.matching import SOURCE_KEY, SOURCES, score_log
+from wanderscore.plans.places.matching import KEY, SOURCE_KEY, SOURCES, match, place_key, score_log
 from wanderscore.plans.places.scores import score_places
 from wanderscore.plans.snapshots import recency
 from wanderscore.schemas import PLACE_STATIC
+from wanderscore.sources.delivered import DeliveredTable
 from wanderscore.sources.folders import FolderTable
 from wanderscore.sources.keyed import KeyedTable
-from wanderscore.sources.locations import read_unseen
+from wanderscore.sources.ledger import Receipt
 from wanderscore.sources.scratch import Workspace
 
 _SHOWN = ("place_id", *(f"{source}_score" for source in SOURCES), "score")
 
 
 class ScoreBoard:
-    """Every place's score for one month, beside the newest snapshot of every key."""
+    """Every place's score for one month, beside the newest snapshot of every key.
+
+    It also keeps the number of places in each region. The mean weather score, which stands in where
+    a region has none, follows from those without a look at the places.
+    """
 
     def __init__(self, spark: SparkSession, source: str, folder: str, month: int):
-        self._spark = spark
-        self._source = source
         self._month = month
+        self._places = DeliveredTable(spark, source, PLACE_STATIC)
+        self._regions = FolderTable(spark, f"{folder}/live_regions_{month:02d}")
         self._current = FolderTable(spark, f"{folder}/live_snapshots_{month:02d}")
         self.published = KeyedTable(spark, f"{folder}/live_place_scores_{month:02d}", ["place_id"])
 
     def update(
         self, exchange: DataFrame, flight: DataFrame, weather: DataFrame, label: str
     ) -> None:
-        """Take in new snapshots, and write the places whose parts they move.
+        """Take in new snapshots, and score the places whose parts they move.
 
         These are the places of a changed key and, if the mean weather score moves, those that it
-        stands in for. All places are written only when their own table has changed.
+        stands in for. All places are scored only when their own table has changed.
         """
-        places, files = read_unseen(self._spark, self._source, PLACE_STATIC, ())
         log = score_log({"exchange": exchange, "flight": flight, "weather": weather}, self._month)
-        before = self._current.read() if self._current.exists() else None
-        known = log if before is None else log.unionByName(before)
+        before = self._current.read() if self._current.exists() else log.limit(0)
 
         # The places come first: a replay after a stop then still finds the earlier snapshots.
         with Workspace() as space:
-            after = space.materialize(latest_per_key(known, SOURCE_KEY, recency("snapshot_id")))
-            if before is None or self.published.taken() != set(files):
-                self.published.rebuild(score_places(places, after).select(*_SHOWN), files, label)
-            else:
-                self.published.upsert(_moved(places, before, after), label)
+            newest = latest_per_key(log.unionByName(before), SOURCE_KEY, recency("snapshot_id"))
+            after = space.materialize(newest)
+            if not self._follow_places(after, label):
+                self.published.upsert(self._moved(before, after, space), label)
             self._current.replace(after, label)
 
     def catch_up(self) -> DataFrame:
         """The published scores, also of places that were entered after the last snapshot came."""
-        places, files = read_unseen(self._spark, self._source, PLACE_STATIC, ())
-        if self.published.taken() != set(files):
-            scored = score_places(places, self._current.read())
-            self.published.rebuild(scored.select(*_SHOWN), files)
+        self._follow_places(self._current.read())
         return self.published.read()
 
+    def _follow_places(self, current: DataFrame, label: str | None = None) -> bool:
+        """Score all places if their table is not as it was. Returns whether that was so."""
+        receipt = Receipt(self._places.name, None, self._places.state())
+        if self.published.receipt(receipt.table) == receipt:
+            return False
+        places = self._places.read()
+        self._regions.replace(places.withColumns(place_key("weather")).groupBy(*KEY).count())
+        scored = _scored(places, current, self._mean_weather(current))
+        self.published.rebuild(scored, [receipt], label)
+        return True
+
+    def _moved(self, before: DataFrame, after: DataFrame, space: Workspace) -> DataFrame:
+        """The new rows of the places whose parts differ between two sets of snapshots."""
+        earlier = before.select(*SOURCE_KEY, F.col("score").alias("was"))
+        changed = (
+            after.join(earlier, list(SOURCE_KEY), "left")
+            .where(~F.col("score").eqNullSafe(F.col("was")))
+            .select(*SOURCE_KEY)
+        )
+        is_moved, mean = F.lit(False), self._mean_weather(after)
+        if mean != self._mean_weather(before):
+            unscored = self._region_scores(after).where(F.isnull("score"))
+            changed = changed.union(unscored.select(F.lit("weather"), *KEY)).distinct()
+            is_moved = F.isnull("country_code")
+
+        changed, places = space.materialize(changed), self._places.read()
+        for source in SOURCES:
+            own = changed.where(F.col("source") == source).withColumnRenamed("source", source)
+            places, is_moved = match(places, source, own), is_moved | F.isnotnull(source)
+        return _scored(places.where(is_moved), after, mean)
+
+    def _region_scores(self, current: DataFrame) -> DataFrame:
+        """Each region with its ``count`` of places and its weather ``score``, if it has one."""
+        return self._regions.read().join(current.where("source = 'weather'"), list(KEY), "left")
+
+    def _mean_weather(self, current: DataFrame) -> float | None:
+        scored = self._region_scores(current).where(F.isnotnull("score"))
+        return scored.agg(F.sum(F.expr("score * count")) / F.sum("count")).first()[0]
+
 
-def _moved(places: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The new rows of the places that score differently by two sets of snapshots."""
-    shown = F.struct(*_SHOWN)
-    earlier = score_places(places, before).select(*places.columns, shown.alias("was"))
-    return score_places(earlier, after).where(shown != F.col("was")).select(*_SHOWN)
+def _scored(places: DataFrame, current: DataFrame, mean_weather: float | None) -> DataFrame:
+    mean = F.lit(mean_weather).cast("double")
+    return score_places(places, current, mean_weather=mean).select(*_SHOWN)
