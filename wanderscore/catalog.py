@@ -15,6 +15,7 @@ from wanderscore.plans.exchange import queries as exchange_queries
 from wanderscore.plans.exchange import steps as exchange_steps
 from wanderscore.plans.flights import queries as flight_queries
 from wanderscore.plans.flights import steps as flight_steps
+from wanderscore.plans.mirror import sync_mirror
 from wanderscore.plans.places import queries as place_queries
 from wanderscore.plans.places import steps as place_steps
 from wanderscore.plans.service import service_run
@@ -37,7 +38,7 @@ def _defined_in(module: ModuleType) -> list[Query]:
 
 
 SECTIONS: dict[str, list[Query]] = {
-    "Everything": [daily_run, service_run],
+    "Everything": [daily_run, service_run, sync_mirror],
     "Exchange rates": _defined_in(exchange_queries),
     "Flights": _defined_in(flight_queries),
     "Climate": _defined_in(climate_queries),

@@ -2,6 +2,7 @@
 
 from wanderscore.plans.exchange.sql import EXCHANGE_SUMMARY
 from wanderscore.plans.flights.sql import FLIGHT_SUMMARY
+from wanderscore.plans.mirror import MIRRORED
 from wanderscore.plans.places.sql import AS_SNAPSHOT, scored_places
 from wanderscore.plans.weather.sql import WEATHER_SUMMARY, refreshed
 
@@ -15,3 +16,19 @@ DAILY_RUN = (
     )
     + AS_SNAPSHOT
 )
+
+
+def mirror_report(was_added: str) -> str:
+    """The report on a mirror whose last sync added the rows that meet a condition."""
+    return " UNION ALL ".join(
+        f"""
+SELECT '{spec.name}' AS table_name, coalesce(strftime(write_date, '%Y-%m'), 'none') AS write_month,
+    count(*) AS n_rows, count(*) FILTER ({was_added}) AS n_added,
+    {" + ".join(f"count({name})" for name in spec.schema.names)} AS n_values,
+    max(write_date) AS last_write
+FROM {spec.name} GROUP BY ALL"""
+        for spec in MIRRORED
+    )
+
+
+SYNC_MIRROR = mirror_report("true")
