@@ -4,6 +4,8 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import assert_columns_survive, changed, documents, odd_rows, prose
 from tests.support import frame, values
@@ -22,6 +24,7 @@ QUERIES = (
     queries.quality_scores,
     queries.benchmark_contamination,
     queries.personal_data_spans,
+    queries.tokenizer_agreement,
     corpus_pipeline.run,
 )
 
@@ -73,6 +76,26 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, source, targ
     assert list(Path(target, "shards").glob("*.ids"))
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_what_each_stage_does_with_texts_without_words(spark, source, label):
+    blank = [(1, None), (2, ""), (3, " \n"), (None, None)]
+    worded = [(n, prose(n, 60)) for n in range(10, 20)]
+    labels = [(n, label) for n in range(1, 20)]
+    write_tables(spark, source, blank + worded, labels, [(1, ""), (2, None)])
+    docs, ids = queries.read_corpus_table(spark, source, "documents"), list(range(10, 20))
+
+    def after(stage) -> list:
+        return values(stage(spark, docs, source), "doc_id")
+
+    assert after(corpus_pipeline.filter_quality) == [None, 1, 2, 3, *ids] * label
+    if label:
+        assert after(corpus_pipeline.deduplicate) == [1, *ids]
+        assert after(corpus_pipeline.decontaminate) == [None, 1, 2, 3, *ids]
+        assert after(corpus_pipeline.mix) == ids
+        only_end = corpus_pipeline.tokenize(spark, docs, source).where("n_tokens = 1")
+        assert values(only_end, "doc_id") == [None, 1, 2, 3]
+
+
 def test_tables_without_rows_give_no_rows(spark, source):
     write_tables(spark, source, [], [], [])
     with ThreadPoolExecutor(4) as pool:

@@ -1,19 +1,25 @@
 """The rule ensemble: its accuracy on held-out labels, and what it may not learn from."""
 
 import math
+import re
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from tests.llm.corpus import assert_columns_survive, documents, odd_rows, prose, sample
 from tests.support import frame, records, values
+from wanderscore.llm import quality_classifier
 from wanderscore.llm.quality_classifier import (
+    FEATURES,
     Condition,
     RuleEnsemble,
     drop_low_quality,
     fit_rule_ensemble,
     score_documents,
 )
-from wanderscore.llm.queries import fit_quality_model, quality_scores
+from wanderscore.llm.queries import fit_quality_model, quality_scores, read_corpus_table
+from wanderscore.llm.text_statistics import RATIOS, text_counts
 
 SHORT = Condition("n_words", False, 3.0)
 LOUD = Condition("capital_share", True, 0.5)
@@ -73,3 +79,52 @@ def test_the_filter_passes_odd_rows_on_unchanged(spark):
     kept = drop_low_quality(docs, BY_HAND)
     assert values(kept, "doc_id", "text") == values(documents(spark, odd_rows()), "doc_id", "text")
     assert_columns_survive(kept, docs)
+
+
+def printed_paths(forest) -> set[tuple]:
+    """The paths from the roots of a forest, read from its printout, with their tightest bounds."""
+    paths, path = set(), []
+    branches = re.findall(r"( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)", forest.toDebugString)
+    for indent, feature, sign, threshold in branches:
+        step = (FEATURES[int(feature)], sign == ">"), float(threshold)
+        path = [*path[: len(indent) - len(branches[0][0])], step]
+        paths.add(tuple(sorted((*side, bound) for side, bound in dict(path).items())))
+    return paths
+
+
+def test_rules_are_tree_paths_that_a_lasso_weighs_into_scores(spark, medium_data, monkeypatch):
+    returned = {}
+
+    def note_result(owner, name: str) -> None:
+        call = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: returned.setdefault(name, call(*given)))
+
+    note_result(RandomForestClassifier, "fit")
+    note_result(quality_classifier, "_tree_paths")
+    docs, labels = (read_corpus_table(spark, medium_data, own) for own in ("documents", "labels"))
+    model = fit_rule_ensemble(docs, labels.withColumnRenamed("quality", "label"), n_trees=3)
+    candidates, weights = returned["_tree_paths"], dict(model.rules)
+    assert set(candidates) == printed_paths(returned["fit"]) > weights.keys()
+
+    rows = records(docs.select("doc_id", text_counts().alias("n")).join(labels, "doc_id", "left"))
+    rows.sort(key=lambda row: row["doc_id"])
+    counts = {name: np.array([row["n"][name] for row in rows]) for name in rows[0]["n"]}
+    features = counts | {name: counts[a] / counts[b].clip(1) for name, (a, b) in RATIOS.items()}
+    holds = np.array(
+        [
+            np.all([(features[name] > bound) == above for name, above, bound in rule], axis=0)
+            for rule in candidates
+        ]
+    )
+    fitted = np.array([weights.get(rule, 0.0) for rule in candidates])
+    scores = 1 / (1 + np.exp(-model.intercept - fitted @ holds))
+    found = values(score_documents(docs, model), "doc_id", "score")
+    assert [score for _, score in found] == pytest.approx(scores)
+
+    # At a lasso's optimum, no rule's gradient exceeds the penalty, and a used rule's equals it.
+    # The fit stops after a fixed number of steps, a little short of that.
+    known = [number for number, row in enumerate(rows) if row["quality"] is not None]
+    errors = [rows[number]["quality"] for number in known] - scores[known]
+    pull = holds[:, known] @ errors / len(known) / holds[:, known].std(axis=1, ddof=1) / 0.003
+    assert np.abs(pull).max() < 1.1
+    assert pull[fitted != 0] == pytest.approx(np.sign(fitted[fitted != 0]), abs=0.1)
