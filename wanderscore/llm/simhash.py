@@ -39,8 +39,9 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the least id that links reach.
 
-    Texts without words are linked like any others. Repeated rows each get their row. A null id is
-    never the least, unless a group has no other.
+    Texts without words are linked like any others, and very long ones are hashed in full. Repeated
+    rows each get their row, and no rows give none. A null id is never the least, unless a group has
+    no other.
     """
     return _with_leaders(docs, shingle_words, max_distance).select(
         "doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
@@ -50,14 +51,20 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Keep exactly one row of each group of ``group_near_duplicates``: that with the least id."""
-    leaders = _with_leaders(docs, shingle_words, max_distance).where(
-        (F.col("doc") == F.col("leader.doc")) & (F.col("tie") == F.col("leader.tie"))
-    )
-    # Of rows that agree in id and text, the hash of the other columns picks one on every run.
-    others = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
-    rows = wrap_rows(docs, *document_key()).groupBy(KEY).agg(F.min_by("row", others).alias("row"))
-    return rows.join(leaders, KEY, "left_semi").select("row.*")
+    """Keep exactly one row of each group of ``group_near_duplicates``: that with the least id.
+
+    Whole rows are aggregated only where the kept document itself is repeated.
+    """
+    leads = (F.col("doc") == F.col("leader.doc")) & (F.col("tie") == F.col("leader.tie"))
+    grouped = _with_leaders(docs, shingle_words, max_distance).groupBy(*KEY, leads.alias("leads"))
+    surplus = materialize(grouped.count().where("NOT leads OR count > 1"))
+    rows, repeated = wrap_rows(docs, *document_key()), surplus.where("leads")
+    kept = lookup(rows, surplus, KEY, "left_anti")
+    if not repeated.isEmpty():
+        # Of rows that agree in id and text, the hash of the other columns picks one on every run.
+        one = F.min_by("row", F.xxhash64(F.to_json(F.col("row").dropFields("text")))).alias("row")
+        kept = kept.unionByName(lookup(rows, repeated, KEY, "left_semi").groupBy(KEY).agg(one))
+    return kept.select("row.*")
 
 
 def fingerprint_components(
