@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderscore.operators.joins import lookup
@@ -38,19 +38,13 @@ def sample_per_group(
     above, below = _CONFIDENCE / n_rows, 2 * _CONFIDENCE / 3 / n_rows
     may_win = chance <= share + above + F.sqrt(above * (above + 2 * share))
     is_sure = (share >= 1) | (chance < share + below - F.sqrt(below * (below + 3 * share)))
+    band = F.sort_array(F.collect_list(F.when(may_win & ~is_sure, ticket)))
+    last = F.get(band, (size(n_rows) - F.count_if(is_sure) - 1).cast("int")).alias("_last")
 
     with Workspace() as space:
         groups = space.materialize(entrants.groupBy(*keys).agg(F.count("*").alias("n_rows")))
-        last_winners = materialize(
-            lookup(entrants, groups, keys, "inner")
-            .where(may_win)
-            .groupBy(*keys, n_rows, F.when(~is_sure, ticket).alias("_ticket"))
-            .agg(F.count("*").alias("_holders"))
-            .withColumn("_draw", F.sum("_holders").over(Window.partitionBy(*keys).orderBy(ticket)))
-            .where(F.col("_draw") <= size(n_rows))
-            .groupBy(*keys, n_rows)
-            .agg(F.max(ticket).alias("_last"))
-        )
+        sized = lookup(entrants, groups, keys, "inner")
+        last_winners = materialize(sized.groupBy(*keys, n_rows).agg(last))
     wins = is_sure | (ticket <= F.col("_last"))
     return lookup(entrants, last_winners, keys, "inner").where(wins).select(*rows.columns, n_rows)
 
