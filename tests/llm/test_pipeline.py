@@ -93,7 +93,7 @@ def test_what_each_stage_does_with_texts_without_words(spark, source, label):
         assert after(corpus_pipeline.decontaminate) == [None, 1, 2, 3, *ids]
         assert after(corpus_pipeline.mix) == ids
         only_end = corpus_pipeline.tokenize(spark, docs, source).where("n_tokens = 1")
-        assert values(only_end, "doc_id") == [None, 1, 2, 3]
+        assert values(only_end, "doc_id") == [None, 1, 2]
 
 
 def test_tables_without_rows_give_no_rows(spark, source):

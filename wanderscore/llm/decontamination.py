@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderscore.llm.documents import KEY, document_key, wrap_rows
+from wanderscore.llm.sieve import sift
 from wanderscore.llm.spaced_seeds import SPACED_SEEDS, SeedPlan, SpacedSeeds, ones
 from wanderscore.operators.joins import lookup
 from wanderscore.sources.scratch import Workspace, materialize
@@ -29,9 +30,6 @@ MIN_WORDS = 5
 # Words are runs of letters and digits in lower case, so punctuation and layout hide no overlap.
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# A sieve has at most 2**21 rows of two longs, whatever the size of the benchmark.
-_SIEVE_BITS = 21
-
 # The most items that one row of a document is joined to.
 _CROWDED = 16
 
@@ -77,7 +75,7 @@ def find_overlaps(
             .distinct()
         )
         texts = _seeded(docs.select(*document_key(), "doc_id", _words()), plan)
-        hits = _sift(texts, index, "seed").select(*_HIT, "seed", "mask", around.alias("context"))
+        hits = sift(texts, index, "seed").select(*_HIT, "seed", "mask", around.alias("context"))
 
         verified, members = [], benchmark.select(own_set, "item_id")
         crowded = index.groupBy("seed").count().where(F.col("count") > _CROWDED).select("seed")
@@ -165,15 +163,6 @@ def _suits_item(plan: SeedPlan) -> Column:
     return (end <= F.size("words")) & reduce(operator.or_, is_own)
 
 
-def _sift(rows: DataFrame, known: DataFrame, hashes: str) -> DataFrame:
-    """The rows whose value in the column ``hashes`` is ``known``, and a few others."""
-    slot = F.shiftrightunsigned(hashes, 64 - _SIEVE_BITS).alias("slot")
-    bit = F.expr(f"shiftleft(1L, CAST({hashes} & 63 AS INT))")
-    sieve = known.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
-    passed = rows.withColumn("slot", slot).join(F.broadcast(sieve), "slot")
-    return passed.where(F.col("bits").bitwiseAND(bit) != 0).select(rows.columns)
-
-
 def _best_window(left: str, right: str, plan: SeedPlan) -> Column:
     """The most words in which two aligned contexts agree within one window."""
     agreeing = (
@@ -204,7 +193,7 @@ def _verify_by_hashing(
     sets = space.materialize(offered.groupBy("variant").agg(name))
     examples = sets.groupBy("item_set").agg(F.min("variant").alias("variant"))
 
-    found = lookup(_sift(_variants(hits, plan), sets, "variant"), sets, ["variant"], "inner")
+    found = lookup(sift(_variants(hits, plan), sets, "variant"), sets, ["variant"], "inner")
     return (
         found.select(*_HIT, "item_set", F.bit_count("pattern").alias("matched")),
         lookup(offered, examples, ["variant"], "inner").select("item_set", "item_id"),

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderscore.llm.documents import KEY, document_key, per_row, utf8, wrap_rows
+from wanderscore.llm.sieve import sift, sift_out
 from wanderscore.operators.graphs import connected_components
 from wanderscore.operators.joins import lookup
 from wanderscore.sources.scratch import Workspace, materialize
@@ -53,17 +54,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of ``group_near_duplicates``: that with the least id.
 
-    Whole rows are aggregated only where the kept document itself is repeated.
+    A sieve lets most rows that stay pass without a shuffle, and whole rows are aggregated only
+    where the kept document itself is repeated.
     """
     leads = (F.col("doc") == F.col("leader.doc")) & (F.col("tie") == F.col("leader.tie"))
     grouped = _with_leaders(docs, shingle_words, max_distance).groupBy(*KEY, leads.alias("leads"))
     surplus = materialize(grouped.count().where("NOT leads OR count > 1"))
     rows, repeated = wrap_rows(docs, *document_key()), surplus.where("leads")
-    kept = lookup(rows, surplus, KEY, "left_anti")
+    suspects = sift(rows, surplus, "tie")
+    kept = sift_out(rows, surplus, "tie").unionByName(lookup(suspects, surplus, KEY, "left_anti"))
     if not repeated.isEmpty():
         # Of rows that agree in id and text, the hash of the other columns picks one on every run.
         one = F.min_by("row", F.xxhash64(F.to_json(F.col("row").dropFields("text")))).alias("row")
-        kept = kept.unionByName(lookup(rows, repeated, KEY, "left_semi").groupBy(KEY).agg(one))
+        kept = kept.unionByName(lookup(suspects, repeated, KEY, "left_semi").groupBy(KEY).agg(one))
     return kept.select("row.*")
 
 
