@@ -1,13 +1,14 @@
 """Picking the newest rows, and numbering rows."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, settings, values
 from wanderscore.operators.latest import latest_per_key, latest_row, top_n_per_key
-from wanderscore.operators.numbering import number_rows
+from wanderscore.operators.numbering import number_rows, number_stored_rows
 
 MANY_PARTITIONS = {
     "spark.sql.shuffle.partitions": "13",
@@ -60,3 +61,18 @@ def test_numbers_restart_in_each_group_and_null_is_no_group(spark):
 
 def test_no_rows_get_no_numbers(spark):
     assert values(number_rows(frame(spark, "item int", []), ["item"], "number"), "number") == []
+    assert values(number_stored_rows(frame(spark, "item int", []), ["item"], "n"), "n") == []
+
+
+def test_stored_rows_are_numbered_in_even_ranges_of_their_keys(spark):
+    rng = random.Random(6)
+    groups = [None, "", "hot", "hot", "hot", "Z", 'a "b"', "é", "힣"]
+    rows = [(rng.choice(groups), rng.choice([None, *range(400)])) for _ in range(3000)]
+    table = frame(spark, "g string, item int", rows)
+    with settings(spark, MANY_PARTITIONS):
+        numbered = number_stored_rows(table, ["g", "item"], "n")
+        assert values(numbered, "n", "g", "item") == [
+            (number, *row) for number, row in enumerate(values(table, "g", "item"), 1)
+        ]
+        placed = values(numbered.withColumn("task", F.spark_partition_id()), "n", "task")
+        assert max(Counter(task for _, task in placed).values()) < len(rows) / 3

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wanderscore.operators.joins import lookup
 from wanderscore.sources.scratch import materialize
@@ -14,6 +15,8 @@ from wanderscore.sources.scratch import materialize
 # ``monotonically_increasing_id`` keeps a row's place in these low bits and its partition above.
 _PLACE_BITS = 33
 
+_SAMPLED_PER_RANGE = 20
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
@@ -30,13 +33,51 @@ def number_rows(
     placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
 
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    before = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    first_numbers = F.lit(list(accumulate(before, initial=1)))
-    numbered = placed.withColumn(name, first_numbers[partition] + F.col(name) % 2**_PLACE_BITS)
+    place = F.col(name) % 2**_PLACE_BITS
+    numbered = placed.withColumn(name, _first_number(placed, partition) + place)
     if not within:
         return numbered
 
     starts = materialize(numbered.groupBy(*within).agg(F.min(name).alias("_start")))
     in_group = F.col(name) - F.col("_start") + 1
     return lookup(numbered, starts, within).select(*rows.columns, in_group.alias(name))
+
+
+def number_stored_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add a column that counts from 1 in ascending order of ``keys``, null first, storing nothing.
+
+    A sample cuts the keys into a range for each shuffle partition. A row's number is its place in
+    its range plus the sizes of the ranges before it. The keys are read twice beforehand, so
+    ``rows`` must be the same on every read, as those of files are.
+    """
+    ranged = rows.withColumn(name, _key_range(rows.select(*keys)))
+    place = F.row_number().over(Window.partitionBy(name).orderBy(*keys)).cast("long") - 1
+    return ranged.withColumn(name, _first_number(ranged, F.col(name)) + place)
+
+
+def _first_number(rows: DataFrame, part: Column) -> Column:
+    """One more than the number of rows in all lesser parts. Parts are numbered from 0."""
+    sizes = dict(rows.groupBy(part).count().collect())
+    before = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    return F.lit(list(accumulate(before, initial=1)))[part]
+
+
+def _key_range(keys: DataFrame) -> Column:
+    """The number of the range that holds a row's keys, by binary search among sampled bounds.
+
+    It never falls as the keys rise, whatever the bounds are. They only decide the balance.
+    """
+    n_ranges = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.struct(*keys.columns)
+    sample = keys.orderBy(F.rand(0)).limit(n_ranges * _SAMPLED_PER_RANGE)
+    spaced = F.filter(
+        F.sort_array(F.collect_list(key)),
+        lambda _, place: (place > 0) & (place % _SAMPLED_PER_RANGE == 0),
+    )
+    bounds = F.from_json(F.lit(sample.agg(F.to_json(spaced)).first()[0]), ArrayType(keys.schema))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    steps = [2**power for power in reversed(range(n_ranges.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

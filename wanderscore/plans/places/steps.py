@@ -11,7 +11,7 @@ from wanderscore.plans.places import matching, scores
 from wanderscore.plans.snapshots import with_audit_columns, with_sequence_ids
 from wanderscore.rules import DEFAULT_CLOCK
 from wanderscore.schemas import PLACE_SCORE_HISTORY, PLACE_STATIC
-from wanderscore.sources.locations import read_table
+from wanderscore.sources.locations import is_database, read_table
 
 
 def _scored(spark: SparkSession, source: str, clock: datetime, *columns: str) -> DataFrame:
@@ -76,7 +76,8 @@ def weighted_score(
 def sequence_ids(spark: SparkSession, source: str, *, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Show the id under which a run publishes each place's score."""
     places = read_table(spark, source, PLACE_STATIC).select("place_id")
-    return with_sequence_ids(places, PLACE_SCORE_HISTORY, ["place_id"], clock)
+    from_files = not is_database(source)
+    return with_sequence_ids(places, PLACE_SCORE_HISTORY, ["place_id"], clock, from_files)
 
 
 def audit_columns(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wanderscore.functions.dates import day_floor, run_stamp, timestamp
-from wanderscore.operators.numbering import number_rows
+from wanderscore.operators.numbering import number_rows, number_stored_rows
 from wanderscore.schemas import HistorySpec
 from wanderscore.sources.conditions import ends_with
 from wanderscore.sources.scratch import freeing_scratch
@@ -36,11 +36,19 @@ def with_audit_columns(rows: DataFrame, clock: datetime) -> DataFrame:
 
 
 def with_sequence_ids(
-    rows: DataFrame, spec: HistorySpec, order: Sequence[str], clock: datetime
+    rows: DataFrame,
+    spec: HistorySpec,
+    order: Sequence[str],
+    clock: datetime,
+    from_files: bool = False,
 ) -> DataFrame:
-    """Add the id ``<prefix>_<number>_<stamp>``, the number having at least four digits."""
+    """Add the id ``<prefix>_<number>_<stamp>``, the number having at least four digits.
+
+    Rows that come straight ``from_files`` are numbered without a scratch table.
+    """
     pattern = f"{spec.id_prefix}_%04d_{run_stamp(clock)}"
-    numbered = number_rows(rows, order, spec.id_column)
+    number = number_stored_rows if from_files else number_rows
+    numbered = number(rows, order, spec.id_column)
     return numbered.withColumn(spec.id_column, F.format_string(pattern, spec.id_column))
 
 
@@ -67,7 +75,7 @@ def publish_snapshot(history: Table, clock: datetime, build: Callable[[], DataFr
 def snapshot_at(history: Table, spec: HistorySpec, clock: datetime) -> DataFrame:
     """The rows that this clock's run published, whenever they were last refreshed.
 
-    Each run has a folder of its own. Until the history is rewritten, no other is opened.
+    A recent run has a folder of its own. Unless the history was rewritten, no other is opened.
     """
     return history.read_back(_label(clock), ends_with(spec.id_column, run_stamp(clock)))
 
