@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wanderscore.errors import ConcurrentWriteError
 from wanderscore.schemas import TableSpec
 from wanderscore.sources.conditions import Condition
 from wanderscore.sources.folders import FolderTable, Manifest
 from wanderscore.sources.ledger import Delivery, Receipt
 
+# Older commits are merged once a table has this many folders; the newest few stay on their own.
+MOST_FOLDERS = 32
+NEWEST_KEPT = 8
+
+_MERGED_FILE_BYTES = 128 * 2**20
+
 
 class Arrivals(NamedTuple):
     """The ``rows`` that a table has gained, and the ``receipt`` to store with their result.
@@ -30,6 +38,9 @@ class DeliveredTable(FolderTable):
 
     Delivered files are never changed. A replacement enters those whose rows it supersedes in a
     ledger, so a file counts exactly once whenever it arrives.
+
+    Every append adds a folder. Older ones of like size are merged as they pile up, so that neither
+    a scan's files nor the manifest grow with the number of runs.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
@@ -91,7 +102,31 @@ class DeliveredTable(FolderTable):
             return None
         return [folder for write in later for folder in write.added]
 
+    def _compact_piles(self) -> None:
+        manifest = self._manifest()
+        if len(manifest.folders) <= MOST_FOLDERS:
+            return
+        older = manifest.folders[:-NEWEST_KEPT]
+        sizes = {folder: self._files.size(f"{self.path}/{folder}") for folder in older}
+        if merged := worth_merging(sizes):
+            n_files = 1 + sum(map(sizes.get, merged)) // _MERGED_FILE_BYTES
+            rows = self._rows(manifest, merged).coalesce(n_files)
+            with suppress(ConcurrentWriteError):
+                self._commit(rows, manifest.without(merged))
+
     def _superseded(self) -> list[Receipt]:
         if self._last_read is None and self.delivery.exists():
             self.read()
         return [self._last_receipt] if self._last_read else []
+
+
+def worth_merging(sizes: Mapping[str, int]) -> list[str]:
+    """The most folders, smallest first, of which none outweighs all the others together.
+
+    A row's folder then at least doubles whenever the row is rewritten, so that happens only a
+    logarithmic number of times, and a large folder is never rewritten for the sake of small ones.
+    """
+    chosen = sorted(sizes, key=sizes.get)
+    while chosen and 2 * sizes[chosen[-1]] > sum(map(sizes.get, chosen)):
+        chosen.pop()
+    return chosen if len(chosen) > 1 else []

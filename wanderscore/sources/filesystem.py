@@ -36,12 +36,11 @@ class FileSystem:
 
     def holds_data(self, path: str) -> bool:
         """Whether a path is a file, or a folder with anything in it that Spark would not skip."""
-        return self.is_file(path) or self.last_match(f"{path}/[^_.]*") is not None
+        return self.is_file(path) or bool(self._files.globStatus(self._path(f"{path}/[^_.]*")))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The path that sorts last among those matching a glob pattern."""
-        matches = self._files.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))

@@ -18,10 +18,12 @@ from __future__ import annotations
 
 import json
 import posixpath
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -273,7 +275,15 @@ class FolderTable(Table):
 
     def _manifest(self, version: int | None = None) -> Manifest:
         """The manifest of a version, by default of the newest."""
-        path = self.manifest_path(version)
-        if version is None:
-            path = self._files.last_match(path)
-        return Manifest(**json.loads(self._files.read_text(path))) if path else Manifest()
+        if not (version := version or self._newest_version()):
+            return Manifest()
+        return Manifest(**json.loads(self._files.read_text(self.manifest_path(version))))
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so doubling and halving finds the last without listing them."""
+
+        def is_free(version: int) -> bool:
+            return not self._files.exists(self.manifest_path(version))
+
+        free = next(2**power for power in count() if is_free(2**power))
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
