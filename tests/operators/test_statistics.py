@@ -28,6 +28,17 @@ def test_medians_are_exact_for_groups_of_any_size_and_shape(spark):
     ]
 
 
+def test_counted_values_have_the_median_of_their_repetitions(spark):
+    rng = random.Random(14)
+    rows = [(n % 9, 1 + rng.randrange(20) / 1000, rng.choice([1, 1, 2, 500])) for n in range(60)]
+    rows += [(9, 1.0, 7), (9, 3.0, 7)]
+    groups = [[x for own, x, n in rows if own == key for _ in range(n)] for key in range(10)]
+    medians = exact_median(frame(spark, "key int, x double, n long", rows), ["key"], "x", "n")
+    assert values(medians, "key", "n_values", "median") == [
+        (key, len(group), median(group)) for key, group in enumerate(groups)
+    ]
+
+
 def test_whole_numbers_may_have_a_fractional_median(spark):
     halves = spark.range(8).withColumn("half", F.col("id") >= 4)
     assert values(exact_median(halves, ["half"], "id"), "median") == [1.5, 5.5]

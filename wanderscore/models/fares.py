@@ -15,7 +15,7 @@ from wanderscore.operators.joins import attach_scalar, lookup
 from wanderscore.operators.statistics import exact_median
 from wanderscore.plans.flights.quotes import OFFER, ROUTE
 from wanderscore.sources.folders import FolderTable
-from wanderscore.sources.scratch import materialize
+from wanderscore.sources.scratch import Workspace, materialize
 
 # A fare is learnt and predicted as at most twice or half its route's median, so that a mistyped
 # fare pulls little and an unusual date cannot run away.
@@ -35,10 +35,7 @@ class FareModel:
     @classmethod
     def fit(cls, usable: DataFrame) -> FareModel:
         """Learn from offers with a ``write_day`` and a positive ``min_price``."""
-        no_route = F.struct(*(F.lit(None).cast("string").alias(name) for name in ROUTE))
-        counted_twice = usable.withColumn("route", F.explode(F.array(F.struct(*ROUTE), no_route)))
-        medians = exact_median(counted_twice, ["route"], "min_price")
-        medians = materialize(medians.select("route.*", "median"))
+        medians = _route_medians(usable)
         label = _bounded(F.log("min_price") - F.log("median"))
         return cls(medians, fit_least_squares(lookup(usable, medians, ROUTE), _calendar(), label))
 
@@ -68,6 +65,16 @@ class FareModel:
         return cls(medians, LinearModel.load(spark, f"{path}/factor"))
 
 
+def _route_medians(usable: DataFrame) -> DataFrame:
+    """Each route's ``median`` fare, and that of all routes. The offers are read only once."""
+    no_route = F.struct(*(F.lit(None).cast("string").alias(name) for name in ROUTE))
+    with Workspace() as space:
+        prices = space.materialize(usable.groupBy(*ROUTE, "min_price").count())
+        scoped = prices.withColumn("route", F.explode(F.array(F.struct(*ROUTE), no_route)))
+        medians = exact_median(scoped, ["route"], "min_price", frequency="count")
+        return materialize(medians.select("route.*", "median"))
+
+
 def _bounded(log_ratio: Column) -> Column:
     return clamp(log_ratio, -_MAX_LOG_RATIO, _MAX_LOG_RATIO)
 

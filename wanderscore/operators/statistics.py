@@ -26,15 +26,20 @@ def impute_mean(rows: DataFrame, column: str, within: Sequence[str] = ()) -> Dat
     return rows.withColumn(column, F.coalesce(column, "_mean")).drop("_mean")
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, frequency: str | None = None
+) -> DataFrame:
     """Each group's ``n_values``, ``lowest`` and exact ``median``, skipping null keys and values.
 
     Spark's ``median`` holds all of a group's values in one task's memory. Here a histogram finds
     the bin that holds the middle, and that bin is split further until its values are all the same.
     A task never sees more of a group than its bins. Amounts in whole won take two passes.
+
+    With ``frequency``, a row stands for as many values as that column says, at least one.
     """
     amount, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    values = rows.select(*keys, F.col(value).cast("double").alias("_value")).na.drop()
+    times = (F.col(frequency) if frequency else F.lit(1)).alias("_times")
+    values = rows.select(*keys, F.col(value).cast("double").alias("_value"), times).na.drop()
     part = (
         F.when(amount < low, -1)
         .when(amount > high, _PARTS + 1)
@@ -75,7 +80,9 @@ def _find_middle(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
     size, so_far, half = F.col("_size"), F.col("_so_far"), F.col("n_values") / 2
     low, high = F.col("_low"), F.col("_high")
     bins = binned.groupBy(*keys, "_bin").agg(
-        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+        F.sum("_times").alias("_size"),
+        F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"),
     )
     # The middle lies within one bin or between two. For two, the greater low and the lesser high
     # are the values on either side of it.
