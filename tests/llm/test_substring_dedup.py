@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import changed, documents, odd_rows, prose, words_of
 from tests.support import assert_same_rows, records, run_sql, values
-from wanderscore.llm import kmer_edges, sql
+from wanderscore.llm import kmer_edges, sql, substring_dedup
+from wanderscore.llm.kmer_edges import EdgeHash
 from wanderscore.llm.queries import repeated_passage_removal
 from wanderscore.llm.substring_dedup import remove_repeated_passages
 
+# With a multiplier of zero, all windows of a task that end in the same word collide.
+COLLIDING = EdgeHash(seed=0, multiplier=0)
+
 
 def assert_matches_brute_force(spark, rows: list[tuple], window: int) -> None:
     seen, outcomes = set(), {}
@@ -80,8 +84,22 @@ def test_what_is_left_keeps_its_layout_and_the_removed_range_is_told(spark):
 
 
 def test_colliding_hashes_remove_nothing(spark, monkeypatch):
-    # With a multiplier of zero, all windows that end in the same word collide.
-    monkeypatch.setattr(kmer_edges, "_ODD_MULTIPLIER", kmer_edges._ODD_MULTIPLIER * 0)
+    monkeypatch.setattr(substring_dedup, "_EDGE_HASHES", [COLLIDING, EdgeHash(1)])
     docs = documents(spark, [(1, "a b end"), (2, "c d end"), (3, "a b end")])
-    cleaned = remove_repeated_passages(docs, 3)
+    cleaned = remove_repeated_passages(docs.coalesce(1), 3)
     assert values(cleaned.where(F.col("n_removed") > 0), "doc_id") == [3]
+
+
+def test_repeats_that_collisions_hide_are_found_with_the_next_hash(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_EDGE_HASHES", [COLLIDING, EdgeHash(1)])
+    rng = random.Random(2)
+    rows = [(n, " ".join(rng.choices("abcd", k=rng.randint(0, 30)))) for n in range(40)]
+    settled_at_once = [(50, "v w x y z"), (51, "v w x y z")]
+    assert_matches_brute_force(spark, rows + settled_at_once, 4)
+
+
+def test_a_search_that_cannot_be_verified_fails(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_EDGE_HASHES", [COLLIDING])
+    docs = documents(spark, [(1, "a b end"), (2, "c d end")])
+    with pytest.raises(RuntimeError, match="every hash"):
+        remove_repeated_passages(docs.coalesce(1), 3)

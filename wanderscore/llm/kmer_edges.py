@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -36,10 +37,25 @@ _LOAD_BYTES = 8 * 2**20
 _BUCKET_BYTES = 2 * 2**20
 _GATHER_BYTES = 16 * 2**20
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
-def repeated_pieces(texts: DataFrame, k: int, text_bytes: int) -> DataFrame:
+class EdgeHash(NamedTuple):
+    """A 64-bit hash of windows: a polynomial in ``multiplier`` over their words' seeded hashes."""
+
+    seed: int
+    multiplier: int = _ODD_MULTIPLIER
+
+    def of_words(self, text: bytes) -> np.ndarray:
+        hashes = map(xxhash.xxh3_64_intdigest, text.split(), repeat(self.seed))
+        return np.fromiter(hashes, np.uint64)
+
+    def of_windows(self, words: np.ndarray, width: int) -> np.ndarray:
+        factor = np.uint64(self.multiplier)
+        return _slide(lambda hashes, next_words: hashes * factor + next_words, words, width)
+
+
+def repeated_pieces(texts: DataFrame, k: int, text_bytes: int, edge_hash: EdgeHash) -> DataFrame:
     """Every edge that was walked before, in pieces of paths.
 
     ``texts`` has one row per ``KEY`` and about ``text_bytes`` in its binary ``text``. A piece says
@@ -54,11 +70,14 @@ def repeated_pieces(texts: DataFrame, k: int, text_bytes: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for load in in_loads(batches, "text", _LOAD_BYTES):
-            if parcels := list(_parcels(load, k, n_buckets)):
+            if parcels := list(_parcels(load, k, n_buckets, edge_hash)):
                 yield pa.RecordBatch.from_pylist(parcels)
 
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _resolve_bucket(batches, _GATHER_BYTES)
+
     dealt = texts.select(*KEY, "text").mapInArrow(deal, _PARCEL_COLUMNS)
-    return dealt.groupBy("bucket").applyInArrow(_resolve_bucket, _PIECE_COLUMNS)
+    return dealt.groupBy("bucket").applyInArrow(resolve, _PIECE_COLUMNS)
 
 
 class _Walks:
@@ -99,9 +118,9 @@ class _Walks:
         return runs
 
 
-def _parcels(load: pa.RecordBatch, k: int, n_buckets: int) -> Iterator[dict]:
+def _parcels(load: pa.RecordBatch, k: int, n_buckets: int, edge_hash: EdgeHash) -> Iterator[dict]:
     """A load's distinct edges, packed by bucket. The pieces found within the load ride along."""
-    walks, minimizers = _walk(load.sort_by([(name, "ascending") for name in KEY]), k)
+    walks, minimizers = _walk(load.sort_by([(name, "ascending") for name in KEY]), k, edge_hash)
     firsts, pieces = walks.split_repeats()
     buckets = (minimizers[firsts] % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
@@ -122,12 +141,9 @@ def _parcels(load: pa.RecordBatch, k: int, n_buckets: int) -> Iterator[dict]:
         }
 
 
-def _walk(load: pa.RecordBatch, k: int) -> tuple[_Walks, np.ndarray]:
+def _walk(load: pa.RecordBatch, k: int, edge_hash: EdgeHash) -> tuple[_Walks, np.ndarray]:
     """All edges of documents that are in the order of the corpus, and each edge's minimizer."""
-    hashed = [
-        np.fromiter(map(xxhash.xxh3_64_intdigest, text.as_py().split()), np.uint64)
-        for text in load["text"]
-    ]
+    hashed = [edge_hash.of_words(text.as_py()) for text in load["text"]]
     words, n_words = np.concatenate(hashed), np.array([len(hashes) for hashes in hashed])
 
     runs = np.zeros(len(load), _RUN)
@@ -135,21 +151,20 @@ def _walk(load: pa.RecordBatch, k: int) -> tuple[_Walks, np.ndarray]:
     runs["length"] = np.maximum(n_words - k + 1, 0)
     starts = ranges(_offsets(n_words), runs["length"])
 
-    def extend(hashes: np.ndarray, next_words: np.ndarray) -> np.ndarray:
-        return hashes * _ODD_MULTIPLIER + next_words
-
     phrase = math.ceil(k / 4)
-    minimizers = _slide(np.minimum, _slide(extend, words, phrase), k - phrase + 1)
-    return _Walks(runs, _slide(extend, words, k)[starts]), minimizers[starts]
+    minimizers = _slide(np.minimum, edge_hash.of_windows(words, phrase), k - phrase + 1)
+    return _Walks(runs, edge_hash.of_windows(words, k)[starts]), minimizers[starts]
 
 
-def _resolve_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _resolve_bucket(
+    batches: Iterator[pa.RecordBatch], gather_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """The pieces of one bucket. Only its distinct edges are held, however often they arrive."""
     runs, edges, gathered = [], [], 0
     for batch in batches:
         yield _piece_rows(_unpack(batch["pieces"].to_pylist(), _PIECE))
-        for load in in_loads([batch], "edges", _GATHER_BYTES):
-            if gathered >= _GATHER_BYTES:
+        for load in in_loads([batch], "edges", gather_bytes):
+            if gathered >= gather_bytes:
                 walks = _Walks(_unpack(runs, _RUN), _unpack(edges, np.uint64))
                 firsts, pieces = walks.split_repeats()
                 yield _piece_rows(pieces)

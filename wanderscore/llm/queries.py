@@ -22,7 +22,7 @@ from wanderscore.llm.prefix_trie import build_prefix_trie
 from wanderscore.llm.quality_classifier import RuleEnsemble, fit_rule_ensemble, score_documents
 from wanderscore.llm.quality_rules import judge_documents
 from wanderscore.llm.simhash import group_near_duplicates
-from wanderscore.llm.substring_dedup import remove_repeated_passages
+from wanderscore.llm.substring_dedup import freeing_shuffles, remove_repeated_passages
 from wanderscore.llm.token_alignment import TokenizerPair, align_tokens, score_links
 from wanderscore.llm.token_shards import read_token_shards, write_token_shards
 from wanderscore.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -87,7 +87,8 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, source: str) -> DataFrame:
     """How many words each document loses to earlier passages, and a digest of the words left."""
-    cleaned = remove_repeated_passages(read_corpus_table(spark, source, "documents"))
+    with freeing_shuffles(spark):
+        cleaned = remove_repeated_passages(read_corpus_table(spark, source, "documents"))
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")

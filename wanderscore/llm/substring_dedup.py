@@ -3,10 +3,11 @@
 1. Windows of words become edges, and repeated edges are found as short pieces (``kmer_edges``).
 2. Pieces are joined on their end nodes into *walks*: stretches that follow one earlier source.
 3. The graph branches wherever a walk joins or leaves its source. Between two such junctions lies
-   a repeated nonbranching path, a *unitig*. The source spells its unitigs once, and each junction
-   gets a row with the running digest of those before it.
-4. A walk's two ends are joined to their junctions. The difference of the two digests stands for all
-   unitigs in between, and the walk's own words are verified against it before they go.
+   a repeated nonbranching path, a *unitig*. Each document spells its unitigs once, and each
+   junction gets a row with the running digest of those before it.
+4. A walk's ends are joined to their junctions, in its own document and in its source. It is
+   verified if the digest grows by the same amount in both.
+5. Only a collision of edges can fail that test. Such documents are searched anew with another hash.
 
 No step lists the occurrences of a passage, and a walk costs the same however many junctions it
 passes. Time and memory are linear in a document's length.
@@ -22,22 +23,28 @@ from itertools import compress
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wanderscore.llm.documents import KEY, document_key, per_row, running_totals, utf8
-from wanderscore.llm.kmer_edges import repeated_pieces
+from wanderscore.llm.kmer_edges import EdgeHash, repeated_pieces
 from wanderscore.operators.joins import lookup
+from wanderscore.operators.rows import union_all
 from wanderscore.sources.scratch import Workspace, materialize
 
 _SOURCE = ["source_doc", "source_tie"]
 _ALIGNMENT = [*KEY, *_SOURCE, "shift"]
+_SPELLER = ["speller_doc", "speller_tie"]
 _OUTCOME = (
     "struct<n_words long, n_removed long, removed array<struct<start long, end long>>, text binary>"
 )
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_EDGE_HASHES = [EdgeHash(seed) for seed in range(4)]
+# Small enough for the sum of two digests to fit into a long.
+_DIGEST_MODULUS = 2**62
+
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFrame:
     """Remove every word in a window whose words also start earlier in the corpus.
@@ -49,8 +56,10 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
 
     A null text is empty, and a very long one is searched in full. A null id comes last, and
     different texts of one id are ordered by their hash. Rows that agree in id and text are one
-    document and share its result; no rows give none. Should two windows of one bucket collide in
-    their 64-bit hash, the verification fails and the words stay.
+    document and share its result; no rows give none. Windows whose hashes collide cost a second
+    search, but neither remove a word nor hide a repeat.
+
+    Call it within ``freeing_shuffles`` if the executors are short of disk.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
@@ -60,20 +69,51 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
     ).first()
     texts = rows if n_rows == n_documents else rows.dropDuplicates(KEY)
 
-    with _freeing_shuffles(docs.sparkSession), Workspace() as space:
-        pieces = space.materialize(repeated_pieces(texts, window_words, text_bytes or 0))
-        walks = space.supersede(_join_pieces(pieces))
-        repeats = materialize(_walks_by_document(walks, texts, window_words))
-
-    remove = per_row(partial(_verify_and_remove, k=window_words), _OUTCOME)
+    repeats = _true_walks(texts, window_words, text_bytes or 0)
+    remove = per_row(partial(_remove, k=window_words), _OUTCOME)
     return (
         lookup(rows, repeats, KEY)
-        .select("doc_id", remove("text", "nodes", "digests").alias("outcome"))
+        .select("doc_id", remove("text", "walks.start", "walks.end").alias("outcome"))
         .select("doc_id", "outcome.*")
         .withColumn("text", F.col("text").cast("string"))
     )
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection.
+
+    The setting holds for all threads, so this is for a job that has its session to itself.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _true_walks(texts: DataFrame, k: int, text_bytes: int) -> DataFrame:
+    """Each document that repeats anything, with the ``walks`` over exactly its repeated edges.
+
+    Every repeated edge lies on a walk, whatever the hash. So a document is settled as soon as all
+    its walks are verified.
+    """
+    settled, doubtful = [], None
+    for edge_hash in _EDGE_HASHES:
+        pieces = repeated_pieces(texts, k, text_bytes, edge_hash)
+        if doubtful is not None:
+            pieces = lookup(pieces, doubtful, KEY, "left_semi")
+        with Workspace() as space:
+            walks = space.supersede(_join_pieces(space.materialize(pieces)))
+            found = materialize(_verify(walks, texts, k))
+        settled.append(found.where("is_true"))
+        if (failed := found.where("NOT is_true").select(KEY)).isEmpty():
+            return union_all(settled)
+        doubtful = materialize(failed)
+    raise RuntimeError("repeats fail their verification under every hash; do the texts change?")
+
+
 def _join_pieces(pieces: DataFrame) -> DataFrame:
     """Compact pieces into walks: a node where one piece ends and the next begins is no branch."""
     node = [*_ALIGNMENT, "node"]
@@ -89,65 +129,58 @@ def _join_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _walks_by_document(walks: DataFrame, texts: DataFrame, k: int) -> DataFrame:
-    """Per document, the ``nodes`` where its walks start and end, and the sources' ``digests``."""
-    ends = walks.withColumn("own", F.explode(F.array("start", "end")))
-    ends = ends.withColumn("node", F.col("own") + F.col("shift"))
+def _verify(walks: DataFrame, texts: DataFrame, k: int) -> DataFrame:
+    """Each document's ``walks``, and whether it ``is_true`` that all spell their sources' words."""
+
+    def junction(document: list[str], node: Column, sign: int) -> Column:
+        speller = (F.col(column).alias(name) for column, name in zip(document, _SPELLER))
+        return F.struct(*speller, node.alias("node"), F.lit(sign).alias("sign"))
+
+    start, end, shift = F.col("start"), F.col("end"), F.col("shift")
+    own = junction(KEY, end, 1), junction(KEY, start, -1)
+    of_source = junction(_SOURCE, end + shift, -1), junction(_SOURCE, start + shift, 1)
+    ends = walks.select(*KEY, start, end, F.inline(F.array(*own, *of_source)))
+    is_true = F.sum(F.col("digest") * F.col("sign")) % _DIGEST_MODULUS == 0
     return (
-        lookup(ends, _junctions(ends, texts, k), [*_SOURCE, "node"], "inner")
+        lookup(ends, _junctions(ends, texts, k), [*_SPELLER, "node"], "inner")
+        .repartition(*KEY)
+        .groupBy(*KEY, F.struct(start, end).alias("walk"))
+        .agg(is_true.alias("is_true"))
         .groupBy(KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "own", "digest"))).alias("ends"))
-        .select(*KEY, F.col("ends.own").alias("nodes"), F.col("ends.digest").alias("digests"))
+        .agg(F.collect_list("walk").alias("walks"), F.bool_and("is_true").alias("is_true"))
     )
 
 
 def _junctions(ends: DataFrame, texts: DataFrame, k: int) -> DataFrame:
-    """Each ``node`` of a source at which walks end, with the ``digest`` of the path up to it."""
-    nodes = ends.select(*_SOURCE, "node").distinct()
-    listed = nodes.groupBy(_SOURCE).agg(F.collect_list("node").alias("node"))
+    """Each ``node`` of a document at which walks end, with the ``digest`` of the path up to it."""
+    nodes = ends.select(*_SPELLER, "node").distinct()
+    listed = nodes.groupBy(_SPELLER).agg(F.collect_list("node").alias("node"))
     spell = per_row(partial(_spell, k=k), "array<long>")
     return (
-        texts.withColumnsRenamed(dict(zip(KEY, _SOURCE)))
-        .join(listed, _SOURCE)
+        texts.withColumnsRenamed(dict(zip(KEY, _SPELLER)))
+        .join(listed, _SPELLER)
         .withColumn("digest", spell("text", "node"))
-        .select(*_SOURCE, F.inline(F.arrays_zip("node", "digest")))
+        .select(*_SPELLER, F.inline(F.arrays_zip("node", "digest")))
     )
 
 
-def _running_digests(words: list[bytes], k: int) -> np.ndarray:
+def _spell(text: bytes, nodes: list[int], k: int) -> np.ndarray:
     """For each node, the sum, wrapping around, of a second hash of all edges before it."""
+    words = text.split()
     spaced = b" ".join(words) + b" "
     starts = running_totals(np.fromiter(map(len, words), np.int64) + 1).tolist()
     edges = map(spaced.__getitem__, map(slice, starts, starts[k:]))
-    return running_totals(np.fromiter(map(xxhash.xxh64_intdigest, edges), np.uint64).view(np.int64))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, edges), np.uint64)
+    return running_totals(hashes.view(np.int64))[nodes] % _DIGEST_MODULUS
 
 
-def _spell(text: bytes, nodes: list[int], k: int) -> np.ndarray:
-    return _running_digests(text.split(), k)[nodes]
-
-
-def _verify_and_remove(
-    text: bytes, nodes: list[int] | None, digests: list[int] | None, k: int
-) -> tuple:
-    words = text.split()
-    if not nodes:
-        return len(words), 0, [], text
-    walks, expected = np.reshape(nodes, (-1, 2)), np.reshape(digests, (-1, 2))
-    is_true = np.diff(_running_digests(words, k)[walks]) == np.diff(expected)
+def _remove(text: bytes, starts: list[int] | None, ends: list[int] | None, k: int) -> tuple:
+    if not starts:
+        return len(text.split()), 0, [], text
+    words = _WORD_AND_SPACE.findall(text)
     gone = np.zeros(len(words), bool)
-    for start, end in walks[is_true.ravel()].tolist():
+    for start, end in zip(starts, ends):
         gone[start : end + k - 1] = True
     bounds = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
-    left = b"".join(compress(_WORD_AND_SPACE.findall(text), (~gone).tolist()))
+    left = b"".join(compress(words, (~gone).tolist()))
     return len(words), int(gone.sum()), list(zip(bounds[::2], bounds[1::2])), left
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
