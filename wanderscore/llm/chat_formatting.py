@@ -1,8 +1,8 @@
 """Conversations as token ids for fine-tuning, with a mask over the tokens that count in the loss.
 
 A conversation is rendered whole (``chat_template``) and encoded once, so its ids are those that a
-model will see in use. The tokenizer reports each token's range of characters. Those ranges and the
-turns' ranges are both in order, so binary search finds the tokens of each turn.
+model will see in use. Each token comes with its range of characters (``offset_encoding``). Those
+ranges and the turns' ranges are both in order, so binary search finds the tokens of each turn.
 
 The template's markers become special tokens. No token can then reach across the edge of a text, and
 the mask covers the trained texts exactly. Every row is handled where it lies, without a shuffle.
@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +27,7 @@ from tokenizers import AddedToken, Tokenizer
 from wanderscore.llm.chat_template import ChatTemplate, unescape
 from wanderscore.llm.conversations import TURNS, filled_turns
 from wanderscore.llm.documents import load_bounds, once_per_worker, release_memory
+from wanderscore.llm.offset_encoding import offset_encoder
 
 _FORMATTED = """conv_id long, text string, ids array<int>, loss_mask array<boolean>,
     turn_tokens array<struct<start int, end int>>"""
@@ -68,8 +68,7 @@ def format_chats(conversations: DataFrame, chat_format: ChatFormat) -> DataFrame
         for batch in batches:
             for start, end in load_bounds(batch["n_bytes"].to_numpy(), _LOAD):
                 rows = batch.slice(start, end - start).to_pylist()
-                encoded = [row | codec().encode(row["turns"]) for row in rows]
-                yield pa.RecordBatch.from_pylist(encoded, schema)
+                yield pa.RecordBatch.from_pylist(list(codec().encode(rows)), schema)
             release_memory()
 
     sizes = F.transform("turns", lambda turn: F.octet_length(turn["text"]))
@@ -124,47 +123,45 @@ class _Codec:
 
     def __init__(self, definition: str, chat_format: ChatFormat):
         self._format = chat_format
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         # A post-processor may trim the white space out of the offsets.
-        self._tokenizer.post_processor = None
+        tokenizer.post_processor = None
 
-        template, added = chat_format.template, self._tokenizer.get_added_tokens_decoder().values()
+        template, added = chat_format.template, tokenizer.get_added_tokens_decoder().values()
         special = [token.content for token in added if token.special]
         self._template = replace(template, reserved=(*template.reserved, *special))
-        self._tokenizer.add_special_tokens(
+        tokenizer.add_special_tokens(
             [AddedToken(marker, normalized=False, special=True) for marker in template.markers]
         )
-
-    def encode(self, turns: list[dict[str, str]]) -> dict:
-        text, spans = self._template.render((turn["role"], turn["text"]) for turn in turns)
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        turn_tokens = overlapping_tokens(_pairs(encoding.offsets), _pairs(spans)).tolist()
-
-        mask = np.zeros(len(encoding), bool)
-        for turn, (start, end) in zip(turns, turn_tokens):
-            if turn["role"] in self._format.trained_roles:
-                mask[start : end + self._format.trains_closing] = True
-        return {
-            "text": text,
-            "ids": np.array(encoding.ids, np.int32),
-            "loss_mask": mask,
-            "turn_tokens": list(map(tuple, turn_tokens)),
-        }
+        self._encoder = offset_encoder(tokenizer)
+
+    def encode(self, rows: list[dict]) -> Iterator[dict]:
+        rendered = [
+            self._template.render((turn["role"], turn["text"]) for turn in row["turns"])
+            for row in rows
+        ]
+        encoded = self._encoder.encode([text for text, _ in rendered])
+        for row, (text, spans), (ids, offsets) in zip(rows, rendered, encoded, strict=True):
+            turn_tokens = overlapping_tokens(offsets, np.reshape(spans, (-1, 2))).tolist()
+            mask = np.zeros(len(ids), bool)
+            for turn, (start, end) in zip(row["turns"], turn_tokens):
+                if turn["role"] in self._format.trained_roles:
+                    mask[start : end + self._format.trains_closing] = True
+            yield {
+                "conv_id": row["conv_id"],
+                "text": text,
+                "ids": ids,
+                "loss_mask": mask,
+                "turn_tokens": list(map(tuple, turn_tokens)),
+            }
 
     def decode(self, ids: pa.Array, mask: pa.Array) -> dict:
-        text = self._spell(ids)
+        text = self._encoder.decode(ids.to_numpy())
         return {
             "turns": self._template.parse(text),
-            "loss_text": unescape(self._spell(ids.filter(mask))),
+            "loss_text": unescape(self._encoder.decode(ids.filter(mask).to_numpy())),
             "n_chars": len(text),
             "n_tokens": len(ids),
         }
-
-    def _spell(self, ids: pa.Array) -> str:
-        return self._tokenizer.decode(ids.to_numpy().tolist(), skip_special_tokens=False)
-
-
-def _pairs(spans: list[tuple[int, int]]) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans)).reshape(-1, 2)

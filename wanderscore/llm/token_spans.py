@@ -15,7 +15,7 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from wanderscore.llm.tokenizing import BYTE_SYMBOLS, respects_word_ends
+from wanderscore.llm.tokenizing import byte_spellings, respects_word_ends
 
 # How a SentencePiece vocabulary spells a space.
 _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -58,16 +58,7 @@ class ByteLevelTokenizer(SpanTokenizer):
         tokenizer.encode_special_tokens = True
         # A post-processor may trim the white space out of the offsets.
         tokenizer.post_processor = None
-
-        as_latin_1 = {ord(symbol): byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
-        added, entries = tokenizer.get_added_tokens_decoder(), tokenizer.get_vocab()
-        spellings = [b""] * (max(entries.values()) + 1)
-        for entry, number in entries.items():
-            is_plain = number in added
-            spellings[number] = (
-                entry.encode() if is_plain else entry.translate(as_latin_1).encode("latin-1")
-            )
-        super().__init__(spellings, respects_word_ends(tokenizer))
+        super().__init__(byte_spellings(tokenizer), respects_word_ends(tokenizer))
 
     def _coarse(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         encoding = self._tokenizer.encode(text.decode(), add_special_tokens=False)

@@ -102,6 +102,19 @@ class Encoder:
         return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
 
 
+def byte_spellings(tokenizer: Tokenizer) -> list[bytes]:
+    """The bytes that each id of a byte-level tokenizer stands for."""
+    as_latin_1 = {ord(symbol): byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
+    added, entries = tokenizer.get_added_tokens_decoder(), tokenizer.get_vocab()
+    spellings = [b""] * (max(entries.values()) + 1)
+    for entry, number in entries.items():
+        is_plain = number in added
+        spellings[number] = (
+            entry.encode() if is_plain else entry.translate(as_latin_1).encode("latin-1")
+        )
+    return spellings
+
+
 def word_ends(text: bytes) -> np.ndarray:
     """For each place up to the text's end, whether a word certainly ends before it.
 
