@@ -81,24 +81,40 @@ def fingerprint_components(
     if not 0 <= max_distance < BITS // 4:
         raise ValueError(f"max_distance must lie between 0 and {BITS // 4 - 1}")
     cuts = _even_cuts(BITS, max_distance // 2 + 1)
-    verify = per_row(partial(_least_reachable, max_distance=max_distance), "array<long>")
 
     with Workspace() as space:
         members = space.materialize(_candidates(fingerprints, cuts))
         free_bits = BITS - min(high - low for low, high in cuts)
         levels = _split_crowded(members, free_bits, max_distance, max_bucket, space)
-        links = (
+        buckets = (
             reduce(DataFrame.unionByName, levels)
             .groupBy("bucket")
             .agg(F.collect_list("fingerprint").alias("member"))
-            .withColumn("least", verify("member"))
-            .select(F.inline(F.arrays_zip("member", "least")))
-            .where(F.col("member") != F.col("least"))
         )
-        components = connected_components(links, "member", "least")
+        components = connected_components(_links(buckets, max_distance), "member", "least")
     return components.withColumnRenamed("node", "fingerprint")
 
 
+def _links(buckets: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``member`` of a bucket with the ``least`` other that verified links within it reach.
+
+    Most buckets hold two fingerprints. Those are verified without a call to Python.
+    """
+    size, distance = F.size("member"), F.bit_count(F.col("member").bitwiseXOR(F.col("least")))
+    of_pairs = (
+        buckets.where(size == 2)
+        .select(F.array_max("member").alias("member"), F.array_min("member").alias("least"))
+        .where(distance <= max_distance)
+    )
+    verify = per_row(partial(_least_reachable, max_distance=max_distance), "array<long>")
+    of_larger = (
+        buckets.where(size > 2)
+        .withColumn("least", verify("member"))
+        .select(F.inline(F.arrays_zip("member", "least")))
+    )
+    return of_pairs.unionByName(of_larger).where(F.col("member") != F.col("least"))
+
+
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's key and fingerprint, with the first document of its group as ``leader``.
 
