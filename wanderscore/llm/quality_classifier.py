@@ -15,7 +15,6 @@ from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -157,17 +156,23 @@ def _tree_paths(sample: DataFrame, n_trees: int, max_depth: int, seed: int) -> l
         numTrees=n_trees, maxDepth=max_depth, maxBins=128, minInstancesPerNode=2, seed=seed
     ).fit(_vectors(sample, [sample.features[name] for name in FEATURES]))
 
-    def below(node: JavaObject, path: Rule) -> Iterator[Rule]:
-        if node.numDescendants():
-            split = node.split()
-            for child, above in ((node.leftChild(), False), (node.rightChild(), True)):
-                step = Condition(FEATURES[split.featureIndex()], above, split.threshold())
+    # A forest shows its nodes only in its saved form. They are fewer than 2^(depth + 1) a tree.
+    with Workspace() as space:
+        forest.save(saved := f"{space.new_folder(sample.sparkSession)}/forest")
+        stored = sample.sparkSession.read.parquet(f"{saved}/data").select("treeID", "nodeData")
+        nodes = {(tree, node.id): node for tree, node in stored.collect()}
+
+    def below(tree: int, number: int, path: Rule) -> Iterator[Rule]:
+        if (node := nodes[tree, number]).leftChild >= 0:
+            (threshold,) = node.split.leftCategoriesOrThreshold
+            for child, above in ((node.leftChild, False), (node.rightChild, True)):
+                step = Condition(FEATURES[node.split.featureIndex], above, threshold)
                 # A later bound on the same side of a feature is tighter, and replaces the earlier.
                 rule = tuple(sorted([*(old for old in path if old[:2] != step[:2]), step]))
                 yield rule
-                yield from below(child, rule)
+                yield from below(tree, child, rule)
 
-    return sorted({rule for tree in forest.trees for rule in below(tree._java_obj.rootNode(), ())})
+    return sorted({rule for tree in range(n_trees) for rule in below(tree, 0, ())})
 
 
 def _vectors(sample: DataFrame, values: list[Column]) -> DataFrame:
