@@ -98,6 +98,7 @@ class FolderTable(Table):
         self._rebalance = rebalance and bool(partition_by)
         self._files = FileSystem(spark, path)
         self._last_read: Manifest | None = None
+        self._known_version = 0
 
     def exists(self) -> bool:
         return self._files.exists(self.manifest_path(1))
@@ -280,10 +281,16 @@ class FolderTable(Table):
         return Manifest(**json.loads(self._files.read_text(self.manifest_path(version))))
 
     def _newest_version(self) -> int:
-        """Versions have no gaps, so doubling and halving finds the last without listing them."""
+        """Versions have no gaps, so doubling and halving finds the last without listing them.
 
-        def is_free(version: int) -> bool:
-            return not self._files.exists(self.manifest_path(version))
+        The search starts at the version found last time, and mostly ends after one probe.
+        """
+        known = self._known_version
+
+        def is_free(ahead: int) -> bool:
+            return not self._files.exists(self.manifest_path(known + ahead))
 
         free = next(2**power for power in count() if is_free(2**power))
-        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        newest = known + bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        self._known_version = newest
+        return newest
