@@ -166,7 +166,8 @@ def rows_moved(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for number in {number for job in jobs for number in job.stageIds}:
+    # A long session soon forgets the stages that it skipped. Those have moved no rows.
+    for number in filter(tracker.getStageInfo, {own for job in jobs for own in job.stageIds}):
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 
