@@ -19,6 +19,8 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wanderscore.llm.documents import KEY, in_loads, ranges
 
@@ -26,7 +28,7 @@ from wanderscore.llm.documents import KEY, in_loads, ranges
 _RUN = np.dtype([("doc", "<i8"), ("tie", "<i8"), ("start", "<i4"), ("length", "<i4")])
 _PIECE = np.dtype([("copy", _RUN), ("source", _RUN)])
 
-_PARCEL_COLUMNS = "bucket long, runs binary, edges binary, pieces binary"
+_PARCEL_COLUMNS = "bucket int, runs binary, edges binary, pieces binary"
 _PIECE_COLUMNS = (
     "doc long, tie long, start int, end int, source_doc long, source_tie long, shift int"
 )
@@ -65,19 +67,22 @@ def repeated_pieces(texts: DataFrame, k: int, text_bytes: int, edge_hash: EdgeHa
     Each load of texts resolves its own repeats and sends an edge only once, so a passage that a
     third of the corpus repeats does not crowd its buckets.
     """
-    least_buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(least_buckets, math.ceil(text_bytes / _BUCKET_BYTES))
+    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(4 * n_tasks, math.ceil(text_bytes / _BUCKET_BYTES))
+    schema = to_arrow_schema(StructType.fromDDL(_PARCEL_COLUMNS))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for load in in_loads(batches, "text", _LOAD_BYTES):
             if parcels := list(_parcels(load, k, n_buckets, edge_hash)):
-                yield pa.RecordBatch.from_pylist(parcels)
+                yield pa.RecordBatch.from_pylist(parcels, schema)
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _resolve_bucket(batches, _GATHER_BYTES)
 
     dealt = texts.select(*KEY, "text").mapInArrow(deal, _PARCEL_COLUMNS)
-    return dealt.groupBy("bucket").applyInArrow(resolve, _PIECE_COLUMNS)
+    # Hashing so few buckets would give some tasks twice their share, so they take them in turn.
+    in_turn = dealt.repartitionById(n_tasks, "bucket")
+    return in_turn.groupBy("bucket").applyInArrow(resolve, _PIECE_COLUMNS)
 
 
 class _Walks:
