@@ -1,11 +1,13 @@
 """A table that is appended to day after day stays a few folders, and loses or doubles no row."""
 
+import json
 import math
 from pathlib import Path
 
 import pytest
 
 from tests.support import arrow_table, deliver, stop_before_commit, values
+from wanderscore.errors import DamagedTableError
 from wanderscore.schemas import EXCHANGE_HISTORY
 from wanderscore.sources import delivered
 from wanderscore.sources.conditions import ends_with
@@ -42,6 +44,38 @@ def test_older_runs_are_merged_and_stay_written_and_readable(spark, history):
     assert len(newest.inputFiles()) == 1
 
 
+def test_a_run_is_read_back_from_one_folder_however_often_it_was_merged(spark, history):
+    runs = "abcdefghij"
+    append_runs(spark, history, runs)
+    assert len(history.live_folders()) > 1
+    for run in runs:
+        rows = history.read_back(run, ends_with("exchange_id", run))
+        assert values(rows, "exchange_id") == [run] and len(rows.inputFiles()) == 1
+
+
+def test_a_run_is_read_back_as_a_replacement_left_it(spark, history):
+    append_runs(spark, history, "12")
+    history.replace(history.read().where("exchange_id <> '2'").fillna(7.0, ["score"]))
+    (replacement,) = history.live_folders()
+    append_runs(spark, history, "3")
+    changed, removed = (history.read_back(run, ends_with("exchange_id", run)) for run in "12")
+    assert values(changed, "exchange_id", "score") == [("1", 7.0)] and removed.isEmpty()
+    assert all(replacement in file for file in changed.inputFiles())
+
+
+def test_a_rewritten_run_is_traced_in_a_few_manifests(spark, history, monkeypatch):
+    append_runs(spark, history, "12")
+    unchanged = json.loads(Path(history.manifest_path(2)).read_text())
+    for version in range(3, 2000):
+        text = json.dumps(unchanged | {"version": version})
+        Path(history.manifest_path(version)).write_text(text)
+    history.compact()
+    reads, read = [], FileSystem.read_text
+    monkeypatch.setattr(FileSystem, "read_text", lambda *given: reads.append(1) or read(*given))
+    rows = history.read_back("1", ends_with("exchange_id", "1"))
+    assert values(rows, "exchange_id") == ["1"] and len(reads) < 20
+
+
 def test_a_merge_is_no_news_to_those_that_follow_the_table(spark, history, target, tmp_path):
     streamed = []
 
@@ -89,3 +123,12 @@ def test_the_newest_version_is_found_in_a_few_probes(spark, target, monkeypatch,
     monkeypatch.setattr(FileSystem, "exists", lambda *given: probes.append(1) or exists(*given))
     assert table.live_folders() == [f"{target}/{n_versions}"]
     assert len(probes) <= 2 * n_versions.bit_length()
+
+
+def test_a_table_that_lost_its_first_manifest_does_not_pass_for_empty(spark, history, target):
+    append_runs(spark, history, "12")
+    Path(history.manifest_path(1)).unlink()
+    reopened = DeliveredTable(spark, target, EXCHANGE_HISTORY)
+    for use in (reopened.exists, reopened.scan, lambda: append_runs(spark, reopened, "3")):
+        with pytest.raises(DamagedTableError):
+            use()

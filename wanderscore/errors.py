@@ -16,6 +16,13 @@ class ConcurrentWriteError(RuntimeError):
         super().__init__(f"{table} was changed by another writer after it was read")
 
 
+class DamagedTableError(RuntimeError):
+    """A table has manifests but not its first, so its versions cannot be followed."""
+
+    def __init__(self, path: str):
+        super().__init__(f"{path} lacks its first manifest; restore all of its manifests")
+
+
 class ChangedFileError(ValueError):
     """Delivered files hold other rows than when they were taken in."""
 

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wanderscore.errors import ConcurrentWriteError
+from wanderscore.errors import ConcurrentWriteError, DamagedTableError
 from wanderscore.sources.conditions import Condition
 from wanderscore.sources.filesystem import FileSystem
 from wanderscore.sources.formats import PARQUET, FileFormat
@@ -68,6 +68,9 @@ class Manifest:
             partitions[unquote(folder.partition("/")[2])].append(folder)
         return partitions
 
+    def lists(self, folders: Iterable[str]) -> bool:
+        return set(self.folders).issuperset(folders)
+
     def without(self, folders: Iterable[str]) -> Manifest:
         return replace(self, folders=sorted(set(self.folders).difference(folders)))
 
@@ -101,7 +104,7 @@ class FolderTable(Table):
         self._known_version = 0
 
     def exists(self) -> bool:
-        return self._files.exists(self.manifest_path(1))
+        return self._files.exists(self.manifest_path(1)) or self._newest_version() > 0
 
     def has(self, label: str) -> bool:
         return self._written_as(label) is not None
@@ -114,9 +117,11 @@ class FolderTable(Table):
 
     def read_back(self, label: str, marked_by: Condition) -> DataFrame:
         written, manifest = self._written_as(label), self._manifest()
-        if written and written.added and set(written.added).issubset(manifest.folders):
+        if not written or not written.added:
+            return self.read().where(marked_by.exact)
+        if manifest.lists(written.added):
             return self._rows(manifest, written.added)
-        return self.read().where(marked_by.exact)
+        return self._rows(manifest, self._heirs(written, manifest)).where(marked_by.exact)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into; the others are not listed."""
@@ -224,6 +229,23 @@ class FolderTable(Table):
                     return manifest
         return None
 
+    def _heirs(self, written: Manifest, newest: Manifest) -> list[str]:
+        """The live folders into which merges and replacements have carried a write's rows.
+
+        A folder never comes back once it has left the manifests, so halving finds the write that
+        took it over. Each rewrite of the rows costs a logarithmic number of manifests.
+        """
+        version, folders = written.version, set(written.added)
+
+        def has_lost_one(later: int) -> bool:
+            return not self._manifest(later).lists(folders)
+
+        while not newest.lists(folders):
+            version = bisect_left(range(newest.version), True, lo=version + 1, key=has_lost_one)
+            before, after = (set(self._manifest(own).folders) for own in (version - 1, version))
+            folders = (folders & after) | (after - before)
+        return sorted(folders)
+
     def _store(self, receipt: Receipt, attempt: str) -> dict:
         ledger = None
         if receipt.files is not None:
@@ -292,5 +314,8 @@ class FolderTable(Table):
 
         free = next(2**power for power in count() if is_free(2**power))
         newest = known + bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+        # In this order, a first manifest that is just being published is not taken for damage.
+        if not newest and self._files.matches(self.manifest_path()) and is_free(1):
+            raise DamagedTableError(self.path)
         self._known_version = newest
         return newest
