@@ -8,7 +8,8 @@ only spare reading it again, so a file is opened once when it arrives and once a
 - A second file with the same rows as one that is still there is a delivery of its own.
 - A taken file that now holds other rows is refused, as its earlier rows cannot be taken back.
 
-Only the paths of new and touched files are collected.
+Only the paths of new and touched files are collected. A change that keeps both size and time shows
+in an ``audit``, which reads every file.
 """
 
 from __future__ import annotations
@@ -72,12 +73,26 @@ class Delivery:
         unknown = _uris(listing.join(ledger, _STAMP, "left_anti"))
         if not unknown:
             return None, ledger
-        files = materialize(_reconcile(listing, self._entries(self._scan(unknown)), ledger))
+        contents = self._entries(self._scan(unknown)).unionByName(ledger)
+        files = materialize(_reconcile(listing, contents, ledger))
         if changed := _uris(files.where("status = 'changed'").limit(5)):
             raise ChangedFileError(list(map(unquote, changed)))
         new = _uris(files.where("status = 'new'"))
         return self._spec.conform(self._scan(new)) if new else None, files.select(ledger.columns)
 
+    def audit(self, ledger: DataFrame | None) -> DataFrame:
+        """The ``name``, ``size`` and ``status`` of every file here or in a ledger, by its rows.
+
+        A file is ``taken``, ``new``, ``changed``, or taken and ``gone``. Nothing is collected.
+        """
+        nothing = self._spark.read.schema(LEDGER_COLUMNS).parquet()
+        if self.exists() and self._files.holds_data(self.path):
+            listing, contents = self.listing(), self._entries(self._spark.read.parquet(self.path))
+        else:
+            listing, contents = nothing.select(*_STAMP, F.col("name").alias("uri")), nothing
+        files = _reconcile(listing, contents, nothing if ledger is None else ledger)
+        return files.select("name", "size", "status")
+
     def _scan(self, uris: Sequence[str]) -> DataFrame:
         reader = self._spark.read
         if not self._files.is_file(self.path):
@@ -104,12 +119,11 @@ class Delivery:
         ]
 
 
-def _reconcile(listing: DataFrame, examined: DataFrame, ledger: DataFrame) -> DataFrame:
+def _reconcile(listing: DataFrame, contents: DataFrame, ledger: DataFrame) -> DataFrame:
     """All files, each with a ``status``: ``taken``, ``new``, ``changed``, or taken and ``gone``.
 
     A file under a new name stands in for one of the same content that is gone.
     """
-    contents = examined.unionByName(ledger)
     present = listing.join(contents, _STAMP, "left").withColumn("content", F.zeroifnull("content"))
     known = ledger.select("name", F.struct("*").alias("known"))
     status = (

@@ -90,6 +90,21 @@ def read_unseen(
     return _table(spark, location, spec).read_since(by.receipt(spec.name))
 
 
+def audit_delivery(
+    spark: SparkSession, folder: str, spec: TableSpec, by: FolderTable | None = None
+) -> DataFrame:
+    """Whether each delivered file of a table is ``taken``, ``new``, ``changed`` or ``gone``.
+
+    Files are compared with what ``by`` has taken in or, without it, with what the table's own
+    replacements have superseded. Unlike a job, this reads them all and trusts no size or time.
+    """
+    if is_database(folder):
+        raise ValueError("only files can be audited, so the source must be a folder")
+    table = _table(spark, folder, spec)
+    receipt = (by or table).receipt(spec.name)
+    return table.delivery.audit(receipt and receipt.files)
+
+
 def count_by_month(
     spark: SparkSession, location: Location, spec: TableSpec, column: str
 ) -> dict[Month | None, int]:
