@@ -8,8 +8,14 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import conversations, prose, sample_chats, tokenizer_file
-from tests.support import assert_same_rows, records
-from wanderscore.llm.chat_formatting import ChatFormat, format_chats, overlapping_tokens, read_chats
+from tests.support import assert_same_rows, frame, records
+from wanderscore.llm.chat_formatting import (
+    ChatFormat,
+    format_chats,
+    load_chat_tokenizer,
+    overlapping_tokens,
+    read_chats,
+)
 from wanderscore.llm.chat_template import ChatTemplate, unescape
 from wanderscore.llm.conversations import gather_turns
 from wanderscore.llm.queries import TOKENIZER_FILE, chat_format_report, read_corpus_table
@@ -89,6 +95,28 @@ def test_masks_are_those_of_encoding_turn_by_turn_and_no_text_forges_a_token(spa
         assert special == [OPENING, DIVIDER, CLOSING] * len(row["turn_tokens"])
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    # Corrupted on purpose.
+    rows = [(1, 0, b"us\xffer", b"fine"), (1, 1, b"assistant", b"caf\xe9 ok")]
+    raw = frame(spark, "conv_id long, turn long, role binary, text binary", rows)
+    turns = raw.withColumns({name: raw[name].cast("string") for name in ("role", "text")})
+    expected = report_by_hand([(1, [("us\ufffder", "fine"), ("assistant", "caf\ufffd ok")])])
+    assert_same_rows(chat_format_report(gather_turns(turns)).select(*expected[0]), expected)
+
+
+def test_a_saved_tokenizer_gives_a_prompt_the_ids_that_it_had_in_training(spark, tmp_path):
+    chat_format = ChatFormat(tokenizer_file(TOKENIZER_FILE))
+    tokenizer, template = load_chat_tokenizer(chat_format)
+    tokenizer.save(file := str(tmp_path / "tokenizer.json"))
+    served, chats = Tokenizer.from_file(file), ODD_CHATS[3:6]
+    assert served.get_vocab_size() == CLOSING + 1
+    for row in format_chats(conversations(spark, chats), chat_format).collect():
+        turns = dict(chats)[row.conv_id]
+        for number, (start, _) in enumerate(row.turn_tokens):
+            prompt = template.prompt(turns[:number], role=turns[number][0])
+            assert served.encode(prompt, add_special_tokens=False).ids == row.ids[:start]
+
+
 def test_other_markers_and_roles_and_a_trained_closing(spark):
     template = ChatTemplate("[from]", "[says]", "<|endoftext|>")
     chat_format = ChatFormat(tokenizer_file(TOKENIZER_FILE), template, ["a", "b"], True)

@@ -14,11 +14,12 @@ from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,6 +52,22 @@ class ChatFormat:
     trains_closing: bool = False
 
 
+class ChatTokenizer(NamedTuple):
+    """The ``tokenizer`` with a format's markers, and the ``template`` that escapes its specials."""
+
+    tokenizer: Tokenizer
+    template: ChatTemplate
+
+
+def load_chat_tokenizer(chat_format: ChatFormat) -> ChatTokenizer:
+    """What a model needs beside the ids of ``format_chats``: their vocabulary and their template.
+
+    Encoded without adding special tokens, the template's ``prompt`` gives the very ids that came
+    before that turn's text in training.
+    """
+    return _with_markers(_definition(chat_format), chat_format.template)
+
+
 def format_chats(conversations: DataFrame, chat_format: ChatFormat) -> DataFrame:
     """Render and encode rows of ``conv_id`` and ``turns``, as ``gather_turns`` gives them.
 
@@ -58,8 +75,8 @@ def format_chats(conversations: DataFrame, chat_format: ChatFormat) -> DataFrame
     entry for each id, and as ``turn_tokens`` the range of ids that spell each turn's text.
 
     A null role or text is empty. An empty text has no tokens, and neither has a conversation
-    without turns. Nothing is truncated, however long. Every row gets its result, even if it is
-    repeated or its id is null or shared, and no rows give none.
+    without turns. Bytes that are not UTF-8 become U+FFFD. Nothing is truncated, however long. Every
+    row gets its result, even if it is repeated or its id is null or shared, and no rows give none.
     """
     codec = once_per_worker(conversations.sparkSession, _codec_recipe(chat_format))
     schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))
@@ -71,9 +88,13 @@ def format_chats(conversations: DataFrame, chat_format: ChatFormat) -> DataFrame
                 yield pa.RecordBatch.from_pylist(list(codec().encode(rows)), schema)
             release_memory()
 
+    def readable(turn: Column) -> Column:
+        return F.struct(*(F.make_valid_utf8(turn[name]).alias(name) for name in ("role", "text")))
+
+    turns = F.transform(filled_turns(), readable).alias("turns")
     sizes = F.transform("turns", lambda turn: F.octet_length(turn["text"]))
     return (
-        conversations.select(F.col("conv_id").cast("long"), filled_turns().alias("turns"))
+        conversations.select(F.col("conv_id").cast("long"), turns)
         .withColumn("n_bytes", F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b))
         .mapInArrow(encode, _FORMATTED)
     )
@@ -113,28 +134,35 @@ def overlapping_tokens(tokens: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return np.column_stack([first, np.where(spans[:, 0] < spans[:, 1], beyond, first)])
 
 
+def _definition(chat_format: ChatFormat) -> str:
+    return Path(chat_format.tokenizer_file).read_text(encoding="utf-8")
+
+
+def _with_markers(definition: str, template: ChatTemplate) -> ChatTokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # A post-processor may trim the white space out of the offsets.
+    tokenizer.post_processor = None
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    special = [token.content for token in added if token.special]
+    tokenizer.add_special_tokens(
+        [AddedToken(marker, normalized=False, special=True) for marker in template.markers]
+    )
+    return ChatTokenizer(tokenizer, replace(template, reserved=(*template.reserved, *special)))
+
+
 def _codec_recipe(chat_format: ChatFormat) -> partial[_Codec]:
-    definition = Path(chat_format.tokenizer_file).read_text(encoding="utf-8")
-    return partial(_Codec, definition, chat_format)
+    return partial(_Codec, _definition(chat_format), chat_format)
 
 
 class _Codec:
-    """The tokenizer with the template's markers, and the template with its special tokens."""
+    """A worker's way from turns to ids and back."""
 
     def __init__(self, definition: str, chat_format: ChatFormat):
         self._format = chat_format
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        # A post-processor may trim the white space out of the offsets.
-        tokenizer.post_processor = None
-
-        template, added = chat_format.template, tokenizer.get_added_tokens_decoder().values()
-        special = [token.content for token in added if token.special]
-        self._template = replace(template, reserved=(*template.reserved, *special))
-        tokenizer.add_special_tokens(
-            [AddedToken(marker, normalized=False, special=True) for marker in template.markers]
-        )
+        tokenizer, self._template = _with_markers(definition, chat_format.template)
         self._encoder = offset_encoder(tokenizer)
 
     def encode(self, rows: list[dict]) -> Iterator[dict]:

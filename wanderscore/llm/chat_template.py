@@ -46,12 +46,16 @@ class ChatTemplate:
         """The whole conversation, and the range of code points in which each turn's text lies."""
         parts, spans, length = [], [], 0
         for role, text in turns:
-            head, body = self.opening + self.escape(role) + self.divider, self.escape(text)
+            head, body = self._head(role), self.escape(text)
             parts += [head, body, self.closing]
             spans.append((length + len(head), length + len(head) + len(body)))
             length += len(head) + len(body) + len(self.closing)
         return "".join(parts), spans
 
+    def prompt(self, turns: Iterable[Turn], role: str = "assistant") -> str:
+        """A conversation up to where the text of a further turn begins, for a model to go on."""
+        return self.render(turns)[0] + self._head(role)
+
     def parse(self, rendered: str) -> list[Turn]:
         """The turns that ``render`` was given. Fails on anything that is not whole turns."""
         *written, rest = rendered.split(self.closing)
@@ -64,6 +68,9 @@ class ChatTemplate:
         """A text in which no control string is left."""
         return self._needs_backslash.sub(r"\g<0>\\", text)
 
+    def _head(self, role: str) -> str:
+        return self.opening + self.escape(role) + self.divider
+
     @property
     def _controls(self) -> tuple[str, ...]:
         return *self.markers, *self.reserved
