@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import assert_columns_survive, changed, documents, odd_rows, prose
-from tests.support import frame, values
+from tests.support import frame, rows_broadcast, values
 from wanderscore.llm import queries
 from wanderscore.llm.token_shards import read_token_shards
 from wanderscore.sources.scratch import materialize
@@ -101,3 +101,13 @@ def test_tables_without_rows_give_no_rows(spark, source):
     with ThreadPoolExecutor(4) as pool:
         found = list(pool.map(lambda query: query(spark, source).collect(), QUERIES))
     assert found == [[]] * len(QUERIES)
+
+
+def test_deduplication_broadcasts_no_table_longer_than_the_corpus(spark, source):
+    text = prose(1, 3000)
+    distinct = [(1, text), *((n, prose(n, 20)) for n in range(2, 500))]
+    docs = documents(spark, [*distinct, (500, text), (501, changed(text, 7))])
+    with rows_broadcast(spark) as sizes:
+        kept = values(corpus_pipeline.deduplicate(spark, docs, source), "doc_id")
+    assert kept == list(range(1, 500))
+    assert 0 < max(sizes) <= docs.count()

@@ -4,6 +4,7 @@ import importlib
 import importlib.util
 import itertools
 import math
+import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -172,6 +173,23 @@ def rows_moved(spark):
         counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 
 
+@contextmanager
+def rows_broadcast(spark):
+    """List, when a block ends, the rows of each table that it broadcast, to three digits."""
+    store, sizes = spark._jsparkSession.sharedState().statusStore(), []
+
+    def next_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return 0 if executions.isEmpty() else executions.last().executionId() + 1
+
+    first = next_execution()
+    yield sizes
+    for execution in map(store.execution, range(first, next_execution())):
+        plan = execution.get().physicalPlanDescription() if execution.isDefined() else ""
+        sizes.extend(map(float, re.findall(r"BroadcastQueryStage.*rowCount=([\d.E+]+)", plan)))
+
+
 def ruin(folder: str | Path, pattern: str) -> None:
     """Corrupt files on purpose, so that any attempt to read them fails."""
     files = list(Path(folder).glob(pattern))

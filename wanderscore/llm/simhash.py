@@ -138,6 +138,9 @@ def _candidates(fingerprints: DataFrame, cuts: list[tuple[int, int]]) -> DataFra
 
     Variants are indexed for each distinct segment value, not for each fingerprint. Only two values
     can share one, with the wildcard's bit clear and set, so the join has no hot key.
+
+    Both joins are held to a sort and merge. Spark estimates exploded rows by the size of the files
+    they came from, and would otherwise gather dozens of rows a fingerprint for a broadcast.
     """
     bits = F.col("fingerprint")
     segments = [
@@ -161,7 +164,8 @@ def _candidates(fingerprints: DataFrame, cuts: list[tuple[int, int]]) -> DataFra
         (F.col("value").bitwiseAND(bit) != 0).alias("is_set"),
     )
     signature = ["low", "wildcard", "variant"]
-    shared = variants.where("is_set").join(variants.where("NOT is_set"), signature, "left_semi")
+    with_clear_bit = variants.where("NOT is_set").hint("merge")
+    shared = variants.where("is_set").join(with_clear_bit, signature, "left_semi")
 
     both_values = F.explode(F.array("variant", F.col("variant").bitwiseXOR(bit))).alias("value")
     one_bit_apart = shared.select("low", both_values, F.xxhash64(*signature).alias("bucket"))
@@ -173,7 +177,7 @@ def _candidates(fingerprints: DataFrame, cuts: list[tuple[int, int]]) -> DataFra
         .groupBy("low", "value")
         .agg(F.collect_list("bucket").alias("buckets"))
     )
-    return lookup(segmented, buckets, ["low", "value"], "inner").select(
+    return lookup(segmented, buckets.hint("merge"), ["low", "value"], "inner").select(
         F.explode("buckets").alias("bucket"), "fingerprint", "rest"
     )
 
