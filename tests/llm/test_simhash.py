@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     sample,
     words_of,
 )
-from tests.support import frame, values
+from tests.support import frame, rows_broadcast, values
 from wanderscore.llm.queries import near_duplicate_groups
 from wanderscore.llm.simhash import (
     drop_near_duplicates,
@@ -91,6 +91,15 @@ def test_no_link_is_lost_at_the_limit_or_in_crowded_buckets(spark, distance, max
     assert values(found, "fingerprint", "component") == sorted(expected)
 
 
+def test_neither_variants_nor_segments_are_broadcast(spark):
+    text = prose(1, 3000)
+    rows = [(0, changed(text, 7)), (1, text), *((n, prose(n, 20)) for n in range(2, 500))]
+    with rows_broadcast(spark) as sizes:
+        found = values(group_near_duplicates(documents(spark, rows)), "doc_id", "component_id")
+    assert found == [(n, least) for n, _, least in expected_rows(rows)]
+    assert 0 < max(sizes) <= len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 3000)
     copies = [(n, text) for n in range(10, 300)] + [(5, changed(text, 7)), (None, text)]
