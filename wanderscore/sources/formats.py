@@ -48,6 +48,10 @@ JSON_LINES = FileFormat("json", write_options={**_MICROSECONDS, "ignoreNullField
 
 _CSV_DIALECT = {"header": "true", "escape": '"'}
 
+# A CSV value may hold line breaks, so one task has to read a whole file. Files of bounded length
+# let Spark deal out the reading, however many rows each writing task had.
+_CSV_ROWS_PER_FILE = 100_000
+
 # A bare empty field is null and "" is empty text. The reader tells them apart only when its
 # null marker is something other than the empty text, so it gets a noncharacter.
 CSV = FileFormat(
@@ -63,5 +67,6 @@ CSV = FileFormat(
         **_MICROSECONDS,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        "maxRecordsPerFile": str(_CSV_ROWS_PER_FILE),
     },
 )
