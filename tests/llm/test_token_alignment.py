@@ -5,18 +5,27 @@ import re
 from collections import Counter
 from functools import cache
 from hashlib import sha256
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, pairwise
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, normalizers
 
 from tests.llm.corpus import documents, odd_rows, sample, tokenizer_file, with_clashing_columns
-from tests.support import assert_same_rows, frame, records, values
+from tests.support import assert_same_rows, executed_plan, frame, records, values
 from wanderscore.llm import token_alignment
 from wanderscore.llm.queries import PIECE_MODEL_FILE, TOKENIZER_FILE, tokenizer_agreement
-from wanderscore.llm.token_alignment import TokenizerPair, align_tokens, link_counts, score_links
+from wanderscore.llm.token_alignment import (
+    DerivedColumn,
+    TokenizerPair,
+    align_tokens,
+    link_counts,
+    score_links,
+)
 
 # A byte-level vocabulary writes these bytes as themselves, and the others from U+0100 upward.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -126,6 +135,41 @@ def test_split_characters_and_white_space(spark, pair, monkeypatch, load_bytes,
     assert_same_rows(align_tokens(documents(spark, rows), pair), expected)
 
 
+def test_the_report_takes_one_python_worker_for_each_task(spark, pair, source, monkeypatch):
+    plans, materialize = [], token_alignment.materialize
+
+    def note_and_materialize(rows):
+        plans.append(executed_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(token_alignment, "materialize", note_and_materialize)
+    monkeypatch.setattr(token_alignment, "_LOAD_BYTES", 200)
+    rows = awkward_rows(100)
+    documents(spark, rows).write.parquet(f"{source}/documents.parquet")
+    assert_same_rows(tokenizer_agreement(spark, source), report_by_hand(pair, rows))
+    assert re.findall(r"MapIn\w+|\w+EvalPython", "".join(plans)) == ["MapInArrow"]
+
+
+def test_derived_columns_follow_the_whole_alignment(spark, pair):
+    n_groups = DerivedColumn("n groups", "int", lambda rows: pc.list_value_length(rows["a_cuts"]))
+    rows = odd_rows() + awkward_rows(20)
+    aligned = [aligned_by_hand(pair, *row[:2]) for row in rows]
+    expected = [row | {"n groups": len(row["a_cuts"])} for row in aligned]
+    assert_same_rows(align_tokens(documents(spark, rows), pair, [n_groups]), expected)
+
+
+@pytest.mark.parametrize("room", [50, 100_000])
+def test_remembered_words_are_bounded_and_change_no_later_load(pair, monkeypatch, room):
+    monkeypatch.setattr(token_alignment, "_REMEMBERED_WORDS", room)
+    definition = Path(pair.byte_level_file).read_text(encoding="utf-8")
+    encoder = token_alignment._PairEncoder(definition, Path(pair.piece_file).read_bytes())
+    for load in batched(awkward_rows(1000) * 2, 100):
+        aligned = token_alignment._align([f" {text}".encode() for _, text in load], encoder)
+        found = pa.record_batch({"doc_id": [doc_id for doc_id, _ in load], **aligned})
+        assert found.to_pylist() == [aligned_by_hand(pair, *row) for row in load]
+        assert 0 < len(encoder._known) <= room
+
+
 def test_groups_end_inside_a_character_that_both_sides_spell_in_bytes(spark, pair):
     (row,) = records(align_tokens(documents(spark, [(1, "힣")]), pair))
     assert row["byte_cuts"] == row["a_cuts"] == row["b_cuts"] == [1, 2, 3, 4]

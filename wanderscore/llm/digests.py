@@ -9,11 +9,9 @@ from itertools import batched, groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wanderscore.llm.documents import release_memory
-
 _ROWS_PER_BATCH = 10_000
 
 # What follows an id: within a side of a group, after side A, and after side B.
@@ -49,12 +47,9 @@ def ending_digests(endings: DataFrame) -> DataFrame:
     )
 
 
-def group_digest() -> Column:
-    """The digest of an aligned row's groups, written as ``a1,a2|b1;a3|b2,b3``; empty if none."""
-    return F.arrow_udf(_group_digests, "string")("a_ids", "a_cuts", "b_ids", "b_cuts")
-
-
-def _group_digests(*columns: pa.Array) -> pa.Array:
+def group_digests(aligned: pa.RecordBatch) -> pa.Array:
+    """The digest of each aligned row's groups, written as ``a1,a2|b1;a3|b2,b3``; empty if none."""
+    columns = aligned.select(["a_ids", "a_cuts", "b_ids", "b_cuts"]).columns
     n_ids = 1 + max(pc.max(ids.flatten()).as_py() or 0 for ids in columns[::2])
     numerals = pa.array(np.arange(n_ids)).cast(pa.string())
     terms = pa.concat_arrays([pc.binary_join_element_wise(numerals, mark, "") for mark in _MARKS])
@@ -71,5 +66,4 @@ def _group_digests(*columns: pa.Array) -> pa.Array:
         return sha256(written[: np.frombuffer(offsets, np.int32)[len(codes)] - 1]).hexdigest()
 
     digests = [digest(*(own.values.to_numpy() for own in row)) for row in zip(*columns)]
-    release_memory()
     return pa.array(digests, pa.string())

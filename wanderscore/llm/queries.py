@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wanderscore.llm.chat_formatting import ChatFormat, format_chats, read_chats
 from wanderscore.llm.decontamination import flag_contaminated
-from wanderscore.llm.digests import ending_digests, group_digest
+from wanderscore.llm.digests import ending_digests, group_digests
 from wanderscore.llm.html_extraction import extract_main_text
 from wanderscore.llm.mixing import cycling_weights, plan_mix
 from wanderscore.llm.pii import BASE_RECOGNIZERS, find_personal_data
@@ -23,7 +23,7 @@ from wanderscore.llm.quality_classifier import RuleEnsemble, fit_rule_ensemble,
 from wanderscore.llm.quality_rules import judge_documents
 from wanderscore.llm.simhash import group_near_duplicates
 from wanderscore.llm.substring_dedup import freeing_shuffles, remove_repeated_passages
-from wanderscore.llm.token_alignment import TokenizerPair, align_tokens, score_links
+from wanderscore.llm.token_alignment import DerivedColumn, TokenizerPair, align_tokens, score_links
 from wanderscore.llm.token_shards import read_token_shards, write_token_shards
 from wanderscore.llm.url_filter import ALLOW, BLOCK, judge_urls
 from wanderscore.sources.locations import output_folder
@@ -140,12 +140,14 @@ def tokenizer_agreement(
 ) -> DataFrame:
     """How each document's tokens align between two tokenizers, and how usual its links are."""
     files = (_tokenizer_file(name, tokenizer_dir) for name in (TOKENIZER_FILE, PIECE_MODEL_FILE))
-    aligned = align_tokens(read_corpus_table(spark, source, "documents"), TokenizerPair(*files))
+    docs = read_corpus_table(spark, source, "documents")
+    digest = DerivedColumn("groups_sha256", "string", group_digests)
+    aligned = align_tokens(docs, TokenizerPair(*files), [digest])
     sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_cuts"}
     summaries = aligned.select(
         "doc_id",
         *(F.size(column).cast("long").alias(name) for name, column in sizes.items()),
-        group_digest().alias("groups_sha256"),
+        "groups_sha256",
         "links",
     )
     return score_links(summaries).select(

@@ -10,7 +10,7 @@ so neither a frequent word nor a much copied text crowds anything.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -42,6 +42,10 @@ _ALIGNED = """doc_id long, a_ids array<int>, b_ids array<int>, a_cuts array<int>
 _LOAD_BYTES = 3 * 2**20
 _CALL_BYTES = 2**12
 
+# A Python worker keeps the tokens of at most so many words, each of at most so many bytes.
+_REMEMBERED_WORDS = 600_000
+_LONGEST_REMEMBERED = 32
+
 
 @dataclass(frozen=True)
 class TokenizerPair:
@@ -51,7 +55,18 @@ class TokenizerPair:
     piece_file: str
 
 
-def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+@dataclass(frozen=True)
+class DerivedColumn:
+    """A further column of aligned rows; ``compute`` gives its values for a batch of them."""
+
+    name: str
+    data_type: str
+    compute: Callable[[pa.RecordBatch], pa.Array]
+
+
+def align_tokens(
+    docs: DataFrame, tokenizers: TokenizerPair, derived: Sequence[DerivedColumn] = ()
+) -> DataFrame:
     """Encode a space and each row's whole text on both sides, and align the tokens.
 
     Returns for each row ``doc_id``, ``a_ids`` and ``b_ids``. For each group, ``a_cuts``, ``b_cuts``
@@ -62,19 +77,30 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     or not UTF-8, or if either side's tokens do not spell exactly its bytes. A very long text is
     aligned in full. Every row gets its result, even if it is repeated or its id is null or shared,
     and no rows give none.
+
+    The ``derived`` columns follow the others, and are computed load by load in the worker that
+    aligns. Prefer them to a Python UDF on the result: that takes a second worker for each task, and
+    Spark queues and copies the tokens for it, which are about eight times the size of their texts.
     """
     definition = Path(tokenizers.byte_level_file).read_text(encoding="utf-8")
     model = Path(tokenizers.piece_file).read_bytes()
-    sides = once_per_worker(docs.sparkSession, partial(_load_sides, definition, model))
+    encoder = once_per_worker(docs.sparkSession, partial(_PairEncoder, definition, model))
+
+    def align_load(load: pa.RecordBatch) -> pa.RecordBatch:
+        texts = [_with_space(text.as_py()) for text in load["text"]]
+        aligned = pa.record_batch({"doc_id": load["doc_id"], **_align(texts, encoder())})
+        for column in derived:
+            aligned = aligned.append_column(column.name, column.compute(aligned))
+        return aligned
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for load in in_loads(batches, "text", _LOAD_BYTES):
-            texts = [_with_space(text.as_py()) for text in load["text"]]
-            yield pa.record_batch({"doc_id": load["doc_id"], **_align(texts, *sides())})
+            yield align_load(load)
             release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    return texts.mapInArrow(align, _ALIGNED)
+    columns = [_ALIGNED, *(f"`{column.name}` {column.data_type}" for column in derived)]
+    return texts.mapInArrow(align, ", ".join(columns))
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -115,10 +141,6 @@ def score_links(aligned: DataFrame) -> DataFrame:
     )
 
 
-def _load_sides(definition: str, model: bytes) -> tuple[SpanTokenizer, SpanTokenizer]:
-    return ByteLevelTokenizer(definition), PieceTokenizer(model)
-
-
 def _with_space(text: bytes) -> bytes:
     """The bytes that both sides have to spell; none for a text that is empty or not UTF-8."""
     try:
@@ -130,8 +152,8 @@ def _with_space(text: bytes) -> bytes:
 class _Words:
     """Texts cut where both sides are sure to cut, so that each distinct word is encoded once.
 
-    ``distinct`` holds those words end to end between ``bounds``, and ``calls`` cuts it into parts
-    for a tokenizer. ``sequence`` numbers the words of all texts, each text's from ``text_bounds``.
+    ``sequence`` has the words of all texts as places in ``distinct``, each text's from
+    ``text_bounds``.
     """
 
     def __init__(self, texts: list[bytes], by_word: bool):
@@ -142,12 +164,7 @@ class _Words:
         cuts = np.flatnonzero(is_cut)
         words = _slices(joined, cuts).dictionary_encode()
         self.sequence, self.text_bounds = words.indices.to_numpy(), np.searchsorted(cuts, text_ends)
-        self.bounds = running_totals(pc.binary_length(words.dictionary).to_numpy())
-        self.distinct = words.dictionary.buffers()[2].to_pybytes()[: self.bounds[-1]]
-
-        # White space at the end of a text would merge with the word after it, so it ends a call.
-        is_full = np.diff(self.bounds // _CALL_BYTES, prepend=-1) > 0
-        self.calls = self.bounds[is_full | ~_sure_cuts(self.distinct)[self.bounds]].tolist()
+        self.distinct = words.dictionary
 
     def drop_texts_with(self, is_faulty: np.ndarray) -> None:
         """Empty the texts that hold a faulty word."""
@@ -156,47 +173,103 @@ class _Words:
         self.sequence = self.sequence[np.repeat(is_sound, n_words)]
         self.text_bounds = running_totals(n_words * is_sound)
 
+    def in_texts(self, tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many lie before each text and up to each group's end."""
+        ids, ends_group = (own.to_numpy(zero_copy_only=False) for own in tokens.values.flatten())
+        word_bounds = tokens.offsets.to_numpy()
+        n_tokens = np.diff(word_bounds)[self.sequence]
+        places = ranges(word_bounds[self.sequence], n_tokens)
+        cuts = np.flatnonzero(ends_group[places]) + 1
+        return ids[places], running_totals(n_tokens)[self.text_bounds], cuts
+
 
 class _Tokens:
-    """One side's tokens of the distinct words, the bytes that end one, and the misspelled words."""
+    """One side's tokens of words, the bytes that end one, and the misspelled words.
+
+    ``joined`` holds the words end to end between ``bounds``, and is encoded between ``calls``.
+    """
 
-    def __init__(self, tokenizer: SpanTokenizer, words: _Words):
+    def __init__(
+        self, tokenizer: SpanTokenizer, joined: bytes, bounds: np.ndarray, calls: list[int]
+    ):
         ids, ends = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for start, end in pairwise(words.calls):
-            own_ids, own_ends = tokenizer.encode(words.distinct[start:end])
+        for start, end in pairwise(calls):
+            own_ids, own_ends = tokenizer.encode(joined[start:end])
             ids.append(own_ids)
             ends.append(own_ends + start)
-        self._words, self._ids = words, np.concatenate(ids)
+        self._ids = np.concatenate(ids)
         self._ends = np.maximum.accumulate(np.concatenate(ends))
-        self._word_bounds = np.searchsorted(self._ends, words.bounds, side="right")
+        self._word_bounds = np.searchsorted(self._ends, bounds, side="right")
 
-        self.is_end = np.zeros(len(words.distinct) + 1, bool)
-        self.is_end[self._ends] = self.is_end[words.bounds] = True
+        self.is_end = np.zeros(len(joined) + 1, bool)
+        self.is_end[self._ends] = self.is_end[bounds] = True
         cuts = np.flatnonzero(self.is_end)
-        covered = _slices(words.distinct, cuts).take(np.searchsorted(cuts, self._ends) - 1)
+        covered = _slices(joined, cuts).take(np.searchsorted(cuts, self._ends) - 1)
         differs = pc.not_equal(covered, tokenizer.spellings.take(self._ids))
         self.is_misspelled = (self._per_word(differs.to_numpy(zero_copy_only=False)) > 0) | (
-            self._per_word(tokenizer.lengths[self._ids]) != np.diff(words.bounds)
+            self._per_word(tokenizer.lengths[self._ids]) != np.diff(bounds)
         )
 
-    def in_texts(self, other: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of all texts, and how many lie before each text and up to each group's end."""
-        sequence = self._words.sequence
-        n_tokens = np.diff(self._word_bounds)[sequence]
-        places = ranges(self._word_bounds[sequence], n_tokens)
-        cuts = np.flatnonzero(other.is_end[self._ends][places]) + 1
-        return self._ids[places], running_totals(n_tokens)[self._words.text_bounds], cuts
+    def in_words(self, other: _Tokens) -> pa.ListArray:
+        """Each word's tokens, as their ``id`` and whether one ``ends_group``."""
+        fields = [self._ids, other.is_end[self._ends]]
+        tokens = pa.StructArray.from_arrays(fields, ["id", "ends_group"])
+        return pa.ListArray.from_arrays(self._word_bounds, tokens)
 
     def _per_word(self, amounts: np.ndarray) -> np.ndarray:
         return np.diff(running_totals(amounts)[self._word_bounds])
 
 
-def _align(texts: list[bytes], a_side: SpanTokenizer, b_side: SpanTokenizer) -> dict[str, pa.Array]:
-    words = _Words(texts, a_side.cuts_before_spaces and b_side.cuts_before_spaces)
-    a_tokens, b_tokens = _Tokens(a_side, words), _Tokens(b_side, words)
-    words.drop_texts_with(a_tokens.is_misspelled | b_tokens.is_misspelled)
-    a_ids, a_bounds, a_cuts = a_tokens.in_texts(b_tokens)
-    b_ids, b_bounds, b_cuts = b_tokens.in_texts(a_tokens)
+class _PairEncoder:
+    """Encodes words on both sides, and remembers short ones from load to load."""
+
+    def __init__(self, definition: str, model: bytes):
+        self.sides = ByteLevelTokenizer(definition), PieceTokenizer(model)
+        self.by_word = all(side.cuts_before_spaces for side in self.sides)
+        self._known = self._encode_new(pa.array([], pa.large_binary()))
+
+    def encode(self, words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        """Each distinct ``word``, its tokens ``a`` and ``b``, and whether it ``is_faulty``."""
+        # Searching in this direction builds the hash table over the smaller side.
+        places = pc.index_in(self._known["word"], value_set=words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+
+        of_new = self._encode_new(words.take(new))
+        encoded = pa.concat_batches([self._known.filter(places.is_valid()), of_new])
+        self._remember(of_new, counts[new])
+        return encoded.take(np.argsort(np.concatenate([known, new])))
+
+    def _encode_new(self, words: pa.Array) -> pa.RecordBatch:
+        joined = b"".join(words.to_numpy(zero_copy_only=False))
+        bounds = running_totals(pc.binary_length(words).to_numpy())
+
+        # White space at the end of a text would merge with the word after it, so it ends a call.
+        is_full = np.diff(bounds // _CALL_BYTES, prepend=-1) > 0
+        calls = bounds[is_full | ~(_sure_cuts(joined)[bounds] & self.by_word)].tolist()
+        a, b = (_Tokens(side, joined, bounds, calls) for side in self.sides)
+        is_faulty = a.is_misspelled | b.is_misspelled
+        return pa.record_batch(
+            {"word": words, "a": a.in_words(b), "b": b.in_words(a), "is_faulty": is_faulty}
+        )
+
+    def _remember(self, encoded: pa.RecordBatch, counts: np.ndarray) -> None:
+        """Keep short words while there is room. Its second half goes to those that came twice."""
+        room = _REMEMBERED_WORDS - len(self._known)
+        is_wanted = (counts > 1) | (room > _REMEMBERED_WORDS // 2)
+        is_short = pc.binary_length(encoded["word"]).to_numpy() <= _LONGEST_REMEMBERED
+        kept = np.flatnonzero(is_wanted & is_short)[:room]
+        if len(kept):
+            self._known = pa.concat_batches([self._known, encoded.take(kept)])
+
+
+def _align(texts: list[bytes], encoder: _PairEncoder) -> dict[str, pa.Array]:
+    a_side, b_side = encoder.sides
+    words = _Words(texts, encoder.by_word)
+    encoded = encoder.encode(words.distinct, np.bincount(words.sequence))
+    words.drop_texts_with(encoded["is_faulty"].to_numpy(zero_copy_only=False))
+    a_ids, a_bounds, a_cuts = words.in_texts(encoded["a"])
+    b_ids, b_bounds, b_cuts = words.in_texts(encoded["b"])
 
     group_bounds = np.searchsorted(a_cuts, a_bounds, side="right")
     text_of = np.repeat(np.arange(len(texts)), np.diff(group_bounds))
