@@ -100,6 +100,14 @@ def test_neither_variants_nor_segments_are_broadcast(spark):
     assert 0 < max(sizes) <= len(rows)
 
 
+def test_the_leaders_of_all_documents_are_not_broadcast(spark):
+    rows = [(n, prose(n % 200, 20)) for n in range(300)]
+    with rows_broadcast(spark) as sizes:
+        found = values(group_near_duplicates(documents(spark, rows)), "doc_id", "component_id")
+    assert found == [(n, n % 200) for n in range(300)]
+    assert not any(sizes)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 3000)
     copies = [(n, text) for n in range(10, 300)] + [(5, changed(text, 7)), (None, text)]

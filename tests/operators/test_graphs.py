@@ -3,7 +3,7 @@
 import random
 from itertools import pairwise
 
-from tests.support import frame, values
+from tests.support import frame, rows_broadcast, values
 from wanderscore.operators import graphs
 
 
@@ -34,5 +34,13 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     assert len(passes) <= 12
 
 
+def test_nothing_of_a_large_graph_is_broadcast(spark):
+    nodes = range(30_000)
+    with rows_broadcast(spark) as sizes:
+        found = components(spark, [(node, node - 1) for node in nodes if node % 3])
+    assert found == {node: node - node % 3 for node in nodes}
+    assert sizes == []
+
+
 def test_no_links_give_no_components(spark):
     assert components(spark, []) == {}

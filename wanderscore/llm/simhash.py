@@ -118,7 +118,8 @@ def _links(buckets: DataFrame, max_distance: int) -> DataFrame:
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's key and fingerprint, with the first document of its group as ``leader``.
 
-    Copies collapse into one fingerprint before any search, however many they are.
+    Copies collapse into one fingerprint before any search, however many they are. The joined tables
+    have up to a row a document, so they are sorted and merged, never gathered for a broadcast.
     """
     hashed = fingerprint("text", shingle_words).alias("fingerprint")
     rows = materialize(docs.select("doc_id", *document_key(), hashed))
@@ -126,11 +127,12 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
         rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first"))
     )
     components = fingerprint_components(firsts.select("fingerprint"), max_distance)
-    grouped = firsts.join(components, "fingerprint", "left").withColumn(
+    grouped = firsts.join(components.hint("merge"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
     leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
-    return lookup(rows, lookup(grouped, leaders, ["component"]), ["fingerprint"])
+    led = lookup(grouped, leaders.hint("merge"), ["component"])
+    return lookup(rows, led.hint("merge"), ["fingerprint"])
 
 
 def _candidates(fingerprints: DataFrame, cuts: list[tuple[int, int]]) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from wanderscore.operators.joins import lookup
 from wanderscore.sources.scratch import Workspace, materialize
 
+# Spark judges a broadcast by compressed files, whose links take many times that size in memory.
+# So the tables of a graph with more links than this are always sorted and merged.
+_MOST_LINKS_TO_BROADCAST = 10_000
+
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Every linked ``node`` with its ``component``, which is the least node it is connected to.
@@ -19,38 +23,46 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     ends = [F.greatest(left, right).alias("high"), F.least(left, right).alias("low")]
     distinct_links = materialize(links.na.drop(subset=[left, right]).select(ends).distinct())
+    is_large = distinct_links.count() > _MOST_LINKS_TO_BROADCAST
 
     stars = distinct_links.where(F.col("high") != F.col("low"))
     passes, settled = Workspace(), False
     while not settled:
         seen = Observation()
-        aimed = _small_star(_large_star(stars)).observe(seen, F.count_if("moved").alias("moves"))
-        stars = passes.supersede(aimed.drop("moved"))
+        aimed = _small_star(_large_star(stars, is_large), is_large)
+        counted = aimed.observe(seen, F.count_if("moved").alias("moves"))
+        stars = passes.supersede(counted.drop("moved"))
         settled = not seen.get["moves"]
 
     nodes = distinct_links.select(F.explode(F.array("high", "low")).alias("node")).distinct()
-    return nodes.join(stars.withColumnRenamed("high", "node"), "node", "left").select(
+    centres = _join_side(stars.withColumnRenamed("high", "node"), is_large)
+    return nodes.join(centres, "node", "left").select(
         "node", F.coalesce("low", "node").alias("component")
     )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _join_side(table: DataFrame, is_large: bool) -> DataFrame:
+    return table.hint("merge") if is_large else table
+
+
+def _large_star(links: DataFrame, is_large: bool) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
     least = links.groupBy(F.col("high").alias("_node")).agg(F.min("low").alias("_least"))
-    return lookup(links.withColumnRenamed("low", "_node"), least, ["_node"]).select(
+    by_node = links.withColumnRenamed("low", "_node")
+    return lookup(by_node, _join_side(least, is_large), ["_node"]).select(
         "high",
         F.coalesce("_least", "_node").alias("low"),
         F.col("_least").isNotNull().alias("moved"),
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, is_large: bool) -> DataFrame:
     """Link each node, and all of its lesser neighbours, to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("_least"))
     stays = F.col("low") == F.col("_least")
     follower = F.when(stays, F.col("high")).otherwise(F.col("low"))
     return (
-        lookup(links, least, ["high"])
+        lookup(links, _join_side(least, is_large), ["high"])
         .withColumn("moved", F.col("moved") | ~stays)
         .groupBy(follower.alias("high"), F.col("_least").alias("low"))
         .agg(F.bool_or("moved").alias("moved"))
