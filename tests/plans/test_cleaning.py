@@ -3,8 +3,11 @@
 import math
 from datetime import datetime
 
-from tests.support import deliver, delivered, rows_moved, values
+import pytest
+
+from tests.support import deliver, delivered, rows_moved, settings, values
 from wanderscore import schemas
+from wanderscore.operators import statistics
 from wanderscore.plans.climate.cleaning import clean_records
 from wanderscore.plans.climate.queries import clean_climate_records, climate_penalties
 from wanderscore.plans.places.cleaning import repeated_entries
@@ -64,6 +67,64 @@ def test_the_cleaning_goes_over_the_records_five_times_at_most(spark, medium_dat
     assert moved["read"] <= 5 * delivered(medium_data, RAW_CLIMATE).num_rows + 6 * n_groups
 
 
+def test_records_without_a_temperature_skip_the_medians_and_their_join(spark, source):
+    n_warm, n_wet = 100, 300
+    rows = [record(f"warm {n}", 15.0) for n in range(n_warm)]
+    rows += [record(f"wet {n}", None, total_monthly_precipitation=9.0) for n in range(n_wet)]
+    deliver(source, RAW_CLIMATE, rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with rows_moved(spark) as moved:
+            assert values(clean_climate_records(spark, source), "n_rows") == [len(rows)]
+    # The one group's medians and its raw score are read once each.
+    assert moved["read"] <= 5 * n_warm + 4 * n_wet + 2
+    assert moved["shuffled"] < 2 * n_warm + 1.1 * n_wet
+
+
+@pytest.mark.parametrize("fits_in_a_task", [3, 100])
+def test_records_without_a_temperature_are_cleaned_like_any_other(
+    spark, source, target, monkeypatch, fits_in_a_task
+):
+    monkeypatch.setattr(statistics, "_FITS_IN_A_TASK", fits_in_a_task)
+    rows = [
+        *(record(name, 15.0) for name in "ab"),
+        record("fahrenheit", 59.0),
+        record("withdrawn", 59.0),
+        record("withdrawn", None, write_date=MAY),
+        record("filled in", None),
+        record("filled in", 15.0, write_date=MAY),
+        *[record("repeated", math.nan, max_temp_month=math.inf)] * 2,
+        *[record(None, None)] * 2,
+        *[record("no date", None, measure_date=None)] * 2,
+        record("rain only", None, state="", total_monthly_precipitation=0.0),
+    ]
+    deliver(source, RAW_CLIMATE, rows)
+    changes, n_rows = clean_records(read_table(spark, source, RAW_CLIMATE), target)
+
+    assert n_rows == {"kept": 9, "quarantined": 2, "superseded": 3, "converted": 1}
+    assert values(changes, "state", "n_rows", "n_converted", "clean_score") == [
+        ("", 1, 0, 100.0),
+        ("x", 8, 1, 100.0),
+    ]
+    cleaned = FolderTable(spark, f"{target}/cleaned/{RAW_CLIMATE.name}").read()
+    assert cleaned.columns == [*RAW_CLIMATE.schema.names, "converted"]
+    assert values(cleaned.where("average_monthly_temp IS NULL"), "station_id", "converted") == [
+        (station, False) for station in (None, None, "rain only", "repeated", "withdrawn")
+    ]
+
+
+@pytest.mark.parametrize(
+    ("rows", "kept", "quarantined"),
+    [([], 0, 0), ([record("a", 15.0, country=None)], 0, 1), ([record("a", None)], 1, 0)],
+)
+def test_the_cleaning_counts_even_if_there_is_nothing_to_convert(
+    spark, source, target, rows, kept, quarantined
+):
+    deliver(source, RAW_CLIMATE, rows)
+    changes, n_rows = clean_records(read_table(spark, source, RAW_CLIMATE), target)
+    assert n_rows == {"kept": kept, "quarantined": quarantined, "superseded": 0, "converted": 0}
+    assert values(changes, "n_rows", "raw_score", "clean_score") == [(1, None, None)] * kept
+
+
 def test_a_second_cleaning_replaces_the_first_and_feeds_the_climate_jobs(spark, source):
     for rows in ([record("a", 20.0)], [record("a", 22.0, write_date=MAY)]):
         deliver(source, RAW_CLIMATE, rows)

@@ -7,7 +7,7 @@ import operator
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wanderscore.operators.joins import lookup
@@ -36,6 +36,9 @@ logger = logging.getLogger(__name__)
 # A temperature within so many degrees of its region's median for the month is never converted.
 _PLAUSIBLE_GAP = 15
 
+# Records of each kind are stored apart, so that a step reads only those that it has work for.
+_UNPLACED, _WITHOUT_TEMPERATURE, _WITH_TEMPERATURE = range(3)
+
 
 class Cleaning(NamedTuple):
     """How the scores change, and how many rows were kept, quarantined, superseded and converted."""
@@ -56,23 +59,29 @@ def clean_records(raw: DataFrame, folder: str) -> Cleaning:
     table = FolderTable(spark, path, partition_by=["converted"], rebalance=False)
     quarantine = FolderTable(spark, f"{folder}/climate_quarantine")
 
-    records = with_calendar(with_finite_measures(raw)).withColumn("unplaced", is_unplaced())
-    before = materialize(_scored_groups(records.where("NOT unplaced")))
+    records = with_calendar(with_finite_measures(raw))
+    placed, converted = Observation(), Observation()
+    groups = _scored_groups(records.where(~is_unplaced()))
+    before = materialize(groups.observe(placed, F.sum("n_rows")))
     with Workspace() as space:
-        remaining = space.materialize(_without_superseded(records), partition_by="unplaced")
-        current = remaining.where("NOT unplaced")
-        medians = space.materialize(column_medians(current, keys, TEMPERATURES, sizes=before))
-        n_kept = table.replace(_in_celsius(current, medians).select(*columns, "converted"))
-        n_quarantined = quarantine.replace(remaining.where("unplaced").select(columns))
-    after = materialize(
-        _scored_groups(with_calendar(table.read()), n_converted=F.count_if("converted"))
-    )
+        current = _without_superseded(records).select(*columns, "month_of_year", _kind())
+        remaining = space.materialize(current, partition_by="kind")
+        unplaced = remaining.where(remaining.kind == _UNPLACED)
+        unchanged = remaining.where(remaining.kind == _WITHOUT_TEMPERATURE)
+        measured = remaining.where(remaining.kind == _WITH_TEMPERATURE)
+
+        medians = space.materialize(column_medians(measured, keys, TEMPERATURES, sizes=before))
+        mended = _in_celsius(measured, medians).select(*columns, "converted")
+        cleaned = mended.unionByName(unchanged.select(*columns, F.lit(False).alias("converted")))
+        n_kept = table.replace(cleaned.observe(converted, F.count_if("converted")))
+        n_quarantined = quarantine.replace(unplaced.select(columns))
+    after = _scored_groups(with_calendar(table.read()), n_converted=F.count_if("converted"))
 
     n_rows = {
         "kept": n_kept,
         "quarantined": n_quarantined,
-        "superseded": _total(before, "n_rows") - n_kept,
-        "converted": _total(after, "n_converted"),
+        "superseded": _total(placed) - n_kept,
+        "converted": _total(converted),
     }
     logger.info("climate records cleaned: %s", n_rows)
     changes = after.join(before.select(*keys, F.col("score").alias("raw_score")), keys, "left")
@@ -82,11 +91,21 @@ def clean_records(raw: DataFrame, folder: str) -> Cleaning:
 
 def _without_superseded(records: DataFrame) -> DataFrame:
     """Each station's last record of a month, and all that are unplaced or lack a station."""
-    stands_alone = F.col("unplaced") | F.isnull("station_id")
+    stands_alone = is_unplaced() | F.isnull("station_id")
     versions = records.withColumn("alone", F.when(stands_alone, F.monotonically_increasing_id()))
     return top_n_per_key(versions, [*STATION_MONTH, "alone"], RECORD_ORDER, 1).drop("alone", "rank")
 
 
+def _kind() -> Column:
+    """A record's ``kind``. One without a temperature neither moves a median nor is converted."""
+    return (
+        F.when(is_unplaced(), _UNPLACED)
+        .when(F.coalesce(*TEMPERATURES).isNull(), _WITHOUT_TEMPERATURE)
+        .otherwise(_WITH_TEMPERATURE)
+        .alias("kind")
+    )
+
+
 def _in_celsius(records: DataFrame, medians: DataFrame) -> DataFrame:
     """Mend the records with a temperature far from its median, but near it if read as °F.
 
@@ -116,5 +135,7 @@ def _scored_groups(records: DataFrame, **more: Column) -> DataFrame:
     return with_scores(groups).select(*REGION_MONTH, "n_rows", *more, score)
 
 
-def _total(groups: DataFrame, column: str) -> int:
-    return groups.agg(F.sum(column)).first()[0] or 0
+def _total(written: Observation) -> int:
+    """The one figure that was added up during a write; zero if there were no rows."""
+    (total,) = written.get.values()
+    return total or 0
