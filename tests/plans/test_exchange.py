@@ -1,13 +1,17 @@
 """The exchange jobs, on histories short enough to work out by hand."""
 
 import json
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from tests.support import deliver, records, stop_before_commit, values
+import pytest
+
+from tests.support import assert_same_rows, deliver, plans_run, records, stop_before_commit, values
 from wanderscore.plans.exchange import queries
 from wanderscore.plans.exchange.feed import RateFeed
-from wanderscore.schemas import EXCHANGE_HISTORY, RAW_EXCHANGE
+from wanderscore.schemas import EXCHANGE_HISTORY, RATE_TEXTS, RAW_EXCHANGE
+from wanderscore.sources.folders import FolderTable
 from wanderscore.sources.formats import UNREADABLE_LINE
 from wanderscore.sources.locations import read_table
 
@@ -127,3 +131,47 @@ def test_the_feed_loads_each_file_once_despite_a_stop(spark, source, target):
     for _ in range(2):
         loaded = queries.load_rate_feed(spark, source, target=target)
         assert values(loaded, "raw_exchange_id") == ["1", "2", "3"]
+
+
+def test_the_feed_passes_over_its_lines_once_without_a_cache(spark, source, target):
+    write_feed(source, "a.json", [{"raw_exchange_id": "1", "basic_rate": "1"}, {}])
+    with plans_run(spark) as plans:
+        RateFeed(spark, target).load(source)
+    # A stream hands over its batch as an existing RDD.
+    assert sum("Scan ExistingRDD" in plan for plan in plans) == 1
+    steps = {step for plan in plans for step in re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)}
+    assert "WriteFiles" in steps
+    assert not steps & {"InMemoryTableScan", "Sort", "Exchange"}
+
+
+def test_the_feed_keeps_repeated_and_odd_rows_with_all_their_columns(spark, source, target):
+    # Made up for the test, and garbled on purpose.
+    texts = dict(zip(RATE_TEXTS, ["", None, " 1,163.5", "NaN", "12d", "-2e1", "1e999", "0"]))
+    numbers = dict(zip(RATE_TEXTS, [None, None, 1163.5, None, None, -20.0, None, 0.0]))
+    usable = {"raw_exchange_id": "1", "currency_unit": "", "currency_name": " 원 ", **texts}
+    nameless, failed = usable | {"raw_exchange_id": None}, usable | {"result_code": 2}
+    write_feed(source, "a.json", [usable, usable, "", nameless, failed, failed])
+    write_feed(source, "b.json", [usable | {"write_date": "never"}])
+    assert queries.load_rate_feed(spark, source, target=target).count() == 6
+
+    row = dict.fromkeys(RAW_EXCHANGE.schema.names) | usable
+    row |= {"result_code": 1, "rate_date": datetime(2024, 1, 2)}
+    typed = row | numbers
+    rates = FolderTable(spark, f"{target}/exchange_rates").read()
+    assert_same_rows(rates, [typed, typed, typed | {"raw_exchange_id": None}])
+
+    refused = row | {"result_code": 2, UNREADABLE_LINE: None, "status": "failed_call"}
+    unread = row | {UNREADABLE_LINE: Path(source, "b.json").read_text(), "status": "unreadable"}
+    quarantine = FolderTable(spark, f"{target}/exchange_quarantine").read()
+    assert_same_rows(quarantine, [refused, refused, unread])
+
+
+@pytest.mark.parametrize(("rates", "statuses"), [([], []), (["1"], ["ok"]), (["0"], ["bad_rate"])])
+def test_the_feed_goes_on_after_a_file_that_leaves_a_table_empty(
+    spark, source, target, rates, statuses
+):
+    write_feed(source, "a.json", [{"basic_rate": rate} for rate in rates])
+    assert values(queries.load_rate_feed(spark, source, target=target), "status") == statuses
+    write_feed(source, "b.json", [{"basic_rate": "0"}, {"basic_rate": "1"}])
+    loaded = queries.load_rate_feed(spark, source, target=target)
+    assert values(loaded, "status") == ["bad_rate", *statuses, "ok"]

@@ -174,9 +174,9 @@ def rows_moved(spark):
 
 
 @contextmanager
-def rows_broadcast(spark):
-    """List, when a block ends, the rows of each table that it broadcast, to three digits."""
-    store, sizes = spark._jsparkSession.sharedState().statusStore(), []
+def plans_run(spark):
+    """List, when a block ends, the physical plan of each query that it ran."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
 
     def next_execution() -> int:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -184,9 +184,18 @@ def rows_broadcast(spark):
         return 0 if executions.isEmpty() else executions.last().executionId() + 1
 
     first = next_execution()
-    yield sizes
+    yield plans
     for execution in map(store.execution, range(first, next_execution())):
-        plan = execution.get().physicalPlanDescription() if execution.isDefined() else ""
+        plans.append(execution.get().physicalPlanDescription() if execution.isDefined() else "")
+
+
+@contextmanager
+def rows_broadcast(spark):
+    """List, when a block ends, the rows of each table that it broadcast, to three digits."""
+    sizes = []
+    with plans_run(spark) as plans:
+        yield sizes
+    for plan in plans:
         sizes.extend(map(float, re.findall(r"BroadcastQueryStage.*rowCount=([\d.E+]+)", plan)))
 
 

exchange_feed_load: split good and bad rows in one pass, without a cache

Symptom: The load cached every delivered line and scanned that cache once for the quarantine and once for the rate table, so executor storage grew with the delivery.
Evidence: For 800,000 lines, two cache scans put out 1,600,000 rows, one of them only to find 19,733 bad ones. Their two stages took 16 of the run's 24 CPU seconds.
Fix: One write stores good and bad rows apart, without a sort or shuffle. The good files become the rate table's commit, and only bad rows are read again for the quarantine. Both tables keep their folders and columns.
Effect: at 1 GB of input CPU 398 -> 271 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.54 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1716 -> 1130 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 25.37 -> 21.30 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 444 -> 404 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.54 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,6 +9,7 @@ from wanderscore.functions.numbers import parse_number
 from wanderscore.schemas import RATE_TEXTS, RAW_EXCHANGE
 from wanderscore.sources.folders import FolderTable
 from wanderscore.sources.formats import JSON_LINES, UNREADABLE_LINE, with_unreadable_line
+from wanderscore.sources.screened import ScreenedTable
 from wanderscore.sources.streams import run_stream, stream_files
 
 
@@ -34,7 +35,7 @@ class RateFeed:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.rates = FolderTable(spark, f"{folder}/exchange_rates")
+        self.rates = ScreenedTable(spark, f"{folder}/exchange_rates", RAW_EXCHANGE.schema.names)
         self.quarantine = FolderTable(spark, f"{folder}/exchange_quarantine")
 
     def load(self, delivery: str) -> None:
@@ -51,10 +52,13 @@ class RateFeed:
 
     def _store(self, rows: DataFrame, label: str) -> None:
         is_ok = F.col("status") == "ok"
-        rows.persist()
-        try:
-            self.quarantine.append(rows.where(~is_ok), label)
-            accepted = rows.where(is_ok).drop("status", UNREADABLE_LINE)
-            self.rates.append(with_numbers(accepted), label)
-        finally:
-            rows.unpersist()
+        # One write holds both kinds of row, so numbers and original texts need separate columns.
+        to_parse = {name: F.when(is_ok, F.col(name)) for name in RATE_TEXTS}
+        to_keep = {f"{name}_text": F.when(~is_ok, F.col(name)) for name in RATE_TEXTS}
+        typed = with_numbers(rows.withColumns(to_parse | to_keep))
+        self.rates.append_where(typed, is_ok, self._set_aside, label)
+
+    def _set_aside(self, rejected: DataFrame, label: str) -> None:
+        as_delivered = rejected.withColumns({name: F.col(f"{name}_text") for name in RATE_TEXTS})
+        columns = [*RAW_EXCHANGE.schema.names, UNREADABLE_LINE, "status"]
+        self.quarantine.append(as_delivered.select(columns), label)

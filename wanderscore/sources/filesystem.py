@@ -99,6 +99,11 @@ class TemporaryFolder(FileSystem):
         self._files.deleteOnExit(self._folder)
         self.path = self._folder.toString()
 
+    def keep(self, subfolder: str, path: str) -> None:
+        """Move a subfolder, empty if nothing was written to it, to a new ``path`` that lasts."""
+        self._files.mkdirs(kept := self._path(self._folder, subfolder))
+        self._rename(kept, path)
+
     def remove(self) -> None:
         self._files.delete(self._folder, True)
         self._files.cancelDeleteOnExit(self._folder)
